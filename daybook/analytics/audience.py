@@ -2,7 +2,7 @@
 
 A session counts for each of its users and in each period it has a time in. The periods of a session
 travel as bit masks, so even a placeholder id shared by countless users and times adds only a few rows
-per channel row, in a join that adaptive execution can split.
+per channel row.
 """
 
 from collections.abc import Callable
@@ -21,6 +21,7 @@ from daybook.functions.times import (
 )
 from daybook.operators.columns import not_null, stack
 from daybook.operators.periods import pack_periods, united_periods, unpack_periods
+from daybook.operators.skew import lookup_join
 from daybook.scratch import stage
 
 ROLLING_DAYS = (1, 7, 30)
@@ -32,7 +33,7 @@ def activity(channels: DataFrame, timestamps: DataFrame, period_number: PeriodNu
     """Channel rows with the set of periods of their session, and further aggregates of its times."""
     timed = not_null(timestamps, "sessionid", "ts")
     periods = pack_periods(timed, ["sessionid"], period_number(F.col("ts")), *extras)
-    return channel_model(channels).join(periods, "sessionid")
+    return lookup_join(channel_model(channels), periods, ["sessionid"])
 
 
 def members(active: DataFrame, *by: str) -> DataFrame:
@@ -48,9 +49,9 @@ def count_members(distinct_members: DataFrame, *by: str) -> DataFrame:
 
 
 def user_periods(channels: DataFrame, timestamps: DataFrame, period_number: PeriodNumber) -> DataFrame:
-    """One row per known `userid` and `period` in which they were active."""
+    """The set of periods in which each known user was active."""
     active = activity(not_null(channels, "userid"), timestamps, period_number)
-    return unpack_periods(active.groupBy("userid", "block").agg(united_periods()), "period")
+    return active.groupBy("userid", "block").agg(united_periods())
 
 
 def monthly_users(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def rolling_users(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     """
     longest = max(ROLLING_DAYS)
     until_next = F.lead("period").over(Window.partitionBy("userid").orderBy("period")) - F.col("period")
-    days = user_periods(channels, timestamps, day_number).withColumn("reach", F.least(until_next, F.lit(longest)))
+    days = _user_timelines(channels, timestamps, day_number).withColumn("reach", F.least(until_next, F.lit(longest)))
     tally = stage(days.groupBy("period", "reach").count(), first=F.min("period"), end=F.max("period") + 1)
     first, end = tally.metrics["first"] or 0, tally.metrics["end"] or 0
 
@@ -130,7 +131,7 @@ def month_channel_cube(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
 def cohorts(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     """The share of each monthly cohort that is active in every month up to the latest with activity."""
     cohort, month = F.col("cohort"), F.col("period")
-    months = user_periods(channels, timestamps, month_number)
+    months = _user_timelines(channels, timestamps, month_number)
     joined = months.withColumn("cohort", F.min(month).over(Window.partitionBy("userid")))
     active = stage(joined.groupBy(cohort, month).count(), last=F.max(month))
     sizes = active.rows.where(month == cohort).select(cohort, F.col("count").alias("cohort_users"))
@@ -150,3 +151,8 @@ def daily_channel_sessions(channels: DataFrame, timestamps: DataFrame) -> DataFr
     active = activity(not_null(channels, "channel"), timestamps, day_number)
     days = unpack_periods(active.select("channel", "sessionid", "block", "mask").distinct(), "period")
     return days.groupBy("channel", day_of_number(F.col("period")).alias("day")).agg(F.count("*").alias("sessions"))
+
+
+def _user_timelines(channels: DataFrame, timestamps: DataFrame, period_number: PeriodNumber) -> DataFrame:
+    """One row per user and `period`, partitioned by user while still packed. The calendar bounds a user's rows."""
+    return unpack_periods(user_periods(channels, timestamps, period_number).repartition("userid"), "period")

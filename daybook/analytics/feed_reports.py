@@ -9,6 +9,7 @@ from daybook.functions.times import parse_iso_date
 from daybook.operators.columns import evaluate_once
 from daybook.operators.keyed import classify_keys, greatest_per_key
 from daybook.operators.ordered import with_neighbours
+from daybook.operators.skew import hot_keys
 from daybook.sources.payloads import ACCEPTED, classify_payloads, series_of
 from daybook.sources.symbol_bars import BAR_KEY, MEASURES, complete_bars, once_per_fetch, timed_bars
 from daybook.sources.wide_downloads import LOOKBACK_DAYS, dated_rows, layouts_by_name, long_cells
@@ -78,7 +79,7 @@ def preview_merge(bars: DataFrame, stored: DataFrame) -> DataFrame:
 def restatements(bars: DataFrame) -> DataFrame:
     """Every close that differs from what the previous fetch of the same bar said."""
     closes = timed_bars(bars.where(is_finite("close"))).select(*BAR_KEY, "fetched_at", "bar_id", "close")
-    sightings = with_neighbours(once_per_fetch(closes).drop("bar_id"), BAR_KEY, ["fetched_at"], sized_by=closes)
+    sightings = with_neighbours(closes, BAR_KEY, ["fetched_at"], once_per_fetch, hot_keys(bars, BAR_KEY, timed_bars))
     return sightings.where(F.col("close") != F.col("previous.close")).select(
         *BAR_KEY,
         "fetched_at",

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import finite_or_null, is_finite, is_positive
-from daybook.functions.times import day_number
 from daybook.operators.series import SeriesBlock, map_series
+from daybook.operators.trailing import with_trailing_range
 
 TRADING_DAYS_PER_YEAR = 252
 SHORT_BARS, LONG_BARS, RANGE_DAYS = 20, 50, 365
@@ -51,26 +51,19 @@ def returns_and_volatility(prices: DataFrame, bars: int = SHORT_BARS) -> DataFra
 
 def moving_averages(prices: DataFrame) -> DataFrame:
     """The 20- and 50-bar means, where they cross, and the range of the trailing 365 days."""
-    series = Window.partitionBy("symbol").orderBy("day")
-    year = series.rangeBetween(1 - RANGE_DAYS, 0)
 
     def mean_of(bars: int) -> Column:
-        mean = F.sum("adj_close").over(series.rowsBetween(1 - bars, 0)) / bars
-        return F.when(F.row_number().over(series) >= bars, mean).alias(f"ma_{bars}")
-
-    closes = adjusted_closes(prices).withColumn("day", day_number(F.col("trade_date")))
-    means = closes.select(
-        "symbol",
-        "trade_date",
-        "day",
-        mean_of(SHORT_BARS),
-        mean_of(LONG_BARS),
-        F.max("adj_close").over(year).alias(f"high_{RANGE_DAYS}d"),
-        F.min("adj_close").over(year).alias(f"low_{RANGE_DAYS}d"),
-    )
-    above = F.col(f"ma_{SHORT_BARS}") > F.col(f"ma_{LONG_BARS}") * (1 + CROSSING_MARGIN)
-    crossing = F.when(above != F.lag(above).over(series), F.when(above, "up").otherwise("down"))
-    return means.withColumn("crossing", crossing).drop("day")
+        total = F.sum("adj_close").over(by_date().rowsBetween(1 - bars, 0))
+        return F.when(F.row_number().over(by_date()) >= bars, total / bars)
+
+    means = {f"ma_{bars}": mean_of(bars) for bars in (SHORT_BARS, LONG_BARS)}
+    short, long = map(F.col, means)
+    above = short > long * (1 + CROSSING_MARGIN)
+    crossing = F.when(above != F.lag(above).over(by_date()), F.when(above, "up").otherwise("down"))
+    averaged = adjusted_closes(prices).withColumns(means).withColumn("crossing", crossing)
+    extremes = (F.col(name).alias(f"{name}_{RANGE_DAYS}d") for name in ("high", "low"))
+    ranged = with_trailing_range(averaged, "symbol", "trade_date", "adj_close", RANGE_DAYS)
+    return ranged.select("symbol", "trade_date", *means, *extremes, "crossing")
 
 
 def period_bars(prices: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from daybook.operators.columns import not_null, stack
 from daybook.operators.components import link_to_smallest
 from daybook.operators.ordered import with_neighbours
 from daybook.operators.periods import united_periods
-from daybook.operators.skew import splittable
+from daybook.operators.skew import hot_keys, lookup_join
 
 
 def user_attribution(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
@@ -21,8 +21,7 @@ def user_attribution(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
         F.min(F.struct("first_ts", "sessionid", "channel")).alias("first"),
         F.max(F.struct("last_ts", "sessionid", "channel")).alias("last"),
     )
-    timed = known.join(splittable(not_null(timestamps, "ts").select("sessionid").distinct()), "sessionid")
-    uses = timed.groupingSets([["userid", "channel"], ["userid"]], "userid", "channel").agg(
+    uses = active.groupingSets([["userid", "channel"], ["userid"]], "userid", "channel").agg(
         F.count_distinct("sessionid").alias("sessions"), (F.grouping("channel") == 1).alias("is_total")
     )
     ranking = F.when(F.col("channel").isNotNull(), F.struct(-F.col("sessions"), "channel"))
@@ -43,8 +42,9 @@ def transitions(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     known = not_null(channels, "userid", "sessionid", "channel")
     entered = known.groupBy("userid", "sessionid").agg(F.min("channel").alias("channel"))
     started = not_null(timestamps, "ts").groupBy("sessionid").agg(F.min("ts").alias("ts"))
-    visits = entered.join(splittable(started), "sessionid")
-    steps = not_null(with_neighbours(visits, ["userid"], ["ts", "sessionid"], sized_by=known), "previous")
+    visits = lookup_join(entered, started, ["sessionid"], hot=hot_keys(known, ["sessionid"]))
+    in_order = with_neighbours(visits, ["userid"], ["ts", "sessionid"], hot=hot_keys(known, ["userid"]))
+    steps = not_null(in_order, "previous")
     pairs = steps.groupBy(F.col("previous.channel").alias("from_channel"), F.col("channel").alias("to_channel"))
     counts = pairs.agg(F.count("*").alias("transitions"), F.count_distinct("userid").alias("users"))
     leaving = F.sum("transitions").over(Window.partitionBy("from_channel"))
@@ -58,11 +58,11 @@ def linked_users(channels: DataFrame) -> DataFrame:
     """
     logins = not_null(channels, "userid", "sessionid").select("userid", "sessionid")
     spans = logins.groupBy("sessionid").agg(F.min("userid").alias("smallest"), F.max("userid").alias("largest"))
-    shared = splittable(spans.where(F.col("smallest") < F.col("largest")))
-    links = link_to_smallest(logins.join(shared, "sessionid").select("userid", "smallest")).toDF("userid", "group_id")
+    sharing = lookup_join(logins, spans.where(F.col("smallest") < F.col("largest")), ["sessionid"])
+    links = link_to_smallest(sharing.select("userid", "smallest")).toDF("userid", "group_id")
 
     sizes = links.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     users = not_null(channels, "userid").select("userid").distinct()
     grouped = users.join(links, "userid", "left").withColumn("group_id", F.coalesce("group_id", "userid"))
-    sized = grouped.join(splittable(sizes), "group_id", "left").fillna(1, ["group_size"])
-    return sized.select("userid", "group_id", "group_size")
+    sized = lookup_join(grouped, sizes, ["group_id"], "left", hot_keys(links, ["group_id"]))
+    return sized.select("userid", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))

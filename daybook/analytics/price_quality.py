@@ -11,6 +11,7 @@ from daybook.functions.numbers import finite_or_null, is_finite, is_positive
 from daybook.operators.columns import all_of, any_of, not_null, stack
 
 PRICES = ["open", "high", "low", "close", "adj_close"]
+BAD_TICK_FACTOR = 3.0
 FEED_TOLERANCE = 0.001
 # Steps of the adjustment factor inside the first range are noise; outside the second they are splits.
 STEADY_STEPS = (0.998, 1.002)
@@ -32,6 +33,24 @@ def broken_rules(prices: DataFrame) -> DataFrame:
     return not_null(prices.select("symbol", "trade_date", broken.alias("rule_name")), "rule_name")
 
 
+def bad_ticks(prices: DataFrame, factor: float = BAD_TICK_FACTOR) -> DataFrame:
+    """Positive closes over `factor` times above, or below, both of their neighbours, with a repair.
+
+    Such a close can pass every rule of a single bar. A split does not count, as the price stays changed.
+    """
+    close, before, after = F.col("close"), F.col("previous_close"), F.col("next_close")
+    closes = prices.where(is_positive(close)).select(
+        "symbol",
+        "trade_date",
+        close,
+        F.lag(close).over(by_date()).alias("previous_close"),
+        F.lead(close).over(by_date()).alias("next_close"),
+    )
+    spike = (close > factor * before) & (close > factor * after)
+    dip = (factor * close < before) & (factor * close < after)
+    return closes.where(spike | dip).withColumn("suggested_close", (before + after) / 2)
+
+
 def reconcile_feeds(prices: DataFrame, recent: DataFrame, tolerance: float = FEED_TOLERANCE) -> DataFrame:
     """The days, within the span that both feeds cover, on which they disagree or one has no value."""
     stock, latest, day = F.col("stock_close"), F.col("recent_close"), F.col("trade_date")
@@ -54,8 +73,8 @@ def reconcile_feeds(prices: DataFrame, recent: DataFrame, tolerance: float = FEE
         .when(stock.isNull(), "only_recent")
         .when(F.abs(latest - stock) > tolerance * F.abs(stock), "differs")
     )
-    judged = days.select("symbol", day, F.when(in_both_spans, finding).alias("finding"), stock, latest)
-    return not_null(judged, "finding")
+    compared = days.select("symbol", day, F.when(in_both_spans, finding).alias("finding"), stock, latest)
+    return not_null(compared, "finding")
 
 
 def calendar_gaps(prices: DataFrame) -> DataFrame:

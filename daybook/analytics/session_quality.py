@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daybook.analytics.sessions import both_sides
 from daybook.functions.text import ascii_lower, strip
 from daybook.operators.columns import not_null, stack
+from daybook.operators.skew import colocated
 
 CHANNELS, TIMESTAMPS, SUMMARY = "user_session_channel", "session_timestamp", "session_summary"
 CHECKS = ["primary_key", "unique", "not_null", "duplicate_rows"]
@@ -110,8 +111,11 @@ def _session_counts(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
             F.max(copies).alias("most_copies"),
         ).alias(side)
 
-    variants = both_sides(channels, timestamps).groupBy("sessionid", "who", "when").count()
-    return variants.groupBy("sessionid").agg(counts("who"), counts("when"))
+    def count_variants(sides: DataFrame) -> DataFrame:
+        variants = sides.groupBy("sessionid", "who", "when").count()
+        return variants.groupBy("sessionid").agg(counts("who"), counts("when"))
+
+    return colocated(both_sides(channels, timestamps), ["sessionid"], count_variants)
 
 
 def _check_results(counts: Column, has_id: Column) -> Column:

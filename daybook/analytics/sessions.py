@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.columns import not_null, stack
 from daybook.operators.keyed import greatest_per_key
-from daybook.operators.skew import plan_spread, spread_join
+from daybook.operators.skew import colocated, plan_spread, spread_join
 
 SUMMARY_COLUMNS = ["userid", "sessionid", "channel", "ts"]
 # Of several rows for one session, the greatest in this order stands for it.
@@ -84,15 +84,7 @@ def replay_history(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     Rows are first reduced to one per session and load day, so the calendar bounds each window.
     """
     sides = not_null(both_sides(channels, not_null(timestamps, "ts"), "loaded_on"), "sessionid")
-    days = sides.groupBy("sessionid", F.col("loaded_on").alias("recorded_on")).agg(
-        *(F.max(F.col(side).dropFields("loaded_on")).alias(side) for side in SIDES)
-    )
-    by_day = Window.partitionBy("sessionid").orderBy("recorded_on")
-    so_far = days.withColumns({side: F.max(side).over(by_day) for side in SIDES})
-    states = summary_rows(so_far, "recorded_on").withColumn("earlier_ts", F.lag("ts").over(by_day))
-    return states.where(~F.col("ts").eqNullSafe(F.col("earlier_ts"))).select(
-        *SUMMARY_COLUMNS, F.col("ts").alias("valid_from"), F.lead("ts").over(by_day).alias("valid_to"), "recorded_on"
-    )
+    return colocated(sides, ["sessionid"], _daily_versions)
 
 
 def missed_changes(channels: DataFrame, timestamps: DataFrame, history: DataFrame) -> DataFrame:
@@ -113,3 +105,15 @@ def missed_changes(channels: DataFrame, timestamps: DataFrame, history: DataFram
 
 def _greatest_sides(sides: DataFrame, *extras: Column) -> DataFrame:
     return not_null(sides, "sessionid").groupBy("sessionid").agg(*extras, *(F.max(side).alias(side) for side in SIDES))
+
+
+def _daily_versions(sides: DataFrame) -> DataFrame:
+    days = sides.groupBy("sessionid", F.col("loaded_on").alias("recorded_on")).agg(
+        *(F.max(F.col(side).dropFields("loaded_on")).alias(side) for side in SIDES)
+    )
+    by_day = Window.partitionBy("sessionid").orderBy("recorded_on")
+    so_far = days.withColumns({side: F.max(side).over(by_day) for side in SIDES})
+    states = summary_rows(so_far, "recorded_on").withColumn("earlier_ts", F.lag("ts").over(by_day))
+    return states.where(~F.col("ts").eqNullSafe(F.col("earlier_ts"))).select(
+        *SUMMARY_COLUMNS, F.col("ts").alias("valid_from"), F.lead("ts").over(by_day).alias("valid_to"), "recorded_on"
+    )

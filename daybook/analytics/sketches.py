@@ -9,6 +9,7 @@ from daybook.analytics.audience import user_periods
 from daybook.analytics.indicators import daily_ratios
 from daybook.functions.times import day_number, day_of_number
 from daybook.operators.columns import not_null, stack
+from daybook.operators.periods import unpack_periods
 
 # 2**14 entries give distinct counts a standard error below 1%.
 SKETCH_BITS = 14
@@ -25,7 +26,7 @@ def daily_user_sketches(channels: DataFrame, timestamps: DataFrame) -> DataFrame
 
     A theta sketch depends only on the set of users, not on their order or on repeats.
     """
-    days = user_periods(channels, timestamps, day_number)
+    days = unpack_periods(user_periods(channels, timestamps, day_number), "period")
     by_day = days.groupBy(day_of_number(F.col("period")).alias("activity_date"))
     return by_day.agg(F.theta_sketch_agg("userid", SKETCH_BITS).alias("sketch"))
 

@@ -1,22 +1,29 @@
 """Folders on any file system that Spark can reach, for listing and for small text files."""
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A location such as `s3a://bucket/warehouse`. It need not exist yet."""
+    """A location such as `s3a://bucket/warehouse`, which need not exist yet. It is kept in its full form."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = str(location).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        path = self._hadoop_path(str(location))
+        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._system.makeQualified(path).toString()
 
     def path(self, name: str = "") -> str:
         return f"{self.location}/{name}" if name else self.location
 
+    def mounted_path(self) -> Path | None:
+        """Where the folder lies in the operating system's files; None for HDFS and object stores."""
+        scheme, _, path = self.location.partition(":")
+        return Path(path) if scheme == "file" else None
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._hadoop_path(self.path(name)))
 

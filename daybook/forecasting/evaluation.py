@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.forecasting.trend import (
+    DAMPED_DRIFT,
     FEWEST_POINTS,
     HORIZON_DAYS,
     LOOKBACK_DAYS,
     fit_lines,
     is_training_row,
     line_value,
+    model_columns,
+    model_value,
     training_start,
 )
 from daybook.functions.numbers import finite_or_null, is_finite, is_positive
 from daybook.functions.times import date_literal, month_number, month_of_number
 from daybook.sources.watchlists import listed_symbols
 
+_RUN = ["symbol", "trained_on"]
+
 
 def score_forecasts(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
     """Error measures per symbol and model, over the forecasts whose day got a positive close."""
@@ -58,6 +63,34 @@ def backtest(prices: DataFrame, lookback_days: int = LOOKBACK_DAYS, horizon_days
     return scores.withColumn("month", month_of_number(F.col("month"))).withColumnRenamed("month", "origin")
 
 
+def replay_against_stored(
+    forecasts: DataFrame, prices: DataFrame, method: str = DAMPED_DRIFT, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Per symbol and stored model, how far `method` would have been from it, and which was nearer the truth.
+
+    The method is refitted at each stored training date, on the closes before that date. `mean_gap` is
+    the mean absolute difference of the two predictions; the two errors cover the days with a close.
+    """
+    stored, replayed, actual = F.col("predicted_close"), F.col("replayed"), F.col("close")
+    closes = prices.where(is_finite("close")).select("symbol", "trade_date", "close")
+    dated = forecasts.where(is_finite(stored)).withColumn("trained_on", F.col("trained_at").cast("date"))
+    runs = dated.groupBy("symbol").agg(F.collect_set("trained_on").alias("training_dates"))
+    training = closes.join(runs, "symbol").withColumn("trained_on", F.explode("training_dates"))
+    lines = fit_lines(training.where(F.datediff("trained_on", "trade_date").between(1, lookback_days)), *_RUN)
+    models = lines.where(F.col("points") >= FEWEST_POINTS).withColumns(model_columns(method))
+
+    actuals = closes.where(actual > 0).withColumnRenamed("trade_date", "ts")
+    both = dated.join(models, _RUN).withColumn("replayed", model_value(F.col("ts")))
+    compared = both.join(actuals, ["symbol", "ts"], "left").groupBy("symbol", "model_name")
+    return compared.agg(
+        F.count("*").alias("replayed"),
+        F.avg(F.abs(replayed - stored)).alias("mean_gap"),
+        F.count(actual).alias("scored"),
+        F.avg(F.abs(stored - actual)).alias("stored_mae"),
+        F.avg(F.abs(replayed - actual)).alias("replayed_mae"),
+    )
+
+
 def coverage(watchlists: DataFrame, prices: DataFrame, run_date: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """For each watched symbol, how fresh its prices are and whether it is unknown, too short or ready."""
     lists = listed_symbols(watchlists).groupBy("symbol").agg(F.count("*").alias("lists"))

@@ -71,23 +71,33 @@ def line_value(day: Column) -> Column:
     return F.col("mean_close") + F.col("slope") * (day_number(day) - F.col("mean_day"))
 
 
-def fit_models(training: DataFrame, symbols: DataFrame, method: str = LINEAR) -> DataFrame:
-    """One model row per symbol. A series that cannot be fitted is 'skipped' instead of failing the rest.
+def model_columns(method: str) -> dict[str, Column]:
+    """A model's numbers, from a row of `fit_lines`.
 
-    `level`, `drift` and `damping` are all that `predict` needs; the other columns describe the line.
+    `level`, `drift` and `damping` are all that `model_value` needs; the others describe the line.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}, not {method!r}")
     slope, last_close = F.col("slope"), F.col("last_close")
     last_fitted, rmse = line_value(F.col("last_date")), F.sqrt(F.col("squared_error") / F.col("points"))
-    level, drift, damping = last_fitted, slope, 1.0
-    if method == DAMPED_DRIFT:
-        level = F.when(F.abs(last_close - last_fitted) > BAD_TICK_ERRORS * rmse, last_fitted).otherwise(last_close)
-        drift, damping = clip(slope, STEEPEST_DAILY_DRIFT * F.abs(level)), DAMPING
-
-    fitted = (F.col("points") >= FEWEST_POINTS) & is_finite(last_fitted)
-    numbers = {"slope": slope, "last_fitted": last_fitted, "rmse": rmse}
-    numbers |= {"level": level, "drift": drift, "damping": F.lit(damping)}
+    line = {"slope": slope, "last_fitted": last_fitted, "rmse": rmse}
+    if method == LINEAR:
+        return line | {"level": last_fitted, "drift": slope, "damping": F.lit(1.0)}
+    level = F.when(F.abs(last_close - last_fitted) > BAD_TICK_ERRORS * rmse, last_fitted).otherwise(last_close)
+    return line | {"level": level, "drift": clip(slope, STEEPEST_DAILY_DRIFT * F.abs(level)), "damping": F.lit(DAMPING)}
+
+
+def model_value(day: Column) -> Column:
+    """What a model row predicts for a date after its `last_date`."""
+    days, damping = F.datediff(day, "last_date"), F.col("damping")
+    drift_days = F.when(damping == 1, days).otherwise(damping * (1 - F.pow(damping, days)) / (1 - damping))
+    return F.col("level") + F.col("drift") * drift_days
+
+
+def fit_models(training: DataFrame, symbols: DataFrame, method: str = LINEAR) -> DataFrame:
+    """One model row per symbol. A series that cannot be fitted is 'skipped' instead of failing the rest."""
+    numbers = model_columns(method)
+    fitted = (F.col("points") >= FEWEST_POINTS) & is_finite(numbers["last_fitted"])
     return symbols.join(fit_lines(training, "symbol"), "symbol", "left").select(
         "symbol",
         F.when(fitted, FITTED).otherwise(SKIPPED).alias("status"),
@@ -99,10 +109,8 @@ def fit_models(training: DataFrame, symbols: DataFrame, method: str = LINEAR) ->
 
 def predict(models: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """`predicted_close` for each of the calendar days `ts` after a fitted symbol's last date."""
-    step, damping = F.col("step"), F.col("damping")
-    drift_days = F.when(damping == 1, step).otherwise(damping * (1 - F.pow(damping, step)) / (1 - damping))
     future = _future_days(models.where(F.col("status") == FITTED), horizon_days)
-    return future.select("symbol", "ts", (F.col("level") + F.col("drift") * drift_days).alias("predicted_close"))
+    return future.select("symbol", "ts", model_value(F.col("ts")).alias("predicted_close"))
 
 
 def predict_with_intervals(training: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:

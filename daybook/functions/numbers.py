@@ -1,4 +1,4 @@
-"""Reading numbers. Anything unreadable, infinite or NaN becomes null and never raises."""
+"""Reading numbers. Anything unreadable, infinite or NaN becomes null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,9 +31,12 @@ def clip(value: Column, limit: Column | float) -> Column:
     return F.greatest(F.least(value, F.lit(limit)), -F.lit(limit))
 
 
-def truncate(value: Column) -> Column:
-    """Cut a double toward zero; null if it does not fit 64 bits."""
-    return F.when((value >= -LONG_LIMIT) & (value < LONG_LIMIT), value.try_cast("bigint"))
+def truncate(value: Column, strict: bool = False) -> Column:
+    """Cut a double toward zero; null if it does not fit 64 bits. With `strict`, a fraction fails the job."""
+    whole = F.when((value >= -LONG_LIMIT) & (value < LONG_LIMIT), value.try_cast("bigint"))
+    if not strict:
+        return whole
+    return F.when(whole != value, F.raise_error(F.format_string("%s is not a whole number", value))).otherwise(whole)
 
 
 def parse_number(text: Column) -> Column:

@@ -22,7 +22,7 @@ def ascii_lower(text: Column) -> Column:
 
 def second_token(text: Column) -> Column:
     """`close` for `4. close`; null if the text has no space."""
-    return F.get(F.split(text, " "), 1)
+    return F.when(text.contains(" "), F.substring_index(F.substring_index(text, " ", 2), " ", -1))
 
 
 def field_name(label: Column) -> Column:

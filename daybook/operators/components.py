@@ -2,14 +2,14 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never adds
 edges, needs a number of passes about logarithmic in the longest chain, and gathers no node's
-neighbours: each step is a minimum per node and a join that adaptive execution can split.
+neighbours: each step is a minimum per node, looked up by a join that leaves hubs where they are.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import splittable
-from daybook.scratch import stage
+from daybook.operators.skew import hot_key_rows, hot_keys, lookup_join
+from daybook.scratch import Staged, stage
 
 
 def link_to_smallest(edges: DataFrame) -> DataFrame:
@@ -18,31 +18,34 @@ def link_to_smallest(edges: DataFrame) -> DataFrame:
     Roots themselves get no row.
     """
     one, other = map(F.col, edges.columns)
-    downward = edges.where(one != other).select(
-        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    )
+    downward = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = stage(downward.distinct())
     while not _only_stars(links.rows):
-        earlier, links = links, stage(_small_star(_large_star(links.rows)))
+        shortened = _large_star(links.rows, _hubs(links, "root"))
+        earlier, links = links, stage(_small_star(shortened, _hubs(links, "node")))
         earlier.folder.remove()
     return links.rows
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Move each node's larger neighbours over to its smallest neighbour."""
-    moved = links.join(_smallest_neighbours(links).withColumnRenamed("node", "root"), "root", "left")
+    moved = lookup_join(links, _smallest_neighbours(links).withColumnRenamed("node", "root"), ["root"], "left", hubs)
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Attach each node, and its other smaller neighbours, to its smallest neighbour."""
     follower = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    moved = links.join(_smallest_neighbours(links), "node")
+    moved = lookup_join(links, _smallest_neighbours(links), ["node"], hot=hubs)
     return moved.select(follower.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return splittable(links.groupBy("node").agg(F.min("root").alias("smallest")))
+    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+
+
+def _hubs(links: Staged, end: str) -> list[int]:
+    return hot_keys(links.rows, [end]) if links.count > hot_key_rows(links.rows.sparkSession) else []
 
 
 def _only_stars(links: DataFrame) -> bool:

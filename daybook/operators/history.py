@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import time_literal
 from daybook.operators.columns import any_of, not_null
+from daybook.operators.keyed import least_per_key
 from daybook.operators.ordered import with_neighbours
+from daybook.operators.quality import key_counts
+from daybook.operators.skew import lookup_join
 
 
 def close_versions(
@@ -27,7 +30,7 @@ def close_versions(
     end = F.when(F.col("_updated") > F.col(updated_at), F.col("_updated"))
     if deleted_at is not None:
         end = end.when(F.col("_present").isNull(), time_literal(deleted_at))
-    matched = versions.join(current, key, "left")
+    matched = lookup_join(versions, current, [key], "left")
     return matched.withColumn("valid_to", F.coalesce("valid_to", end)).select(*versions.columns)
 
 
@@ -52,13 +55,13 @@ def open_versions(history: DataFrame, source: DataFrame, key: str, updated_at: s
     )
 
 
-def chain_versions(starts: DataFrame, key: str, sized_by: DataFrame | None = None) -> DataFrame:
-    """Give rows with distinct `valid_from` per key a `valid_to` at the next start, and a `version_no`."""
-    return with_neighbours(starts, [key], ["valid_from"], sized_by).select(
-        *starts.columns,
-        F.col("next.valid_from").alias("valid_to"),
-        F.col("position").cast("int").alias("version_no"),
+def chain_versions(sightings: DataFrame, key: str, seen: str) -> DataFrame:
+    """One version per key and `valid_from`, as first `seen`, with a `valid_to` at the next and a `version_no`."""
+    linked = with_neighbours(
+        sightings, [key], ["valid_from"], prepare=lambda rows: least_per_key(rows, [key, "valid_from"], [seen])
     )
+    version_no = F.col("position").cast("int").alias("version_no")
+    return linked.select(*sightings.columns, F.col("next.valid_from").alias("valid_to"), version_no)
 
 
 def change_feed(history: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -68,7 +71,7 @@ def change_feed(history: DataFrame, key: str, values: Sequence[str]) -> DataFram
     being updated is deleted. Repeated versions count once.
     """
     dated = not_null(history, "valid_from").select(key, "valid_from", _open_last(), "valid_to", *values)
-    linked = with_neighbours(dated.distinct(), [key], dated.columns[1:], sized_by=dated)
+    linked = with_neighbours(dated, [key], dated.columns[1:], prepare=lambda rows: rows.distinct())
     previous, own = F.col("previous"), F.struct(*values)
     updates = previous["_open"] | (previous["valid_to"] >= F.col("valid_from"))
     deleted = ~F.col("_open") & (F.col("next").isNull() | (F.col("valid_to") < F.col("next.valid_from")))
@@ -86,9 +89,9 @@ def change_feed(history: DataFrame, key: str, values: Sequence[str]) -> DataFram
 
 def audit_history(history: DataFrame, key: str) -> DataFrame:
     """The keys whose versions are open twice, undated, inverted, overlapping or apart, with counts."""
-    spans = history.groupBy(key, "valid_from", _open_last(), "valid_to").agg(F.count("*").alias("copies"))
-    linked = with_neighbours(spans, [key], ["valid_from", "_open", "valid_to"], sized_by=history)
-    start, end, copies, previous = F.col("valid_from"), F.col("valid_to"), F.col("copies"), F.col("previous")
+    spans = history.select(key, "valid_from", _open_last(), "valid_to")
+    linked = with_neighbours(spans, [key], spans.columns[1:], prepare=lambda rows: key_counts(rows, rows.columns))
+    start, end, copies, previous = F.col("valid_from"), F.col("valid_to"), F.col("row_count"), F.col("previous")
 
     def rows_if(condition: Column, rows: Column | int = copies) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0))

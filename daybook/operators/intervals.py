@@ -9,11 +9,12 @@ from daybook.functions.times import microsecond_number
 from daybook.operators.columns import stack
 from daybook.operators.ordered import with_running
 from daybook.operators.quality import key_counts
-from daybook.operators.skew import splittable
+from daybook.operators.skew import hot_keys, lookup_join
 from daybook.scratch import materialize, stage
 
 # A key with more versions than this is swept instead of having its versions put in an array.
 FEW_VERSIONS = 64
+MOST_BROADCAST_KEYS = 100_000
 
 # Times become whole numbers between 0 and END_OF_TIME.
 EPOCH_POSITION = 2**61
@@ -34,29 +35,28 @@ def lookup_as_of(
     greatest values, and are null without a match.
     """
     start, end = F.col("valid_from"), F.col("valid_to")
-    probes = probes.select(key, at).distinct()
+    hot, probes = hot_keys(probes, [key]), probes.select(key, at).distinct()
     versions = history.where(start.isNotNull() & (end.isNull() | (end > start))).select(
         key, F.struct(start, *values).alias("version"), end
     )
     crowded = stage(key_counts(versions, [key]).where(F.col("row_count") > few_versions).select(key))
     if crowded.count:
-        few, many = (
-            [side.join(crowded.rows, key, how) for side in (probes, versions)] for how in ("left_anti", "left_semi")
-        )
-        found = _search_arrays(*few, key, at).unionByName(_sweep(*many, key, at))
+        keys = F.broadcast(crowded.rows) if crowded.count <= MOST_BROADCAST_KEYS else crowded.rows
+        few, many = ([side.join(keys, key, how) for side in (probes, versions)] for how in ("left_anti", "left_semi"))
+        found = stack(_search_arrays(*few, key, at, hot), _sweep(*many, key, at, hot))
     else:
         crowded.folder.remove()
-        found = _search_arrays(probes, versions, key, at)
-    return found.select(key, at, "matches", *(F.col("version")[name].alias(name) for name in (*values, "valid_from")))
+        found = _search_arrays(probes, versions, key, at, hot)
+    return found.select(key, at, "matches", *(f"version.{name}" for name in (*values, "valid_from")))
 
 
-def _search_arrays(probes: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
+def _search_arrays(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: list[int]) -> DataFrame:
     def holds(span: Column) -> Column:
         ends_later = span["valid_to"].isNull() | (span["valid_to"] > F.col(at))
         return (span["version"]["valid_from"] <= F.col(at)) & ends_later
 
     spans = versions.groupBy(key).agg(F.collect_list(F.struct("version", "valid_to")).alias("spans"))
-    matching = probes.join(splittable(spans), key, "left").withColumn("spans", F.filter("spans", holds))
+    matching = lookup_join(probes, spans, [key], "left", hot).withColumn("spans", F.filter("spans", holds))
     return matching.select(
         key,
         at,
@@ -65,7 +65,7 @@ def _search_arrays(probes: DataFrame, versions: DataFrame, key: str, at: str) ->
     )
 
 
-def _sweep(probes: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
+def _sweep(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: list[int]) -> DataFrame:
     """Answer the probes with running totals over a centred interval tree.
 
     Halving time again and again gives cells of 2**level instants. A version belongs to the smallest
@@ -85,7 +85,7 @@ def _sweep(probes: DataFrame, versions: DataFrame, key: str, at: str) -> DataFra
         .agg(F.count("*").alias("matches"), F.max("version").alias("version"))
         .withColumn("is_probe", F.lit(False))
     )
-    visits = probes.join(spans.select(key, "level").distinct(), key).select(
+    visits = lookup_join(probes, spans.select(key, "level").distinct(), [key], hot=hot).select(
         "*", *_place_in_cell(_position(F.col(at))), F.lit(0).alias("matches"), F.lit(True).alias("is_probe")
     )
     swept = with_running(materialize(stack(entries, visits)), half_cell, order, ["matches"], ["version"])

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.columns import all_of, not_null, stack
+from daybook.operators.quality import describe_repeats, repeated_keys
+
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by `order`, nulls lowest, then by the other columns.
@@ -51,19 +54,22 @@ def delete_insert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
 
 
 def merge(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], update: Sequence[str] | None = None
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], update: Sequence[str] | None = None, check: bool = True
 ) -> DataFrame:
-    """SQL `MERGE` for a batch with the table's columns and one row per non-null key.
+    """SQL `MERGE` for a batch with the table's columns. A null key matches nothing.
 
     Every matching stored row takes the batch's `update` columns (by default all), nulls included, so
-    a repeated stored key stays repeated. Batch rows without a match are inserted.
+    a repeated stored key stays repeated. Batch rows without a match are inserted. A batch that repeats
+    a key is an error; turn `check` off for one that cannot.
     """
+    if check and (repeats := describe_repeats(repeated_keys(not_null(batch, *key), key))):
+        raise ValueError(f"the batch has a key more than once: {repeats[0]}")
     update = [column for column in stored.columns if column not in key] if update is None else update
     new = F.col("_new")
     updated = stored.join(batch.select(*key, F.struct(*update).alias("_new")), list(key), "left").withColumns(
         {column: F.when(new.isNotNull(), new[column]).otherwise(F.col(column)) for column in update}
     )
-    return updated.select(*stored.columns).unionByName(unseen(batch, stored, key))
+    return updated.select(*stored.columns).unionByName(unseen(batch, not_null(stored, *key), key))
 
 
 def newest_wins(*order: str) -> Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]:
@@ -78,15 +84,11 @@ def classify_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], value
     all `values`, else 'changed'. A null equals nothing.
     """
     content = F.struct(*values)
-    sides = stored.select(*key, content.alias("old")).unionByName(
-        batch.select(*key, content.alias("new")), allowMissingColumns=True
-    )
+    sides = stack(stored.select(*key, content.alias("old")), batch.select(*key, content.alias("new")))
     per_key = sides.groupBy(*key).agg(
         F.min("old").alias("least"), F.max("old").alias("greatest"), F.max("new").alias("new")
     )
-    same = F.lit(True)
-    for value in values:
-        same &= (F.col("least")[value] == F.col("new")[value]) & (F.col("greatest")[value] == F.col("new")[value])
+    same = all_of(*(F.col(end)[value] == F.col("new")[value] for end in ("least", "greatest") for value in values))
     effect = (
         F.when(F.col("least").isNull(), "inserted")
         .when(F.col("new").isNull(), "untouched")

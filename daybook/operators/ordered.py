@@ -7,40 +7,47 @@ before and after it.
 Rows are ordered ascending with nulls first, and `order` must tell the rows of a group apart.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import hot_keys, split_hot
+from daybook.operators.skew import Plan, by_key_size
 from daybook.scratch import materialize
 
-Aggregate = Callable[[Column | str], Column]
-
 _SLICE = ["_group", "_slice"]
 
 
 def with_neighbours(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    prepare: Plan = lambda rows: rows,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add `position`, from 1, and the rows just before and after as structs `previous` and `next`.
 
-    Hot groups are looked for in `sized_by`, a cheaper frame with the same keys, or else in `rows`.
+    `prepare` first reduces the rows to one per key and `order`. For ordinary groups it shares the
+    window's shuffle.
     """
-    content = F.struct(*order, *(column for column in rows.columns if column not in (*key, *order)))
+
+    def content(frame: DataFrame) -> list[str]:
+        return [*order, *(column for column in frame.columns if column not in (*key, *order, *_SLICE))]
 
     def within(frame: DataFrame, group: Sequence[str]) -> DataFrame:
-        window = Window.partitionBy(*group).orderBy(*order)
+        window, row = Window.partitionBy(*group).orderBy(*order), F.struct(*content(frame))
         return frame.select(
             "*",
             F.row_number().over(window).cast("bigint").alias("position"),
-            F.lag(content).over(window).alias("previous"),
-            F.lead(content).over(window).alias("next"),
+            F.lag(row).over(window).alias("previous"),
+            F.lead(row).over(window).alias("next"),
         )
 
-    def across(slices: DataFrame) -> DataFrame:
+    def in_slices(frame: DataFrame) -> DataFrame:
+        slices = _sliced(prepare(frame), key, order)
+        row = F.struct(*content(slices))
         edges = slices.groupBy(*_SLICE).agg(
-            F.count("*").alias("rows"), F.min(content).alias("first"), F.max(content).alias("last")
+            F.count("*").alias("rows"), F.min(row).alias("first"), F.max(row).alias("last")
         )
         carried = edges.select(
             *_SLICE,
@@ -48,61 +55,44 @@ def with_neighbours(
             F.lag("last").over(_slice_order()).alias("_before"),
             F.lead("first").over(_slice_order()).alias("_after"),
         )
-        return _with_carried(within(slices, _SLICE), carried).withColumns(
-            {
-                "position": F.col("_offset") + F.col("position"),
-                "previous": F.coalesce("previous", "_before"),
-                "next": F.coalesce("next", "_after"),
-            }
+        stitched = within(slices, _SLICE).join(carried, _SLICE)
+        return stitched.select(
+            *slices.drop(*_SLICE).columns,
+            (F.col("_offset") + F.col("position")).alias("position"),
+            F.coalesce("previous", "_before").alias("previous"),
+            F.coalesce("next", "_after").alias("next"),
         )
 
-    return _by_size(rows, key, order, rows if sized_by is None else sized_by, within, across)
+    return by_key_size(rows, key, lambda cold: within(prepare(cold.repartition(*key)), key), in_slices, hot)
 
 
 def with_running(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], sums: Sequence[str], maxima: Sequence[str]
 ) -> DataFrame:
     """Replace each of `sums` (never null) with its running total and each of `maxima` with its running maximum."""
-    aggregates: Mapping[str, Aggregate] = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    totals = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
 
     def within(frame: DataFrame, group: Sequence[str]) -> DataFrame:
         so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return frame.withColumns({name: total(name).over(so_far) for name, total in aggregates.items()})
-
-    def across(slices: DataFrame) -> DataFrame:
-        totals = slices.groupBy(*_SLICE).agg(*(total(name).alias(name) for name, total in aggregates.items()))
-        before = F.struct(*(total(name).over(_earlier_slices()).alias(name) for name, total in aggregates.items()))
-        carried = totals.select(*_SLICE, before.alias("_before"))
-        return _with_carried(within(slices, _SLICE), carried).withColumns(
+        return frame.withColumns({name: total(name).over(so_far) for name, total in totals.items()})
+
+    def in_slices(frame: DataFrame) -> DataFrame:
+        slices = _sliced(frame, key, order)
+        per_slice = slices.groupBy(*_SLICE).agg(*(total(name).alias(name) for name, total in totals.items()))
+        before = F.struct(*(total(name).over(_earlier_slices()).alias(name) for name, total in totals.items()))
+        stitched = within(slices, _SLICE).join(per_slice.select(*_SLICE, before.alias("_before")), _SLICE)
+        return stitched.withColumns(
             {name: F.col(name) + F.coalesce(F.col("_before")[name], F.lit(0)) for name in sums}
             | {name: F.greatest(name, F.col("_before")[name]) for name in maxima}
-        )
+        ).select(*frame.columns)
 
-    return _by_size(rows, key, order, rows, within, across)
+    return by_key_size(rows, key, lambda cold: within(cold, key), in_slices)
 
 
-def _by_size(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    sized_by: DataFrame,
-    within: Callable[[DataFrame, Sequence[str]], DataFrame],
-    across: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    hot = hot_keys(sized_by, key)
-    if not hot:
-        return within(rows, key)
-    cold_rows, hot_rows = split_hot(rows, key, hot)
-    ranged = hot_rows.repartitionByRange(*key, *order)
+def _sliced(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    ranged = rows.repartitionByRange(*key, *order)
     # Range bounds come from a sample, so the slices are stored for both of their readers to agree.
-    slices = materialize(ranged.withColumns({"_group": F.struct(*key), "_slice": F.spark_partition_id()}))
-    cold = within(cold_rows, key)
-    return cold.unionByName(across(slices).select(*cold.columns))
-
-
-def _with_carried(slices: DataFrame, carried: DataFrame) -> DataFrame:
-    # At most one row per range partition and one more per hot key.
-    return slices.join(F.broadcast(carried), _SLICE)
+    return materialize(ranged.withColumns({"_group": F.struct(*key), "_slice": F.spark_partition_id()}))
 
 
 def _slice_order() -> WindowSpec:

@@ -1,50 +1,84 @@
 """Keeping a hot key from landing in one task.
 
-Adaptive execution already splits a join partition whose input is large. It does not see keys that
-multiply in a join, and it never splits a window. For those, a sample names the hot keys beforehand.
-The sample only chooses the plan: every row is processed, and the result is the same either way.
+Adaptive execution splits a large join partition only in the simplest plans, does not see keys that
+multiply, and never splits a window. So a sample names the hot keys beforehand, and their rows take a
+plan of their own. The sample only chooses the plan: every row is processed, with the same result.
+
+The operators find the hot keys in their own input, unless given `hot`: the `hot_keys` of a cheaper
+frame with the same keys.
 """
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.operators.columns import stack
+
 HOT_KEY_ROWS_SETTING = "spark.daybook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 # How many rows of a barely hot key the sample is expected to hold.
 SAMPLED_PER_HOT_KEY = 1000
-# Further keys take the ordinary plan; each of them holds under a thousandth of the work.
+# Only the hottest keys are named. Any further one holds under a thousandth of the rows.
 MOST_HOT_KEYS = 1000
 
+Plan = Callable[[DataFrame], DataFrame]
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """How many rows one key may bring to a task before it is split."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold too many rows for one task."""
-    sizes = _sample_keys(rows, key, "rows").groupBy("hash").agg(F.sum("rows").alias("work"))
+def hot_keys(rows: DataFrame, key: Sequence[str], derive: Plan = lambda rows: rows) -> list[int]:
+    """Hashes of the keys that hold too many rows for one task.
+
+    Only the key columns are read. Keys that take parsing can be added by `derive`, to the sample alone.
+    """
+    sizes = _sample_keys(rows, key, "rows", derive).groupBy("hash").agg(F.sum("rows").alias("work"))
     return [row.hash for row in _heaviest(sizes)]
 
 
-def split_hot(rows: DataFrame, key: Sequence[str], hot: Collection[int]) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and those of the keys with the given hashes."""
-    is_hot = F.xxhash64(*key).isin(*hot)
-    return rows.where(~is_hot), rows.where(is_hot)
+def by_key_size(
+    rows: DataFrame, key: Sequence[str], ordinary: Plan, any_size: Plan, hot: Sequence[int] | None = None
+) -> DataFrame:
+    """Give ordinary keys the cheaper plan and hot keys the one that suits any size.
+
+    If there are more hot keys than can be named, all rows take the second plan.
+    """
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return ordinary(rows)
+    if len(hot) >= MOST_HOT_KEYS:
+        return any_size(rows)
+    cold_rows, hot_rows = _split(rows, key, hot)
+    return ordinary(cold_rows).unionByName(any_size(hot_rows))
 
 
-def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join on its own grouping key with rows that may be skewed.
+def colocated(rows: DataFrame, key: Sequence[str], work: Plan, hot: Sequence[int] | None = None) -> DataFrame:
+    """Run `work`, whose groupings and windows all include `key`, behind a single shuffle.
 
-    Spark would run that join inside the aggregate's stage, where it cannot split a partition. This
-    moves no rows; it makes Spark forget the partitioning and give the join a stage of its own.
+    Hot keys are left to shuffle step by step, each step reducing them first.
     """
-    return per_key.coalesce(2**30)
+    return by_key_size(rows, key, lambda cold: work(cold.repartition(*key)), work, hot)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+) -> DataFrame:
+    """An inner or left join of skewed `rows` with a `lookup` that has only a few rows per key.
+
+    The rows of hot keys are not shuffled at all. Their part of the lookup is broadcast, which is a few
+    rows for each of at most `MOST_HOT_KEYS` keys. Both sides must have the same key types.
+    """
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, list(key), how)
+    (cold_rows, hot_rows), (cold_lookup, hot_lookup) = _split(rows, key, hot), _split(lookup, key, hot)
+    return stack(cold_rows.join(cold_lookup, list(key), how), hot_rows.join(F.broadcast(hot_lookup), list(key), how))
 
 
 def spread_evenly(rows: DataFrame, *key: str) -> DataFrame:
@@ -63,10 +97,8 @@ class Spread:
 def plan_spread(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Spread:
     """Find the keys that give too many joined rows for one task, and cut their larger side."""
     spark = left.sparkSession
-    sides = _sample_keys(left, key, "left").unionByName(
-        _sample_keys(right, key, "right"), allowMissingColumns=True
-    )
-    sizes = sides.groupBy("hash").agg(*(F.coalesce(F.sum(side), F.lit(1.0)).alias(side) for side in ("left", "right")))
+    keys = stack(_sample_keys(left, key, "left"), _sample_keys(right, key, "right")).groupBy("hash")
+    sizes = keys.agg(*(F.coalesce(F.sum(side), F.lit(1.0)).alias(side) for side in ("left", "right")))
     cut_left, cut_right = {}, {}
     for row in _heaviest(sizes.withColumn("work", F.col("left") * F.col("right"))):
         pieces = min(math.ceil(row.work / hot_key_rows(spark)), 4 * _shuffle_partitions(spark))
@@ -83,20 +115,23 @@ def spread_join(left: DataFrame, right: DataFrame, key: Sequence[str], spread: S
     hot = [*spread.left, *spread.right]
     if not hot:
         return left.join(right, list(key))
-    cold_left, hot_left = split_hot(left, key, hot)
-    cold_right, hot_right = split_hot(right, key, hot)
+    (cold_left, hot_left), (cold_right, hot_right) = _split(left, key, hot), _split(right, key, hot)
     salted_left = _salted(hot_left, key, cut=spread.left, copied=spread.right)
     salted_right = _salted(hot_right, key, cut=spread.right, copied=spread.left)
-    hot_pairs = salted_left.join(salted_right, [*key, "_salt"]).drop("_salt")
-    return cold_left.join(cold_right, list(key)).unionByName(hot_pairs)
+    return stack(cold_left.join(cold_right, list(key)), salted_left.join(salted_right, [*key, "_salt"]).drop("_salt"))
+
+
+def _split(rows: DataFrame, key: Sequence[str], hot: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    is_hot = F.xxhash64(*key).isin(*hot)
+    return rows.where(~is_hot), rows.where(is_hot)
 
 
 def _salted(rows: DataFrame, key: Sequence[str], cut: Mapping[int, int], copied: Mapping[int, int]) -> DataFrame:
     # The input partition separates exact copies, and unlike a random number is the same on a retry.
     piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), _pieces(key, cut))
     copy = F.explode(F.sequence(F.lit(0), _pieces(key, copied) - 1))
-    salted = rows.withColumn("_piece", piece).withColumn("_copy", copy)
-    salted = salted.select(*rows.columns, (F.col("_piece") + F.col("_copy")).alias("_salt"))
+    numbered = rows.withColumn("_piece", piece).withColumn("_copy", copy)
+    salted = numbered.select(*rows.columns, (F.col("_piece") + F.col("_copy")).alias("_salt"))
     return spread_evenly(salted, *key, "_salt")
 
 
@@ -107,13 +142,13 @@ def _pieces(key: Sequence[str], pieces: Mapping[int, int]) -> Column:
     return F.coalesce(F.try_element_at(lookup, F.xxhash64(*key)), F.lit(1))
 
 
-def _sample_keys(rows: DataFrame, key: Sequence[str], weight: str) -> DataFrame:
+def _sample_keys(rows: DataFrame, key: Sequence[str], weight: str, derive: Plan = lambda rows: rows) -> DataFrame:
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
-    sample = rows.select(*key).sample(fraction, seed=0)
+    sample = derive(rows.sample(fraction, seed=0))
     return sample.select(F.xxhash64(*key).alias("hash"), F.lit(1 / fraction).alias(weight))
 
 
-def _heaviest(sizes: DataFrame) -> list:
+def _heaviest(sizes: DataFrame) -> list[Row]:
     heavy = sizes.where(F.col("work") > hot_key_rows(sizes.sparkSession))
     return heavy.orderBy(F.desc("work"), "hash").take(MOST_HOT_KEYS)
 

@@ -1,7 +1,7 @@
 """The day's seven jobs behind one entry point that can be stopped and started again."""
 
 from collections.abc import Callable, Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, time
 
@@ -61,8 +61,7 @@ class Day:
         return merge_recent_bars(self.warehouse, self.inputs.read("symbol_bars"))
 
     def forecast(self) -> Outcome:
-        symbols = watched_symbols(self.inputs.read("watchlists"))
-        return run_forecast(self.warehouse, symbols, ForecastSettings(self.run_ts))
+        return run_forecast(self.warehouse, self.watched(), ForecastSettings(self.run_ts))
 
     def import_sessions(self) -> Outcome:
         landing = scratch_folder(self.inputs.spark)
@@ -73,11 +72,17 @@ class Day:
             landing.remove()
 
     def publish_sessions(self) -> Outcome:
-        outcomes = [publish_summary(self.warehouse, *self.inputs.sessions(), cutoff) for cutoff in self.summary_cutoffs]
+        outcomes = [publish_summary(self.warehouse, *self.sessions(), cutoff) for cutoff in self.summary_cutoffs]
         return outcomes[-1]
 
     def snapshot_sessions(self) -> Outcome:
-        return build_check_snapshot(self.warehouse, *self.inputs.sessions(), self.run_ts)
+        return build_check_snapshot(self.warehouse, *self.sessions(), self.run_ts)
+
+    def watched(self) -> DataFrame:
+        return watched_symbols(self.inputs.read("watchlists"))
+
+    def sessions(self) -> tuple[DataFrame, DataFrame]:
+        return session_rows(self.warehouse, self.inputs)
 
 
 @dataclass(frozen=True)
@@ -85,21 +90,26 @@ class Job:
     name: str
     run: Callable[[Day], Outcome]
     targets: tuple[Table, ...]
+    after: str | None = None
 
 
-# Jobs in one chain depend on each other; the chains share no tables and run side by side.
-CHAINS = (
-    (
-        Job("wide_bars_upsert", Day.upsert_wide, (tables.STOCK_PRICES,)),
-        Job("forecast_daily_run", Day.forecast, (tables.FORECASTS, tables.FINAL_PRICES)),
-    ),
-    (Job("json_series_full_refresh", Day.refresh_series, (tables.DAILY_PRICES,)),),
-    (Job("recent_bars_merge", Day.merge_recent, (tables.RECENT_PRICES,)),),
-    (Job("session_csv_import", Day.import_sessions, (tables.SESSION_CHANNELS, tables.SESSION_TIMESTAMPS)),),
-    (Job("session_summary_publish", Day.publish_sessions, (tables.SESSION_SUMMARY,)),),
-    (Job("session_models_snapshot", Day.snapshot_sessions, (tables.SESSION_SNAPSHOT,)),),
+JOBS = (
+    Job("json_series_full_refresh", Day.refresh_series, (tables.DAILY_PRICES,)),
+    Job("wide_bars_upsert", Day.upsert_wide, (tables.STOCK_PRICES,)),
+    Job("recent_bars_merge", Day.merge_recent, (tables.RECENT_PRICES,)),
+    Job("forecast_daily_run", Day.forecast, (tables.FORECASTS, tables.FINAL_PRICES), after="wide_bars_upsert"),
+    Job("session_csv_import", Day.import_sessions, (tables.SESSION_CHANNELS, tables.SESSION_TIMESTAMPS)),
+    Job("session_summary_publish", Day.publish_sessions, (tables.SESSION_SUMMARY,), after="session_csv_import"),
+    Job("session_models_snapshot", Day.snapshot_sessions, (tables.SESSION_SNAPSHOT,), after="session_csv_import"),
 )
-JOBS = {job.name: job for chain in CHAINS for job in chain}
+JOB_NAMES = tuple(job.name for job in JOBS)
+
+
+def session_rows(warehouse: Warehouse, inputs: Inputs | None) -> tuple[DataFrame, DataFrame]:
+    """The channel and timestamp rows of the input folder, or else those imported into the warehouse."""
+    if inputs and inputs.has("user_session_channel"):
+        return inputs.sessions()
+    return warehouse.read(tables.SESSION_CHANNELS), warehouse.read(tables.SESSION_TIMESTAMPS)
 
 
 def open_warehouse(inputs: Inputs, location: str) -> Warehouse:
@@ -109,7 +119,7 @@ def open_warehouse(inputs: Inputs, location: str) -> Warehouse:
         for dataset, table in STARTING_DATA.items():
             if inputs.has(dataset):
                 change.create(table, start_from=inputs.path(dataset))
-        for job in JOBS.values():
+        for job in JOBS:
             for table in job.targets:
                 change.create(table)
     return warehouse
@@ -120,26 +130,30 @@ def run_daily(
     location: str,
     run_date: date,
     summary_cutoffs: Sequence[date] = (date.max,),
-    jobs: Collection[str] = tuple(JOBS),
+    jobs: Collection[str] = JOB_NAMES,
 ) -> DataFrame:
     """Run those of `jobs` that have not finished for `run_date`, and count the rows of every target.
 
-    A job that is skipped or refuses its input has finished. One that raises stops only its own chain;
-    the error is raised once the other chains are through, and the next call takes that job up again.
+    Jobs that do not depend on each other run side by side. One that is skipped or refuses its input
+    has finished. One that raises holds up only the jobs after it; its error is raised once the others
+    are through, and the next call takes it up again.
     """
-    if unknown := set(jobs) - set(JOBS):
+    if unknown := set(jobs) - set(JOB_NAMES):
         raise ValueError(f"unknown jobs: {sorted(unknown)}")
     day = Day(open_warehouse(inputs, location), inputs, run_date, summary_cutoffs)
 
-    def run_chain(chain: Sequence[Job]) -> None:
-        for job in chain:
-            if job.name in jobs:
-                _run_once(day, job)
+    def run(job: Job, before: Future | None) -> None:
+        if before:
+            before.result()
+        _run_once(day, job)
 
-    with ThreadPoolExecutor(len(CHAINS)) as pool:
-        runs = [pool.submit(inheritable_thread_target(inputs.spark)(run_chain), chain) for chain in CHAINS]
-    for run in runs:
-        run.result()
+    runs: dict[str, Future] = {}
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        for job in JOBS:
+            if job.name in jobs:
+                runs[job.name] = pool.submit(inheritable_thread_target(inputs.spark)(run), job, runs.get(job.after))
+    for finished in runs.values():
+        finished.result()
     return target_counts(day.warehouse)
 
 
@@ -153,7 +167,7 @@ def target_counts(warehouse: Warehouse) -> DataFrame:
         labels = F.lit(job.name).alias("job"), F.lit(table.short_name).alias("target")
         return warehouse.read(table).select(*labels, F.count("*").alias("row_count"))
 
-    return stack(*(count(job, table) for job in JOBS.values() for table in job.targets))
+    return stack(*(count(job, table) for job in JOBS for table in job.targets))
 
 
 def _run_once(day: Day, job: Job) -> None:

@@ -1,12 +1,12 @@
 """The price table as sorted CSV files, one folder per month, for readers outside Spark."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import finite_or_null
 from daybook.functions.times import iso_month, iso_time
+from daybook.operators.numbering import number_as_read
 from daybook.plans.outcome import Outcome, report
-from daybook.scratch import materialize
 from daybook.warehouse import Warehouse
 
 EXPORT = "exports/stock_prices"
@@ -31,8 +31,10 @@ def export_prices(warehouse: Warehouse, prices: DataFrame, name: str = EXPORT) -
     a folder's files, taken by name, are sorted by symbol and date.
     """
     order = ["folder", "symbol", "trade_date"]
-    text = prices.select(
-        iso_month(F.col("trade_date")).alias("folder"),
+    foldered = prices.withColumn("folder", iso_month(F.col("trade_date")))
+    ordered = foldered.repartitionByRange(*order).sortWithinPartitions(*order)
+    text = ordered.select(
+        "folder",
         "symbol",
         F.col("trade_date").cast("string"),
         *(finite_or_null(F.col(price)).alias(price) for price in PRICES),
@@ -41,8 +43,7 @@ def export_prices(warehouse: Warehouse, prices: DataFrame, name: str = EXPORT) -
     )
     with warehouse.change() as change:
         location = change.new_folder(name).location
-        ordered = text.repartitionByRange(*order).sortWithinPartitions(*order)
-        ordered.write.partitionBy("folder").options(**CSV_OPTIONS).csv(location)
+        text.write.partitionBy("folder").options(**CSV_OPTIONS).csv(location)
         change.mark(name, location)
     return report(location)
 
@@ -50,14 +51,10 @@ def export_prices(warehouse: Warehouse, prices: DataFrame, name: str = EXPORT) -
 def read_export(warehouse: Warehouse, name: str = EXPORT) -> DataFrame:
     """The current export, with each row's `row_position` as it really lies in its folder's files."""
     reader = warehouse.spark.read.schema(f"{FILE_SCHEMA}, folder string").options(**CSV_OPTIONS, multiLine=True)
-    origin = {"file": F.col("_metadata.file_name"), "serial": F.monotonically_increasing_id()}
-    rows = materialize(reader.csv(warehouse.mark(name)).withColumns(origin))
-    files = rows.groupBy("folder", "file").agg(F.min("serial").alias("first"), F.count("*").alias("rows"))
-    rows_before = F.sum("rows").over(Window.partitionBy("folder").orderBy("file")) - F.col("rows")
-    offsets = files.select("folder", "file", (rows_before - F.col("first") + 1).alias("offset"))
-    return rows.join(offsets, ["folder", "file"]).select(
+    rows = reader.csv(warehouse.mark(name)).withColumn("file", F.col("_metadata.file_name"))
+    return number_as_read(rows, ["folder"], ["file"], "row_position").select(
         "folder",
-        (F.col("serial") + F.col("offset")).alias("row_position"),
+        "row_position",
         # CSV reads an empty text as null, and a symbol is never null.
         F.coalesce("symbol", F.lit("")).alias("symbol"),
         "trade_date",

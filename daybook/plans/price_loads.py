@@ -1,6 +1,7 @@
 """Loading the three price feeds: by full refresh, by delete and insert, and by merge."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def merge_recent_bars(
     batch = recent_bars(bars, bar_count).withColumnRenamed("fetched_at", "load_ts")
     warehouse.create(table)
     with warehouse.change() as change:
-        loaded = change.upsert(table, batch, merge)
+        loaded = change.upsert(table, batch, partial(merge, check=False))
     return _report_load(warehouse, table, loaded)
 
 

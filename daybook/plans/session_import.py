@@ -92,7 +92,7 @@ def load_files(change: Change, tables: ImportTables, lines: DataFrame, whole_dro
     ledger = change.read(tables.ledger)
     waiting = without_keys_of(lines, _with_status(ledger, LOADED), FILE_KEY)
     with staged(parse_by_position(waiting)) as parsed:
-        verdicts = _judge_files(parsed.rows, whole_drops)
+        verdicts = _file_verdicts(parsed.rows, whole_drops)
         change.replace(tables.ledger, delete_insert(ledger, verdicts, FILE_KEY))
         still_bad = without_keys_of(change.read(tables.bad_records), verdicts, FILE_KEY)
         change.replace(tables.bad_records, stack(still_bad, bad_records(parsed.rows)))
@@ -137,7 +137,7 @@ def file_report(warehouse: Warehouse, schema: str = "raw") -> DataFrame:
     return warehouse.read(tables.ledger).join(counts, FILE_KEY, "left").fillna(0)
 
 
-def _judge_files(parsed: DataFrame, whole_drops: bool) -> DataFrame:
+def _file_verdicts(parsed: DataFrame, whole_drops: bool) -> DataFrame:
     files = parsed.groupBy(*FILE_KEY).agg(F.count("reason").alias("bad_records"))
     sound = F.col("bad_records") == 0
     if whole_drops:

@@ -15,6 +15,7 @@ from daybook.analytics.sessions import (
 )
 from daybook.functions.times import date_literal
 from daybook.operators.columns import not_null, stack
+from daybook.operators.skew import lookup_join
 from daybook.plans.outcome import SKIPPED, Outcome, report
 from daybook.plans.publish import publish_checked, replace_with_unique_key
 from daybook.plans.session_import import BAD_RECORDS
@@ -136,7 +137,7 @@ def _rows_set_aside(channels: DataFrame, timestamps: DataFrame, latest: DataFram
         "sessionid", F.col("who").alias("kept_who"), F.col("when").alias("kept_when")
     )
     is_kept = (F.col("who") == F.col("kept_who")) | (F.col("when") == F.col("kept_when"))
-    candidates = stack(sides.join(contested, "sessionid"), sides.where(F.col("sessionid").isNull()))
+    candidates = stack(lookup_join(sides, contested, ["sessionid"]), sides.where(F.col("sessionid").isNull()))
     copies = F.count("*") - F.max(F.when(is_kept, 1).otherwise(0))
     counted = candidates.groupBy("sessionid", "loaded_on", "who", "when").agg(copies.alias("copies"))
     found_in = F.when(F.col("who").isNull(), SESSION_TIMESTAMPS.short_name).otherwise(SESSION_CHANNELS.short_name)

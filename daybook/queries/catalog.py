@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +27,8 @@ AREAS = (
 )
 
 
-def queries_in(area: str) -> dict[str, Query]:
-    module = import_module(f"daybook.queries.{area}")
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines, in their order."""
     return {
         name: member
         for name, member in vars(module).items()
@@ -35,6 +36,10 @@ def queries_in(area: str) -> dict[str, Query]:
     }
 
 
+def queries_in(area: str) -> dict[str, Query]:
+    return public_functions(import_module(f"daybook.queries.{area}"))
+
+
 def all_queries() -> dict[str, Query]:
     return {name: query for area in AREAS for name, query in queries_in(area).items()}
 

@@ -1,4 +1,4 @@
-"""Making, storing and judging forecasts."""
+"""Making, storing and scoring forecasts."""
 
 from datetime import date
 
@@ -73,6 +73,12 @@ def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.score_forecasts(inputs.read("model_forecasts"), inputs.read("stock_prices"))
 
 
+def forecast_replay_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each stored model's forecasts would change under the daily run's method, and for better or worse."""
+    inputs = Inputs(spark, folder)
+    return evaluation.replay_against_stored(inputs.read("model_forecasts"), inputs.read("stock_prices"))
+
+
 def forecast_single_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """One value per watched symbol and date: the actual, or else the newest forecast."""
     inputs = Inputs(spark, folder)

@@ -86,6 +86,30 @@ SELECT symbol, model_name, count(*) AS forecasts, count(miss) AS scored, avg(mis
     sqrt(avg(miss * miss)) AS rmse, avg(abs(miss) / close) AS mape
 FROM errors GROUP BY symbol, model_name"""
 
+FORECAST_REPLAY_DRIFT = """
+WITH dated AS (SELECT *, CAST(trained_at AS DATE) AS run FROM model_forecasts WHERE isfinite(predicted_close)),
+training AS (
+    SELECT symbol, run, close, trade_date - run AS x
+    FROM (SELECT DISTINCT symbol, run FROM dated) JOIN stock_prices USING (symbol)
+    WHERE isfinite(close) AND x BETWEEN -365 AND -1),
+fits AS (
+    SELECT symbol, run, max(x) AS last_x, arg_max(close, x) AS last_close, regr_slope(close, x) AS slope,
+        regr_intercept(close, x) + slope * last_x AS last_fitted
+    FROM training GROUP BY symbol, run HAVING count(*) >= 2),
+errors AS (
+    SELECT fits.*, sqrt(avg((close - last_fitted - slope * (x - last_x)) ** 2)) AS rmse
+    FROM fits JOIN training USING (symbol, run) GROUP BY ALL),
+compared AS (
+    SELECT symbol, model_name, ts AS trade_date, predicted_close,
+        if(abs(last_close - last_fitted) > 6 * rmse, last_fitted, last_close) AS level,
+        greatest(least(slope, abs(level) / 100), -abs(level) / 100) AS drift,
+        level + drift * 9 * (1 - 0.9 ** (ts - run - last_x)) AS own
+    FROM dated JOIN errors USING (symbol, run))
+SELECT symbol, model_name, count(*) AS replayed, avg(abs(own - predicted_close)) AS mean_gap, count(close) AS scored,
+    avg(abs(predicted_close - close)) AS stored_mae, avg(abs(own - close)) AS replayed_mae
+FROM compared LEFT JOIN (FROM stock_prices WHERE isfinite(close) AND close > 0) USING (symbol, trade_date)
+GROUP BY symbol, model_name"""
+
 FORECAST_SINGLE_TIMELINE = f"""
 WITH {WATCHED},
 candidates AS (

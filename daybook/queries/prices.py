@@ -21,6 +21,11 @@ def price_bar_checks(spark: SparkSession, folder: str) -> DataFrame:
     return price_quality.broken_rules(_prices(spark, folder))
 
 
+def price_bad_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """The closes that jump far away for a single bar, with a suggested repair."""
+    return price_quality.bad_ticks(_prices(spark, folder))
+
+
 def price_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which the two stored feeds disagree on the adjusted close, or one lacks it."""
     return price_quality.reconcile_feeds(_prices(spark, folder), Inputs(spark, folder).read("recent_prices"))

@@ -26,6 +26,13 @@ UNION ALL SELECT symbol, trade_date, 'outside_range' FROM bars
 WHERE low <= high AND (open < low OR open > high OR close < low OR close > high)
 UNION ALL SELECT symbol, trade_date, 'negative_volume' FROM bars WHERE volume < 0"""
 
+PRICE_BAD_TICKS = """
+SELECT symbol, trade_date, close, lag(close) OVER series AS previous_close, lead(close) OVER series AS next_close,
+    (previous_close + next_close) / 2 AS suggested_close
+FROM stock_prices WHERE isfinite(close) AND close > 0 WINDOW series AS (PARTITION BY symbol ORDER BY trade_date)
+QUALIFY suggested_close IS NOT NULL
+    AND (close > 3 * greatest(previous_close, next_close) OR 3 * close < least(previous_close, next_close))"""
+
 PRICE_FEED_RECONCILIATION = """
 WITH stock AS (SELECT symbol, trade_date, adj_close AS stock_close FROM stock_prices WHERE isfinite(adj_close)),
 recent AS (

@@ -33,7 +33,7 @@ def forecast_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Those predictions with the model's name, training time and horizon."""
+    """The 14-day predictions with the model's name, training time and horizon."""
     return forecast_rows(_models(Inputs(spark, folder)), SETTINGS)
 
 

@@ -44,18 +44,20 @@ def flatten_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_column_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Those names in upper case and with underscores for spaces."""
+    """The one-level names of the wide columns, in upper case and with underscores for spaces."""
     return flatten_columns(spark, folder).withColumn("name", field_name(F.col("name")))
 
 
 def symbol_slice(spark: SparkSession, folder: str) -> DataFrame:
     """The column numbers of each requested symbol's measures under two-level headings."""
-    return wide.layouts_by_level(Inputs(spark, folder).read("wide_downloads")).select("download_id", F.inline("layouts"))
+    layouts = wide.layouts_by_level(Inputs(spark, folder).read("wide_downloads"))
+    return layouts.select("download_id", F.inline("layouts"))
 
 
 def resolve_column_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """The column numbers of each requested symbol's measures, from the first of their names that exists."""
-    return wide.layouts_by_name(Inputs(spark, folder).read("wide_downloads")).select("download_id", F.inline("layouts"))
+    layouts = wide.layouts_by_name(Inputs(spark, folder).read("wide_downloads"))
+    return layouts.select("download_id", F.inline("layouts"))
 
 
 def wide_to_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +66,7 @@ def wide_to_long(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_if_all_null(spark: SparkSession, folder: str) -> DataFrame:
-    """Those rows as numbers, with the close as adjusted close where a download has none for the symbol."""
+    """The wide bars as numbers, with the close as adjusted close where a download has none for the symbol."""
     cells = wide_to_long(spark, folder)
     return wide.fill_adjusted_close(wide.typed_measures(cells), wide.unadjusted_series(cells))
 

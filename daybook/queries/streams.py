@@ -3,72 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.plans.session_import import file_report
-from daybook.queries.trial import TRAINING_START, trial_day, watched
+from daybook.queries.trial import trial_day
 from daybook.streaming import prices, sessions
-from daybook.tables import FORECASTS
+from daybook.streaming.standard import STREAMS
+from daybook.warehouse import Warehouse
 
 
 def stream_bars_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """One bar per symbol and time, from the latest fetch."""
-    day = trial_day(spark, folder)
-    prices.upsert_bars(day.warehouse, day.inputs.stream("symbol_bars")).catch_up()
-    return day.warehouse.read(prices.LIVE_BARS).drop("bar_id")
+    return _after("bars", spark, folder).read(prices.LIVE_BARS).drop("bar_id")
 
 
 def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Daily prices accumulated from all usable JSON responses."""
-    day = trial_day(spark, folder)
-    prices.ingest_payloads(day.warehouse, day.inputs.stream("series_payloads")).catch_up()
-    return day.warehouse.read(prices.ACCUMULATED_PRICES).drop("fetched_at")
+    return _after("payloads", spark, folder).read(prices.ACCUMULATED_PRICES).drop("fetched_at")
 
 
 def stream_forecast_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored forecasts that incoming bars missed by more than a tenth."""
-    day = trial_day(spark, folder)
-    prices.alert_on_misses(day.warehouse, day.inputs.stream("symbol_bars"), day.warehouse.read(FORECASTS)).catch_up()
-    return day.warehouse.read(prices.ALERTS).drop("first_bar_id")
+    return _after("alerts", spark, folder).read(prices.ALERTS).drop("first_bar_id")
 
 
 def stream_trend_update(spark: SparkSession, folder: str) -> DataFrame:
     """Each watched symbol's linear forecast, kept current from running sums."""
-    day = trial_day(spark, folder)
-    closes = day.inputs.stream("stock_prices")
-    prices.update_trends(day.warehouse, closes, watched(day.inputs), TRAINING_START).catch_up()
-    return day.warehouse.read(prices.LIVE_TRENDS)
+    return _after("trends", spark, folder).read(prices.LIVE_TRENDS)
 
 
 def stream_csv_load_once(spark: SparkSession, folder: str) -> DataFrame:
     """Per session file, whether it was loaded or refused, and what it has in its table."""
-    day = trial_day(spark, folder)
-    sessions.load_listed_files(day.warehouse, day.inputs.stream("session_files")).catch_up()
-    return file_report(day.warehouse)
+    return file_report(_after("files", spark, folder))
 
 
 def stream_session_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The channel rows without their redeliveries."""
-    day = trial_day(spark, folder)
-    sessions.drop_redeliveries(day.warehouse, day.inputs.stream("user_session_channel")).catch_up()
-    return day.warehouse.read(sessions.DISTINCT_CHANNELS)
+    return _after("dedup", spark, folder).read(sessions.DISTINCT_CHANNELS)
 
 
 def stream_session_join(spark: SparkSession, folder: str) -> DataFrame:
     """The session summary, joined from two streams."""
-    day = trial_day(spark, folder)
-    halves = day.inputs.stream("user_session_channel"), day.inputs.stream("session_timestamp")
-    sessions.join_sessions(day.warehouse, *halves).catch_up()
-    return day.warehouse.read(sessions.LIVE_SUMMARY)
+    return _after("join", spark, folder).read(sessions.LIVE_SUMMARY)
 
 
 def stream_hourly_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Exact sessions and users per hour and channel."""
-    day = trial_day(spark, folder)
-    channels, timestamps = day.inputs.read("user_session_channel"), day.inputs.stream("session_timestamp")
-    sessions.count_hourly(day.warehouse, channels, timestamps).catch_up()
-    return day.warehouse.read(sessions.HOURLY_COUNTS)
+    return _after("hourly", spark, folder).read(sessions.HOURLY_COUNTS)
 
 
 def stream_session_history(spark: SparkSession, folder: str) -> DataFrame:
     """One version per session and timestamp."""
+    return _after("history", spark, folder).read(sessions.TIMESTAMP_HISTORY)
+
+
+def _after(stream: str, spark: SparkSession, folder: str) -> Warehouse:
     day = trial_day(spark, folder)
-    sessions.version_timestamps(day.warehouse, day.inputs.stream("session_timestamp")).catch_up()
-    return day.warehouse.read(sessions.TIMESTAMP_HISTORY)
+    STREAMS[stream](day).catch_up()
+    return day.warehouse

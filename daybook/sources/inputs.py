@@ -37,8 +37,11 @@ BYTES_PER_BATCH = 256 * 2**30
 
 @dataclass(frozen=True)
 class Inputs:
+    """The datasets in `folder`. Streams take `files_per_batch` files at a time, if that is given."""
+
     spark: SparkSession
     folder: str
+    files_per_batch: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -57,9 +60,10 @@ class Inputs:
         """The downloads and their rows."""
         return self.read("wide_downloads"), self.read("wide_rows")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The dataset as a stream that picks up each new file once."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        files = self.files_per_batch
+        limit = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         # As a pattern, the path may match a single file as well as a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern)

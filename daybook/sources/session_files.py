@@ -1,17 +1,24 @@
 """Session CSV files, from a table of file contents or from a landing folder.
 
 Either source becomes numbered lines (`drop_id`, `file_name`, `line_no`, `line`), which
-`session_records` parses. In a landing folder, a file lies at `drop_id=<n>/<file name>`, or is the
-only file in `drop_id=<n>/file_name=<file name>/`.
+`session_records` parses. At any depth of a landing folder, a file is `drop_id=<n>/<file name>` or
+`drop_id=<n>.<file name>`, or is the only file in `drop_id=<n>/file_name=<file name>/`.
 """
 
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.folders import Folder
 from daybook.operators.keyed import without_keys_of
+from daybook.operators.numbering import number_as_read
+from daybook.operators.workers import map_batches
 from daybook.scratch import staged
 
 CHANNEL_FILE = "user_session_channel.csv"
@@ -19,9 +26,10 @@ TIMESTAMP_FILE = "session_timestamp.csv"
 FILE_NAMES = [CHANNEL_FILE, TIMESTAMP_FILE]
 FILE_KEY = ["drop_id", "file_name"]
 
-LANDED_PATH = r"/drop_id=(-?[0-9]+)/(?:file_name=)?([^/]+)(?:/[^/]+)?$"
+LANDED_PATH = r"/drop_id=(-?[0-9]+)(?:/file_name=|[/.])([^/]+)(?:/[^/]+)?$"
 # With more drops than this waiting, the whole landing folder is read instead of naming them.
 MOST_NAMED_DROPS = 10_000
+DROPS_PER_FOLDER = 10_000
 
 
 def content_lines(files: DataFrame) -> DataFrame:
@@ -31,9 +39,16 @@ def content_lines(files: DataFrame) -> DataFrame:
 
 
 def land_files(files: DataFrame, landing: str) -> None:
-    """Write the files in a table of contents to a landing folder."""
-    spread = _distinct_files(files).repartition(files.sparkSession.sparkContext.defaultParallelism, "drop_id")
-    spread.write.mode("append").partitionBy(*FILE_KEY).text(landing)
+    """Write the files in a table of contents to a landing folder, from the executors.
+
+    On a mounted file system Hadoop can start a process for every file and folder it creates, so there
+    the tasks write the files themselves.
+    """
+    if mount := Folder(files.sparkSession, landing).mounted_path():
+        mount.mkdir(parents=True, exist_ok=True)
+        map_batches(_distinct_files(files), partial(_write_files, str(mount)), "files bigint").count()
+    else:
+        _distinct_files(files).write.mode("append").partitionBy(*FILE_KEY).text(landing)
 
 
 def landed_text(spark: SparkSession, landing: str, skip: DataFrame | None = None) -> DataFrame:
@@ -55,21 +70,32 @@ def landed_text_stream(spark: SparkSession, landing: str) -> DataFrame:
 
 @contextmanager
 def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
-    """The numbered lines of `landed_text`, for the length of the block. A file landed twice counts once.
+    """The numbered lines of `landed_text`, for the length of the block. A file landed twice counts once."""
 
-    A large file is read by many tasks. Each numbers its own split, and the splits' sizes give the
-    offsets, so no file has to pass through one task.
-    """
-    with staged(text.withColumn("serial", F.monotonically_increasing_id())) as read:
-        splits = read.rows.groupBy("path", "split").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
-        lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("split")) - F.col("lines")
-        offsets = (
-            splits.select("*", *_file_key(F.col("path")), (lines_before - F.col("first") + 1).alias("offset"))
-            .withColumn("original", F.min("path").over(Window.partitionBy(*FILE_KEY)))
-            .where(_is_session_file() & (F.col("path") == F.col("original")))
-        )
-        line_no = (F.col("serial") + F.col("offset")).alias("line_no")
-        yield read.rows.join(offsets, ["path", "split"]).select(*FILE_KEY, line_no, _without_return(F.col("line")))
+    def name_files(splits: DataFrame) -> DataFrame:
+        named = splits.select("*", *_file_key(F.col("path"))).where(_is_session_file())
+        is_original = F.col("path") == F.min("path").over(Window.partitionBy(*FILE_KEY))
+        return named.withColumn("is_original", is_original).where("is_original")
+
+    with ExitStack() as scratch:
+
+        def store(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged(rows)).rows
+
+        lines = number_as_read(text, ["path"], ["split"], "line_no", store, name_files)
+        yield lines.select(*FILE_KEY, "line_no", _without_return(F.col("line")))
+
+
+def _write_files(landing: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file appears whole, and a retried task writes the same names again."""
+    for batch in batches:
+        for file in batch.to_pylist():
+            folder = Path(landing, str(file["drop_id"] // DROPS_PER_FOLDER))
+            folder.mkdir(exist_ok=True)
+            draft = folder / f".draft-{uuid.uuid4().hex}"
+            draft.write_bytes(file["content"].encode() or b"\n")
+            draft.replace(folder / f"drop_id={file['drop_id']}.{file['file_name']}")
+        yield pa.record_batch({"files": [batch.num_rows]})
 
 
 def _distinct_files(files: DataFrame) -> DataFrame:

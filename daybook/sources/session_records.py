@@ -87,5 +87,5 @@ def _parse(lines: DataFrame, positions: Mapping[str, Column], field_count: Colum
         .when(F.col("ts").isNull() & text["ts"].isNotNull(), "ts")
         .when(F.greatest(F.length("sessionid"), F.length("channel")) > ID_WIDTH, "too_long")
     )
-    judged = evaluate_once(split_lines(lines), **values).withColumn("reason", reason)
-    return judged.withColumn("record_text", F.when(F.col("reason").isNotNull(), F.col("line")))
+    checked = evaluate_once(split_lines(lines), **values).withColumn("reason", reason)
+    return checked.withColumn("record_text", F.when(F.col("reason").isNotNull(), F.col("line")))

@@ -7,6 +7,7 @@ from daybook.functions.numbers import is_finite, truncate
 from daybook.functions.times import parse_time
 from daybook.operators.columns import all_of, evaluate_once, not_null
 from daybook.operators.keyed import greatest_per_key, last_n_per_key
+from daybook.operators.skew import colocated, hot_keys
 
 BAR_KEY = ["symbol", "trade_datetime"]
 FETCH_KEY = ["symbol", "fetched_at"]
@@ -43,6 +44,9 @@ def recent_bars(bars: DataFrame, bar_count: int = RECENT_BARS) -> DataFrame:
 
     A fetch is cut to `bar_count` before incomplete bars go, so older bars never move up to replace them.
     """
-    candidates = once_per_fetch(within_reach(timed_bars(bars), bar_count))
-    latest = last_n_per_key(candidates, FETCH_KEY, ["trade_datetime"], bar_count)
-    return greatest_per_key(complete_bars(latest).drop("bar_id"), BAR_KEY, ["fetched_at"])
+
+    def choose(candidates: DataFrame) -> DataFrame:
+        latest = last_n_per_key(once_per_fetch(candidates), FETCH_KEY, ["trade_datetime"], bar_count)
+        return greatest_per_key(complete_bars(latest).drop("bar_id"), BAR_KEY, ["fetched_at"])
+
+    return colocated(within_reach(timed_bars(bars), bar_count), ["symbol"], choose, hot_keys(bars, ["symbol"]))

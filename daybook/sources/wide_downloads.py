@@ -19,6 +19,7 @@ from daybook.functions.text import field_name, flat_name, non_empty
 from daybook.functions.times import parse_day, parse_time, time_literal
 from daybook.operators.columns import evaluate_once, not_null
 from daybook.operators.keyed import greatest_per_key
+from daybook.operators.skew import hot_keys, lookup_join
 from daybook.warehouse.table import quoted
 
 LOOKBACK_DAYS = 365
@@ -84,7 +85,7 @@ def dated_rows(layouts: DataFrame, rows: DataFrame, lookback_days: int = LOOKBAC
     """
     dated = evaluate_once(rows, trade_date=parse_day(F.col("date_text")))
     age_days = F.datediff(F.col("fetched_at").cast("date"), "trade_date")
-    return dated.join(layouts, "download_id").withColumn("in_range", age_days.between(1, lookback_days))
+    return _with_layouts(dated, layouts, rows).withColumn("in_range", age_days.between(1, lookback_days))
 
 
 def long_cells(wide: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def daily_bars(downloads: DataFrame, rows: DataFrame, lookback_days: int = LOOKB
 def symbol_slices(downloads: DataFrame, rows: DataFrame) -> DataFrame:
     """Every row of every requested symbol under two-level headings, typed but not cleaned."""
     timed = rows.withColumn("trade_datetime", parse_time(F.col("date_text")))
-    bars = typed_measures(long_cells(timed.join(layouts_by_level(downloads), "download_id")))
+    bars = typed_measures(long_cells(_with_layouts(timed, layouts_by_level(downloads), rows)))
     return bars.select("download_id", "symbol", "row_no", "trade_datetime", *MEASURES)
 
 
@@ -162,5 +163,9 @@ def as_download(
     return download, rows
 
 
+def _with_layouts(parsed: DataFrame, layouts: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup_join(parsed, layouts, ["download_id"], hot=hot_keys(rows, ["download_id"]))
+
+
 def _layout(symbol: Column, position: Callable[[str], Column]) -> Column:
     return F.struct(symbol.alias("symbol"), *(position(measure).alias(measure) for measure in MEASURES))

@@ -15,7 +15,7 @@ from daybook.sources.payloads import ACCEPTED, classify_payloads, payload_bars
 from daybook.sources.symbol_bars import complete_bars, timed_bars
 from daybook.sources.watchlists import only_symbols
 from daybook.streaming.sink import StreamJob
-from daybook.tables import CLOSE, HIGH, LOW, OPEN, RECENT_PRICES, SYMBOL, VOLUME
+from daybook.tables import CLOSE, FORECASTS, HIGH, LOW, OPEN, RECENT_PRICES, SYMBOL, VOLUME
 from daybook.warehouse import Change, Field, Table, Warehouse
 from daybook.warehouse.table import by_month
 
@@ -37,12 +37,11 @@ ACCUMULATED_PRICES = Table(
 )
 DEAD_LETTERS = rejected_payloads_table(ACCUMULATED_PRICES).with_fields(Field("payload", "string"))
 
-_FORECAST_KEY = ("symbol", "ts", "model_name")
 _FORECAST_FIELDS = (SYMBOL, Field("ts", "date", required=True), Field("model_name", "string", required=True))
 BREACHES = Table(
     "analytics.forecast_breaches",
     (*_FORECAST_FIELDS, Field("bar_id", "bigint", required=True)),
-    key=(*_FORECAST_KEY, "bar_id"),
+    key=(*FORECASTS.key, "bar_id"),
     partition=by_month("ts"),
 )
 ALERTS = Table(
@@ -55,7 +54,7 @@ ALERTS = Table(
         Field("first_close", "double"),
         Field("first_bar_id", "bigint"),
     ),
-    key=_FORECAST_KEY,
+    key=FORECASTS.key,
     partition=by_month("ts"),
 )
 LIVE_TRENDS = Table(
@@ -93,23 +92,23 @@ def ingest_payloads(warehouse: Warehouse, payloads: DataFrame) -> StreamJob:
     return StreamJob(warehouse, ACCUMULATED_PRICES.name, payloads, apply)
 
 
-def alert_on_misses(
-    warehouse: Warehouse, bars: DataFrame, forecasts: DataFrame, tolerance: float = ALERT_TOLERANCE
-) -> StreamJob:
+def alert_on_misses(warehouse: Warehouse, bars: DataFrame, tolerance: float = ALERT_TOLERANCE) -> StreamJob:
     """Keep one alert per stored forecast that an incoming close misses by more than `tolerance`.
 
-    The breaching bars are remembered by month, so that a redelivered one is not counted again.
+    Each batch meets the forecasts as they are stored at that time. The breaching bars are remembered
+    by month, so that a redelivered one is not counted again.
     """
-    warehouse.create(BREACHES, ALERTS)
+    warehouse.create(FORECASTS, BREACHES, ALERTS)
     predicted = F.col("predicted_close")
-    usable = forecasts.where(is_positive(predicted)).select(*_FORECAST_KEY, predicted)
 
     def apply(change: Change, batch: DataFrame) -> None:
+        usable = change.read(FORECASTS).where(is_positive(predicted)).select(*FORECASTS.key, predicted)
+        # Nothing follows this join before the write, so adaptive execution can split a hot bar.
         compared = batch.join(usable, ["symbol", "ts"])
-        misses = compared.where(F.abs(F.col("close") - predicted) > tolerance * predicted).distinct()
+        misses = compared.where(F.abs(F.col("close") - predicted) > tolerance * predicted)
         with staged(misses, months=F.collect_set(BREACHES.partition())) as found:
             known = change.read(BREACHES, lambda month: month in found.metrics["months"])
-            new = unseen(found.rows, known, BREACHES.key)
+            new = unseen(found.rows.distinct(), known, BREACHES.key)
             change.append(BREACHES, new.select(*BREACHES.columns))
             firsts = {name: f"first_{name}" for name in ("fetched_at", "bar_id", "close")}
             change.upsert(ALERTS, new.withColumnsRenamed(firsts).withColumn("breaches", F.lit(1)), _add_alerts)

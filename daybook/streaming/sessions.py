@@ -16,6 +16,7 @@ from daybook.operators.history import chain_versions
 from daybook.operators.keyed import delete_insert, unseen
 from daybook.operators.periods import united_periods
 from daybook.operators.quality import null_rows
+from daybook.operators.skew import lookup_join
 from daybook.plans.session_import import ImportTables, load_files
 from daybook.scratch import staged
 from daybook.sources.session_files import content_lines, landed_text_stream, numbered_lines
@@ -154,10 +155,9 @@ def version_timestamps(warehouse: Warehouse, timestamps: DataFrame) -> StreamJob
     columns = ["sessionid", "valid_from", "first_loaded_on"]
 
     def apply(change: Change, batch: DataFrame) -> None:
-        affected = change.read(TIMESTAMP_HISTORY).join(batch.select("sessionid"), "sessionid", "left_semi")
-        sightings = stack(affected.select(*columns), batch)
-        starts = sightings.groupBy("sessionid", "valid_from").agg(F.min("first_loaded_on").alias("first_loaded_on"))
-        versions = chain_versions(starts, "sessionid", sized_by=sightings)
+        sessions = batch.select("sessionid").distinct()
+        affected = lookup_join(change.read(TIMESTAMP_HISTORY), sessions, ["sessionid"])
+        versions = chain_versions(stack(affected.select(*columns), batch), "sessionid", "first_loaded_on")
         change.upsert(TIMESTAMP_HISTORY, unseen(versions, affected, TIMESTAMP_HISTORY.columns), delete_insert)
 
     dated = not_null(timestamps, "sessionid", "ts").select("sessionid", "ts", "loaded_on").toDF(*columns)

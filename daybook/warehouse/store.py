@@ -49,9 +49,9 @@ class Warehouse:
     def tables(self) -> list[str]:
         return sorted(self._current()["tables"])
 
-    def folders(self, table: Table | str) -> list[str]:
-        """The Parquet folders that make up a table now."""
-        return list(_entry(self._current(), table)["folders"])
+    def folders(self, table: Table | str) -> dict[str, str | None]:
+        """The Parquet folders that make up a table now, each with its partition label."""
+        return dict(_entry(self._current(), table)["folders"])
 
     def read(self, table: Table | str, partitions: PartitionFilter | None = None) -> DataFrame:
         """The table as published now. `partitions` may skip folders by label; it filters no rows."""
@@ -145,7 +145,7 @@ class Change:
 
     def create(self, table: Table, start_from: str | None = None) -> None:
         if table.name not in self.state["tables"]:
-            self._point(table, {start_from: None} if start_from else {})
+            self._point(table, {Folder(self._warehouse.spark, start_from).location: None} if start_from else {})
 
     def reset(self, table: Table) -> None:
         """Replace the table with an empty one."""

@@ -103,8 +103,8 @@ def _symbol_bars(random: Random) -> list[tuple]:
 def _recent_prices(random: Random) -> list[tuple]:
     def row() -> tuple:
         moment = datetime(2025, 9, 26) - timedelta(days=random.randrange(60), hours=_sometimes(random, 0.1, [5], 0))
-        volume = _sometimes(random, 0.1, [None, 7], 100)
-        return random.choice(["HOT", "AAA", "B.B", "GONE"]), moment, *_measures(random), volume, random.choice(LOAD_TIMES)
+        symbol, volume = random.choice(["HOT", "AAA", "B.B", "GONE"]), _sometimes(random, 0.1, [None, 7], 100)
+        return symbol, moment, *_measures(random), volume, random.choice(LOAD_TIMES)
 
     return _with_copies(random, [row() for _ in range(200)])
 
@@ -115,7 +115,8 @@ def _payloads(random: Random) -> list[tuple]:
         return _sometimes(random, 0.05, [{}, None], {key: _number_text(random) for key in random.sample(keys, 6)})
 
     def good() -> str:
-        days = [f"2025-09-{day:02}" for day in random.sample(range(1, 12), 5)] + random.sample(BAD_TIMES + RARE_TIMES, 3)
+        days = [f"2025-09-{day:02}" for day in random.sample(range(1, 12), 5)]
+        days += random.sample(BAD_TIMES + RARE_TIMES, 3)
         members = [("Time Series (Daily)", {day: entry() for day in days}), ("Meta", {"n": 1}), ("😀", 1), ("￠", [])]
         return json.dumps(dict(random.sample(members, 4)), indent=random.choice([None, 2]))
 
@@ -189,7 +190,8 @@ def _forecasts(random: Random) -> list[tuple]:
 
 def _session_id(random: Random) -> str | None:
     plain = f"s{random.randrange(200)}"
-    return _sometimes(random, 0.33, ["undefined"], _sometimes(random, 0.1, [None, "", plain.upper(), f"\t{plain} "], plain))
+    spelled = _sometimes(random, 0.1, [None, "", plain.upper(), f"\t{plain} "], plain)
+    return _sometimes(random, 0.33, ["undefined"], spelled)
 
 
 def _user(random: Random) -> int | None:
@@ -236,7 +238,10 @@ def _session_files(random: Random) -> list[tuple]:
     broken += [f"a,{text}" for text in BAD_TIMES[:8]]
     headers = ["userId,sessionId,channel"] * 8 + ['"USERID","sessionid",x', "userid,sessionid", "", 'user"id,a,b']
     headers += ["userid,channel,sessionid", "channel,Channel,sessionid", ",,"]
-    kinds = {"user_session_channel.csv": (headers, channel_line), "session_timestamp.csv": (["id,ts", ""], timestamp_line)}
+    kinds = {
+        "user_session_channel.csv": (headers, channel_line),
+        "session_timestamp.csv": (["id,ts", ""], timestamp_line),
+    }
 
     files = [(1, "notes.txt", FETCH_TIMES[0], 'a\n"')]
     for drop_id in range(-1, 45):

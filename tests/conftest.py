@@ -17,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)
@@ -68,3 +69,11 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def scratch(configure: Callable[[dict[str, str]], None], tmp_path: Path) -> Callable[[], list[Path]]:
+    """Give one test its own shared folder; the fixture lists the files left in it."""
+    shared = tmp_path / "shared"
+    configure({SHARED_FOLDER_SETTING: str(shared)})
+    return lambda: [path for path in shared.rglob("*") if path.is_file()]
