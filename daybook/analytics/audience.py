@@ -21,7 +21,7 @@ from daybook.functions.times import (
 )
 from daybook.operators.columns import not_null, stack
 from daybook.operators.periods import pack_periods, united_periods, unpack_periods
-from daybook.operators.skew import lookup_join
+from daybook.operators.skew import reduced_join
 from daybook.scratch import stage
 
 ROLLING_DAYS = (1, 7, 30)
@@ -31,9 +31,11 @@ PeriodNumber = Callable[[Column], Column]
 
 def activity(channels: DataFrame, timestamps: DataFrame, period_number: PeriodNumber, *extras: Column) -> DataFrame:
     """Channel rows with the set of periods of their session, and further aggregates of its times."""
-    timed = not_null(timestamps, "sessionid", "ts")
-    periods = pack_periods(timed, ["sessionid"], period_number(F.col("ts")), *extras)
-    return lookup_join(channel_model(channels), periods, ["sessionid"])
+
+    def periods(times: DataFrame) -> DataFrame:
+        return pack_periods(times, ["sessionid"], period_number(F.col("ts")), *extras)
+
+    return reduced_join(channel_model(channels), not_null(timestamps, "sessionid", "ts"), ["sessionid"], periods)
 
 
 def members(active: DataFrame, *by: str) -> DataFrame:

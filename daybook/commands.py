@@ -85,22 +85,24 @@ def import_sessions(warehouse: Warehouse, landing: str, run_ts: datetime, schema
 def publish_summary(warehouse: Warehouse, inputs: Inputs | None = None, latest_wins: bool = False) -> Outcome:
     """Build, check and publish the session summary."""
     job = session_summary.publish_latest if latest_wins else session_summary.publish_summary
-    return job(warehouse, *daily_run.session_rows(warehouse, inputs))
+    return job(warehouse, *session_history.session_rows(warehouse, daily_run.session_schema(inputs)))
 
 
 def build_models(warehouse: Warehouse, inputs: Inputs | None = None) -> Outcome:
-    """Build the session summary model."""
-    return session_history.build_models(warehouse, *daily_run.session_rows(warehouse, inputs))
+    """Publish the session summary model as a view."""
+    return session_history.build_models(warehouse, daily_run.session_schema(inputs))
 
 
-def check_models(warehouse: Warehouse) -> Outcome:
+def check_models(warehouse: Warehouse, inputs: Inputs | None = None) -> Outcome:
     """Test that the summary model's session id is unique and not null."""
-    return session_history.check_models(warehouse)
+    return session_history.check_models(warehouse, daily_run.session_schema(inputs))
 
 
-def snapshot(warehouse: Warehouse, run_ts: datetime, keep_deleted: bool = False) -> Outcome:
+def snapshot(
+    warehouse: Warehouse, run_ts: datetime, inputs: Inputs | None = None, keep_deleted: bool = False
+) -> Outcome:
     """Record the summary model's changes in the session history."""
-    return session_history.snapshot_sessions(warehouse, run_ts, close_deleted=not keep_deleted)
+    return session_history.snapshot_sessions(warehouse, run_ts, daily_run.session_schema(inputs), not keep_deleted)
 
 
 def publish(
@@ -148,6 +150,7 @@ def status(warehouse: Warehouse) -> dict:
     """Show the tables, the last outcome of each daily job, and the folders that are no longer used."""
     return {
         "tables": warehouse.tables(),
+        "views": warehouse.views(),
         "jobs": {job: daily_run.last_outcome(warehouse, job) for job in daily_run.JOB_NAMES},
         "unused_folders": unused_folders(warehouse),
     }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.columns import all_of, not_null, stack
 from daybook.operators.quality import describe_repeats, repeated_keys
+from daybook.operators.skew import lookup_join
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -66,7 +67,7 @@ def merge(
         raise ValueError(f"the batch has a key more than once: {repeats[0]}")
     update = [column for column in stored.columns if column not in key] if update is None else update
     new = F.col("_new")
-    updated = stored.join(batch.select(*key, F.struct(*update).alias("_new")), list(key), "left").withColumns(
+    updated = lookup_join(stored, batch.select(*key, F.struct(*update).alias("_new")), key, "left").withColumns(
         {column: F.when(new.isNotNull(), new[column]).otherwise(F.col(column)) for column in update}
     )
     return updated.select(*stored.columns).unionByName(unseen(batch, not_null(stored, *key), key))

@@ -44,14 +44,9 @@ def first_violation(violations: DataFrame) -> DataFrame:
 
 
 def describe_repeats(repeats: DataFrame) -> list[str]:
-    """A finding that names the most frequent of `repeated_keys`, or no finding."""
+    """A finding that names the most frequent of some `key_counts`; none if there are none."""
     worst = most_frequent(repeats).first()
     if worst is None:
         return []
     key = ", ".join(f"{name}={value!r}" for name, value in worst.asDict().items() if name != "row_count")
     return [f"{key} occurs {worst.row_count} times"]
-
-
-def describe_nulls(rows: DataFrame, column: str) -> list[str]:
-    count = null_rows(rows, column).count()
-    return [f"{column} is null in {count} rows"] if count else []

@@ -28,12 +28,16 @@ MOST_HOT_KEYS = 1000
 Plan = Callable[[DataFrame], DataFrame]
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """How many rows one key may bring to a task before it is split."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], derive: Plan = lambda rows: rows) -> list[int]:
+def hot_keys(rows: DataFrame, key: Sequence[str], derive: Plan = unchanged) -> list[int]:
     """Hashes of the keys that hold too many rows for one task.
 
     Only the key columns are read. Keys that take parsing can be added by `derive`, to the sample alone.
@@ -74,11 +78,16 @@ def lookup_join(
     The rows of hot keys are not shuffled at all. Their part of the lookup is broadcast, which is a few
     rows for each of at most `MOST_HOT_KEYS` keys. Both sides must have the same key types.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
-    if not hot:
-        return rows.join(lookup, list(key), how)
-    (cold_rows, hot_rows), (cold_lookup, hot_lookup) = _split(rows, key, hot), _split(lookup, key, hot)
-    return stack(cold_rows.join(cold_lookup, list(key), how), hot_rows.join(F.broadcast(hot_lookup), list(key), how))
+    return _join_by_key_size(rows, lookup, key, how, hot_keys(rows, key) if hot is None else hot)
+
+
+def reduced_join(rows: DataFrame, other: DataFrame, key: Sequence[str], reduce: Plan) -> DataFrame:
+    """An inner `lookup_join` with `reduce(other)`, for keys that may be hot on either side.
+
+    `reduce` must group by the key and leave a few rows of each. For ordinary keys it shares the join's shuffle.
+    """
+    hot = hot_keys(stack(rows.select(*key), other.select(*key)), key)
+    return _join_by_key_size(rows, other, key, "inner", hot, lambda cold: reduce(cold.repartition(*key)), reduce)
 
 
 def spread_evenly(rows: DataFrame, *key: str) -> DataFrame:
@@ -121,6 +130,24 @@ def spread_join(left: DataFrame, right: DataFrame, key: Sequence[str], spread: S
     return stack(cold_left.join(cold_right, list(key)), salted_left.join(salted_right, [*key, "_salt"]).drop("_salt"))
 
 
+def _join_by_key_size(
+    rows: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    how: str,
+    hot: Sequence[int],
+    for_cold: Plan = unchanged,
+    for_hot: Plan = unchanged,
+) -> DataFrame:
+    if not hot:
+        return rows.join(for_cold(other), list(key), how)
+    (cold_rows, hot_rows), (cold_other, hot_other) = _split(rows, key, hot), _split(other, key, hot)
+    return stack(
+        cold_rows.join(for_cold(cold_other), list(key), how),
+        hot_rows.join(F.broadcast(for_hot(hot_other)), list(key), how),
+    )
+
+
 def _split(rows: DataFrame, key: Sequence[str], hot: Sequence[int]) -> tuple[DataFrame, DataFrame]:
     is_hot = F.xxhash64(*key).isin(*hot)
     return rows.where(~is_hot), rows.where(is_hot)
@@ -142,7 +169,7 @@ def _pieces(key: Sequence[str], pieces: Mapping[int, int]) -> Column:
     return F.coalesce(F.try_element_at(lookup, F.xxhash64(*key)), F.lit(1))
 
 
-def _sample_keys(rows: DataFrame, key: Sequence[str], weight: str, derive: Plan = lambda rows: rows) -> DataFrame:
+def _sample_keys(rows: DataFrame, key: Sequence[str], weight: str, derive: Plan = unchanged) -> DataFrame:
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
     sample = derive(rows.sample(fraction, seed=0))
     return sample.select(F.xxhash64(*key).alias("hash"), F.lit(1 / fraction).alias(weight))

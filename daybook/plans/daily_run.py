@@ -14,7 +14,7 @@ from daybook.operators.columns import stack
 from daybook.plans.forecast_run import ForecastSettings, run_forecast
 from daybook.plans.outcome import Outcome, log
 from daybook.plans.price_loads import merge_recent_bars, refresh_daily_prices, upsert_wide_bars
-from daybook.plans.session_history import build_check_snapshot
+from daybook.plans.session_history import build_check_snapshot, session_rows
 from daybook.plans.session_import import import_drops
 from daybook.plans.session_summary import publish_summary
 from daybook.scratch import scratch_folder
@@ -32,6 +32,8 @@ STARTING_DATA = {
     "model_forecasts": tables.FORECASTS,
     "session_snapshot": tables.SESSION_SNAPSHOT,
 }
+# The input folder's own session datasets appear, read-only, in this schema.
+INPUT_SCHEMA = "input"
 
 
 @dataclass(frozen=True)
@@ -72,18 +74,16 @@ class Day:
             landing.remove()
 
     def publish_sessions(self) -> Outcome:
-        outcomes = [publish_summary(self.warehouse, *self.sessions(), cutoff) for cutoff in self.summary_cutoffs]
+        sessions = session_rows(self.warehouse, session_schema(self.inputs))
+        outcomes = [publish_summary(self.warehouse, *sessions, cutoff) for cutoff in self.summary_cutoffs]
         return outcomes[-1]
 
     def snapshot_sessions(self) -> Outcome:
-        return build_check_snapshot(self.warehouse, *self.sessions(), self.run_ts)
+        return build_check_snapshot(self.warehouse, self.run_ts, session_schema(self.inputs))
 
     def watched(self) -> DataFrame:
         return watched_symbols(self.inputs.read("watchlists"))
 
-    def sessions(self) -> tuple[DataFrame, DataFrame]:
-        return session_rows(self.warehouse, self.inputs)
-
 
 @dataclass(frozen=True)
 class Job:
@@ -105,11 +105,9 @@ JOBS = (
 JOB_NAMES = tuple(job.name for job in JOBS)
 
 
-def session_rows(warehouse: Warehouse, inputs: Inputs | None) -> tuple[DataFrame, DataFrame]:
-    """The channel and timestamp rows of the input folder, or else those imported into the warehouse."""
-    if inputs and inputs.has("user_session_channel"):
-        return inputs.sessions()
-    return warehouse.read(tables.SESSION_CHANNELS), warehouse.read(tables.SESSION_TIMESTAMPS)
+def session_schema(inputs: Inputs | None) -> str:
+    """Where summaries and histories take their rows from: the input folder's, or else the imported ones."""
+    return INPUT_SCHEMA if inputs and inputs.has(tables.SESSION_CHANNELS.short_name) else "raw"
 
 
 def open_warehouse(inputs: Inputs, location: str) -> Warehouse:
@@ -122,6 +120,9 @@ def open_warehouse(inputs: Inputs, location: str) -> Warehouse:
         for job in JOBS:
             for table in job.targets:
                 change.create(table)
+        if session_schema(inputs) == INPUT_SCHEMA:
+            for table in (tables.SESSION_CHANNELS, tables.SESSION_TIMESTAMPS):
+                change.reset(table.in_schema(INPUT_SCHEMA), start_from=inputs.path(table.short_name))
     return warehouse
 
 

@@ -4,18 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from daybook.analytics.sessions import PRECEDENCE, replay_history, session_summary
-from daybook.operators.columns import stack
+from daybook.analytics.sessions import current_sessions, replay_history, summary_key_counts
+from daybook.operators.columns import not_null, stack
 from daybook.operators.history import close_versions, open_versions
-from daybook.operators.keyed import greatest_per_key
-from daybook.operators.quality import describe_nulls, describe_repeats, repeated_values
+from daybook.operators.quality import describe_repeats, null_rows
 from daybook.plans.outcome import Outcome, report
 from daybook.scratch import staged
-from daybook.tables import OPEN_VERSIONS, SESSION_SNAPSHOT, SESSION_SUMMARY
+from daybook.tables import OPEN_VERSIONS, SESSION_CHANNELS, SESSION_SNAPSHOT, SESSION_TIMESTAMPS
 from daybook.warehouse import Field, Table, Warehouse
 
-# The input models are never stored. This one is, unchecked, apart from the checked analytics summary.
-SUMMARY_MODEL = SESSION_SUMMARY.in_schema("model")
+# This view is always current but unchecked. The checked table is `analytics.session_summary`.
+SUMMARY_MODEL = "model.session_summary"
 REPLAYED_HISTORY = Table(
     "snapshot.session_history_replayed",
     (*SESSION_SNAPSHOT.fields, Field("recorded_on", "date")),
@@ -23,28 +22,46 @@ REPLAYED_HISTORY = Table(
 )
 
 
-def build_models(warehouse: Warehouse, channels: DataFrame, timestamps: DataFrame) -> Outcome:
+def session_rows(warehouse: Warehouse, schema: str) -> tuple[DataFrame, DataFrame]:
+    """The channel and timestamp rows in a schema."""
+    return warehouse.read(SESSION_CHANNELS.in_schema(schema)), warehouse.read(SESSION_TIMESTAMPS.in_schema(schema))
+
+
+def build_models(warehouse: Warehouse, schema: str = "raw") -> Outcome:
+    """Publish the summary model as a view over two input models of the session tables in `schema`.
+
+    Repeated ids multiply in it, so the tests and the snapshot get what they need of it from the two
+    tables instead of reading its rows.
+    """
+    channels, timestamps = (f"{{{table.in_schema(schema).name}}}" for table in (SESSION_CHANNELS, SESSION_TIMESTAMPS))
+    query = f"""
+        WITH channel_model AS (SELECT userid, sessionid, channel FROM {channels} WHERE sessionid IS NOT NULL),
+        timestamp_model AS (SELECT sessionid, ts FROM {timestamps} WHERE sessionid IS NOT NULL)
+        SELECT userid, sessionid, channel, ts FROM channel_model JOIN timestamp_model USING (sessionid)"""
+    columns = warehouse.sql(query).columns
     with warehouse.change() as change:
-        built = change.replace(SUMMARY_MODEL, session_summary(channels, timestamps))
-    return report(SUMMARY_MODEL.name, rows_built=built)
+        change.define_view(SUMMARY_MODEL, query)
+    return report(SUMMARY_MODEL, columns=len(columns))
 
 
-def check_models(warehouse: Warehouse) -> Outcome:
+def check_models(warehouse: Warehouse, schema: str = "raw") -> Outcome:
     """Test that the summary's id is unique and not null. Failures are findings, not errors."""
-    summary = warehouse.read(SUMMARY_MODEL)
-    findings = describe_repeats(repeated_values(summary, "sessionid")) + describe_nulls(summary, "sessionid")
-    return report(SUMMARY_MODEL.name, findings=findings, tests_failed=len(findings))
+    counts = summary_key_counts(*session_rows(warehouse, schema))
+    tests = {"unique": not_null(counts, "sessionid").where("row_count > 1"), "not_null": null_rows(counts, "sessionid")}
+    findings = [f"{name}: {finding}" for name, failures in tests.items() for finding in describe_repeats(failures)]
+    return report(SUMMARY_MODEL, findings=findings, tests_failed=len(findings))
 
 
-def snapshot_sessions(warehouse: Warehouse, run_ts: datetime, close_deleted: bool = True) -> Outcome:
-    """Record a new version of each session whose time advanced in the summary model.
+def snapshot_sessions(
+    warehouse: Warehouse, run_ts: datetime, schema: str = "raw", close_deleted: bool = True
+) -> Outcome:
+    """Record a new version of each session whose time advanced in the summary.
 
-    With `close_deleted`, a session that left the model ends at `run_ts`. Only the open versions are
+    With `close_deleted`, a session that left the summary ends at `run_ts`. Only the open versions are
     rewritten; closed ones stay in the files they are in.
     """
     warehouse.create(SESSION_SNAPSHOT)
-    current = greatest_per_key(warehouse.read(SUMMARY_MODEL), ["sessionid"], PRECEDENCE)
-    with staged(current) as source, warehouse.change() as change:
+    with staged(current_sessions(*session_rows(warehouse, schema))) as source, warehouse.change() as change:
         added = open_versions(change.read(SESSION_SNAPSHOT), source.rows, "sessionid", "ts")
 
         def advance(versions: DataFrame) -> DataFrame:
@@ -55,12 +72,12 @@ def snapshot_sessions(warehouse: Warehouse, run_ts: datetime, close_deleted: boo
     return report(SESSION_SNAPSHOT.name, sessions=source.count, versions_written=written)
 
 
-def build_check_snapshot(warehouse: Warehouse, channels: DataFrame, timestamps: DataFrame, run_ts: datetime) -> Outcome:
+def build_check_snapshot(warehouse: Warehouse, run_ts: datetime, schema: str = "raw") -> Outcome:
     """All three steps. Failed tests are reported and do not stop the snapshot."""
-    built = build_models(warehouse, channels, timestamps)
-    checked = check_models(warehouse)
-    recorded = snapshot_sessions(warehouse, run_ts)
-    return Outcome(recorded.target, recorded.status, built.counts | checked.counts | recorded.counts, checked.findings)
+    build_models(warehouse, schema)
+    checked = check_models(warehouse, schema)
+    recorded = snapshot_sessions(warehouse, run_ts, schema)
+    return Outcome(recorded.target, recorded.status, checked.counts | recorded.counts, checked.findings)
 
 
 def backfill_history(warehouse: Warehouse, channels: DataFrame, timestamps: DataFrame) -> Outcome:

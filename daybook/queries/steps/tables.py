@@ -8,7 +8,7 @@ from daybook.analytics.sessions import channel_model, current_sessions, timestam
 from daybook.operators.columns import not_null, stack
 from daybook.operators.history import close_versions, open_versions
 from daybook.operators.keyed import delete_insert, merge, without_keys_of
-from daybook.plans.daily_run import target_counts
+from daybook.plans.daily_run import session_schema, target_counts
 from daybook.plans.publish import publish_checked
 from daybook.plans.session_history import build_models
 from daybook.queries.trial import RUN_TS, trial_day
@@ -145,9 +145,9 @@ def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layered_models(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored summary model, built on two input models that are not stored."""
+    """The summary model, read from its published view over two input models that are not stored."""
     day = trial_day(spark, folder)
-    return day.warehouse.read(build_models(day.warehouse, *day.inputs.sessions()).target)
+    return day.warehouse.read(build_models(day.warehouse, session_schema(day.inputs)).target)
 
 
 def scd2_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,14 +87,16 @@ def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_files(landing: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file appears whole, and a retried task writes the same names again."""
+    """Each file appears whole. One that is already there, such as from a failed attempt, is left alone."""
     for batch in batches:
-        for file in batch.to_pylist():
-            folder = Path(landing, str(file["drop_id"] // DROPS_PER_FOLDER))
-            folder.mkdir(exist_ok=True)
-            draft = folder / f".draft-{uuid.uuid4().hex}"
-            draft.write_bytes(file["content"].encode() or b"\n")
-            draft.replace(folder / f"drop_id={file['drop_id']}.{file['file_name']}")
+        for drop_id, file_name, content in zip(*batch.to_pydict().values()):
+            target = Path(landing, str(drop_id // DROPS_PER_FOLDER), f"drop_id={drop_id}.{file_name}")
+            if not target.exists():
+                target.parent.mkdir(exist_ok=True)
+                draft = target.with_name(f".draft-{uuid.uuid4().hex}")
+                # Spark does not see a file of no bytes at all.
+                draft.write_bytes(content.encode() or b"\n")
+                draft.rename(target)
         yield pa.record_batch({"files": [batch.num_rows]})
 
 

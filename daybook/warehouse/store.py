@@ -6,7 +6,6 @@ adds the next such file. That one step switches any number of tables, together w
 that make retries safe, and readers of the earlier folders are not disturbed.
 """
 
-import json
 import threading
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
@@ -21,11 +20,10 @@ from daybook.folders import Folder, NewFolder
 from daybook.functions.times import utc_now
 from daybook.scratch import staged
 from daybook.warehouse.table import ConstraintViolation, Table, quoted
+from daybook.warehouse.versions import State, Versions
 
 PARTITION_COLUMN = "in_partition"
 
-# `tables` maps a name to {"columns": {name: type}, "folders": {path: partition label or None}}.
-State = dict[str, dict[str, Any]]
 PartitionFilter = Callable[[str], bool]
 
 
@@ -39,28 +37,30 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._versions = Folder(spark, self.folder.path("_versions"))
+        self._versions = Versions(Folder(spark, self.folder.path("_versions")))
         self._lock = threading.RLock()
-        self._version = 0
-        self._state: State = {"tables": {}, "marks": {}}
-        if published := [name for name in self._versions.names() if name.endswith(".json")]:
-            self._load(int(published[-1].removesuffix(".json")))
 
     def tables(self) -> list[str]:
         return sorted(self._current()["tables"])
 
+    def views(self) -> list[str]:
+        return sorted(self._current()["views"])
+
     def folders(self, table: Table | str) -> dict[str, str | None]:
         """The Parquet folders that make up a table now, each with its partition label."""
         return dict(_entry(self._current(), table)["folders"])
 
     def read(self, table: Table | str, partitions: PartitionFilter | None = None) -> DataFrame:
-        """The table as published now. `partitions` may skip folders by label; it filters no rows."""
-        return _read(self.spark, _entry(self._current(), table), partitions)
+        """A table or view as published now. `partitions` may skip folders by label; it filters no rows."""
+        state = self._current()
+        if isinstance(table, str) and table in state["views"]:
+            return self.sql(state["views"][table])
+        return _read(self.spark, _entry(state, table), partitions)
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which a table is written in braces, as in `SELECT * FROM {raw.stock_prices}`."""
         schemas: dict[str, SimpleNamespace] = {}
-        for name in self.tables():
+        for name in [*self.tables(), *self.views()]:
             if f"{{{name}}}" in query:
                 schema, _, table = name.partition(".")
                 setattr(schemas.setdefault(schema, SimpleNamespace()), table, self.read(name))
@@ -99,13 +99,7 @@ class Warehouse:
 
     def _current(self) -> State:
         with self._lock:
-            while self._versions.exists(_version_file(self._version + 1)):
-                self._load(self._version + 1)
-            return self._state
-
-    def _load(self, version: int) -> None:
-        self._state = json.loads(self._versions.read_text(_version_file(version)))
-        self._version = version
+            return self._versions.latest()
 
     def _publish(self, before: State, after: State) -> None:
         if after == before:
@@ -120,7 +114,7 @@ class Warehouse:
                         raise ConcurrentChange(name)
                     state[kind][name] = entry
             try:
-                self._versions.create_text(_version_file(self._version + 1), json.dumps(state, indent=1))
+                self._versions.add(state)
             except FileExistsError as taken:
                 raise ConcurrentChange(str(taken)) from taken
 
@@ -144,12 +138,17 @@ class Change:
         self.state["marks"][name] = value
 
     def create(self, table: Table, start_from: str | None = None) -> None:
+        """Like `reset`, but only if the table is absent."""
         if table.name not in self.state["tables"]:
-            self._point(table, {Folder(self._warehouse.spark, start_from).location: None} if start_from else {})
+            self.reset(table, start_from)
+
+    def reset(self, table: Table, start_from: str | None = None) -> None:
+        """Replace the table with an empty one, or with the existing Parquet at `start_from`."""
+        self._point(table, {Folder(self._warehouse.spark, start_from).location: None} if start_from else {})
 
-    def reset(self, table: Table) -> None:
-        """Replace the table with an empty one."""
-        self._point(table, {})
+    def define_view(self, name: str, query: str) -> None:
+        """Publish a query for `Warehouse.sql` under a name, without storing its rows."""
+        self.state["views"][name] = query
 
     def swap(self, first: str, second: str) -> None:
         """Exchange the rows and columns of two tables, given by name. No data moves."""
@@ -233,10 +232,6 @@ class Change:
         return written
 
 
-def _version_file(version: int) -> str:
-    return f"{version:012d}.json"
-
-
 def _copy(state: State) -> State:
     return {kind: dict(entries) for kind, entries in state.items()}
 

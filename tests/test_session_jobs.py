@@ -7,6 +7,7 @@ import pytest
 
 from daybook.folders import Folder
 from daybook.plans import session_history, session_import, session_summary
+from daybook.plans.daily_run import INPUT_SCHEMA
 from daybook.plans.outcome import SKIPPED
 from daybook.queries.trial import trial_day
 from daybook.sources.session_files import CHANNEL_FILE, TIMESTAMP_FILE, content_lines, land_files, landed_text
@@ -154,6 +155,16 @@ def test_failed_model_tests_are_reported_and_a_second_snapshot_changes_nothing(s
     day = trial_day(spark, awkward_folder)
     assert "sessionid='undefined' occurs" in day.snapshot_sessions().findings[0]
     history, folders = day.warehouse.read(SESSION_SNAPSHOT).toArrow(), day.warehouse.folders(SESSION_SNAPSHOT)
-    session_history.snapshot_sessions(day.warehouse, day.run_ts)
+    session_history.snapshot_sessions(day.warehouse, day.run_ts, INPUT_SCHEMA)
     assert_same_rows(day.warehouse.read(SESSION_SNAPSHOT), history)
     assert [label for path, label in day.warehouse.folders(SESSION_SNAPSHOT).items() if path in folders] == ["closed"]
+
+
+def test_a_snapshot_does_not_pair_up_the_rows_of_a_placeholder_id(spark, warehouse):
+    rows = spark.range(300_000).selectExpr("id AS userid", "'undefined' AS sessionid")
+    with warehouse.change() as change:
+        change.append(SESSION_CHANNELS, rows)
+        change.append(SESSION_TIMESTAMPS, rows.selectExpr("sessionid", f"TIMESTAMP_NTZ '{NOON}' AS ts"))
+    outcome = session_history.build_check_snapshot(warehouse, NOON)
+    assert outcome.findings == [f"unique: sessionid='undefined' occurs {300_000**2} times"]
+    assert rows_of(warehouse.read(SESSION_SNAPSHOT)) == [(299_999, "undefined", "direct", NOON, NOON, None)]

@@ -216,3 +216,20 @@ def test_a_repeated_key_fails_the_whole_change(spark, filled):
         change.reset(DAYS)
         replace_with_unique_key(change, NOTES, ids(spark, 3, 3))
     assert (stored_ids(filled), filled.read(DAYS).count()) == ([1, 2], 2)
+
+
+def test_a_view_stores_no_rows_and_follows_its_tables(spark, filled):
+    files = data_files(filled)
+    with filled.change() as change:
+        change.define_view("model.doubled", "SELECT 2 * id AS id FROM {raw.notes}")
+    assert data_files(filled) == files
+    with filled.change() as change:
+        change.append(NOTES, ids(spark, 3))
+    assert rows_of(Warehouse(spark, filled.folder.location).sql("FROM {model.doubled} SELECT sum(id)")) == [(12,)]
+
+
+def test_a_new_reader_finds_the_latest_of_any_number_of_versions(spark, warehouse):
+    for number in range(1, 20):
+        with warehouse.change() as change:
+            change.mark("number", number)
+        assert Warehouse(spark, warehouse.folder.location).mark("number") == number
