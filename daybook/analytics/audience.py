@@ -38,6 +38,12 @@ def activity(channels: DataFrame, timestamps: DataFrame, period_number: PeriodNu
     return reduced_join(channel_model(channels), not_null(timestamps, "sessionid", "ts"), ["sessionid"], periods)
 
 
+def distinct_sessions(among: Column | bool = True) -> Column:
+    """The aggregate that counts sessions in `activity`. Only the ids of the few with several rows are shuffled."""
+    alone = F.col("alone")
+    return F.count_if(alone & among) + F.count_distinct(F.when(~alone & among, F.col("sessionid")))
+
+
 def members(active: DataFrame, *by: str) -> DataFrame:
     """The periods of each distinct user and of each distinct session. A row has one of the two ids."""
     sets = [[*by, "block", "userid"], [*by, "block", "sessionid"]]
@@ -110,24 +116,15 @@ def rolling_users(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
 
 def month_channel_cube(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     """Distinct sessions and users by month and channel, with subtotals and a grand total."""
-    grains = [["block", "channel"], ["block"], ["channel"], []]
-    sets = [[*grain, member] for grain in grains for member in ("userid", "sessionid")]
-    active = activity(channels, timestamps, month_number).withColumn("anonymous", F.col("userid").isNull())
-    distinct = active.groupingSets(sets, "block", "channel", "userid", "sessionid").agg(
-        F.when(F.grouping("block") == 0, F.bit_or("mask")).alias("mask"),
-        F.bool_or("anonymous").alias("anonymous"),
-        (F.grouping("channel") == 0).alias("by_channel"),
-    )
-    by_month, by_channel = F.col("month").isNotNull(), F.col("by_channel")
-    grain = F.when(by_month & by_channel, "month_channel").when(by_month, "month").when(by_channel, "channel")
-    cells = unpack_periods(distinct, "month").groupBy(
-        grain.otherwise("total").alias("grain"), month_of_number(F.col("month")).alias("month_start"), "channel"
-    )
+    active = activity(channels, timestamps, month_number)
+    months = unpack_periods(active.withColumn("alone", F.col("alone") & (F.bit_count("mask") == 1)), "month")
+    cells = months.withColumn("month_start", month_of_number(F.col("month"))).cube("month_start", "channel")
     return cells.agg(
-        F.count("sessionid").alias("sessions"),
-        F.count("userid").alias("users"),
-        F.count_if(F.col("sessionid").isNotNull() & F.col("anonymous")).alias("anonymous_sessions"),
-    )
+        F.lit(["month_channel", "month", "channel", "total"])[F.grouping_id().cast("int")].alias("grain"),
+        distinct_sessions().alias("sessions"),
+        F.count_distinct("userid").alias("users"),
+        distinct_sessions(F.col("userid").isNull()).alias("anonymous_sessions"),
+    ).select("grain", "month_start", "channel", "sessions", "users", "anonymous_sessions")
 
 
 def cohorts(channels: DataFrame, timestamps: DataFrame) -> DataFrame:

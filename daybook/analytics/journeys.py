@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.analytics.audience import activity
+from daybook.analytics.audience import activity, distinct_sessions
 from daybook.functions.times import day_number
 from daybook.operators.columns import not_null, stack
 from daybook.operators.components import link_to_smallest
@@ -22,7 +22,7 @@ def user_attribution(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
         F.max(F.struct("last_ts", "sessionid", "channel")).alias("last"),
     )
     uses = active.groupingSets([["userid", "channel"], ["userid"]], "userid", "channel").agg(
-        F.count_distinct("sessionid").alias("sessions"), (F.grouping("channel") == 1).alias("is_total")
+        distinct_sessions().alias("sessions"), (F.grouping("channel") == 1).alias("is_total")
     )
     ranking = F.when(F.col("channel").isNotNull(), F.struct(-F.col("sessions"), "channel"))
     users = stack(blocks, uses).groupBy("userid")

@@ -64,7 +64,7 @@ def _options() -> dict[str, dict[str, Any]]:
         "reset": {"action": "store_true", "help": "empty the table first, losing its older history"},
         "latest_wins": {"action": "store_true", "help": "keep each id's latest delivery instead of refusing"},
         "keep_deleted": {"action": "store_true", "help": "leave sessions open that have left the source"},
-        "stream": {"choices": list(STREAMS)},
+        "streams": {"nargs": "+", "choices": list(STREAMS), "metavar": "STREAM", "help": "any of %(choices)s"},
         "every": {"help": "keep running, with batches this far apart, such as '5 minutes'"},
         "query": {"choices": list(all_queries()), "metavar": "NAME", "help": "see the queries command"},
     }

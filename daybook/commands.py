@@ -19,13 +19,18 @@ from daybook.sources.watchlists import Symbols, watched_symbols
 from daybook.sources.wide_downloads import LOOKBACK_DAYS
 from daybook.streaming.standard import STREAMS
 from daybook.tables import DAILY_PRICES, RECENT_PRICES, STOCK_PRICES
-from daybook.warehouse import Warehouse
-from daybook.warehouse.upkeep import unused_folders
+from daybook.warehouse import Warehouse, upkeep
 
 
-def daily(warehouse: Warehouse, inputs: Inputs, run_date: date, jobs: Sequence[str] = daily_run.JOB_NAMES) -> DataFrame:
+def daily(
+    warehouse: Warehouse,
+    inputs: Inputs,
+    run_date: date,
+    jobs: Sequence[str] = daily_run.JOB_NAMES,
+    landing: str | None = None,
+) -> DataFrame:
     """Run the day's seven jobs, resuming where an earlier attempt stopped."""
-    return daily_run.run_daily(inputs, warehouse.folder.location, run_date, jobs=jobs)
+    return daily_run.run_daily(inputs, warehouse.folder.location, run_date, jobs=jobs, landing=landing)
 
 
 def fetch(
@@ -44,7 +49,7 @@ def fetch(
 
 def refresh_series(warehouse: Warehouse, inputs: Inputs | None = None, table: str = DAILY_PRICES.name) -> Outcome:
     """Replace the daily prices from the JSON responses in the input folder, or else from those fetched."""
-    payloads = inputs.read("series_payloads") if inputs else warehouse.read(feed_fetch.LANDED_PAYLOADS)
+    payloads = daily_run.series_payloads(warehouse, inputs)
     return price_loads.refresh_daily_prices(warehouse, payloads, DAILY_PRICES.named(table))
 
 
@@ -122,13 +127,18 @@ def export(warehouse: Warehouse) -> Outcome:
     return export_prices(warehouse, warehouse.read(STOCK_PRICES))
 
 
-def follow(warehouse: Warehouse, inputs: Inputs, stream: str, run_date: date, every: str | None = None) -> None:
-    """Run a streaming job over what has arrived, or keep it running."""
-    job = STREAMS[stream](daily_run.Day(warehouse, inputs, run_date))
+def follow(
+    warehouse: Warehouse, inputs: Inputs, streams: Sequence[str], run_date: date, every: str | None = None
+) -> None:
+    """Run streaming jobs over what has arrived, or keep them running until one fails."""
+    jobs = [STREAMS[name](daily_run.Day(warehouse, inputs, run_date)) for name in streams]
+    for job in jobs:
+        if every:
+            job.start(processingTime=every)
+        else:
+            job.catch_up()
     if every:
-        job.start(processingTime=every).awaitTermination()
-    else:
-        job.catch_up()
+        warehouse.spark.streams.awaitAnyTermination()
 
 
 def select(warehouse: Warehouse, sql: str) -> DataFrame:
@@ -152,10 +162,15 @@ def status(warehouse: Warehouse) -> dict:
         "tables": warehouse.tables(),
         "views": warehouse.views(),
         "jobs": {job: daily_run.last_outcome(warehouse, job) for job in daily_run.JOB_NAMES},
-        "unused_folders": unused_folders(warehouse),
+        "unused_folders": upkeep.unused_folders(warehouse),
     }
 
 
+def compact(warehouse: Warehouse) -> dict:
+    """Gather the many small folders that appends and streams leave, and show the rows rewritten."""
+    return {table: upkeep.compact(warehouse, table) for table in warehouse.tables()}
+
+
 def _symbols(symbols: str | None, inputs: Inputs | None) -> Symbols:
     if symbols is not None:
         return symbols

@@ -41,8 +41,8 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a new file appear whole or not at all; false if the name is taken."""
         target = self._hadoop_path(self.path(name))
         draft = self._hadoop_path(self.path(f".draft-{uuid.uuid4().hex}"))
         stream = self._system.create(draft, False)
@@ -50,9 +50,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            self._system.delete(draft, False)
-            raise FileExistsError(self.path(name))
+        if not self.exists(name) and self._system.rename(draft, target):
+            return True
+        self._system.delete(draft, False)
+        if not self.exists(name):
+            raise OSError(f"could not create {self.path(name)}")
+        return False
 
 
 class NewFolder(Folder):

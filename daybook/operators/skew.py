@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.columns import stack
@@ -26,6 +26,7 @@ SAMPLED_PER_HOT_KEY = 1000
 MOST_HOT_KEYS = 1000
 
 Plan = Callable[[DataFrame], DataFrame]
+Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -78,16 +79,29 @@ def lookup_join(
     The rows of hot keys are not shuffled at all. Their part of the lookup is broadcast, which is a few
     rows for each of at most `MOST_HOT_KEYS` keys. Both sides must have the same key types.
     """
-    return _join_by_key_size(rows, lookup, key, how, hot_keys(rows, key) if hot is None else hot)
+    return _join_by_key_size(
+        (rows, lookup),
+        key,
+        hot_keys(rows, key) if hot is None else hot,
+        lambda left, right: left.join(right, list(key), how),
+        lambda left, right: left.join(F.broadcast(right), list(key), how),
+    )
 
 
 def reduced_join(rows: DataFrame, other: DataFrame, key: Sequence[str], reduce: Plan) -> DataFrame:
     """An inner `lookup_join` with `reduce(other)`, for keys that may be hot on either side.
 
-    `reduce` must group by the key and leave a few rows of each. For ordinary keys it shares the join's shuffle.
+    `reduce` must group by the key and leave a few rows of each. For ordinary keys it shares the join's
+    shuffle. The added column `alone` is true only if a row is the only one of its key in the result.
     """
-    hot = hot_keys(stack(rows.select(*key), other.select(*key)), key)
-    return _join_by_key_size(rows, other, key, "inner", hot, lambda cold: reduce(cold.repartition(*key)), reduce)
+    alone = F.count("*").over(Window.partitionBy(*key)) == 1
+    return _join_by_key_size(
+        (rows, other),
+        key,
+        hot_keys(stack(rows.select(*key), other.select(*key)), key),
+        lambda left, right: left.join(reduce(right.repartition(*key)), list(key)).withColumn("alone", alone),
+        lambda left, right: left.join(F.broadcast(reduce(right)), list(key)).withColumn("alone", F.lit(False)),
+    )
 
 
 def spread_evenly(rows: DataFrame, *key: str) -> DataFrame:
@@ -121,31 +135,23 @@ def spread_join(left: DataFrame, right: DataFrame, key: Sequence[str], spread: S
     A hot key's rows are salted on one side, and copied to every salt on the other.
     """
     spread = spread or plan_spread(left, right, key)
+
+    def salted_join(hot_left: DataFrame, hot_right: DataFrame) -> DataFrame:
+        salted_left = _salted(hot_left, key, cut=spread.left, copied=spread.right)
+        salted_right = _salted(hot_right, key, cut=spread.right, copied=spread.left)
+        return salted_left.join(salted_right, [*key, "_salt"]).drop("_salt")
+
     hot = [*spread.left, *spread.right]
-    if not hot:
-        return left.join(right, list(key))
-    (cold_left, hot_left), (cold_right, hot_right) = _split(left, key, hot), _split(right, key, hot)
-    salted_left = _salted(hot_left, key, cut=spread.left, copied=spread.right)
-    salted_right = _salted(hot_right, key, cut=spread.right, copied=spread.left)
-    return stack(cold_left.join(cold_right, list(key)), salted_left.join(salted_right, [*key, "_salt"]).drop("_salt"))
+    return _join_by_key_size((left, right), key, hot, lambda one, other: one.join(other, list(key)), salted_join)
 
 
 def _join_by_key_size(
-    rows: DataFrame,
-    other: DataFrame,
-    key: Sequence[str],
-    how: str,
-    hot: Sequence[int],
-    for_cold: Plan = unchanged,
-    for_hot: Plan = unchanged,
+    sides: tuple[DataFrame, DataFrame], key: Sequence[str], hot: Sequence[int], ordinary: Join, for_hot: Join
 ) -> DataFrame:
     if not hot:
-        return rows.join(for_cold(other), list(key), how)
-    (cold_rows, hot_rows), (cold_other, hot_other) = _split(rows, key, hot), _split(other, key, hot)
-    return stack(
-        cold_rows.join(for_cold(cold_other), list(key), how),
-        hot_rows.join(F.broadcast(for_hot(hot_other)), list(key), how),
-    )
+        return ordinary(*sides)
+    cold_sides, hot_sides = zip(*(_split(side, key, hot) for side in sides))
+    return ordinary(*cold_sides).unionByName(for_hot(*hot_sides))
 
 
 def _split(rows: DataFrame, key: Sequence[str], hot: Sequence[int]) -> tuple[DataFrame, DataFrame]:

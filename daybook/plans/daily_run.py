@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook import tables
 from daybook.operators.columns import stack
+from daybook.plans.feed_fetch import LANDED_PAYLOADS
 from daybook.plans.forecast_run import ForecastSettings, run_forecast
 from daybook.plans.outcome import Outcome, log
 from daybook.plans.price_loads import merge_recent_bars, refresh_daily_prices, upsert_wide_bars
@@ -40,6 +41,9 @@ INPUT_SCHEMA = "input"
 class Day:
     """The jobs of one run date, each reading its datasets from the input folder.
 
+    Session files come from the `landing` folder if there is one, and are otherwise landed from the
+    input folder's table of contents.
+
     The summary is published once per date in `summary_cutoffs`, from the loads up to that date. An
     earlier cutoff gets a clean stretch of history live even if later loads fail the key check.
     """
@@ -48,13 +52,14 @@ class Day:
     inputs: Inputs
     run_date: date
     summary_cutoffs: Sequence[date] = (date.max,)
+    landing: str | None = None
 
     @property
     def run_ts(self) -> datetime:
         return datetime.combine(self.run_date, time.min)
 
     def refresh_series(self) -> Outcome:
-        return refresh_daily_prices(self.warehouse, self.inputs.read("series_payloads"))
+        return refresh_daily_prices(self.warehouse, series_payloads(self.warehouse, self.inputs))
 
     def upsert_wide(self) -> Outcome:
         return upsert_wide_bars(self.warehouse, *self.inputs.wide_downloads())
@@ -66,6 +71,8 @@ class Day:
         return run_forecast(self.warehouse, self.watched(), ForecastSettings(self.run_ts))
 
     def import_sessions(self) -> Outcome:
+        if self.landing:
+            return import_drops(self.warehouse, self.landing, run_ts=self.run_ts)
         landing = scratch_folder(self.inputs.spark)
         try:
             land_files(self.inputs.read("session_files"), landing.location)
@@ -105,6 +112,12 @@ JOBS = (
 JOB_NAMES = tuple(job.name for job in JOBS)
 
 
+def series_payloads(warehouse: Warehouse, inputs: Inputs | None) -> DataFrame:
+    """The JSON responses in the input folder, or else those that `fetch_series` landed."""
+    name = LANDED_PAYLOADS.short_name
+    return inputs.read(name) if inputs and inputs.has(name) else warehouse.read(LANDED_PAYLOADS)
+
+
 def session_schema(inputs: Inputs | None) -> str:
     """Where summaries and histories take their rows from: the input folder's, or else the imported ones."""
     return INPUT_SCHEMA if inputs and inputs.has(tables.SESSION_CHANNELS.short_name) else "raw"
@@ -132,6 +145,7 @@ def run_daily(
     run_date: date,
     summary_cutoffs: Sequence[date] = (date.max,),
     jobs: Collection[str] = JOB_NAMES,
+    landing: str | None = None,
 ) -> DataFrame:
     """Run those of `jobs` that have not finished for `run_date`, and count the rows of every target.
 
@@ -141,7 +155,7 @@ def run_daily(
     """
     if unknown := set(jobs) - set(JOB_NAMES):
         raise ValueError(f"unknown jobs: {sorted(unknown)}")
-    day = Day(open_warehouse(inputs, location), inputs, run_date, summary_cutoffs)
+    day = Day(open_warehouse(inputs, location), inputs, run_date, summary_cutoffs, landing)
 
     def run(job: Job, before: Future | None) -> None:
         if before:

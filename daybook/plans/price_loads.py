@@ -68,7 +68,7 @@ def reload_wide_bars(
     with warehouse.change(run_ts) as change:
         change.reset(table)
         loaded = change.append(table, daily_bars(downloads, rows, lookback_days).drop("fetched_at"))
-    return report(table.name, rows_loaded=loaded, rows_in_table=loaded)
+    return report(table.name, rows_loaded=loaded, rows_in_table=warehouse.read(table).count())
 
 
 def merge_recent_bars(

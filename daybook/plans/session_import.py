@@ -19,13 +19,7 @@ from daybook.sources.session_files import (
     landed_text,
     numbered_lines,
 )
-from daybook.sources.session_records import (
-    RECORD_COLUMNS,
-    bad_records,
-    good_records,
-    parse_by_header,
-    parse_by_position,
-)
+from daybook.sources.session_records import FIELDS, bad_records, good_records, parse_by_header, parse_by_position
 from daybook.tables import DROP_ID, REASON, SESSION_CHANNELS, SESSION_TIMESTAMPS
 from daybook.warehouse import Change, Field, Table, Warehouse
 
@@ -109,7 +103,8 @@ def append_by_header(
 ) -> Outcome:
     """Append channel files whose columns may be reordered or missing, leaving out only bad records."""
     warehouse.create(table)
-    with staged(parse_by_header(lines), bad=F.count("reason")) as parsed, warehouse.change(run_ts) as change:
+    records = parse_by_header(lines, CHANNEL_FILE)
+    with staged(records, bad=F.count("reason")) as parsed, warehouse.change(run_ts) as change:
         appended = change.append(table, good_records(parsed.rows, CHANNEL_FILE))
     return report(table.name, rows_appended=appended, records_left_out=parsed.metrics["bad"])
 
@@ -125,7 +120,7 @@ def loaded_records(warehouse: Warehouse, schema: str = "raw") -> DataFrame:
     """The rows of both raw tables, each with its table's name as `target`."""
     tables = ImportTables.create(warehouse, schema).by_file.values()
     rows = stack(*(warehouse.read(table).withColumn("target", F.lit(table.short_name)) for table in tables))
-    return rows.select("target", "drop_id", *RECORD_COLUMNS)
+    return rows.select("target", "drop_id", *FIELDS)
 
 
 def file_report(warehouse: Warehouse, schema: str = "raw") -> DataFrame:

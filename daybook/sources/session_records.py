@@ -1,4 +1,4 @@
-"""Parsing the numbered lines of session files against the files' schemas.
+"""Reading the numbered lines of session CSV files with the files' schemas.
 
 A parser gives one row per record, with the typed columns or the `reason` why it is bad. It also keeps
 one row per header, so that a file without records is still seen.
@@ -14,13 +14,14 @@ from daybook.functions.csv import field_at, split_record
 from daybook.functions.numbers import parse_integer
 from daybook.functions.text import ascii_lower
 from daybook.functions.times import parse_time
-from daybook.operators.columns import evaluate_once, not_null
+from daybook.operators.columns import any_of, evaluate_once, not_null
 from daybook.sources.session_files import CHANNEL_FILE, FILE_KEY, TIMESTAMP_FILE
-from daybook.tables import DEFAULT_CHANNEL, ID_WIDTH
+from daybook.tables import CHANNEL_RECORD, TIMESTAMP_RECORD
 
-FILE_SCHEMAS = {CHANNEL_FILE: ["userid", "sessionid", "channel"], TIMESTAMP_FILE: ["sessionid", "ts"]}
-RECORD_COLUMNS = ["userid", "sessionid", "channel", "ts"]
-PARSED_COLUMNS = [*FILE_KEY, "line_no", *RECORD_COLUMNS, "reason", "record_text"]
+FILE_SCHEMAS = {CHANNEL_FILE: CHANNEL_RECORD, TIMESTAMP_FILE: TIMESTAMP_RECORD}
+FIELDS = {field.name: field for schema in FILE_SCHEMAS.values() for field in schema}
+PARSERS = {"bigint": parse_integer, "timestamp_ntz": parse_time}
+PARSED_COLUMNS = [*FILE_KEY, "line_no", *FIELDS, "reason", "record_text"]
 
 
 def is_header() -> Column:
@@ -36,39 +37,39 @@ def parse_by_position(lines: DataFrame) -> DataFrame:
     """Parse lines whose fields stand in the order of their file's schema, whatever the header says."""
 
     def by_file(values: Mapping[str, int]) -> Column:
-        return F.coalesce(*(F.when(F.col("file_name") == name, value) for name, value in values.items()))
+        return F.coalesce(*(F.when(F.col("file_name") == file, value) for file, value in values.items()))
 
     positions = {
-        column: by_file({name: schema.index(column) + 1 for name, schema in FILE_SCHEMAS.items() if column in schema})
-        for column in RECORD_COLUMNS
+        name: by_file({file: schema.index(field) + 1 for file, schema in FILE_SCHEMAS.items() if field in schema})
+        for name, field in FIELDS.items()
     }
-    field_count = by_file({name: len(schema) for name, schema in FILE_SCHEMAS.items()})
+    field_count = by_file({file: len(schema) for file, schema in FILE_SCHEMAS.items()})
     return _parse(lines, positions, field_count).select(*PARSED_COLUMNS)
 
 
-def parse_by_header(lines: DataFrame) -> DataFrame:
-    """Parse the lines of channel files, finding each column by its header name in any case.
+def parse_by_header(lines: DataFrame, file_name: str) -> DataFrame:
+    """Parse the lines of one kind of file, finding each column by its header name in any case.
 
-    A file without a channel column gets the default channel. One without a readable header gives nothing.
+    A column that the header omits takes its default. A file without a readable header gives nothing.
     """
-    lines = lines.where(F.col("file_name") == CHANNEL_FILE)
-    columns = FILE_SCHEMAS[CHANNEL_FILE]
+    lines = lines.where(F.col("file_name") == file_name)
+    names = [field.name for field in FILE_SCHEMAS[file_name]]
     headers = lines.where(is_header() & (F.col("line") != "")).withColumn("line", ascii_lower(F.col("line")))
     layouts = not_null(split_lines(headers), "fields").select(
         *FILE_KEY,
         F.size("fields").alias("field_count"),
-        F.struct(*(first_position(F.col("fields"), column).alias(column) for column in columns)).alias("at"),
+        F.struct(*(first_position(F.col("fields"), name).alias(name) for name in names)).alias("at"),
     )
-    positions = {column: F.col("at")[column] for column in columns} | {"ts": F.lit(None).cast("int")}
+    positions = {name: F.col("at")[name] if name in names else F.lit(None).cast("int") for name in FIELDS}
+    defaulted = {name: F.when(positions[name].isNull(), FIELDS[name].default).otherwise(F.col(name)) for name in names}
     parsed = _parse(lines.join(layouts, FILE_KEY), positions, F.col("field_count"))
-    channel = F.when(positions["channel"].isNull(), DEFAULT_CHANNEL).otherwise(F.col("channel"))
-    return parsed.withColumn("channel", channel).select(*PARSED_COLUMNS)
+    return parsed.withColumns(defaulted).select(*PARSED_COLUMNS)
 
 
 def good_records(parsed: DataFrame, file_name: str) -> DataFrame:
     """The sound records of one kind of file: `drop_id` and the columns of its schema."""
     sound = parsed.where(~is_header() & F.col("reason").isNull() & (F.col("file_name") == file_name))
-    return sound.select("drop_id", *FILE_SCHEMAS[file_name])
+    return sound.select("drop_id", *(field.name for field in FILE_SCHEMAS[file_name]))
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
@@ -77,15 +78,15 @@ def bad_records(parsed: DataFrame) -> DataFrame:
 
 def _parse(lines: DataFrame, positions: Mapping[str, Column], field_count: Column) -> DataFrame:
     fields = F.col("fields")
-    text = {column: field_at(fields, position) for column, position in positions.items()}
-    values = text | {"userid": parse_integer(text["userid"]), "ts": parse_time(text["ts"])}
-    reason = (
-        F.when(is_header(), None)
-        .when(fields.isNull(), "quoting")
-        .when(F.size(fields) != field_count, "field_count")
-        .when(F.col("userid").isNull() & text["userid"].isNotNull(), "userid")
-        .when(F.col("ts").isNull() & text["ts"].isNotNull(), "ts")
-        .when(F.greatest(F.length("sessionid"), F.length("channel")) > ID_WIDTH, "too_long")
-    )
-    checked = evaluate_once(split_lines(lines), **values).withColumn("reason", reason)
+    text = {name: field_at(fields, positions[name]) for name in FIELDS}
+    typed = {name: PARSERS[field.type](text[name]) for name, field in FIELDS.items() if field.type in PARSERS}
+    # The first fault that applies is the reason. A value that cannot be read is named by its column.
+    faults = {
+        "quoting": fields.isNull(),
+        "field_count": F.size(fields) != field_count,
+        **{name: F.col(name).isNull() & text[name].isNotNull() for name in typed},
+        "too_long": any_of(*(F.length(name) > field.width for name, field in FIELDS.items() if field.width)),
+    }
+    reason = F.when(~is_header(), F.coalesce(*(F.when(fault, name) for name, fault in faults.items())))
+    checked = evaluate_once(split_lines(lines), **text | typed).withColumn("reason", reason)
     return checked.withColumn("record_text", F.when(F.col("reason").isNotNull(), F.col("line")))

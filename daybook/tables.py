@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.warehouse.table import RUN_TIME, Field, Table, by_month
 
-ID_WIDTH = 64
-DEFAULT_CHANNEL = "direct"
+TEXT_WIDTH = 64
 
 SYMBOL = Field("symbol", "string", required=True)
 OPEN, HIGH, LOW, CLOSE = (Field(name, "double") for name in ("open", "high", "low", "close"))
@@ -55,23 +54,14 @@ RECENT_PRICES = Table(
     partition=by_month("trade_datetime"),
 )
 
-SESSION_CHANNELS = Table(
-    "raw.user_session_channel",
-    (
-        DROP_ID,
-        USERID,
-        Field("sessionid", "string", width=ID_WIDTH),
-        Field("channel", "string", width=ID_WIDTH, default=DEFAULT_CHANNEL),
-        LOADED_ON,
-        LOAD_TS,
-    ),
-    key=("sessionid",),
-)
+# The columns of the two session CSV files, in the files' order.
+_DELIVERED_ID = Field("sessionid", "string", width=TEXT_WIDTH)
+CHANNEL_RECORD = (USERID, _DELIVERED_ID, Field("channel", "string", width=TEXT_WIDTH, default="direct"))
+TIMESTAMP_RECORD = (_DELIVERED_ID, TS)
 
+SESSION_CHANNELS = Table("raw.user_session_channel", (DROP_ID, *CHANNEL_RECORD, LOADED_ON, LOAD_TS), key=("sessionid",))
 SESSION_TIMESTAMPS = Table(
-    "raw.session_timestamp",
-    (DROP_ID, Field("sessionid", "string", width=ID_WIDTH), TS, LOADED_ON, LOAD_TS),
-    key=("sessionid",),
+    "raw.session_timestamp", (DROP_ID, *TIMESTAMP_RECORD, LOADED_ON, LOAD_TS), key=("sessionid",)
 )
 
 # Model layer: predictions of every model that has run.
@@ -119,7 +109,7 @@ def _open_or_closed() -> Column:
 
 SESSION_SNAPSHOT = Table(
     "snapshot.session_snapshot",
-    SESSION_SUMMARY.fields + (VALID_FROM, VALID_TO),
+    (*SESSION_SUMMARY.fields, VALID_FROM, VALID_TO),
     key=("sessionid", "valid_from"),
     partition=_open_or_closed,
 )

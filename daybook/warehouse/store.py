@@ -32,7 +32,11 @@ class ConcurrentChange(RuntimeError):
 
 
 class Warehouse:
-    """The tables under one location. Threads may share it; only one process should write to it."""
+    """The tables under one location.
+
+    Threads may share it. Several processes may write to it only where renaming a file fails if the new
+    name is taken, as on HDFS.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -102,21 +106,10 @@ class Warehouse:
             return self._versions.latest()
 
     def _publish(self, before: State, after: State) -> None:
-        if after == before:
-            return
         with self._lock:
-            state = _copy(self._current())
-            for kind, entries in after.items():
-                for name, entry in entries.items():
-                    if entry == before[kind].get(name):
-                        continue
-                    if state[kind].get(name) != before[kind].get(name):
-                        raise ConcurrentChange(name)
-                    state[kind][name] = entry
-            try:
-                self._versions.add(state)
-            except FileExistsError as taken:
-                raise ConcurrentChange(str(taken)) from taken
+            published = after == before
+            while not published:
+                published = self._versions.add(_applied(before, after, self._current()))
 
 
 class Change:
@@ -236,6 +229,18 @@ def _copy(state: State) -> State:
     return {kind: dict(entries) for kind, entries in state.items()}
 
 
+def _applied(before: State, after: State, latest: State) -> State:
+    """`latest` with what changed from `before` to `after`, unless it has changed the same things."""
+    state = _copy(latest)
+    for kind, entries in after.items():
+        for name, entry in entries.items():
+            if entry != before[kind].get(name):
+                if state[kind].get(name) != before[kind].get(name):
+                    raise ConcurrentChange(name)
+                state[kind][name] = entry
+    return state
+
+
 def _columns(table: Table) -> dict[str, str]:
     return {field.name: field.type for field in table.fields}
 

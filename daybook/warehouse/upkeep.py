@@ -1,19 +1,29 @@
 """Looking after a warehouse that has been written to for a long time."""
 
+from collections import Counter
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import functions as F
+
 from daybook.warehouse.store import Warehouse
 from daybook.warehouse.table import Table
 
 MOST_FOLDERS = 16
 
 
-def compact(warehouse: Warehouse, table: Table, most_folders: int = MOST_FOLDERS) -> int:
-    """Rewrite the partitions that appends have spread over too many folders. Returns the rows rewritten."""
-    labels = list(warehouse.folders(table).values())
-    scattered = {label for label in set(labels) if labels.count(label) > most_folders}
-    if not scattered:
-        return 0
+def compact(warehouse: Warehouse, name: str, most_folders: int = MOST_FOLDERS) -> int:
+    """Rewrite the partitions of a table that appends have spread over too many folders; returns their rows."""
+    folder_counts = Counter(warehouse.folders(name).values())
+    # Rows without a partition could belong to any, so while there are some, only they are gathered.
+    labels = [None] if None in folder_counts else list(folder_counts)
+    shape, rewritten = Table.shaped_like(name, warehouse.read(name)), 0
     with warehouse.change() as change:
-        return change.rewrite(table, scattered, lambda rows: rows.hint("rebalance"))
+        for label in labels:
+            if folder_counts[label] > most_folders:
+                table = replace(shape, partition=partial(F.lit, label)) if label else shape
+                rewritten += change.rewrite(table, [label], lambda rows: rows.hint("rebalance"))
+    return rewritten
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:

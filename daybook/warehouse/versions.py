@@ -30,9 +30,9 @@ class Versions:
             self._number, self._state = number, json.loads(self._folder.read_text(_file_name(number)))
         return self._state
 
-    def add(self, state: State) -> None:
-        """Record the successor of `latest`. Raises FileExistsError if another process was first."""
-        self._folder.create_text(_file_name(self._number + 1), json.dumps(state, indent=1))
+    def add(self, state: State) -> bool:
+        """Record the successor of `latest`; false if another process was first."""
+        return self._folder.create_text(_file_name(self._number + 1), json.dumps(state, indent=1))
 
 
 def _file_name(number: int) -> str:

@@ -43,7 +43,8 @@ def test_price_jobs_take_their_settings_from_options(warehouse, run, awkward_fol
     run("load-wide", *inputs, "--schema", "other", "--lookback-days", 2, "--reset")
     run("merge-recent", *inputs, "--table", "other.recent", "--bars", 1)
     run("forecast", "--symbols", "line", "--horizon-days", 3, "--method", "linear", "--run-ts", "2025-10-01")
-    run("follow", *inputs, "--stream", "bars")
+    run("follow", *inputs, "--streams", "bars", "payloads")
+    assert set(json.loads(run("compact")[1]).values()) == {0}
     assert warehouse.read(FORECASTS).where("symbol = 'LINE'").count() == 3
     for table in ("other.series", "other.stock_prices", "other.recent", LIVE_BARS):
         assert not warehouse.read(table).isEmpty()

@@ -12,6 +12,7 @@ from daybook.scratch import shared_folder, staged
 from daybook.warehouse import RUN_TIME, ConcurrentChange, ConstraintViolation, Field, Table, Warehouse
 from daybook.warehouse.table import by_month
 from daybook.warehouse.upkeep import compact, unused_folders
+from daybook.warehouse.versions import Versions
 from tests.support import failing, frame, rows_of
 
 NOTES = Table(
@@ -144,7 +145,7 @@ def test_compacting_gathers_scattered_folders_and_keeps_every_row(spark, filled)
         change.append(NOTES, ids(spark, 2))
         change.append(DAYS, days(spark, (FEBRUARY, 3)))
     rows = {table: rows_of(filled.read(table)) for table in filled.tables()}
-    assert [compact(filled, table, most_folders=1) for table in (NOTES, DAYS, DAYS)] == [3, 2, 0]
+    assert [compact(filled, table.name, most_folders=1) for table in (NOTES, DAYS, DAYS)] == [3, 2, 0]
     assert {table: rows_of(filled.read(table)) for table in filled.tables()} == rows
     assert (len(filled.folders(NOTES)), len(filled.folders(DAYS))) == (1, 2)
 
@@ -233,3 +234,18 @@ def test_a_new_reader_finds_the_latest_of_any_number_of_versions(spark, warehous
         with warehouse.change() as change:
             change.mark("number", number)
         assert Warehouse(spark, warehouse.folder.location).mark("number") == number
+
+
+def test_losing_the_race_for_a_version_number_only_means_taking_the_next(spark, filled, monkeypatch):
+    add = Versions.add
+
+    def overtaken(versions, state):
+        monkeypatch.setattr(Versions, "add", add)
+        with Warehouse(spark, filled.folder.location).change() as rival:
+            rival.mark("rival", True)
+        return add(versions, state)
+
+    monkeypatch.setattr(Versions, "add", overtaken)
+    with filled.change() as change:
+        change.append(NOTES, ids(spark, 3))
+    assert (stored_ids(filled), filled.mark("rival")) == ([1, 2, 3], True)
