@@ -9,12 +9,11 @@ from daybook.functions.times import microsecond_number
 from daybook.operators.columns import stack
 from daybook.operators.ordered import with_running
 from daybook.operators.quality import key_counts
-from daybook.operators.skew import hot_keys, lookup_join
+from daybook.operators.skew import broadcast_if_few, hot_keys, lookup_join
 from daybook.scratch import materialize, stage
 
 # A key with more versions than this is swept instead of having its versions put in an array.
 FEW_VERSIONS = 64
-MOST_BROADCAST_KEYS = 100_000
 
 # Times become whole numbers between 0 and END_OF_TIME.
 EPOCH_POSITION = 2**61
@@ -41,7 +40,7 @@ def lookup_as_of(
     )
     crowded = stage(key_counts(versions, [key]).where(F.col("row_count") > few_versions).select(key))
     if crowded.count:
-        keys = F.broadcast(crowded.rows) if crowded.count <= MOST_BROADCAST_KEYS else crowded.rows
+        keys = broadcast_if_few(crowded.rows, crowded.count)
         few, many = ([side.join(keys, key, how) for side in (probes, versions)] for how in ("left_anti", "left_semi"))
         found = stack(_search_arrays(*few, key, at, hot), _sweep(*many, key, at, hot))
     else:

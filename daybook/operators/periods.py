@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 PERIODS_PER_BLOCK = 60
 
 
+def block_of(number: Column) -> Column:
+    return F.floor(number / PERIODS_PER_BLOCK).cast("int").alias("block")
+
+
 def pack_periods(rows: DataFrame, key: Sequence[str], number: Column, *extras: Column) -> DataFrame:
     """The set of period numbers of each key, with further aggregates per block."""
-    block = F.floor(number / PERIODS_PER_BLOCK).cast("int").alias("block")
-    return rows.groupBy(*key, block).agg(F.bit_or(_bit_of(number)).alias("mask"), *extras)
+    return rows.groupBy(*key, block_of(number)).agg(F.bit_or(_bit_of(number)).alias("mask"), *extras)
 
 
 def united_periods() -> Column:

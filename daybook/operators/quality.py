@@ -48,5 +48,6 @@ def describe_repeats(repeats: DataFrame) -> list[str]:
     worst = most_frequent(repeats).first()
     if worst is None:
         return []
-    key = ", ".join(f"{name}={value!r}" for name, value in worst.asDict().items() if name != "row_count")
+    shown = {name: repr(value) if isinstance(value, str) else value for name, value in worst.asDict().items()}
+    key = ", ".join(f"{name}={value}" for name, value in shown.items() if name != "row_count")
     return [f"{key} occurs {worst.row_count} times"]

@@ -24,6 +24,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 SAMPLED_PER_HOT_KEY = 1000
 # Only the hottest keys are named. Any further one holds under a thousandth of the rows.
 MOST_HOT_KEYS = 1000
+MOST_BROADCAST_ROWS = 200_000
 
 Plan = Callable[[DataFrame], DataFrame]
 Join = Callable[[DataFrame, DataFrame], DataFrame]
@@ -104,6 +105,11 @@ def reduced_join(rows: DataFrame, other: DataFrame, key: Sequence[str], reduce:
     )
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcasting if their measured `count` is small."""
+    return F.broadcast(rows) if count <= MOST_BROADCAST_ROWS else rows
+
+
 def spread_evenly(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are small but will multiply, which Spark would merge into few tasks."""
     return rows.repartition(_shuffle_partitions(rows.sparkSession), *key)

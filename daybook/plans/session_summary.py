@@ -15,7 +15,7 @@ from daybook.analytics.sessions import (
 )
 from daybook.functions.times import date_literal
 from daybook.operators.columns import not_null, stack
-from daybook.operators.skew import lookup_join
+from daybook.operators.skew import broadcast_if_few, lookup_join
 from daybook.plans.outcome import SKIPPED, Outcome, report
 from daybook.plans.publish import publish_checked, replace_with_unique_key
 from daybook.plans.session_import import BAD_RECORDS
@@ -66,9 +66,11 @@ def publish_summary(
 
 def publish_latest(warehouse: Warehouse, channels: DataFrame, timestamps: DataFrame) -> Outcome:
     """Publish each id's latest delivery, setting aside the rows it supersedes and those without an id."""
-    with staged(latest_deliveries(channels, timestamps)) as latest, warehouse.change() as change:
+    deliveries, is_contested = latest_deliveries(channels, timestamps), F.col("superseded") > 0
+    with staged(deliveries, contested=F.count_if(is_contested)) as latest, warehouse.change() as change:
         published = replace_with_unique_key(change, LATEST_SUMMARY, summary_rows(latest.rows, "superseded"))
-        set_aside = change.replace(SET_ASIDE_ROWS, _rows_set_aside(channels, timestamps, latest.rows))
+        contested = broadcast_if_few(latest.rows.where(is_contested), latest.metrics["contested"])
+        set_aside = change.replace(SET_ASIDE_ROWS, _rows_set_aside(channels, timestamps, contested))
     return report(LATEST_SUMMARY.name, rows_published=published, distinct_rows_set_aside=set_aside)
 
 
@@ -130,14 +132,12 @@ def _loaded_between(rows: DataFrame, after: date | None, through: date) -> DataF
     return rows.where(F.col("loaded_on") > date_literal(after)) if after else rows
 
 
-def _rows_set_aside(channels: DataFrame, timestamps: DataFrame, latest: DataFrame) -> DataFrame:
+def _rows_set_aside(channels: DataFrame, timestamps: DataFrame, contested: DataFrame) -> DataFrame:
     """The distinct raw rows that are not an id's latest delivery, with their number of copies."""
     sides = both_sides(channels, timestamps, "loaded_on")
-    contested = latest.where(F.col("superseded") > 0).select(
-        "sessionid", F.col("who").alias("kept_who"), F.col("when").alias("kept_when")
-    )
+    kept = contested.select("sessionid", F.col("who").alias("kept_who"), F.col("when").alias("kept_when"))
     is_kept = (F.col("who") == F.col("kept_who")) | (F.col("when") == F.col("kept_when"))
-    candidates = stack(lookup_join(sides, contested, ["sessionid"]), sides.where(F.col("sessionid").isNull()))
+    candidates = stack(lookup_join(sides, kept, ["sessionid"]), sides.where(F.col("sessionid").isNull()))
     copies = F.count("*") - F.max(F.when(is_kept, 1).otherwise(0))
     counted = candidates.groupBy("sessionid", "loaded_on", "who", "when").agg(copies.alias("copies"))
     found_in = F.when(F.col("who").isNull(), SESSION_TIMESTAMPS.short_name).otherwise(SESSION_CHANNELS.short_name)

@@ -31,13 +31,14 @@ SCHEMAS = {
     "session_files": "drop_id bigint, file_name string, landed_at timestamp_ntz, content string",
 }
 
-# A stream works off a backlog in batches of about this size, so a failure never repeats much.
-BYTES_PER_BATCH = 256 * 2**30
-
 
 @dataclass(frozen=True)
 class Inputs:
-    """The datasets in `folder`. Streams take `files_per_batch` files at a time, if that is given."""
+    """The datasets in `folder`.
+
+    A stream takes all waiting files as one batch, so that a backlog meets the stored rows only once.
+    `files_per_batch` gives smaller batches instead.
+    """
 
     spark: SparkSession
     folder: str
@@ -62,8 +63,7 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """The dataset as a stream that picks up each new file once."""
-        files = self.files_per_batch
-        limit = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         # As a pattern, the path may match a single file as well as a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern)

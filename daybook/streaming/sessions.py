@@ -14,11 +14,10 @@ from daybook.functions.times import hour_number, hour_of_number
 from daybook.operators.columns import not_null, stack
 from daybook.operators.history import chain_versions
 from daybook.operators.keyed import delete_insert, unseen
-from daybook.operators.periods import united_periods
+from daybook.operators.periods import block_of, united_periods
 from daybook.operators.quality import null_rows
 from daybook.operators.skew import lookup_join
 from daybook.plans.session_import import ImportTables, load_files
-from daybook.scratch import staged
 from daybook.sources.session_files import content_lines, landed_text_stream, numbered_lines
 from daybook.streaming.sink import StreamJob
 from daybook.tables import CHANNEL, LOADED_ON, SESSION_SUMMARY, SESSIONID, TS, USERID, VALID_TO
@@ -129,16 +128,15 @@ def count_hourly(warehouse: Warehouse, channels: DataFrame, timestamps: DataFram
     """Keep exact sessions and users per hour and channel, from a stream of timestamps and stored channels.
 
     Who was seen in which hours is appended as bit masks. A batch recounts only the blocks of hours
-    that it falls in.
+    that it falls in. `channels` is read as it was when the stream started.
     """
     warehouse.create(HOURLY_COUNTS, HOURLY_MEMBERS)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        arrived = members(activity(channels, batch, hour_number), "channel")
-        with staged(arrived, blocks=F.collect_set("block"), labels=F.collect_set(_by_blocks())) as seen:
-            change.append(HOURLY_MEMBERS, seen.rows)
-        nearby = change.read(HOURLY_MEMBERS, lambda label: label in seen.metrics["labels"])
-        touched = nearby.where(F.col("block").isin(seen.metrics["blocks"]))
+        change.append(HOURLY_MEMBERS, members(activity(channels, batch, hour_number), "channel"))
+        in_batch = batch.select(block_of(hour_number(F.col("ts"))))
+        blocks, labels = in_batch.agg(F.collect_set("block"), F.collect_set(_by_blocks())).first()
+        touched = change.read(HOURLY_MEMBERS, lambda label: label in labels).where(F.col("block").isin(blocks))
         distinct = touched.groupBy("channel", "block", "userid", "sessionid").agg(united_periods())
         counts = count_members(distinct, "channel").withColumn("hour_start", hour_of_number(F.col("period")))
         change.upsert(HOURLY_COUNTS, counts.drop("period"), _replace_hours)
