@@ -128,14 +128,12 @@ def update_trends(warehouse: Warehouse, prices: DataFrame, symbols: DataFrame, s
     warehouse.create(LIVE_TRENDS)
     predictions = [line_value(F.date_add("last_date", days)).alias(f"predicted_{days}d") for days in PREDICTED_DAYS]
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        # The state is saved as the batch is read, so it is read once and in full before any join.
-        with staged(batch) as lines:
-            fitted = only_symbols(lines.rows.where(F.col("points") >= FEWEST_POINTS), symbols)
-            change.upsert(LIVE_TRENDS, fitted.select("symbol", "points", "last_date", *predictions), delete_insert)
+    def apply(change: Change, lines: DataFrame) -> None:
+        fitted = only_symbols(lines.where(F.col("points") >= FEWEST_POINTS), symbols)
+        change.upsert(LIVE_TRENDS, fitted.select("symbol", "points", "last_date", *predictions), delete_insert)
 
     updated_lines = fit_lines(prices.where(is_training_row(since)), "symbol")
-    return StreamJob(warehouse, LIVE_TRENDS.name, updated_lines, apply, output_mode="update")
+    return StreamJob(warehouse, LIVE_TRENDS.name, updated_lines, apply, stateful=True)
 
 
 def _add_alerts(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:

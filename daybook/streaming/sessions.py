@@ -1,8 +1,8 @@
 """Streams of sessions.
 
-Rows count however late they come, so what a stream remembers can never expire. It is therefore kept
-in warehouse tables rather than in Spark's state store: there it can be inspected and compacted, and
-each batch's joins can split whichever id is hot at the time.
+Rows count however late they come, so no stream has a watermark. Those that work per session keep
+their past in warehouse tables, because Spark's state would tie a hot id to one task for good. A batch
+scans those tables, and shuffles them only if it is too large to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -94,15 +94,22 @@ def load_landed_files(warehouse: Warehouse, landing: str, schema: str = "raw") -
 
 
 def drop_redeliveries(warehouse: Warehouse, channels: DataFrame) -> StreamJob:
-    """Append each distinct channel row once, and set aside rows without an id."""
+    """Append each distinct channel row once, and set aside rows without an id.
+
+    Spark's state remembers the rows, so a batch never reads the table. Unlike `dropDuplicates`, an
+    aggregation reduces a flood of copies before the shuffle. A row is new if only one batch has seen it.
+    """
     warehouse.create(DISTINCT_CHANNELS, CHANNELS_WITHOUT_ID)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        arrived = channel_model(batch).distinct()
-        change.append(DISTINCT_CHANNELS, unseen(arrived, change.read(DISTINCT_CHANNELS), DISTINCT_CHANNELS.key))
+        change.append(DISTINCT_CHANNELS, channel_model(batch))
         change.append(CHANNELS_WITHOUT_ID, null_rows(batch, "sessionid").drop("sessionid"))
 
-    return StreamJob(warehouse, DISTINCT_CHANNELS.name, channels, apply)
+    # In a stream this is the time of the batch, which stays the same when the batch is repeated.
+    sightings = channel_model(channels).withColumn("batch", F.current_timestamp()).groupBy(*DISTINCT_CHANNELS.key)
+    new = sightings.agg((F.min("batch") == F.max("batch")).alias("is_new")).where("is_new").drop("is_new")
+    rows = stack(new, null_rows(channels, "sessionid"))
+    return StreamJob(warehouse, DISTINCT_CHANNELS.name, rows, apply, stateful=True)
 
 
 def join_sessions(warehouse: Warehouse, channels: DataFrame, timestamps: DataFrame) -> StreamJob:

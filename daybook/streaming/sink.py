@@ -6,8 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.scratch import staged
+from daybook.session import defaults
 from daybook.warehouse import Change, Warehouse
 
+# Without a watermark, state outgrows memory. This keeps it on disk and saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -16,13 +27,15 @@ class StreamJob:
     Spark repeats a batch that was cut short. The batch's number is published in the same unit as its
     rows, so a repeat is recognised and writes nothing. The stream's checkpoint lies in the warehouse,
     as those numbers only mean something together with it.
+
+    A `stateful` stream aggregates, and its batches hold the groups that were updated.
     """
 
     warehouse: Warehouse
     name: str
     rows: DataFrame
     apply: Callable[[Change, DataFrame], None]
-    output_mode: str = "append"
+    stateful: bool = False
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -30,20 +43,26 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for example with `processingTime="5 minutes"`."""
-        return (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.warehouse.folder.path(f"_streams/{self.name}"))
-            .foreachBatch(self.process_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        with defaults(self.rows.sparkSession, STATE_SETTINGS if self.stateful else {}):
+            return (
+                self.rows.writeStream.outputMode("update" if self.stateful else "append")
+                .option("checkpointLocation", self.warehouse.folder.path(f"_streams/{self.name}"))
+                .foreachBatch(self.process_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.stateful:
+            # State is saved as the batch is read, so it is read once and in full, even when repeated.
+            with staged(batch) as updates:
+                self._publish_once(updates.rows, batch_id)
+        else:
+            self._publish_once(batch, batch_id)
+
+    def _publish_once(self, batch: DataFrame, batch_id: int) -> None:
         progress = f"streams/{self.name}"
-        if batch_id <= self.warehouse.mark(progress, -1):
-            # Stateful operators upstream save their state only if the batch is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        with self.warehouse.change() as change:
-            self.apply(change, batch)
-            change.mark(progress, batch_id)
+        if batch_id > self.warehouse.mark(progress, -1):
+            with self.warehouse.change() as change:
+                self.apply(change, batch)
+                change.mark(progress, batch_id)

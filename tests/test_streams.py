@@ -15,7 +15,7 @@ from daybook.queries.trial import trial_day
 from daybook.sources.inputs import Inputs
 from daybook.sources.session_files import land_files
 from daybook.streaming import prices, sessions
-from daybook.streaming.sink import StreamJob
+from daybook.streaming.sink import STATE_SETTINGS, StreamJob
 from daybook.streaming.standard import STREAMS
 from daybook.warehouse import Warehouse
 from tests.support import assert_same_rows, run_sql
@@ -99,3 +99,10 @@ def test_files_in_a_landing_folder_load_once_as_they_arrive(spark, warehouse, aw
         land_files(arrived, str(landing / delivery))
         sessions.load_landed_files(warehouse, str(landing)).catch_up()
     assert_same_rows(loaded_records(warehouse), run_sql(awkward_folder, CSV_STRICT_LOAD))
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_folder):
+    day = trial_day(spark, awkward_folder)
+    STREAMS["dedup"](day).catch_up()
+    assert list(day.warehouse.folder.mounted_path().glob("_streams/*/state/**/*.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
