@@ -30,7 +30,10 @@ PeriodNumber = Callable[[Column], Column]
 
 
 def activity(channels: DataFrame, timestamps: DataFrame, period_number: PeriodNumber, *extras: Column) -> DataFrame:
-    """Channel rows with the set of periods of their session, and further aggregates of its times."""
+    """Channel rows with the set of periods of their session, and further aggregates of its times.
+
+    A row is `alone` if its session is known to have no other.
+    """
 
     def periods(times: DataFrame) -> DataFrame:
         return pack_periods(times, ["sessionid"], period_number(F.col("ts")), *extras)
@@ -117,6 +120,7 @@ def rolling_users(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
 def month_channel_cube(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     """Distinct sessions and users by month and channel, with subtotals and a grand total."""
     active = activity(channels, timestamps, month_number)
+    # A session that spans months is no longer alone once they are unpacked.
     months = unpack_periods(active.withColumn("alone", F.col("alone") & (F.bit_count("mask") == 1)), "month")
     cells = months.withColumn("month_start", month_of_number(F.col("month"))).cube("month_start", "channel")
     return cells.agg(

@@ -8,7 +8,7 @@ from daybook.functions.times import day_number
 from daybook.operators.columns import not_null
 from daybook.operators.kmeans import cluster_vectors
 from daybook.operators.periods import pack_periods, place_in_set, unpack_periods
-from daybook.operators.skew import spread_evenly, spread_join
+from daybook.operators.skew import hot_keys, lookup_join, spread_evenly, spread_join
 from daybook.scratch import materialize
 from daybook.sources.watchlists import listed_symbols, only_symbols
 
@@ -30,11 +30,14 @@ def listed_correlations(watchlists: DataFrame, prices: DataFrame, fewest_days: i
     series = materialize(blocks.withColumn("usable", long_enough).where("usable").drop("usable"))
 
     def side(name: str) -> DataFrame:
-        return series.withColumnsRenamed({column: f"{column}_{name}" for column in ("symbol", "mask", "returns")})
+        return series.withColumnsRenamed({column: f"{column}_{name}" for column in series.columns})
 
     pairs = materialize(_listed_pairs(only_symbols(listed, series)))
-    paired = spread_join(pairs, side("a"), ["symbol_a"]).join(side("b"), ["symbol_b", "block"])
-    overlaps = paired.withColumn("mask", F.col("mask_a").bitwiseAND(F.col("mask_b"))).where(F.col("mask") != 0)
+    with_first = spread_join(pairs, side("a"), ["symbol_a"])
+    with_both = lookup_join(with_first, side("b"), ["symbol_b"], hot=hot_keys(pairs, ["symbol_b"]))
+    overlaps = with_both.where(F.col("block_a") == F.col("block_b")).withColumns(
+        {"block": F.col("block_a"), "mask": F.col("mask_a").bitwiseAND(F.col("mask_b"))}
+    )
     a, b = (F.col(f"returns_{name}")[place_in_set(F.col("day"), F.col(f"mask_{name}"))] for name in "ab")
     common = unpack_periods(overlaps, "day").select("symbol_a", "symbol_b", "shared_lists", a.alias("a"), b.alias("b"))
     scores = common.groupBy("symbol_a", "symbol_b", "shared_lists").agg(

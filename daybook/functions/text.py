@@ -37,4 +37,4 @@ def non_empty(texts: Column) -> Column:
 
 def flat_name(levels: Column) -> Column:
     """`ABC_Close` for the two-level heading `[ABC, Close]`. Empty levels are left out."""
-    return F.array_join(non_empty(levels), "_")
+    return F.concat_ws("_", non_empty(levels))

@@ -1,22 +1,21 @@
 """Numbering rows in the order in which they lie in their files, without bringing a file to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.skew import Plan, shuffle_partitions, unchanged
 from daybook.scratch import materialize
 
-TASKS_PER_CORE = 4
-
 
 def number_as_read(
     rows: DataFrame,
     group: Sequence[str],
     piece: Sequence[str],
     name: str,
-    store: Callable[[DataFrame], DataFrame] = materialize,
-    describe: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+    store: Plan = materialize,
+    describe: Plan = unchanged,
 ) -> DataFrame:
     """Add `name`: each row's place in its `group`, from 1. `rows` must come straight from a file scan.
 
@@ -25,7 +24,7 @@ def number_as_read(
     that small table of pieces, or filter it. Both tables are kept with `store`.
     """
     # Many small files would otherwise give as many small tasks, each writing a file of its own.
-    tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
     read = store(rows.withColumn("_serial", F.monotonically_increasing_id()).coalesce(tasks))
     pieces = read.groupBy(*group, *piece).agg(F.min("_serial").alias("first"), F.count("*").alias("rows"))
     rows_before = F.sum("rows").over(Window.partitionBy(*group).orderBy(*piece)) - F.col("rows")

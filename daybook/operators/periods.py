@@ -28,13 +28,12 @@ def united_periods() -> Column:
 
 
 def unpack_periods(packed: DataFrame, name: str) -> DataFrame:
-    """One row per period in each set, numbered in column `name`. A null mask gives one null period."""
+    """One row per period in each set, numbered in column `name`."""
     mask = F.col("mask")
-    lowest = F.bit_count(mask.bitwiseAND(-mask) - 1)
-    at_least_highest = F.rint(F.log2(mask)).cast("int")
-    bits = packed.withColumn("_bit", F.explode_outer(F.sequence(lowest, at_least_highest)))
-    members = bits.where(mask.isNull() | (F.getbit(mask, "_bit") == 1))
-    return members.withColumn(name, F.col("block") * PERIODS_PER_BLOCK + F.col("_bit")).drop("block", "mask", "_bit")
+    # Only the bits between these two are tried, which for most sets is a single one.
+    lowest, at_least_highest = F.bit_count(mask.bitwiseAND(-mask) - 1), F.rint(F.log2(mask)).cast("int")
+    bits = packed.withColumn("_bit", F.explode(F.sequence(lowest, at_least_highest))).where(F.getbit(mask, "_bit") == 1)
+    return bits.withColumn(name, F.col("block") * PERIODS_PER_BLOCK + F.col("_bit")).drop("block", "mask", "_bit")
 
 
 def place_in_set(number: Column, mask: Column) -> Column:

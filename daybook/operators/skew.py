@@ -112,7 +112,7 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
 
 def spread_evenly(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are small but will multiply, which Spark would merge into few tasks."""
-    return rows.repartition(_shuffle_partitions(rows.sparkSession), *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ def plan_spread(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Spread
     sizes = keys.agg(*(F.coalesce(F.sum(side), F.lit(1.0)).alias(side) for side in ("left", "right")))
     cut_left, cut_right = {}, {}
     for row in _heaviest(sizes.withColumn("work", F.col("left") * F.col("right"))):
-        pieces = min(math.ceil(row.work / hot_key_rows(spark)), 4 * _shuffle_partitions(spark))
+        pieces = min(math.ceil(row.work / hot_key_rows(spark)), 4 * shuffle_partitions(spark))
         (cut_left if row.left >= row.right else cut_right)[row.hash] = pieces
     return Spread(cut_left, cut_right)
 
@@ -192,5 +192,5 @@ def _heaviest(sizes: DataFrame) -> list[Row]:
     return heavy.orderBy(F.desc("work"), "hash").take(MOST_HOT_KEYS)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

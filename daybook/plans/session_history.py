@@ -38,10 +38,9 @@ def build_models(warehouse: Warehouse, schema: str = "raw") -> Outcome:
         WITH channel_model AS (SELECT userid, sessionid, channel FROM {channels} WHERE sessionid IS NOT NULL),
         timestamp_model AS (SELECT sessionid, ts FROM {timestamps} WHERE sessionid IS NOT NULL)
         SELECT userid, sessionid, channel, ts FROM channel_model JOIN timestamp_model USING (sessionid)"""
-    columns = warehouse.sql(query).columns
     with warehouse.change() as change:
         change.define_view(SUMMARY_MODEL, query)
-    return report(SUMMARY_MODEL, columns=len(columns))
+    return report(SUMMARY_MODEL)
 
 
 def check_models(warehouse: Warehouse, schema: str = "raw") -> Outcome:

@@ -140,7 +140,11 @@ class Change:
         self._point(table, {Folder(self._warehouse.spark, start_from).location: None} if start_from else {})
 
     def define_view(self, name: str, query: str) -> None:
-        """Publish a query for `Warehouse.sql` under a name, without storing its rows."""
+        """Publish a query for `Warehouse.sql` under a name, without storing its rows.
+
+        The query is analysed first, so the tables that it reads must be published already.
+        """
+        self._warehouse.sql(query)
         self.state["views"][name] = query
 
     def swap(self, first: str, second: str) -> None:

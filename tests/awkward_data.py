@@ -130,11 +130,11 @@ def _payloads(random: Random) -> list[tuple]:
 
 
 def _wide_downloads(random: Random) -> tuple[list[tuple], list[tuple]]:
-    def heading() -> list[str | None]:
+    def heading() -> list[str | None] | None:
         symbol = random.choice(["HOT", "HOT", "AAA", "B.B", "D_W", "D", "ß", "aaa"])
         label = random.choice(["Open", "High", "Low", "Close", "Close", "Volume", "Adj Close", "Adj_Close", "close"])
         odd = [[label, symbol], [label], [f"{symbol}_{label}"], ["", symbol, None, label], [symbol, "W", label], []]
-        return _sometimes(random, 0.3, [*odd, [symbol, symbol]], [symbol, label])
+        return _sometimes(random, 0.3, [*odd, [symbol, symbol], None], [symbol, label])
 
     downloads, rows = [], [(999, 1, "2025-09-01", ["1"])]
     for download_id, symbols in enumerate(SYMBOL_LISTS * 2 + ["HOT,AAA"] * 8):
@@ -190,7 +190,7 @@ def _forecasts(random: Random) -> list[tuple]:
 
 def _session_id(random: Random) -> str | None:
     plain = f"s{random.randrange(200)}"
-    spelled = _sometimes(random, 0.1, [None, "", plain.upper(), f"\t{plain} "], plain)
+    spelled = _sometimes(random, 0.1, [None, "", plain.upper(), f"\t{plain} ", plain * 40], plain)
     return _sometimes(random, 0.33, ["undefined"], spelled)
 
 
