@@ -1,78 +1,105 @@
 """Which symbols move together."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.analytics.indicators import daily_ratios
+from daybook.functions.symbols import parse_symbol_list
 from daybook.functions.times import day_number
-from daybook.operators.columns import not_null
+from daybook.operators.columns import evaluate_once, not_null
 from daybook.operators.kmeans import cluster_vectors
-from daybook.operators.periods import pack_periods, place_in_set, unpack_periods
 from daybook.operators.skew import hot_keys, lookup_join, spread_evenly, spread_join
-from daybook.scratch import materialize
-from daybook.sources.watchlists import listed_symbols, only_symbols
+from daybook.operators.vectors import as_matrix, collect_vector
+from daybook.operators.workers import map_cogroups
+from daybook.scratch import materialize, stage
+from daybook.sources.watchlists import only_symbols
 
 FEWEST_RETURNS = 30
 PEER_GROUPS = 8
 
+# A long list is cut into chunks of about this many symbols. The pairs between two chunks are a tile.
+SYMBOLS_PER_CHUNK = 32
+PAIRS_PER_BATCH = 1000
+PAIRS_PER_STEP = 128
+CORRELATIONS = "symbol_a string, symbol_b string, shared_lists bigint, common_days bigint, correlation double"
+
 
 def listed_correlations(watchlists: DataFrame, prices: DataFrame, fewest_days: int = FEWEST_RETURNS) -> DataFrame:
     """The correlation of daily returns for every two symbols that some watchlist names together.
 
-    The pairs are the report's own rows, and each is computed once however many lists name it. Returns
-    meet their pair as short arrays, one per block of days; single days are never shuffled per pair.
+    The pairs are the report's own rows, and each is computed once however many lists name it. Joining
+    returns to pairs would shuffle two series per pair. Instead, whole tiles of pairs are dealt into
+    small batches, and a series is sent once to each batch that needs it.
     """
-    listed = listed_symbols(watchlists)
-    returns = not_null(daily_ratios(only_symbols(prices, listed)), "ratio")
-    in_order = F.sort_array(F.collect_list(F.struct("trade_date", "daily_return")))["daily_return"]
-    blocks = pack_periods(returns, ["symbol"], day_number(F.col("trade_date")), in_order.alias("returns"))
-    long_enough = F.sum(F.size("returns")).over(Window.partitionBy("symbol")) >= fewest_days
-    series = materialize(blocks.withColumn("usable", long_enough).where("usable").drop("usable"))
-
-    def side(name: str) -> DataFrame:
-        return series.withColumnsRenamed({column: f"{column}_{name}" for column in series.columns})
-
-    pairs = materialize(_listed_pairs(only_symbols(listed, series)))
-    with_first = spread_join(pairs, side("a"), ["symbol_a"])
-    with_both = lookup_join(with_first, side("b"), ["symbol_b"], hot=hot_keys(pairs, ["symbol_b"]))
-    overlaps = with_both.where(F.col("block_a") == F.col("block_b")).withColumns(
-        {"block": F.col("block_a"), "mask": F.col("mask_a").bitwiseAND(F.col("mask_b"))}
-    )
-    a, b = (F.col(f"returns_{name}")[place_in_set(F.col("day"), F.col(f"mask_{name}"))] for name in "ab")
-    common = unpack_periods(overlaps, "day").select("symbol_a", "symbol_b", "shared_lists", a.alias("a"), b.alias("b"))
-    scores = common.groupBy("symbol_a", "symbol_b", "shared_lists").agg(
-        F.count("*").alias("common_days"), _correlation("a", "b").alias("correlation")
-    )
-    return scores.where(F.col("common_days") >= fewest_days)
+    listed = _chunked_lists(watchlists)
+    series = materialize(_return_vectors(only_symbols(prices, listed), F.col("daily_return"), fewest_days))
+    pairs = stage(_listed_pairs(only_symbols(listed, series)))
+    batch = F.pmod("tile", F.lit(max(1, math.ceil(pairs.count / PAIRS_PER_BATCH))))
+
+    wanted = pairs.rows.select(batch.alias("batch"), F.explode(F.array("symbol_a", "symbol_b")).alias("symbol"))
+    supplied = lookup_join(wanted.distinct(), series, ["symbol"], hot=hot_keys(wanted, ["symbol"]))
+    sides = (spread_evenly(side, "batch") for side in (pairs.rows.withColumn("batch", batch), supplied))
+    return map_cogroups(*sides, "batch", _correlate, CORRELATIONS).where(F.col("common_days") >= fewest_days)
 
 
 def return_clusters(prices: DataFrame, k: int = PEER_GROUPS, fewest_returns: int = FEWEST_RETURNS) -> DataFrame:
     """Peer groups by k-means on each symbol's log returns per date, scaled to length 1."""
-    move = F.col("move")
-    moves = not_null(daily_ratios(prices), "ratio").withColumn("move", F.log("ratio"))
-    series = moves.groupBy("symbol").agg(
-        F.count("*").alias("return_count"),
-        F.sqrt(F.sum(move * move)).alias("length"),
-        F.sort_array(F.collect_list(F.struct(day_number(F.col("trade_date")).alias("day"), move))).alias("moves"),
-    )
-    vectors = series.where((F.col("return_count") >= fewest_returns) & (F.col("length") > 0)).select(
+    length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value))
+    measured = evaluate_once(_return_vectors(prices, F.log("ratio"), fewest_returns), length=length)
+    vectors = measured.where(F.col("length") > 0).select(
         "symbol",
-        "return_count",
-        F.col("moves.day").alias("axes"),
-        F.transform("moves.move", lambda value: value / F.col("length")).alias("values"),
+        F.size("axes").cast("bigint").alias("return_count"),
+        "axes",
+        F.transform("values", lambda value: value / F.col("length")).alias("values"),
     )
     return cluster_vectors(vectors, k)
 
 
+def _return_vectors(prices: DataFrame, value: Column, fewest: int) -> DataFrame:
+    """A sparse vector over the days for each symbol with enough returns. The calendar bounds its length."""
+    returns = not_null(daily_ratios(prices), "ratio").groupBy("symbol")
+    return returns.agg(*collect_vector(day_number(F.col("trade_date")), value)).where(F.size("axes") >= fewest)
+
+
+def _chunked_lists(watchlists: DataFrame) -> DataFrame:
+    lists = evaluate_once(watchlists, members=parse_symbol_list(F.col("symbols")))
+    listed = lists.withColumn("chunks", F.ceil(F.size("members") / SYMBOLS_PER_CHUNK))
+    chunk = F.pmod(F.xxhash64("symbol"), "chunks").alias("chunk")
+    return listed.withColumn("symbol", F.explode("members")).select("list_id", "symbol", chunk)
+
+
 def _listed_pairs(listed: DataFrame) -> DataFrame:
-    first, second = (listed.withColumnRenamed("symbol", f"symbol_{name}") for name in "ab")
+    """Each pair once, with the number of its lists and one of its tiles."""
+    first, second = (listed.toDF("list_id", f"symbol_{side}", f"chunk_{side}") for side in "ab")
     together = spread_join(first, second, ["list_id"]).where(F.col("symbol_a") < F.col("symbol_b"))
-    pairs = together.groupBy("symbol_a", "symbol_b").agg(F.count("*").alias("shared_lists"))
-    # A pair is a few bytes but hundreds of days of work.
-    return spread_evenly(pairs, "symbol_a", "symbol_b")
+    tile = F.xxhash64("list_id", F.least("chunk_a", "chunk_b"), F.greatest("chunk_a", "chunk_b"))
+    return together.groupBy("symbol_a", "symbol_b").agg(F.count("*").alias("shared_lists"), F.min(tile).alias("tile"))
+
+
+def _correlate(pairs: pa.Table, series: pa.Table) -> pa.Table:
+    returns = as_matrix(series, np.unique(pc.list_flatten(series["axes"])), absent=np.nan)
+    first, second = (pc.index_in(pairs[side], series["symbol"]).to_numpy() for side in ("symbol_a", "symbol_b"))
+    steps = [slice(start, start + PAIRS_PER_STEP) for start in range(0, pairs.num_rows, PAIRS_PER_STEP)]
+    days, correlation = map(np.concatenate, zip(*(_pearson(returns[first[at]], returns[second[at]]) for at in steps)))
+    named = {name: pairs[name] for name in ("symbol_a", "symbol_b", "shared_lists")}
+    return pa.table(named | {"common_days": days, "correlation": pa.array(correlation, mask=np.isnan(correlation))})
+
+
+def _pearson(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, how many columns both have, and their correlation there; NaN if either is constant."""
+    common = ~np.isnan(a + b)
+    days, first_common = common.sum(axis=1), common.argmax(axis=1)[:, None]
 
+    def deviations(values: np.ndarray) -> np.ndarray:
+        # Measured from one of its own values, a constant row is exactly zero.
+        shifted = np.where(common, values - np.take_along_axis(values, first_common, 1), 0)
+        return (shifted - (shifted.sum(axis=1) / days)[:, None]) * common
 
-def _correlation(a: str, b: str) -> Column:
-    """Pearson's coefficient, null where Spark's `corr` would raise on a constant series."""
-    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    return F.when(varies, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+    with np.errstate(invalid="ignore", divide="ignore"):
+        a, b = deviations(a), deviations(b)
+        return days, np.clip((a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1)), -1, 1)

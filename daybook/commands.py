@@ -14,6 +14,7 @@ from daybook.plans.session_import import import_drops
 from daybook.queries.catalog import all_queries
 from daybook.sources.inputs import Inputs
 from daybook.sources.market_feed import Service
+from daybook.sources.session_files import landed_text, numbered_lines
 from daybook.sources.symbol_bars import RECENT_BARS
 from daybook.sources.watchlists import Symbols, watched_symbols
 from daybook.sources.wide_downloads import LOOKBACK_DAYS
@@ -90,7 +91,18 @@ def import_sessions(warehouse: Warehouse, landing: str, run_ts: datetime, schema
 def publish_summary(warehouse: Warehouse, inputs: Inputs | None = None, latest_wins: bool = False) -> Outcome:
     """Build, check and publish the session summary."""
     job = session_summary.publish_latest if latest_wins else session_summary.publish_summary
-    return job(warehouse, *session_history.session_rows(warehouse, daily_run.session_schema(inputs)))
+    return job(warehouse, *_sessions(warehouse, inputs))
+
+
+def extend_summary(warehouse: Warehouse, run_date: date, inputs: Inputs | None = None) -> Outcome:
+    """Append the session pairs completed by the loads up to the run date, instead of rebuilding the summary."""
+    return session_summary.append_load(warehouse, *_sessions(warehouse, inputs), run_date)
+
+
+def summarize_files(warehouse: Warehouse, landing: str, schema: str = "from_files") -> Outcome:
+    """Go from a landing folder straight to a summary, setting aside bad records and conflicting ids."""
+    with numbered_lines(landed_text(warehouse.spark, landing)) as lines:
+        return session_summary.publish_from_files(warehouse, lines, schema)
 
 
 def build_models(warehouse: Warehouse, inputs: Inputs | None = None) -> Outcome:
@@ -110,6 +122,11 @@ def snapshot(
     return session_history.snapshot_sessions(warehouse, run_ts, daily_run.session_schema(inputs), not keep_deleted)
 
 
+def backfill_history(warehouse: Warehouse, inputs: Inputs | None = None) -> Outcome:
+    """Rebuild the session history as if a snapshot had been taken after every daily load."""
+    return session_history.backfill_history(warehouse, *_sessions(warehouse, inputs))
+
+
 def publish(
     warehouse: Warehouse, table: str, sql: str, primary_key: Sequence[str] = (), distinct_on: Sequence[str] = ()
 ) -> Outcome:
@@ -128,10 +145,15 @@ def export(warehouse: Warehouse) -> Outcome:
 
 
 def follow(
-    warehouse: Warehouse, inputs: Inputs, streams: Sequence[str], run_date: date, every: str | None = None
+    warehouse: Warehouse,
+    inputs: Inputs,
+    streams: Sequence[str],
+    run_date: date,
+    every: str | None = None,
+    landing: str | None = None,
 ) -> None:
     """Run streaming jobs over what has arrived, or keep them running until one fails."""
-    jobs = [STREAMS[name](daily_run.Day(warehouse, inputs, run_date)) for name in streams]
+    jobs = [STREAMS[name](daily_run.Day(warehouse, inputs, run_date, landing=landing)) for name in streams]
     for job in jobs:
         if every:
             job.start(processingTime=every)
@@ -171,6 +193,10 @@ def compact(warehouse: Warehouse) -> dict:
     return {table: upkeep.compact(warehouse, table) for table in warehouse.tables()}
 
 
+def _sessions(warehouse: Warehouse, inputs: Inputs | None) -> tuple[DataFrame, DataFrame]:
+    return session_history.session_rows(warehouse, daily_run.session_schema(inputs))
+
+
 def _symbols(symbols: str | None, inputs: Inputs | None) -> Symbols:
     if symbols is not None:
         return symbols

@@ -13,6 +13,7 @@ from daybook.functions.numbers import clip, is_finite
 from daybook.functions.times import date_literal, day_number
 from daybook.sources.watchlists import only_symbols
 
+# The calendar days that a model is trained on, and that it predicts.
 LOOKBACK_DAYS = 365
 HORIZON_DAYS = 14
 FEWEST_POINTS = 2

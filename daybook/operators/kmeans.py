@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.vectors import as_matrix
 from daybook.operators.workers import map_batches
 from daybook.scratch import materialize
 
@@ -114,10 +115,7 @@ def _dense(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[tupl
     for batch in batches:
         for start in range(0, batch.num_rows, most_rows):
             piece = batch.slice(start, most_rows)
-            rows = np.repeat(np.arange(piece.num_rows), piece["axes"].value_lengths().to_numpy())
-            points = np.zeros((piece.num_rows, len(axes)))
-            points[rows, np.searchsorted(axes, piece["axes"].flatten())] = piece["values"].flatten()
-            yield piece, points
+            yield piece, as_matrix(piece, axes)
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

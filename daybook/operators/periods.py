@@ -19,7 +19,8 @@ def block_of(number: Column) -> Column:
 
 def pack_periods(rows: DataFrame, key: Sequence[str], number: Column, *extras: Column) -> DataFrame:
     """The set of period numbers of each key, with further aggregates per block."""
-    return rows.groupBy(*key, block_of(number)).agg(F.bit_or(_bit_of(number)).alias("mask"), *extras)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(PERIODS_PER_BLOCK)))
+    return rows.groupBy(*key, block_of(number)).agg(F.bit_or(bit).alias("mask"), *extras)
 
 
 def united_periods() -> Column:
@@ -34,12 +35,3 @@ def unpack_periods(packed: DataFrame, name: str) -> DataFrame:
     lowest, at_least_highest = F.bit_count(mask.bitwiseAND(-mask) - 1), F.rint(F.log2(mask)).cast("int")
     bits = packed.withColumn("_bit", F.explode(F.sequence(lowest, at_least_highest))).where(F.getbit(mask, "_bit") == 1)
     return bits.withColumn(name, F.col("block") * PERIODS_PER_BLOCK + F.col("_bit")).drop("block", "mask", "_bit")
-
-
-def place_in_set(number: Column, mask: Column) -> Column:
-    """How many periods of its block's set come before a period."""
-    return F.bit_count(mask.bitwiseAND(_bit_of(number) - 1))
-
-
-def _bit_of(number: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(PERIODS_PER_BLOCK)))

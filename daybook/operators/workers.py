@@ -1,4 +1,4 @@
-"""The one way in which this library runs Python on executors."""
+"""Running Python on executors. The code is sent along, so executors need not have this package."""
 
 from collections.abc import Callable, Iterator
 
@@ -12,6 +12,13 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
-    """`mapInArrow`, sending the function's code along so that executors need not have this package."""
     cloudpickle.register_pickle_by_value(daybook)
     return rows.mapInArrow(function, schema)
+
+
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply `function` to both sides' rows of each key. The caller must bound the size of these groups."""
+    cloudpickle.register_pickle_by_value(daybook)
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(function, schema)

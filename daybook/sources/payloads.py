@@ -13,8 +13,10 @@ from daybook.functions.text import second_token
 from daybook.functions.times import parse_iso_date
 from daybook.operators.columns import evaluate_once
 
+# Where the service puts the series, and its names for the prices.
 SERIES_PATH = "$['Time Series (Daily)']"
 PRICE_FIELDS = ("open", "high", "low", "close")
+
 ACCEPTED = "ok"
 
 

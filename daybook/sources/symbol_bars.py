@@ -13,6 +13,7 @@ BAR_KEY = ["symbol", "trade_datetime"]
 FETCH_KEY = ["symbol", "fetched_at"]
 MEASURES = ["open", "high", "low", "close", "volume"]
 
+# How many bars of each fetch are loaded.
 RECENT_BARS = 180
 
 

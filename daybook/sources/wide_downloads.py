@@ -22,6 +22,7 @@ from daybook.operators.keyed import greatest_per_key
 from daybook.operators.skew import hot_keys, lookup_join
 from daybook.warehouse.table import quoted
 
+# How many calendar days before its fetch a download may load.
 LOOKBACK_DAYS = 365
 
 # How the feed labels each measure, in order of preference.
@@ -34,6 +35,7 @@ LABELS = {
     "volume": ["Volume"],
 }
 MEASURES = list(LABELS)
+# How the feed writes a missing value, besides null.
 BLANK_CELL = "NaN"
 
 

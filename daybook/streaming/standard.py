@@ -7,6 +7,13 @@ from daybook.plans.daily_run import Day
 from daybook.streaming import prices, sessions
 from daybook.streaming.sink import StreamJob
 
+
+def _session_files(day: Day) -> StreamJob:
+    if day.landing:
+        return sessions.load_landed_files(day.warehouse, day.landing)
+    return sessions.load_listed_files(day.warehouse, day.inputs.stream("session_files"))
+
+
 STREAMS: dict[str, Callable[[Day], StreamJob]] = {
     "bars": lambda day: prices.upsert_bars(day.warehouse, day.inputs.stream("symbol_bars")),
     "payloads": lambda day: prices.ingest_payloads(day.warehouse, day.inputs.stream("series_payloads")),
@@ -14,7 +21,7 @@ STREAMS: dict[str, Callable[[Day], StreamJob]] = {
     "trends": lambda day: prices.update_trends(
         day.warehouse, day.inputs.stream("stock_prices"), day.watched(), training_start(day.run_date)
     ),
-    "files": lambda day: sessions.load_listed_files(day.warehouse, day.inputs.stream("session_files")),
+    "files": _session_files,
     "dedup": lambda day: sessions.drop_redeliveries(day.warehouse, day.inputs.stream("user_session_channel")),
     "join": lambda day: sessions.join_sessions(
         day.warehouse, day.inputs.stream("user_session_channel"), day.inputs.stream("session_timestamp")

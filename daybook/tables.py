@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.warehouse.table import RUN_TIME, Field, Table, by_month
 
+# The most characters in a delivered session id or channel.
 TEXT_WIDTH = 64
 
 SYMBOL = Field("symbol", "string", required=True)

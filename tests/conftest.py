@@ -17,7 +17,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)
@@ -72,8 +71,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 
 @pytest.fixture
-def scratch(configure: Callable[[dict[str, str]], None], tmp_path: Path) -> Callable[[], list[Path]]:
-    """Give one test its own shared folder; the fixture lists the files left in it."""
+def scratch(monkeypatch: pytest.MonkeyPatch, tmp_path: Path) -> Callable[[], list[Path]]:
+    """Keep one test's scratch files apart from all others; the fixture lists those that are left."""
     shared = tmp_path / "shared"
-    configure({SHARED_FOLDER_SETTING: str(shared)})
+    monkeypatch.setattr("daybook.scratch.shared_folder", lambda spark: str(shared))
     return lambda: [path for path in shared.rglob("*") if path.is_file()]

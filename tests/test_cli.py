@@ -32,6 +32,10 @@ def test_from_landed_files_to_summary_and_history(warehouse, run, tmp_path):
     assert warehouse.read(SESSION_SUMMARY).isEmpty()
     assert run("publish-summary", "--latest-wins")[0] == 0
 
+    for command in ("extend-summary", "backfill-history"):
+        assert not warehouse.read(json.loads(run(command)[1])["target"]).isEmpty()
+    assert json.loads(run("summarize-files", "--landing", drop.parent)[1])["counts"]["sessions_held_back"] == 1
+
     assert [run(step)[0] for step in ("build-models", "check-models", "snapshot")] == [0, 0, 0]
     assert rows_of(warehouse.read(SESSION_SNAPSHOT)) == [(2, "a", "ads", *[datetime(2025, 1, 1)] * 2, None)]
 

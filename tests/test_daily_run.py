@@ -8,7 +8,6 @@ from daybook.plans import daily_run
 from daybook.plans.outcome import DONE, REFUSED
 from daybook.queries.operations_sql import WAREHOUSE_DAILY_RUN
 from daybook.queries.trial import RUN_DATE, SUMMARY_CUTOFFS
-from daybook.scratch import SHARED_FOLDER_SETTING
 from daybook.sources.inputs import Inputs
 from daybook.tables import DAILY_PRICES
 from tests.support import assert_same_rows, run_sql
@@ -43,9 +42,9 @@ def test_a_job_runs_once_per_date(spark, warehouse, awkward_folder):
     assert statuses(warehouse) == [DONE] + [None] * 6
 
 
-def test_the_day_runs_on_a_file_system_that_only_hadoop_can_reach(spark, awkward_folder, configure, tmp_path):
+def test_the_day_runs_on_a_file_system_that_only_hadoop_can_reach(spark, awkward_folder, monkeypatch, tmp_path):
     for name, folder in {"inputs": Path(awkward_folder), "work": tmp_path}.items():
         spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.far.link./{name}", folder.as_uri())
-    configure({SHARED_FOLDER_SETTING: "viewfs://far/work/shared"})
+    monkeypatch.setattr("daybook.scratch.shared_folder", lambda spark: "viewfs://far/work/shared")
     counts = daily_run.run_daily(Inputs(spark, "viewfs://far/inputs"), "viewfs://far/work/w", RUN_DATE, SUMMARY_CUTOFFS)
     assert_same_rows(counts, run_sql(awkward_folder, WAREHOUSE_DAILY_RUN))

@@ -20,3 +20,10 @@ def test_result_is_the_same_under_the_plans_for_large_skewed_data(spark, awkward
     configure(CLUSTER_LIKE)
     query = QUERIES[name]
     assert_same_rows(query(spark, awkward_folder), run_sql(awkward_folder, sql_for(query)))
+
+
+def test_correlations_are_the_same_when_lists_are_cut_into_many_tiles(spark, awkward_folder, monkeypatch):
+    for size in ("SYMBOLS_PER_CHUNK", "PAIRS_PER_BATCH", "PAIRS_PER_STEP"):
+        monkeypatch.setattr(f"daybook.analytics.peers.{size}", 3)
+    query = QUERIES["watchlist_correlations"]
+    assert_same_rows(query(spark, awkward_folder), run_sql(awkward_folder, sql_for(query)))
