@@ -27,6 +27,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._hadoop_path(self.path(name)))
 
+    def size(self) -> int:
+        """The bytes of all files at or under this location."""
+        return self._system.getContentSummary(self._hadoop_path(self.location)).getLength()
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of this folder, or of its subfolder `name`."""
         if not self.exists(name):

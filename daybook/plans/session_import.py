@@ -19,7 +19,14 @@ from daybook.sources.session_files import (
     landed_text,
     numbered_lines,
 )
-from daybook.sources.session_records import FIELDS, bad_records, good_records, parse_by_header, parse_by_position
+from daybook.sources.session_records import (
+    FIELDS,
+    bad_records,
+    good_records,
+    header_layouts,
+    parse_by_header,
+    parse_by_position,
+)
 from daybook.tables import DROP_ID, REASON, SESSION_CHANNELS, SESSION_TIMESTAMPS
 from daybook.warehouse import Change, Field, Table, Warehouse
 
@@ -103,8 +110,12 @@ def append_by_header(
 ) -> Outcome:
     """Append channel files whose columns may be reordered or missing, leaving out only bad records."""
     warehouse.create(table)
-    records = parse_by_header(lines, CHANNEL_FILE)
-    with staged(records, bad=F.count("reason")) as parsed, warehouse.change(run_ts) as change:
+    lines = lines.where(F.col("file_name") == CHANNEL_FILE)
+    with (
+        staged(header_layouts(lines, CHANNEL_FILE)) as layouts,
+        staged(parse_by_header(lines, layouts.rows), bad=F.count("reason")) as parsed,
+        warehouse.change(run_ts) as change,
+    ):
         appended = change.append(table, good_records(parsed.rows, CHANNEL_FILE))
     return report(table.name, rows_appended=appended, records_left_out=parsed.metrics["bad"])
 

@@ -31,6 +31,10 @@ SCHEMAS = {
     "session_files": "drop_id bigint, file_name string, landed_at timestamp_ntz, content string",
 }
 
+# Datasets that are small on disk for the work of parsing them, with a column that spreads them evenly.
+COSTLY_TO_PARSE = {"series_payloads": "payload_id"}
+BYTES_WORTH_SPREADING = 2**20
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -51,7 +55,7 @@ class Inputs:
         return Folder(self.spark, self.path(name)).exists()
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._on_every_core(name, self._scan(name))
 
     def sessions(self) -> tuple[DataFrame, DataFrame]:
         """The channel rows and the timestamp rows."""
@@ -66,4 +70,15 @@ class Inputs:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         # As a pattern, the path may match a single file as well as a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern)
+        return self._on_every_core(name, self.spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern))
+
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def _on_every_core(self, name: str, rows: DataFrame) -> DataFrame:
+        """Shuffle a costly dataset only if it is sizeable, yet has too few files to keep the cores busy."""
+        cores = self.spark.sparkContext.defaultParallelism
+        in_few_files = name in COSTLY_TO_PARSE and len(self._scan(name).inputFiles()) < cores
+        if in_few_files and Folder(self.spark, self.path(name)).size() > BYTES_WORTH_SPREADING:
+            return rows.repartition(cores, COSTLY_TO_PARSE[name])
+        return rows

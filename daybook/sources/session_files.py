@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.folders import Folder
+from daybook.operators.columns import evaluate_once
 from daybook.operators.keyed import without_keys_of
 from daybook.operators.numbering import number_as_read
 from daybook.operators.workers import map_batches
@@ -30,12 +31,24 @@ LANDED_PATH = r"/drop_id=(-?[0-9]+)(?:/file_name=|[/.])([^/]+)(?:/[^/]+)?$"
 # With more drops than this waiting, the whole landing folder is read instead of naming them.
 MOST_NAMED_DROPS = 10_000
 DROPS_PER_FOLDER = 10_000
+LINES_PER_CHUNK = 10_000
 
 
 def content_lines(files: DataFrame) -> DataFrame:
-    """The numbered lines of the files in a table of contents."""
-    lines = _distinct_files(files).select(*FILE_KEY, F.posexplode(F.split("content", "\n")).alias("index", "line"))
-    return lines.select(*FILE_KEY, (F.col("index") + 1).alias("line_no"), _without_return(F.col("line")))
+    """The numbered lines of the files in a table of contents.
+
+    Files are shuffled in chunks of lines, which drops those listed twice and shares a large one among tasks.
+    """
+    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_CHUNK))
+    chunks = F.posexplode(F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK)))
+    line_no = F.col("chunk_no") * LINES_PER_CHUNK + F.col("index") + 1
+    return (
+        evaluate_once(files.where(_is_session_file()), lines=F.split("content", "\n"))
+        .select(*FILE_KEY, chunks.alias("chunk_no", "chunk"))
+        .dropDuplicates([*FILE_KEY, "chunk_no"])
+        .select("*", F.posexplode("chunk").alias("index", "line"))
+        .select(*FILE_KEY, line_no.alias("line_no"), _without_return(F.col("line")))
+    )
 
 
 def land_files(files: DataFrame, landing: str) -> None:
@@ -44,11 +57,12 @@ def land_files(files: DataFrame, landing: str) -> None:
     On a mounted file system Hadoop can start a process for every file and folder it creates, so there
     the tasks write the files themselves.
     """
+    distinct = files.where(_is_session_file()).select(*FILE_KEY, "content").dropDuplicates(FILE_KEY)
     if mount := Folder(files.sparkSession, landing).mounted_path():
         mount.mkdir(parents=True, exist_ok=True)
-        map_batches(_distinct_files(files), partial(_write_files, str(mount)), "files bigint").count()
+        map_batches(distinct, partial(_write_files, str(mount)), "files bigint").count()
     else:
-        _distinct_files(files).write.mode("append").partitionBy(*FILE_KEY).text(landing)
+        distinct.write.mode("append").partitionBy(*FILE_KEY).text(landing)
 
 
 def landed_text(spark: SparkSession, landing: str, skip: DataFrame | None = None) -> DataFrame:
@@ -100,10 +114,6 @@ def _write_files(landing: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
-def _distinct_files(files: DataFrame) -> DataFrame:
-    return files.where(_is_session_file()).select(*FILE_KEY, "content").dropDuplicates(FILE_KEY)
-
-
 def _is_session_file() -> Column:
     return F.col("file_name").isin(FILE_NAMES)
 

@@ -17,6 +17,7 @@ from daybook.functions.times import parse_time
 from daybook.operators.columns import any_of, evaluate_once, not_null
 from daybook.sources.session_files import CHANNEL_FILE, FILE_KEY, TIMESTAMP_FILE
 from daybook.tables import CHANNEL_RECORD, TIMESTAMP_RECORD
+from daybook.warehouse import Field
 
 FILE_SCHEMAS = {CHANNEL_FILE: CHANNEL_RECORD, TIMESTAMP_FILE: TIMESTAMP_RECORD}
 FIELDS = {field.name: field for schema in FILE_SCHEMAS.values() for field in schema}
@@ -47,21 +48,23 @@ def parse_by_position(lines: DataFrame) -> DataFrame:
     return _parse(lines, positions, field_count).select(*PARSED_COLUMNS)
 
 
-def parse_by_header(lines: DataFrame, file_name: str) -> DataFrame:
-    """Parse the lines of one kind of file, finding each column by its header name in any case.
-
-    A column that the header omits takes its default. A file without a readable header gives nothing.
-    """
-    lines = lines.where(F.col("file_name") == file_name)
-    names = [field.name for field in FILE_SCHEMAS[file_name]]
-    headers = lines.where(is_header() & (F.col("line") != "")).withColumn("line", ascii_lower(F.col("line")))
-    layouts = not_null(split_lines(headers), "fields").select(
-        *FILE_KEY,
-        F.size("fields").alias("field_count"),
-        F.struct(*(first_position(F.col("fields"), name).alias(name) for name in names)).alias("at"),
-    )
-    positions = {name: F.col("at")[name] if name in names else F.lit(None).cast("int") for name in FIELDS}
-    defaulted = {name: F.when(positions[name].isNull(), FIELDS[name].default).otherwise(F.col(name)) for name in names}
+def header_layouts(lines: DataFrame, file_name: str) -> DataFrame:
+    """Per file of one kind with a readable header: its `field_count` and where each column is, in any case."""
+    own = FILE_SCHEMAS[file_name]
+
+    def position(field: Field) -> Column:
+        return first_position(F.col("fields"), field.name) if field in own else F.lit(None).cast("int")
+
+    headers = lines.where((F.col("file_name") == file_name) & is_header() & (F.col("line") != ""))
+    named = not_null(split_lines(headers.withColumn("line", ascii_lower(F.col("line")))), "fields")
+    positions = F.struct(*(position(field).alias(name) for name, field in FIELDS.items()))
+    return named.select(*FILE_KEY, F.size("fields").alias("field_count"), positions.alias("positions"))
+
+
+def parse_by_header(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Parse the lines of the files that have `header_layouts`. A column that a header omits takes its default."""
+    positions = {name: F.col("positions")[name] for name in FIELDS}
+    defaulted = {name: F.when(positions[name].isNull(), FIELDS[name].default).otherwise(F.col(name)) for name in FIELDS}
     parsed = _parse(lines.join(layouts, FILE_KEY), positions, F.col("field_count"))
     return parsed.withColumns(defaulted).select(*PARSED_COLUMNS)
 

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from daybook.queries.catalog import all_queries
-from tests.support import final_plan
+from daybook.queries.catalog import all_queries, sql_for
+from tests.support import assert_same_rows, final_plan, run_sql
 
 QUERIES = all_queries()
 
@@ -60,3 +60,11 @@ def test_sorted_prices_really_are_in_order(spark, awkward_folder):
     table = QUERIES["sort_series"](spark, awkward_folder).toArrow()
     keys = list(zip(table["symbol"].to_pylist(), table["trade_date"].to_pylist()))
     assert keys == sorted(keys)
+
+
+def test_one_large_file_of_responses_is_parsed_on_every_core(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr("daybook.sources.inputs.BYTES_WORTH_SPREADING", 0)
+    inspected = QUERIES["payload_inspection"](spark, awkward_folder)
+    assert inspected.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    for query in (QUERIES["json_series_full_refresh"], QUERIES["stream_payload_ingest"]):
+        assert_same_rows(query(spark, awkward_folder), run_sql(awkward_folder, sql_for(query)))

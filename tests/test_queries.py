@@ -27,3 +27,9 @@ def test_correlations_are_the_same_when_lists_are_cut_into_many_tiles(spark, awk
         monkeypatch.setattr(f"daybook.analytics.peers.{size}", 3)
     query = QUERIES["watchlist_correlations"]
     assert_same_rows(query(spark, awkward_folder), run_sql(awkward_folder, sql_for(query)))
+
+
+@pytest.mark.parametrize("name", ["session_csv_rejects", "session_append_defaults"])
+def test_records_are_the_same_when_files_are_cut_into_many_chunks(spark, awkward_folder, monkeypatch, name):
+    monkeypatch.setattr("daybook.sources.session_files.LINES_PER_CHUNK", 3)
+    assert_same_rows(QUERIES[name](spark, awkward_folder), run_sql(awkward_folder, sql_for(QUERIES[name])))
