@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import microsecond_number
-from daybook.operators.columns import stack
+from daybook.operators.columns import not_null, stack
 from daybook.operators.ordered import with_running
 from daybook.operators.quality import key_counts
 from daybook.operators.skew import broadcast_if_few, hot_keys, lookup_join
@@ -50,22 +50,36 @@ def lookup_as_of(
 
 
 def _search_arrays(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: list[int]) -> DataFrame:
-    def holds(span: Column) -> Column:
-        ends_later = span["valid_to"].isNull() | (span["valid_to"] > F.col(at))
-        return (span["version"]["valid_from"] <= F.col(at)) & ends_later
-
-    spans = versions.groupBy(key).agg(F.collect_list(F.struct("version", "valid_to")).alias("spans"))
-    matching = lookup_join(probes, spans, [key], "left", hot).withColumn("spans", F.filter("spans", holds))
-    return matching.select(
-        key,
-        at,
-        F.coalesce(F.array_size("spans"), F.lit(0)).cast("bigint").alias("matches"),
-        F.array_max("spans")["version"].alias("version"),
-    )
+    spans = versions.groupBy(key).agg(F.collect_list(_span()).alias("spans"))
+    with_spans = lookup_join(probes, spans, [key], "left", hot)
+    matching = with_spans.withColumn("spans", F.filter("spans", lambda span: _holds(span, F.col(at))))
+    matches = F.coalesce(F.array_size("spans"), F.lit(0)).cast("bigint")
+    return matching.select(key, at, matches.alias("matches"), F.array_max("spans")["version"].alias("version"))
 
 
 def _sweep(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: list[int]) -> DataFrame:
-    """Answer the probes with running totals over a centred interval tree.
+    """Walk through time, counting the versions that have started and not ended, and keeping the newest.
+
+    That answers a probe unless the newest version has ended while an older, overlapping one still holds.
+    """
+    boundaries = stack(
+        versions.select(key, F.col("version.valid_from").alias(at), F.lit(1).alias("matches"), _span().alias("newest")),
+        not_null(versions, "valid_to").select(key, F.col("valid_to").alias(at), F.lit(-1).alias("matches")),
+    )
+    changes = boundaries.groupBy(key, at).agg(F.sum("matches").alias("matches"), F.max("newest").alias("newest"))
+    swept = _seen_by_probes(probes.withColumn("matches", F.lit(0)), changes, [key], at, ["matches"], "newest")
+
+    version = F.when(_holds(F.col("newest"), F.col(at)), F.col("newest.version")).alias("version")
+    is_hidden = (F.col("matches") > 0) & F.col("version").isNull()
+    answers = stage(swept.select(key, at, "matches", version), hidden=F.count_if(is_hidden))
+    if not answers.metrics["hidden"]:
+        return answers.rows
+    hidden = answers.rows.where(is_hidden).drop("version")
+    return stack(answers.rows.where(~is_hidden), _search_tree(hidden, versions, key, at, hot))
+
+
+def _search_tree(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: list[int]) -> DataFrame:
+    """Add the newest `version` that holds, from running maxima over a centred interval tree.
 
     Halving time again and again gives cells of 2**level instants. A version belongs to the smallest
     cell that contains it, so it covers that cell's middle. Walking from either end of the cell to its
@@ -74,22 +88,30 @@ def _sweep(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: list[
     """
     first = _position(F.col("version.valid_from"))
     last = F.coalesce(_position(F.col("valid_to")), F.lit(END_OF_TIME)) - 1
-    level = F.when(first == last, 0).otherwise(F.length(F.bin(first.bitwiseXOR(last))))
-    spans = versions.select(key, "version", level.alias("level"), F.array_distinct(F.array(first, last)).alias("ends"))
-
-    half_cell, order = [key, "level", "half"], ["distance", "is_probe"]
-    entries = (
-        spans.withColumn("instant", F.explode("ends"))
-        .groupBy(key, "level", *_place_in_cell(F.col("instant")))
-        .agg(F.count("*").alias("matches"), F.max("version").alias("version"))
-        .withColumn("is_probe", F.lit(False))
-    )
-    visits = lookup_join(probes, spans.select(key, "level").distinct(), [key], hot=hot).select(
-        "*", *_place_in_cell(_position(F.col(at))), F.lit(0).alias("matches"), F.lit(True).alias("is_probe")
-    )
-    swept = with_running(materialize(stack(entries, visits)), half_cell, order, ["matches"], ["version"])
-    answers = swept.where("is_probe").groupBy(key, at)
-    return answers.agg(F.sum("matches").alias("matches"), F.max("version").alias("version"))
+    placed = versions.withColumn("level", F.when(first == last, 0).otherwise(F.length(F.bin(first.bitwiseXOR(last)))))
+    ends = placed.withColumn("instant", F.explode(F.array(first, last)))
+    entries = ends.groupBy(key, "level", *_place_in_cell(F.col("instant"))).agg(F.max("version").alias("version"))
+
+    on_levels = lookup_join(probes, placed.select(key, "level").distinct(), [key], hot=hot)
+    visits = on_levels.select("*", *_place_in_cell(_position(F.col(at))))
+    seen = _seen_by_probes(visits, entries, [key, "level", "half"], "distance", [], "version")
+    return seen.groupBy(*probes.columns).agg(F.max("version").alias("version"))
+
+
+def _seen_by_probes(
+    probes: DataFrame, events: DataFrame, group: list[str], order: str, sums: list[str], maximum: str
+) -> DataFrame:
+    """Each probe with running aggregates of its group's events up to and including its own place."""
+    merged = stack(events.withColumn("is_probe", F.lit(False)), probes.withColumn("is_probe", F.lit(True)))
+    return with_running(materialize(merged), group, [order, "is_probe"], sums, [maximum]).where("is_probe")
+
+
+def _span() -> Column:
+    return F.struct("version", "valid_to")
+
+
+def _holds(span: Column, moment: Column) -> Column:
+    return (span["version"]["valid_from"] <= moment) & (span["valid_to"].isNull() | (span["valid_to"] > moment))
 
 
 def _position(moment: Column) -> Column:
