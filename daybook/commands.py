@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from daybook.forecasting import trend
 from daybook.plans import daily_run, feed_fetch, forecast_run, price_loads, session_history, session_summary
-from daybook.plans.outcome import Outcome
+from daybook.plans.outcome import DONE, REFUSED, Outcome
 from daybook.plans.price_export import export_prices
 from daybook.plans.publish import publish_checked, restore_previous
 from daybook.plans.session_import import import_drops
@@ -29,9 +29,14 @@ def daily(
     run_date: date,
     jobs: Sequence[str] = daily_run.JOB_NAMES,
     landing: str | None = None,
-) -> DataFrame:
+) -> Outcome:
     """Run the day's seven jobs, resuming where an earlier attempt stopped."""
-    return daily_run.run_daily(inputs, warehouse.folder.location, run_date, jobs=jobs, landing=landing)
+    counts = daily_run.run_daily(inputs, warehouse.folder.location, run_date, jobs=jobs, landing=landing)
+    outcomes = {job: daily_run.last_outcome(warehouse, job) for job in jobs}
+    refused = any(outcome["status"] == REFUSED for outcome in outcomes.values())
+    findings = [f"{job}: {finding}" for job, outcome in outcomes.items() for finding in outcome["findings"]]
+    rows = {row.target: row.row_count for row in counts.collect()}
+    return Outcome(warehouse.folder.location, REFUSED if refused else DONE, rows, findings)
 
 
 def fetch(

@@ -8,8 +8,9 @@ from daybook.functions.times import iso_month, iso_time
 from daybook.operators.numbering import number_as_read
 from daybook.plans.outcome import Outcome, report
 from daybook.warehouse import Warehouse
+from daybook.warehouse.upkeep import EXPORTS
 
-EXPORT = "exports/stock_prices"
+EXPORT = f"{EXPORTS}/stock_prices"
 PRICES = ["open", "high", "low", "close", "adj_close"]
 FILE_SCHEMA = (
     "symbol string, trade_date string, open double, high double, low double, close double, "

@@ -10,6 +10,8 @@ from daybook.warehouse.store import Warehouse
 from daybook.warehouse.table import Table
 
 MOST_FOLDERS = 16
+# Each export has a folder under this one, and a mark of the same name that holds its current location.
+EXPORTS = "exports"
 
 
 def compact(warehouse: Warehouse, name: str, most_folders: int = MOST_FOLDERS) -> int:
@@ -27,12 +29,14 @@ def compact(warehouse: Warehouse, name: str, most_folders: int = MOST_FOLDERS) -
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The data folders that no table uses any more, or never did because a run was killed.
+    """The data folders that no table or export uses any more, or never did because a run was killed.
 
     Nothing is deleted here, as a reader that began earlier may still be in them and a running job may
     be about to publish one. Remove those that are older than the longest job.
     """
+    exports = [f"{EXPORTS}/{name}" for name in warehouse.folder.names(EXPORTS)]
     live = {path for table in warehouse.tables() for path in warehouse.folders(table)}
+    live.update(filter(None, map(warehouse.mark, exports)))
     partly_live = {path.rpartition("/")[0] for path in live}
 
     def unused_under(name: str) -> list[str]:
@@ -44,4 +48,5 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
                 found += unused_under(entry) if path in partly_live else [path]
         return found
 
-    return [path for table in warehouse.tables() for path in unused_under(table.replace(".", "/"))]
+    parents = [table.replace(".", "/") for table in warehouse.tables()] + exports
+    return [path for parent in parents for path in unused_under(parent)]

@@ -68,3 +68,12 @@ def test_named_queries_can_be_listed_and_written_out(spark, awkward_folder, tmp_
     assert "price_rsi" in json.loads(capsys.readouterr().out)
     main(["report", "--inputs", awkward_folder, "--query", "price_max_drawdown", "--output", str(tmp_path / "out")])
     assert "recovery_date" in spark.read.parquet(str(tmp_path / "out")).columns
+
+
+def test_a_day_with_a_refused_job_runs_the_others_and_exits_with_an_error(run, awkward_folder):
+    jobs = ("session_summary_publish", "json_series_full_refresh")
+    status, printed = run("daily", "--inputs", awkward_folder, "--jobs", *jobs)
+    outcome = json.loads(printed)
+    assert (status, outcome["counts"]["session_summary"]) == (1, 0)
+    assert outcome["counts"]["daily_prices"] > 0
+    assert outcome["findings"][0].startswith("session_summary_publish: sessionid='undefined' occurs")

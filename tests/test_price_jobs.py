@@ -15,6 +15,7 @@ from daybook.plans.price_export import EXPORT, export_prices, read_export
 from daybook.queries.trial import trial_day
 from daybook.sources.wide_downloads import as_download, daily_bars, symbol_slices
 from daybook.tables import DAILY_PRICES, RECENT_PRICES, STOCK_PRICES
+from daybook.warehouse.upkeep import unused_folders
 from tests.support import assert_same_rows, failing, frame, rows_of
 
 FETCHED = datetime(2024, 1, 31, 6)
@@ -105,10 +106,11 @@ def test_export_files_are_sorted_by_name_and_a_rerun_replaces_them(spark, sample
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "50"})
     warehouse = trial_day(spark, sample_folder).warehouse
     prices = warehouse.read(STOCK_PRICES).where(F.col("trade_date").between(date(2025, 8, 1), date(2025, 8, 31)))
-    export_prices(warehouse, prices.limit(3))
+    replaced = export_prices(warehouse, prices.limit(3))
     export_prices(warehouse, prices)
     with pytest.raises(Exception, match="made to fail"):
         export_prices(warehouse, failing(prices))
+    assert replaced.target in unused_folders(warehouse) and warehouse.mark(EXPORT) not in unused_folders(warehouse)
 
     files = sorted(Path(warehouse.mark(EXPORT).removeprefix("file:")).glob("folder=2025-08/*.csv"))
     records = [record for file in files for record in csv.DictReader(file.read_text().splitlines())]
