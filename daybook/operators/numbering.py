@@ -10,24 +10,20 @@ from daybook.scratch import materialize
 
 
 def number_as_read(
-    rows: DataFrame,
-    group: Sequence[str],
-    piece: Sequence[str],
-    name: str,
-    store: Plan = materialize,
-    describe: Plan = unchanged,
+    rows: DataFrame, group: Sequence[str], piece: Sequence[str], name: str, describe: Plan = unchanged
 ) -> DataFrame:
     """Add `name`: each row's place in its `group`, from 1. `rows` must come straight from a file scan.
 
     The `piece` columns order the runs of rows, such as files or splits, that one task reads. Each task
     numbers its own rows, and the sizes of the pieces give the offsets. `describe` may add columns to
-    that small table of pieces, or filter it. Both tables are kept with `store`.
+    that small table of pieces, or filter it.
     """
     # Many small files would otherwise give as many small tasks, each writing a file of its own.
     tasks = max(shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
-    read = store(rows.withColumn("_serial", F.monotonically_increasing_id()).coalesce(tasks))
+    read = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()).coalesce(tasks))
     pieces = read.groupBy(*group, *piece).agg(F.min("_serial").alias("first"), F.count("*").alias("rows"))
     rows_before = F.sum("rows").over(Window.partitionBy(*group).orderBy(*piece)) - F.col("rows")
-    offsets = store(describe(pieces.select(*group, *piece, (rows_before - F.col("first") + 1).alias("_offset"))))
+    offset = (rows_before - F.col("first") + 1).alias("_offset")
+    offsets = materialize(describe(pieces.select(*group, *piece, offset)))
     numbered = read.join(offsets, [*group, *piece]).withColumn(name, F.col("_serial") + F.col("_offset"))
     return numbered.drop("_serial", "_offset")

@@ -6,6 +6,7 @@ A written result also has a known size, which is what lets Spark broadcast it on
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,6 +17,8 @@ from daybook.folders import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[list[NewFolder]] = ContextVar("temporary")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -54,6 +57,7 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     except BaseException:
         folder.remove()
         raise
+    _temporary.get([]).append(folder)
     measured = dict(seen.get)
     stored = spark.read.schema(rows.schema).parquet(folder.location)
     return Staged(stored, measured.pop("_rows"), measured, folder)
@@ -70,5 +74,18 @@ def staged(rows: DataFrame, **metrics: Column) -> Iterator[Staged]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of `rows`. The files stay, as the caller's lazy result depends on them."""
+    """Cut the lineage of `rows`. Outside `temporary_scratch` the files stay, as a lazy result needs them."""
     return stage(rows).rows
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove whatever this thread stages during the block when it ends. No lazy result may outlive it."""
+    folders: list[NewFolder] = []
+    token = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in folders:
+            folder.remove()

@@ -7,7 +7,7 @@ Either source becomes numbered lines (`drop_id`, `file_name`, `line_no`, `line`)
 
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -20,7 +20,7 @@ from daybook.operators.columns import evaluate_once
 from daybook.operators.keyed import without_keys_of
 from daybook.operators.numbering import number_as_read
 from daybook.operators.workers import map_batches
-from daybook.scratch import staged
+from daybook.scratch import temporary_scratch
 
 CHANNEL_FILE = "user_session_channel.csv"
 TIMESTAMP_FILE = "session_timestamp.csv"
@@ -91,12 +91,8 @@ def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
         is_original = F.col("path") == F.min("path").over(Window.partitionBy(*FILE_KEY))
         return named.withColumn("is_original", is_original).where("is_original")
 
-    with ExitStack() as scratch:
-
-        def store(rows: DataFrame) -> DataFrame:
-            return scratch.enter_context(staged(rows)).rows
-
-        lines = number_as_read(text, ["path"], ["split"], "line_no", store, name_files)
+    with temporary_scratch():
+        lines = number_as_read(text, ["path"], ["split"], "line_no", name_files)
         yield lines.select(*FILE_KEY, "line_no", _without_return(F.col("line")))
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.scratch import staged
+from daybook.scratch import materialize, temporary_scratch
 from daybook.session import defaults
 from daybook.warehouse import Change, Warehouse
 
@@ -53,16 +53,12 @@ class StreamJob:
             )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.stateful:
-            # State is saved as the batch is read, so it is read once and in full, even when repeated.
-            with staged(batch) as updates:
-                self._publish_once(updates.rows, batch_id)
-        else:
-            self._publish_once(batch, batch_id)
-
-    def _publish_once(self, batch: DataFrame, batch_id: int) -> None:
         progress = f"streams/{self.name}"
-        if batch_id > self.warehouse.mark(progress, -1):
-            with self.warehouse.change() as change:
-                self.apply(change, batch)
-                change.mark(progress, batch_id)
+        with temporary_scratch():
+            if self.stateful:
+                # State is saved as the batch is read, so it is read once and in full, even when repeated.
+                batch = materialize(batch)
+            if batch_id > self.warehouse.mark(progress, -1):
+                with self.warehouse.change() as change:
+                    self.apply(change, batch)
+                    change.mark(progress, batch_id)

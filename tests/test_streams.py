@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from daybook.operators.skew import HOT_KEY_ROWS_SETTING
 from daybook.plans.session_import import file_report, loaded_records
 from daybook.queries import streams_sql
 from daybook.queries.steps.checks_sql import CHECK_NOT_NULL, CHECK_PAYLOAD
@@ -106,3 +107,9 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_folde
     STREAMS["dedup"](day).catch_up()
     assert list(day.warehouse.folder.mounted_path().glob("_streams/*/state/**/*.changelog"))
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_a_batch_with_a_hot_session_leaves_no_scratch_files(spark, warehouse, awkward_folder, configure, scratch):
+    configure({HOT_KEY_ROWS_SETTING: "5"})
+    sessions.version_timestamps(warehouse, Inputs(spark, awkward_folder).stream("session_timestamp")).catch_up()
+    assert scratch() == []
