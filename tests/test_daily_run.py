@@ -2,15 +2,20 @@ from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from daybook.plans import daily_run
 from daybook.plans.outcome import DONE, REFUSED
+from daybook.queries.feeds_sql import RECENT_BARS_MERGE, WIDE_BARS_UPSERT
+from daybook.queries.forecasts_sql import FORECAST_DAILY_RUN
 from daybook.queries.operations_sql import WAREHOUSE_DAILY_RUN
+from daybook.queries.session_history_sql import SESSION_MODELS_SNAPSHOT
 from daybook.queries.trial import RUN_DATE, SUMMARY_CUTOFFS
 from daybook.sources.inputs import Inputs
-from daybook.tables import DAILY_PRICES
-from tests.support import assert_same_rows, run_sql
+from daybook.tables import DAILY_PRICES, FINAL_PRICES, RECENT_PRICES, SESSION_SNAPSHOT, STOCK_PRICES
+from tests.awkward_data import awkward_datasets
+from tests.support import assert_same_rows, run_sql, write_inputs
 
 
 def statuses(warehouse):
@@ -48,3 +53,21 @@ def test_the_day_runs_on_a_file_system_that_only_hadoop_can_reach(spark, awkward
     monkeypatch.setattr("daybook.scratch.shared_folder", lambda spark: "viewfs://far/work/shared")
     counts = daily_run.run_daily(Inputs(spark, "viewfs://far/inputs"), "viewfs://far/work/w", RUN_DATE, SUMMARY_CUTOFFS)
     assert_same_rows(counts, run_sql(awkward_folder, WAREHOUSE_DAILY_RUN))
+
+
+def test_new_feeds_update_the_partitioned_tables_that_an_earlier_run_left(spark, warehouse, awkward_folder, tmp_path):
+    daily_run.run_daily(Inputs(spark, awkward_folder), warehouse.folder.location, RUN_DATE - timedelta(1))
+    folder = write_inputs(tmp_path / "next", **awkward_datasets(seed=2))
+    inputs = Inputs(spark, folder)
+    day = daily_run.Day(daily_run.open_warehouse(inputs, warehouse.folder.location), inputs, RUN_DATE)
+    for job, table, sql in [
+        (day.forecast, FINAL_PRICES, FORECAST_DAILY_RUN),
+        (day.upsert_wide, STOCK_PRICES, WIDE_BARS_UPSERT),
+        (day.merge_recent, RECENT_PRICES, RECENT_BARS_MERGE),
+        (day.snapshot_sessions, SESSION_SNAPSHOT, SESSION_MODELS_SNAPSHOT),
+    ]:
+        # The SQL starts from a copy of the tables as they are before the job.
+        for dataset, stored in daily_run.STARTING_DATA.items():
+            pq.write_table(warehouse.read(stored).toArrow(), inputs.path(dataset))
+        job()
+        assert_same_rows(warehouse.read(table), run_sql(folder, sql))
