@@ -141,6 +141,7 @@ def count_hourly(warehouse: Warehouse, channels: DataFrame, timestamps: DataFram
 
     def apply(change: Change, batch: DataFrame) -> None:
         change.append(HOURLY_MEMBERS, members(activity(channels, batch, hour_number), "channel"))
+        # The calendar bounds these two sets: a year has 146 blocks.
         in_batch = batch.select(block_of(hour_number(F.col("ts"))))
         blocks, labels = in_batch.agg(F.collect_set("block"), F.collect_set(_by_blocks())).first()
         touched = change.read(HOURLY_MEMBERS, lambda label: label in labels).where(F.col("block").isin(blocks))
