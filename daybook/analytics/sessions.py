@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.columns import not_null, stack
 from daybook.operators.keyed import greatest_per_key
-from daybook.operators.skew import colocated, plan_spread, spread_join
+from daybook.operators.skew import colocated, hot_join_keys, spread_join
 
 SUMMARY_COLUMNS = ["userid", "sessionid", "channel", "ts"]
 # Of several rows for one session, the greatest in this order stands for it.
@@ -36,10 +36,10 @@ def completed_pairs(
 ) -> DataFrame:
     """The pairs of rows with the same id of which at least one is new."""
     all_timestamps = stack(old_timestamps, new_timestamps)
-    spread = plan_spread(stack(old_channels, new_channels), all_timestamps, ["sessionid"])
+    hot = hot_join_keys(stack(old_channels, new_channels), all_timestamps, ["sessionid"])
     return stack(
-        spread_join(new_channels, all_timestamps, ["sessionid"], spread),
-        spread_join(old_channels, new_timestamps, ["sessionid"], spread),
+        spread_join(new_channels, all_timestamps, ["sessionid"], hot),
+        spread_join(old_channels, new_timestamps, ["sessionid"], hot),
     )
 
 

@@ -8,7 +8,7 @@ neighbours: each step is a minimum per node, looked up by a join that leaves hub
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import hot_key_rows, hot_keys, lookup_join
+from daybook.operators.skew import HotKeys, hot_key_rows, hot_keys, lookup_join
 from daybook.scratch import Staged, stage
 
 
@@ -27,13 +27,13 @@ def link_to_smallest(edges: DataFrame) -> DataFrame:
     return links.rows
 
 
-def _large_star(links: DataFrame, hubs: list[int]) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Move each node's larger neighbours over to its smallest neighbour."""
     moved = lookup_join(links, _smallest_neighbours(links).withColumnRenamed("node", "root"), ["root"], "left", hubs)
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame, hubs: list[int]) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Attach each node, and its other smaller neighbours, to its smallest neighbour."""
     follower = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     moved = lookup_join(links, _smallest_neighbours(links), ["node"], hot=hubs)
@@ -44,8 +44,8 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("smallest"))
 
 
-def _hubs(links: Staged, end: str) -> list[int]:
-    return hot_keys(links.rows, [end]) if links.count > hot_key_rows(links.rows.sparkSession) else []
+def _hubs(links: Staged, end: str) -> HotKeys:
+    return hot_keys(links.rows, [end]) if links.count > hot_key_rows(links.rows.sparkSession) else HotKeys()
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -9,7 +9,7 @@ from daybook.functions.times import microsecond_number
 from daybook.operators.columns import not_null, stack
 from daybook.operators.ordered import with_running
 from daybook.operators.quality import key_counts
-from daybook.operators.skew import broadcast_if_few, hot_keys, lookup_join
+from daybook.operators.skew import HotKeys, broadcast_if_few, hot_keys, lookup_join
 from daybook.scratch import materialize, stage
 
 # A key with more versions than this is swept instead of having its versions put in an array.
@@ -49,7 +49,7 @@ def lookup_as_of(
     return found.select(key, at, "matches", *(f"version.{name}" for name in (*values, "valid_from")))
 
 
-def _search_arrays(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: list[int]) -> DataFrame:
+def _search_arrays(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: HotKeys) -> DataFrame:
     spans = versions.groupBy(key).agg(F.collect_list(_span()).alias("spans"))
     with_spans = lookup_join(probes, spans, [key], "left", hot)
     matching = with_spans.withColumn("spans", F.filter("spans", lambda span: _holds(span, F.col(at))))
@@ -57,7 +57,7 @@ def _search_arrays(probes: DataFrame, versions: DataFrame, key: str, at: str, ho
     return matching.select(key, at, matches.alias("matches"), F.array_max("spans")["version"].alias("version"))
 
 
-def _sweep(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: list[int]) -> DataFrame:
+def _sweep(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: HotKeys) -> DataFrame:
     """Walk through time, counting the versions that have started and not ended, and keeping the newest.
 
     That answers a probe unless the newest version has ended while an older, overlapping one still holds.
@@ -78,7 +78,7 @@ def _sweep(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: list[
     return stack(answers.rows.where(~is_hidden), _search_tree(hidden, versions, key, at, hot))
 
 
-def _search_tree(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: list[int]) -> DataFrame:
+def _search_tree(probes: DataFrame, versions: DataFrame, key: str, at: str, hot: HotKeys) -> DataFrame:
     """Add the newest `version` that holds, from running maxima over a centred interval tree.
 
     Halving time again and again gives cells of 2**level instants. A version belongs to the smallest

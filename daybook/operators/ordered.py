@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import Plan, by_key_size, unchanged
+from daybook.operators.skew import HotKeys, Plan, by_key_size, unchanged
 from daybook.scratch import materialize
 
 _SLICE = ["_group", "_slice"]
@@ -23,7 +23,7 @@ def with_neighbours(
     key: Sequence[str],
     order: Sequence[str],
     prepare: Plan = unchanged,
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add `position`, from 1, and the rows just before and after as structs `previous` and `next`.
 

@@ -1,33 +1,50 @@
 """Keeping a hot key from landing in one task.
 
 Adaptive execution splits a large join partition only in the simplest plans, does not see keys that
-multiply, and never splits a window. So a sample names the hot keys beforehand, and their rows take a
+multiply, and never splits a window. So a sample finds the hot keys beforehand, and their rows take a
 plan of their own. The sample only chooses the plan: every row is processed, with the same result.
+The hot keys are kept in a table and joined to, so there may be any number of them.
 
 The operators find the hot keys in their own input, unless given `hot`: the `hot_keys` of a cheaper
 frame with the same keys.
 """
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.columns import stack
+from daybook.scratch import stage
 
 HOT_KEY_ROWS_SETTING = "spark.daybook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 # How many rows of a barely hot key the sample is expected to hold.
 SAMPLED_PER_HOT_KEY = 1000
-# Only the hottest keys are named. Any further one holds under a thousandth of the rows.
-MOST_HOT_KEYS = 1000
 MOST_BROADCAST_ROWS = 200_000
+MOST_BROADCAST_BYTES = 2**25
+COPIES_AT_ONCE = 10_000
 
 Plan = Callable[[DataFrame], DataFrame]
-Join = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The `_hash` of each hot key, and into how many pieces a join cuts its rows on the `_left` and `_right`."""
+
+    pieces: DataFrame | None = None
+
+    def __bool__(self) -> bool:
+        return self.pieces is not None
+
+    def split(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys and those of hot ones."""
+        return self.matched(rows, key, "left_anti"), self.matched(rows, key, "left_semi")
+
+    def matched(self, rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+        return rows.join(self.pieces, F.xxhash64(*key) == F.col("_hash"), how)
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -39,32 +56,37 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], derive: Plan = unchanged) -> list[int]:
-    """Hashes of the keys that hold too many rows for one task.
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str], derive: Plan = unchanged) -> HotKeys:
+    """The keys that hold too many rows for one task.
 
     Only the key columns are read. Keys that take parsing can be added by `derive`, to the sample alone.
     """
-    sizes = _sample_keys(rows, key, "rows", derive).groupBy("hash").agg(F.sum("rows").alias("work"))
-    return [row.hash for row in _heaviest(sizes)]
+    sizes = _sample_keys(rows, key, "left", derive).groupBy("_hash").agg(F.sum("left").alias("left"))
+    return _heavy(sizes.withColumn("right", F.lit(1)))
+
+
+def hot_join_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The keys that give too many joined rows for one task."""
+    keys = stack(_sample_keys(left, key, "left"), _sample_keys(right, key, "right")).groupBy("_hash")
+    return _heavy(keys.agg(*(F.coalesce(F.sum(side), F.lit(1.0)).alias(side) for side in ("left", "right"))))
 
 
 def by_key_size(
-    rows: DataFrame, key: Sequence[str], ordinary: Plan, any_size: Plan, hot: Sequence[int] | None = None
+    rows: DataFrame, key: Sequence[str], ordinary: Plan, any_size: Plan, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Give ordinary keys the cheaper plan and hot keys the one that suits any size.
-
-    If there are more hot keys than can be named, all rows take the second plan.
-    """
+    """Give ordinary keys the cheaper plan and hot keys the one that suits any size."""
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return ordinary(rows)
-    if len(hot) >= MOST_HOT_KEYS:
-        return any_size(rows)
-    cold_rows, hot_rows = _split(rows, key, hot)
+    cold_rows, hot_rows = hot.split(rows, key)
     return ordinary(cold_rows).unionByName(any_size(hot_rows))
 
 
-def colocated(rows: DataFrame, key: Sequence[str], work: Plan, hot: Sequence[int] | None = None) -> DataFrame:
+def colocated(rows: DataFrame, key: Sequence[str], work: Plan, hot: HotKeys | None = None) -> DataFrame:
     """Run `work`, whose groupings and windows all include `key`, behind a single shuffle.
 
     Hot keys are left to shuffle step by step, each step reducing them first.
@@ -73,20 +95,26 @@ def colocated(rows: DataFrame, key: Sequence[str], work: Plan, hot: Sequence[int
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """An inner or left join of skewed `rows` with a `lookup` that has only a few rows per key.
 
-    The rows of hot keys are not shuffled at all. Their part of the lookup is broadcast, which is a few
-    rows for each of at most `MOST_HOT_KEYS` keys. Both sides must have the same key types.
+    The hot keys' part of the lookup is measured. If it is small it is broadcast, and their rows are not
+    shuffled at all; otherwise they are salted. Both sides must have the same key types.
     """
-    return _join_by_key_size(
-        (rows, lookup),
-        key,
-        hot_keys(rows, key) if hot is None else hot,
-        lambda left, right: left.join(right, list(key), how),
-        lambda left, right: left.join(F.broadcast(right), list(key), how),
-    )
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, list(key), how)
+    (cold_rows, hot_rows), (cold_lookup, hot_lookup) = hot.split(rows, key), hot.split(lookup, key)
+    return cold_rows.join(cold_lookup, list(key), how).unionByName(hot_lookup_join(hot_rows, hot_lookup, key, how, hot))
+
+
+def hot_lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    """`lookup_join` for sides that hold only hot keys."""
+    measured = stage(lookup, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    if (measured.metrics["size"] or 0) <= MOST_BROADCAST_BYTES:
+        return rows.join(F.broadcast(measured.rows), list(key), how)
+    return _salted_join(rows, measured.rows, key, hot, how)
 
 
 def reduced_join(rows: DataFrame, other: DataFrame, key: Sequence[str], reduce: Plan) -> DataFrame:
@@ -95,14 +123,29 @@ def reduced_join(rows: DataFrame, other: DataFrame, key: Sequence[str], reduce:
     `reduce` must group by the key and leave a few rows of each. For ordinary keys it shares the join's
     shuffle. The added column `alone` is true only if a row is the only one of its key in the result.
     """
-    alone = F.count("*").over(Window.partitionBy(*key)) == 1
-    return _join_by_key_size(
-        (rows, other),
-        key,
-        hot_keys(stack(rows.select(*key), other.select(*key)), key),
-        lambda left, right: left.join(reduce(right.repartition(*key)), list(key)).withColumn("alone", alone),
-        lambda left, right: left.join(F.broadcast(reduce(right)), list(key)).withColumn("alone", F.lit(False)),
-    )
+
+    def ordinary(left: DataFrame, right: DataFrame) -> DataFrame:
+        alone = F.count("*").over(Window.partitionBy(*key)) == 1
+        return left.join(reduce(right.repartition(*key)), list(key)).withColumn("alone", alone)
+
+    hot = hot_keys(stack(rows.select(*key), other.select(*key)), key)
+    if not hot:
+        return ordinary(rows, other)
+    (cold_rows, hot_rows), (cold_other, hot_other) = hot.split(rows, key), hot.split(other, key)
+    crowded = hot_lookup_join(hot_rows, reduce(hot_other), key, "inner", hot)
+    return ordinary(cold_rows, cold_other).unionByName(crowded.withColumn("alone", F.lit(False)))
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """An inner join for keys that may repeat on both sides, where they must have the same types.
+
+    A hot key's rows are salted on their larger side, and copied to every salt on the other.
+    """
+    hot = hot_join_keys(left, right, key) if hot is None else hot
+    if not hot:
+        return left.join(right, list(key))
+    (cold_left, hot_left), (cold_right, hot_right) = hot.split(left, key), hot.split(right, key)
+    return cold_left.join(cold_right, list(key)).unionByName(_salted_join(hot_left, hot_right, key, hot, "inner"))
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
@@ -115,82 +158,46 @@ def spread_evenly(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
-@dataclass(frozen=True)
-class Spread:
-    """For each hot key hash of a join, into how many pieces its rows on one of the sides are cut."""
-
-    left: Mapping[int, int]
-    right: Mapping[int, int]
-
+def _salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], hot: HotKeys, how: str) -> DataFrame:
+    salted_left, salted_right = _salted(left, key, hot, "_left", "_right"), _salted(right, key, hot, "_right", "_left")
+    joined = salted_left.join(salted_right, [*key, "_salt"], how).drop("_salt")
+    return _repeated(joined, F.col("_left") * F.coalesce("_right", F.lit(1))).drop("_left", "_right")
 
-def plan_spread(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Spread:
-    """Find the keys that give too many joined rows for one task, and cut their larger side."""
-    spark = left.sparkSession
-    keys = stack(_sample_keys(left, key, "left"), _sample_keys(right, key, "right")).groupBy("hash")
-    sizes = keys.agg(*(F.coalesce(F.sum(side), F.lit(1.0)).alias(side) for side in ("left", "right")))
-    cut_left, cut_right = {}, {}
-    for row in _heaviest(sizes.withColumn("work", F.col("left") * F.col("right"))):
-        pieces = min(math.ceil(row.work / hot_key_rows(spark)), 4 * shuffle_partitions(spark))
-        (cut_left if row.left >= row.right else cut_right)[row.hash] = pieces
-    return Spread(cut_left, cut_right)
 
+def _salted(rows: DataFrame, key: Sequence[str], hot: HotKeys, own: str, other: str) -> DataFrame:
+    """The distinct rows with their `_salt`, and in `own` how many copies of the row that salt is dealt.
 
-def spread_join(left: DataFrame, right: DataFrame, key: Sequence[str], spread: Spread | None = None) -> DataFrame:
-    """An inner join for keys that may repeat on both sides, where they must have the same types.
-
-    A hot key's rows are salted on one side, and copied to every salt on the other.
+    A hash alone would give all copies of a row one salt, and a random number would change on a retry.
     """
-    spread = spread or plan_spread(left, right, key)
-
-    def salted_join(hot_left: DataFrame, hot_right: DataFrame) -> DataFrame:
-        salted_left = _salted(hot_left, key, cut=spread.left, copied=spread.right)
-        salted_right = _salted(hot_right, key, cut=spread.right, copied=spread.left)
-        return salted_left.join(salted_right, [*key, "_salt"]).drop("_salt")
-
-    hot = [*spread.left, *spread.right]
-    return _join_by_key_size((left, right), key, hot, lambda one, other: one.join(other, list(key)), salted_join)
-
-
-def _join_by_key_size(
-    sides: tuple[DataFrame, DataFrame], key: Sequence[str], hot: Sequence[int], ordinary: Join, for_hot: Join
-) -> DataFrame:
-    if not hot:
-        return ordinary(*sides)
-    cold_sides, hot_sides = zip(*(_split(side, key, hot) for side in sides))
-    return ordinary(*cold_sides).unionByName(for_hot(*hot_sides))
-
-
-def _split(rows: DataFrame, key: Sequence[str], hot: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-    is_hot = F.xxhash64(*key).isin(*hot)
-    return rows.where(~is_hot), rows.where(is_hot)
-
-
-def _salted(rows: DataFrame, key: Sequence[str], cut: Mapping[int, int], copied: Mapping[int, int]) -> DataFrame:
-    # The input partition separates exact copies, and unlike a random number is the same on a retry.
-    piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), _pieces(key, cut))
-    copy = F.explode(F.sequence(F.lit(0), _pieces(key, copied) - 1))
-    numbered = rows.withColumn("_piece", piece).withColumn("_copy", copy)
-    salted = numbered.select(*rows.columns, (F.col("_piece") + F.col("_copy")).alias("_salt"))
-    return spread_evenly(salted, *key, "_salt")
+    counted = hot.matched(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), key, "inner")
+    pieces, copies, hand = F.col(own), F.col("_copies"), F.col("_hand")
+    dealt = counted.withColumn("_hand", F.explode(F.sequence(F.lit(0), F.least(copies, pieces) - 1)))
+    copied = dealt.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    salt = (F.pmod(F.xxhash64(*rows.columns), pieces) + hand) % pieces + F.col("_copy")
+    share = F.call_function("div", copies - hand + pieces - 1, pieces)
+    return spread_evenly(copied.select(*rows.columns, salt.alias("_salt"), share.alias(own)), *key, "_salt")
 
 
-def _pieces(key: Sequence[str], pieces: Mapping[int, int]) -> Column:
-    if not pieces:
-        return F.lit(1)
-    lookup = F.map_from_arrays(F.lit(list(pieces)).cast("array<bigint>"), F.lit(list(pieces.values())))
-    return F.coalesce(F.try_element_at(lookup, F.xxhash64(*key)), F.lit(1))
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row `times` times, in two steps so that no array grows with the count."""
+    bundles = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(COPIES_AT_ONCE))))
+    in_bundle = F.least(times - F.col("_done"), F.lit(COPIES_AT_ONCE))
+    return bundles.withColumn("_done", F.explode(F.sequence(F.lit(1), in_bundle))).drop("_done")
 
 
 def _sample_keys(rows: DataFrame, key: Sequence[str], weight: str, derive: Plan = unchanged) -> DataFrame:
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
     sample = derive(rows.sample(fraction, seed=0))
-    return sample.select(F.xxhash64(*key).alias("hash"), F.lit(1 / fraction).alias(weight))
-
-
-def _heaviest(sizes: DataFrame) -> list[Row]:
-    heavy = sizes.where(F.col("work") > hot_key_rows(sizes.sparkSession))
-    return heavy.orderBy(F.desc("work"), "hash").take(MOST_HOT_KEYS)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return sample.select(F.xxhash64(*key).alias("_hash"), F.lit(1 / fraction).alias(weight))
+
+
+def _heavy(sizes: DataFrame) -> HotKeys:
+    """The keys whose `left` times `right` rows are too many, with their larger side cut."""
+    spark, left, right = sizes.sparkSession, F.col("left"), F.col("right")
+    tasks = F.least(F.ceil(left * right / hot_key_rows(spark)), F.lit(4 * shuffle_partitions(spark)))
+    cuts = [F.when(left >= right, tasks).otherwise(1), F.when(left < right, tasks).otherwise(1)]
+    found = stage(sizes.where(tasks > 1).select("_hash", *cuts).toDF("_hash", "_left", "_right"))
+    if not found.count:
+        found.folder.remove()
+        return HotKeys()
+    return HotKeys(broadcast_if_few(found.rows, found.count))

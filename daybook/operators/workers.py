@@ -4,18 +4,31 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 import daybook
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
+def column_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+    """An Arrow function that runs once per row. Spark would copy a deterministic one into later filters."""
+    cloudpickle.register_pickle_by_value(daybook)
+    return F.arrow_udf(function, returns).asNondeterministic()
+
+
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     cloudpickle.register_pickle_by_value(daybook)
     return rows.mapInArrow(function, schema)
 
 
+def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply `function` to the rows of each key. The caller must bound the size of these groups."""
+    cloudpickle.register_pickle_by_value(daybook)
+    return rows.groupBy(key).applyInArrow(lambda group: function(group), schema)
+
+
 def map_cogroups(
     left: DataFrame, right: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:

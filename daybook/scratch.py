@@ -3,7 +3,7 @@
 A written result also has a known size, which is what lets Spark broadcast it only when it is small.
 """
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,20 +16,24 @@ from pyspark.sql import functions as F
 from daybook.folders import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "DAYBOOK_SCRATCH"
 
 _temporary: ContextVar[list[NewFolder]] = ContextVar("temporary")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then takes the folder in DAYBOOK_SCRATCH, or else one
+    inside Spark's own warehouse folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir") + "/scratch"
 
 
 def scratch_folder(spark: SparkSession) -> NewFolder:
