@@ -5,13 +5,18 @@ and short or far apart elsewhere. The text lengths are summed over a sliding win
 begins where that sum surges and ends where it dives to nothing.
 """
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import runs
 from daybook.llm.frames import over_texts
-from daybook.llm.page_lines import Line, page_lines
+from daybook.llm.page_lines import UNMARKED, Line, page_lines
+
+# A region that has neither the title nor this share of the text is a teaser, whatever it claims.
+LEAST_ARTICLE_SHARE = 0.15
 
 
 def extract_main_text(
@@ -32,9 +37,9 @@ def extract_main_text(
 
 def main_text(page: str, window_lines: int = 3, surge_share: float = 0.3) -> str:
     lines = page_lines(page)
-    if not lines:
+    if not any(line.unlinked for line in lines):
         return ""
-    places, lengths = _laid_out(lines, window_lines)
+    lengths, places = _lengths(lines), _places(lines, window_lines)
     # Window i holds the lines from i - window_lines + 1 to i.
     sums = np.convolve(np.bincount(places, lengths), np.ones(window_lines))
 
@@ -42,23 +47,29 @@ def main_text(page: str, window_lines: int = 3, surge_share: float = 0.3) -> str
     for rise, dive in zip(*runs(sums > 0)):
         if sums[rise:dive].max() >= surge:
             first, after = np.searchsorted(places, [rise, dive - window_lines + 1])
-            kept[first - (first > 0 and _is_title_of(lines[first - 1], lines[first])) : after] = True
-    return "\n".join(line.text for line, keep in zip(lines, kept) if keep)
+            kept[first:after] = True
 
+    # Short text between two surges belongs to the article, and so does a title set apart just before it.
+    first, last = np.flatnonzero(kept)[[0, -1]]
+    kept[first:last] |= lengths[first:last] > 0
+    kept[first - 1] |= first > 0 and lines[first - 1].is_title and not lines[first].is_title
+    return "\n".join(line.text for line, keep in zip(lines, kept) if keep)
 
-def _is_title_of(line: Line, opening: Line) -> bool:
-    """A title is often set too far apart from its text to share a window with it."""
-    return line.is_heading and not opening.is_heading and line.in_article == opening.in_article
 
+def _lengths(lines: list[Line]) -> np.ndarray:
+    """What each line adds to the distribution: its text outside links, or nothing if outside a marked article."""
+    lengths, claims, is_title = np.array([(line.unlinked, line.region.claim, line.is_title) for line in lines]).T
+    for claim in sorted(set(claims) - {UNMARKED}, reverse=True):
+        inside = claims >= claim
+        if is_title[inside].any() or lengths[inside].sum() >= LEAST_ARTICLE_SHARE * lengths.sum():
+            return np.maximum(lengths, 1) * inside
+    return lengths
 
-def _laid_out(lines: list[Line], window_lines: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's place, counting blank lines, and the length that it adds to the distribution.
 
-    Links add nothing. Where a page marks its article, only the lines inside count, and no blank line parts
-    them, so an advert between two paragraphs causes no dive.
-    """
-    blanks, lengths, inside = np.array([(line.blanks, line.unlinked, line.in_article) for line in lines]).T
-    if (lengths * inside).any():
-        blanks = window_lines * (np.diff(inside, prepend=0) != 0)
-        lengths = np.maximum(lengths, 1) * inside
-    return np.cumsum(np.minimum(blanks, window_lines) + 1), lengths
+def _places(lines: list[Line], window_lines: int) -> np.ndarray:
+    """The line numbers, with a window of blank lines at the edges of containers, except inside a marked region."""
+    is_parted = [
+        line.region != earlier.region or (line.is_set_apart and line.region.claim == UNMARKED)
+        for earlier, line in pairwise(lines)
+    ]
+    return np.cumsum([0, *(1 + window_lines * parted for parted in is_parted)])

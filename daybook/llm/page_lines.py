@@ -10,9 +10,9 @@ from typing import NamedTuple
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 TEXT_BLOCKS = set(
     "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre "
-    "summary table tbody td tfoot th thead tr ul".split()
+    "section summary table tbody tfoot th thead tr ul".split()
 )
-CONTAINERS = set("article aside body center dialog div fieldset footer form header main menu nav section".split())
+CONTAINERS = set("article aside body center dialog div fieldset footer form header main menu nav td".split())
 FURNITURE = set("aside audio button canvas dialog footer label menu nav object select svg template video".split())
 # Opening one of these closes an open one of the same name.
 SELF_ENDING = set("a dd dt li option p td th tr".split())
@@ -24,10 +24,13 @@ FURNITURE_WORDS = set(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "search share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-ARTICLE_WORDS = set("article articlebody content entry main post story".split())
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # A name such as `has-sidebar` describes the layout and not the element.
 LAYOUT_WORDS = {"has", "no", "with", "without"}
 
+# How firmly an element claims to be the article.
+UNMARKED, MAIN_AREA, NAMED_ARTICLE, ARTICLE = range(4)
+
 # Every alternative runs to the end of the page if it is not closed, so that no stretch is scanned twice.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -37,110 +40,144 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Region(NamedTuple):
+    """The element, known by its place in the page, that claims some text for the article."""
+
+    claim: int = UNMARKED
+    place: int = 0
+
+
 @dataclass(frozen=True)
 class Line:
-    """A block's text, how many of its characters lie outside links, and how many blank lines precede it."""
+    """A block's text, its characters outside links, and whether a container parts it from the line before."""
 
     text: str
     unlinked: int
-    blanks: int
-    in_article: bool
-    is_heading: bool
+    is_set_apart: bool
+    region: Region
+    is_title: bool
 
 
 class Element(NamedTuple):
-    """An open element, with what it has inherited from those around it."""
+    """An open element, with what it has inherited from those around it.
+
+    `depth` counts the containers down to it, and `block_depth` those above the block that it is part of.
+    """
 
     name: str = ""
-    is_furniture: bool = False
-    in_article: bool = False
-    in_link: bool = False
-    in_heading: bool = False
+    depth: int = 0
+    block_depth: int = 0
+    region: Region = Region()
+    in_furniture: bool = False
+    named_as_furniture: bool = False
     in_form: bool = False
+    in_link: bool = False
+    in_title: bool = False
 
+    @property
+    def is_shown(self) -> bool:
+        return not (self.in_furniture or self.named_as_furniture or self.in_form)
 
-def page_lines(page: str) -> list[Line]:
-    """The visible blocks in page order, without those that the markup itself declares to be furniture.
 
-    Each edge of a container leaves a blank line, as it would in the source of a tidily written page.
-    """
+def page_lines(page: str) -> list[Line]:
+    """The visible blocks in page order, without those that the markup itself declares to be furniture."""
     reader, done = _Reader(), 0
     for markup in MARKUP.finditer(page):
         reader.read_text(page[done : markup.start()])
-        if markup["name"]:
-            reader.read_tag(markup["name"].lower(), markup["attributes"], bool(markup["closing"]))
         done = markup.end()
+        if markup["name"]:
+            reader.read_tag(markup["name"].lower(), markup["attributes"], bool(markup["closing"]), done)
     reader.read_text(page[done:])
     reader.end_line()
-    # Some sites wrap their whole page in one form.
-    return reader.lines or reader.form_lines if reader.form_holds_page else reader.lines
+    return reader.lines
 
 
 class _Reader:
     def __init__(self) -> None:
         self.lines: list[Line] = []
-        self.form_lines: list[Line] = []
-        self.form_holds_page = False
         self._open, self._open_names = [Element()], Counter()
         self._pieces: list[str] = []
-        self._home, self._unlinked, self._blanks = Element(), 0, 0
+        self._home = self._earlier_home = Element()
+        self._unlinked, self._shared_depth, self._has_title = 0, 0, False
 
     def read_text(self, source: str) -> None:
         element = self._open[-1]
-        if source and not element.is_furniture:
+        if source and element.is_shown:
             self._pieces.append(text := _decoded(source))
             self._unlinked += 0 if element.in_link else len(text.strip())
             self._home = element
 
-    def read_tag(self, name: str, attributes: str, closing: bool) -> None:
+    def read_tag(self, name: str, attributes: str, closing: bool, place: int) -> None:
         if name in TEXT_BLOCKS or name in CONTAINERS:
             self.end_line()
-            self._blanks += name in CONTAINERS
         if closing or (name in SELF_ENDING and self._open[-1].name == name):
-            while self._open_names[name] and self._close_innermost() != name:
-                continue
-        if not closing and name not in VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
-            self._open.append(_opened(name, attributes, self._open[-1]))
+            self._close(name)
+        if not closing and name not in VOID and not SELF_CLOSED.search(attributes):
+            self._open.append(_opened(name, attributes, self._open[-1], place))
             self._open_names[name] += 1
-            self.form_holds_page |= name == "h1" and self._open[-1].in_form
+            if name == "h1" and not self._has_title:
+                self._meet_title()
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            line = Line(text, min(self._unlinked, len(text)), self._blanks, self._home.in_article, self._home.in_heading)
-            (self.form_lines if self._home.in_form else self.lines).append(line)
-            self._blanks = 0
+            home = self._home
+            is_set_apart = max(home.block_depth, self._earlier_home.block_depth) > self._shared_depth
+            self.lines.append(Line(text, min(self._unlinked, len(text)), is_set_apart, home.region, home.in_title))
+            self._earlier_home, self._shared_depth = home, home.depth
         self._pieces, self._unlinked = [], 0
 
-    def _close_innermost(self) -> str:
-        name = self._open.pop().name
-        self._open_names[name] -= 1
-        return name
+    def _close(self, name: str) -> None:
+        remaining = self._open_names[name] - 1
+        while self._open_names[name] > remaining >= 0:
+            self._open_names[self._open.pop().name] -= 1
+        self._shared_depth = min(self._shared_depth, self._open[-1].depth)
 
+    def _meet_title(self) -> None:
+        """What is wrapped around an article's title is no furniture, be it a form or named after a sidebar."""
+        title = self._open[-1]
+        if not title.in_furniture and (title.region.claim or not title.named_as_furniture):
+            self._open = [element._replace(named_as_furniture=False, in_form=False) for element in self._open]
+            self._has_title = True
 
-def _opened(name: str, attributes: str, parent: Element) -> Element:
-    values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
-    labels = [] if name in ("html", "body") else " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    phrases = [{word.lower() for word in NAME_WORD.findall(label)} for label in labels]
-    words = set().union(*(phrase for phrase in phrases if phrase.isdisjoint(LAYOUT_WORDS)))
 
-    is_article = name in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articleBody"
-    is_page_header = (name == "header" or "header" in words) and not parent.in_article and words.isdisjoint(ARTICLE_WORDS)
+def _opened(name: str, attributes: str, parent: Element, place: int) -> Element:
+    values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
+    words = _name_words(values) if values and name not in ("html", "body") else set()
+    claim = _claim(name, values, words)
+    is_page_header = (name == "header" or "header" in words) and not (claim or parent.region.claim)
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", ""))
-    is_furniture = name in FURNITURE or is_page_header or bool(is_hidden or words & FURNITURE_WORDS)
     return Element(
-        name,
-        parent.is_furniture or is_furniture,
-        parent.in_article or is_article,
-        parent.in_link or (name == "a" and "href" in values),
-        parent.in_heading or name in ("h1", "h2"),
-        (parent.in_form or name == "form") and not is_article,
+        name=name,
+        depth=parent.depth + (name in CONTAINERS),
+        block_depth=parent.depth if name in CONTAINERS or name in TEXT_BLOCKS else parent.block_depth,
+        region=Region(claim, place) if claim > parent.region.claim else parent.region,
+        in_furniture=parent.in_furniture or name in FURNITURE or is_page_header or bool(is_hidden),
+        named_as_furniture=parent.named_as_furniture or not words.isdisjoint(FURNITURE_WORDS),
+        in_form=parent.in_form or name == "form",
+        in_link=parent.in_link or (name == "a" and "href" in values),
+        in_title=parent.in_title or name == "h1",
     )
 
 
+def _name_words(values: dict[str, str]) -> set[str]:
+    labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+    phrases = [{word.lower() for word in NAME_WORD.findall(label)} for label in labels]
+    return set().union(*(phrase for phrase in phrases if phrase.isdisjoint(LAYOUT_WORDS)))
+
+
+def _claim(name: str, values: dict[str, str], words: set[str]) -> int:
+    if name == "article":
+        return ARTICLE
+    if name in ("div", "section", "td") and not words.isdisjoint(ARTICLE_WORDS):
+        return NAMED_ARTICLE
+    return MAIN_AREA if "main" in (name, values.get("role")) else UNMARKED
+
+
 def _decoded(source: str) -> str:
     # Python refuses to parse thousands of digits, and no character has a number of more than seven.
     return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", source)) if "&" in source else source
