@@ -78,13 +78,13 @@ def candidates(queries: Vectors, thresholds: np.ndarray, bucket: Vectors) -> np.
     possible = np.zeros((len(queries.ids), len(bucket.ids)), bool)
     reach = queries.lengths * bucket.lengths[0] * (1 + SLACK)
     cosines = thresholds / np.maximum(reach, 1)
-    by_length = (thresholds <= reach) & (cosines < COORDINATE_COSINE)
-    by_coordinates = (thresholds <= reach) & ~by_length
+    by_length = thresholds <= reach
+    by_coordinates = by_length & (cosines >= COORDINATE_COSINE)
 
     ceilings = np.outer(queries.lengths[by_length] * (1 + SLACK), bucket.lengths)
     possible[by_length] = ceilings >= thresholds[by_length, None]
     if by_coordinates.any():
-        possible[by_coordinates] = _within_cone(queries[by_coordinates], cosines[by_coordinates], bucket)
+        possible[by_coordinates] &= _within_cone(queries[by_coordinates], cosines[by_coordinates], bucket)
     return possible
 
 

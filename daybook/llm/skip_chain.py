@@ -19,6 +19,9 @@ from daybook.llm.arrays import combine
 SWEEPS = 8
 # A feature must occur in this many training texts, or the model would learn their entities by heart.
 FEWEST_TEXTS = 4
+# For the unary, chain and skip weights. One skip weight has to keep up with the sum of many unary ones.
+LEARNING_RATES = (0.5, 0.5, 1.5)
+WEIGHT_DECAY = 0.002
 
 
 @dataclass(frozen=True)
@@ -70,10 +73,10 @@ class SkipChainCrf:
         weights = (model.unary[:-1], model.chain, model.skip)
         squares = [np.full(part.shape, 0.5) for part in weights]
         for tokens, truth in [*batches] * epochs:
-            for part, square, gradient in zip(weights, squares, model._gradients(tokens, truth)):
-                gradient = gradient - 0.002 * part
+            for part, rate, square, gradient in zip(weights, LEARNING_RATES, squares, model._gradients(tokens, truth)):
+                gradient = gradient - WEIGHT_DECAY * part
                 square += gradient**2
-                part += 0.5 * gradient / np.sqrt(square)
+                part += rate * gradient / np.sqrt(square)
         return model
 
     def beliefs(self, tokens: Tokens) -> np.ndarray:
