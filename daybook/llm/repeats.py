@@ -18,13 +18,13 @@ all the data. So the work is first split into independent collections of short s
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import runs, slice_hashes
@@ -42,12 +42,13 @@ PIECE = ["anchor", "digest"]
 PIECES = "text_high bigint, text_low bigint, copies bigint, start int, length int, anchor bigint, digest bigint"
 COLLECTIONS = "anchors array<bigint>, digests array<bigint>, transform binary"
 PIECE_RUNS = "anchor bigint, digest bigint, low int, high int"
+LABEL_BYTES = 4
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 200, collection_size: int = 512, rounds_per_pass: int = 128
+    docs: DataFrame, min_bytes: int = 200, collection_size: int = 256, rounds_per_pass: int = 96
 ) -> DataFrame:
     """Remove from `docs` (doc_id, text) each byte under a string of `min_bytes` that also starts elsewhere.
 
@@ -64,7 +65,7 @@ def remove_repeats(
     anchor_sizes = sorted({max(1, min_bytes // 3), min_bytes - min_bytes // 12, min_bytes})
     levels = list(_levels(texts.withColumn("copies", F.lit(1).cast("bigint")), min_bytes, anchor_sizes, collection_size))
     indexed = stack(*(distinct.where(~F.col("crowded")) for _, distinct in levels))
-    found = _search_collections(indexed, min_bytes, 2 * min_bytes - anchor_sizes[0], collection_size, rounds_per_pass)
+    found = _search_collections(indexed, min_bytes, anchor_sizes[0], collection_size, rounds_per_pass)
     covered = _locate(found, [occurrences for occurrences, _ in levels])
 
     key, own_runs = unused_name(docs, "key"), unused_name(docs, "runs")
@@ -113,16 +114,19 @@ def _with_content(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(by_text, TEXT).select(F.inline(F.transform("pieces", cut_out))).distinct()
 
 
-def _search_collections(pieces: DataFrame, window: int, longest: int, size: int, rounds_per_pass: int) -> DataFrame:
+def _search_collections(pieces: DataFrame, window: int, anchor_size: int, size: int, rounds_per_pass: int) -> DataFrame:
     """The runs of each piece that another piece of its anchor has too, as `PIECE_RUNS`."""
-    by_anchor = spread_evenly(pieces.select(*PIECE, "content"), "anchor").sortWithinPartitions("anchor")
-    collections, earlier = map_batches(by_anchor, partial(_begin, size), COLLECTIONS), None
-    for _ in range((longest - 1) // rounds_per_pass):
+    # A collection takes as many rounds as its longest piece, so anchors with pieces of like length go together.
+    longest = F.max(F.length("content")).over(Window.partitionBy("anchor")).alias("longest")
+    by_anchor = spread_evenly(pieces, "anchor").select(*PIECE, "content", longest).sortWithinPartitions("longest", "anchor")
+    collections, earlier = map_batches(by_anchor.drop("longest"), partial(_begin, anchor_size, size), COLLECTIONS), None
+    margin = window - anchor_size
+    for _ in range((2 * margin + LABEL_BYTES - 1) // rounds_per_pass):
         written = stage(map_batches(collections, partial(_advance, rounds_per_pass), COLLECTIONS))
         if earlier:
             earlier.folder.remove()
         collections, earlier = written.rows, written
-    found = materialize(map_batches(collections, partial(_finish, window), PIECE_RUNS))
+    found = materialize(map_batches(collections, partial(_finish, window, margin + LABEL_BYTES), PIECE_RUNS))
     if earlier:
         earlier.folder.remove()
     return found
@@ -167,9 +171,13 @@ def _cut(window: int, anchor_size: int, batches: Batches) -> Batches:
                 yield pa.record_batch({name: texts[name].take(owners) for name in (*TEXT, "copies")} | columns)
 
 
+def _anchor_hashes(content: bytes, size: int) -> np.ndarray:
+    return slice_hashes(np.frombuffer(content, np.uint8), slice(len(content) - size + 1), slice(size, None))
+
+
 def _pieces(contents: list[bytes], window: int, anchor_size: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     joined, edges = b"".join(contents), np.cumsum([0, *map(len, contents)])
-    hashes = slice_hashes(np.frombuffer(joined, np.uint8), slice(len(joined) - anchor_size + 1), slice(anchor_size, None))
+    hashes = _anchor_hashes(joined, anchor_size)
     least, width = hashes, 1
     while step := min(width, window - anchor_size + 1 - width):
         least, width = np.minimum(least[:-step], least[step:]), width + step
@@ -189,12 +197,12 @@ def _pieces(contents: list[bytes], window: int, anchor_size: int) -> tuple[np.nd
     }
 
 
-def _begin(size: int, batches: Batches) -> Batches:
+def _begin(anchor_size: int, size: int, batches: Batches) -> Batches:
     """Gather whole anchors into collections of fewer than twice `size` pieces."""
 
     def collection(pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         anchors, digests, contents = zip(*pieces)
-        transform = CollectionBwt.begin(contents).to_bytes()
+        transform = CollectionBwt.begin(_abridged(contents, anchor_size)).to_bytes()
         return pa.record_batch({"anchors": [anchors], "digests": [digests], "transform": [transform]})
 
     rows, waiting = (row for batch in batches for row in zip(*batch.to_pydict().values())), []
@@ -207,14 +215,28 @@ def _begin(size: int, batches: Batches) -> Batches:
         yield collection(waiting)
 
 
+def _abridged(pieces: Sequence[bytes], anchor_size: int) -> list[bytes]:
+    """Put a short label in the place of each piece's anchor, which all of its windows hold. That saves rounds.
+
+    A label starts with a byte that UTF-8 never has, so the same windows are equal before and after.
+    """
+    hashes, labels, abridged = _anchor_hashes(b"".join(pieces), anchor_size), {}, []
+    for piece, start in zip(pieces, accumulate(map(len, pieces), initial=0)):
+        at = hashes[start : start + len(piece) - anchor_size + 1].argmin()
+        number = labels.setdefault(piece[at : at + anchor_size], len(labels))
+        label = bytes([0xFE, number >> 14, number >> 7 & 0x7F, number & 0x7F])
+        abridged.append(piece[:at] + label + piece[at + anchor_size :])
+    return abridged
+
+
 def _advance(rounds: int, batches: Batches) -> Batches:
     for row, transform in _collections(batches):
         yield row.set_column(2, "transform", pa.array([transform.advance(rounds).to_bytes()]))
 
 
-def _finish(window: int, batches: Batches) -> Batches:
+def _finish(window: int, abridged_window: int, batches: Batches) -> Batches:
     for row, transform in _collections(batches):
-        repeated = transform.advance().repeated(window)
+        repeated = transform.advance().repeated(abridged_window)
         firsts, afters = runs(repeated.ravel())
         pieces, lows = np.divmod(firsts, repeated.shape[1])
         names = {name: row[f"{name}s"].flatten().take(pieces) for name in PIECE}
