@@ -79,7 +79,7 @@ def period_bars(prices: DataFrame) -> DataFrame:
         F.max(finite_or_null(F.col("high"))).alias("high"),
         F.min(finite_or_null(F.col("low"))).alias("low"),
         F.max_by("close", F.when(is_finite("close"), F.col("trade_date"))).alias("close"),
-        F.try_sum("volume").alias("volume"),
+        F.sum(F.col("volume").cast("decimal(38,0)")).try_cast("bigint").alias("volume"),
     )
 
 

@@ -11,6 +11,7 @@ from daybook.forecasting.trend import (
     HORIZON_DAYS,
     LOOKBACK_DAYS,
     fit_lines,
+    fit_lines_with_errors,
     is_training_row,
     line_value,
     model_columns,
@@ -76,7 +77,8 @@ def replay_against_stored(
     dated = forecasts.where(is_finite(stored)).withColumn("trained_on", F.col("trained_at").cast("date"))
     runs = dated.groupBy("symbol").agg(F.collect_set("trained_on").alias("training_dates"))
     training = closes.join(runs, "symbol").withColumn("trained_on", F.explode("training_dates"))
-    lines = fit_lines(training.where(F.datediff("trained_on", "trade_date").between(1, lookback_days)), *_RUN)
+    in_lookback = F.datediff("trained_on", "trade_date").between(1, lookback_days)
+    lines = fit_lines_with_errors(training.where(in_lookback), *_RUN)
     models = lines.where(F.col("points") >= FEWEST_POINTS).withColumns(model_columns(method))
 
     actuals = closes.where(actual > 0).withColumnRenamed("trade_date", "ts")

@@ -10,7 +10,8 @@ from daybook.operators.series import SeriesBlock, map_series
 
 # The search ends once a line's error is provably within this share of the least possible.
 TOLERANCE = 1e-7
-MOST_HALVINGS = 200
+# Enough to narrow any range of doubles down to neighbouring ones.
+MOST_HALVINGS = 2200
 
 
 def fit_robust_lines(training: DataFrame) -> DataFrame:
@@ -58,9 +59,9 @@ def _least_absolute_lines(x: np.ndarray, y: np.ndarray, lengths: np.ndarray) ->
         intercept = np.take_along_axis(residual, np.take_along_axis(by_residual, lengths // 2, 1), 1)
         error = np.nansum(np.abs(residual - intercept), axis=1)
         derivative = (side * np.take_along_axis(x, by_residual, 1)).sum(axis=1)
-        unsettled = np.abs(derivative) * (high - low) > TOLERANCE * (1 + error)
+        unsettled = (np.abs(derivative) * (high - low) > TOLERANCE * (1 + error)) & (low < slope) & (slope < high)
         if not unsettled.any():
-            break
+            return np.stack([slope, intercept[:, 0], error])
         low = np.where(unsettled & (derivative < 0), slope, low)
         high = np.where(unsettled & (derivative > 0), slope, high)
-    return np.stack([slope, intercept[:, 0], error])
+    raise RuntimeError(f"{unsettled.sum()} robust lines did not settle in {MOST_HALVINGS} halvings")

@@ -24,15 +24,14 @@ FITTED, SKIPPED = "fitted", "skipped"
 LINEAR = "linear"
 # Start from the last close, which predicts a price far better, and add the line's slope, fading out.
 DAMPED_DRIFT = "damped_drift"
-METHODS = (DAMPED_DRIFT, LINEAR)
+# The same, but from the line where the last close lies so far off it that it may be a bad tick.
+DESPIKED_DRIFT = "despiked_drift"
+METHODS = (DAMPED_DRIFT, DESPIKED_DRIFT, LINEAR)
 
 DAMPING = 0.9
 STEEPEST_DAILY_DRIFT = 0.01
-# A last close this many standard errors off the line is taken for a bad tick.
 BAD_TICK_ERRORS = 6
 NORMAL_QUANTILE_95 = 1.96
-# A smaller unexplained share of the variance is floating-point residue of a perfect fit.
-PERFECT_FIT = 1e-14
 
 
 def training_start(run_date: date, lookback_days: int = LOOKBACK_DAYS) -> date:
@@ -48,7 +47,7 @@ def training_rows(prices: DataFrame, symbols: DataFrame, since: date) -> DataFra
     return only_symbols(prices.where(is_training_row(since)).select("symbol", "trade_date", "close"), symbols)
 
 
-def fit_lines(rows: DataFrame, *key: str) -> DataFrame:
+def fit_lines(rows: DataFrame, *key: str, **extras: Column) -> DataFrame:
     """The line of `close` on `trade_date` for each key. Its state is a few numbers, so it also streams."""
     close, day = F.col("close"), day_number(F.col("trade_date")).cast("double")
     sums = rows.groupBy(*key).agg(
@@ -59,12 +58,19 @@ def fit_lines(rows: DataFrame, *key: str) -> DataFrame:
         F.avg(close).alias("mean_close"),
         F.regr_sxx(close, day).alias("sxx"),
         F.regr_sxy(close, day).alias("sxy"),
-        F.regr_syy(close, day).alias("syy"),
+        *(extra.alias(name) for name, extra in extras.items()),
     )
-    slope = F.try_divide("sxy", "sxx")
-    unexplained = F.col("syy") - slope * F.col("sxy")
-    squared_error = F.when(unexplained > PERFECT_FIT * F.col("syy"), unexplained).otherwise(0.0)
-    return sums.withColumns({"slope": slope, "squared_error": squared_error})
+    return sums.withColumn("slope", F.try_divide("sxy", "sxx"))
+
+
+def fit_lines_with_errors(rows: DataFrame, *key: str) -> DataFrame:
+    """`fit_lines` with the `squared_error`, for keys that have one row per date.
+
+    The residuals themselves are summed. A difference of variances would cancel for a steep, close fit.
+    """
+    lines = fit_lines(rows, *key, closes=F.collect_list(F.struct("trade_date", "close")))
+    residuals = F.transform("closes", lambda point: point["close"] - line_value(point["trade_date"]))
+    return lines.withColumn("squared_error", F.aggregate(residuals, F.lit(0.0), lambda total, r: total + r * r)).drop("closes")
 
 
 def line_value(day: Column) -> Column:
@@ -73,7 +79,7 @@ def line_value(day: Column) -> Column:
 
 
 def model_columns(method: str) -> dict[str, Column]:
-    """A model's numbers, from a row of `fit_lines`.
+    """A model's numbers, from a row of `fit_lines_with_errors`.
 
     `level`, `drift` and `damping` are all that `model_value` needs; the others describe the line.
     """
@@ -84,7 +90,8 @@ def model_columns(method: str) -> dict[str, Column]:
     line = {"slope": slope, "last_fitted": last_fitted, "rmse": rmse}
     if method == LINEAR:
         return line | {"level": last_fitted, "drift": slope, "damping": F.lit(1.0)}
-    level = F.when(F.abs(last_close - last_fitted) > BAD_TICK_ERRORS * rmse, last_fitted).otherwise(last_close)
+    is_spike = F.abs(last_close - last_fitted) > BAD_TICK_ERRORS * rmse
+    level = F.when(is_spike, last_fitted).otherwise(last_close) if method == DESPIKED_DRIFT else last_close
     return line | {"level": level, "drift": clip(slope, STEEPEST_DAILY_DRIFT * F.abs(level)), "damping": F.lit(DAMPING)}
 
 
@@ -99,7 +106,7 @@ def fit_models(training: DataFrame, symbols: DataFrame, method: str = LINEAR) ->
     """One model row per symbol. A series that cannot be fitted is 'skipped' instead of failing the rest."""
     numbers = model_columns(method)
     fitted = (F.col("points") >= FEWEST_POINTS) & is_finite(numbers["last_fitted"])
-    return symbols.join(fit_lines(training, "symbol"), "symbol", "left").select(
+    return symbols.join(fit_lines_with_errors(training, "symbol"), "symbol", "left").select(
         "symbol",
         F.when(fitted, FITTED).otherwise(SKIPPED).alias("status"),
         F.coalesce("points", F.lit(0)).alias("points"),
@@ -110,7 +117,7 @@ def fit_models(training: DataFrame, symbols: DataFrame, method: str = LINEAR) ->
 
 def predict(models: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """`predicted_close` for each of the calendar days `ts` after a fitted symbol's last date."""
-    future = _future_days(models.where(F.col("status") == FITTED), horizon_days)
+    future = future_days(models.where(F.col("status") == FITTED), horizon_days)
     return future.select("symbol", "ts", model_value(F.col("ts")).alias("predicted_close"))
 
 
@@ -119,7 +126,8 @@ def predict_with_intervals(training: DataFrame, horizon_days: int = HORIZON_DAYS
     points, predicted = F.col("points"), line_value(F.col("ts"))
     leverage = 1 / points + F.pow(day_number(F.col("ts")) - F.col("mean_day"), 2) / F.col("sxx")
     margin = NORMAL_QUANTILE_95 * F.sqrt(F.col("squared_error") / (points - 2) * (1 + leverage))
-    return _future_days(fit_lines(training, "symbol").where(points > FEWEST_POINTS), horizon_days).select(
+    lines = fit_lines_with_errors(training, "symbol").where(points > FEWEST_POINTS)
+    return future_days(lines, horizon_days).select(
         "symbol",
         "ts",
         predicted.alias("predicted_close"),
@@ -135,5 +143,5 @@ def steps(horizon: int) -> Column:
     return F.explode(F.sequence(F.lit(1), F.lit(horizon)))
 
 
-def _future_days(models: DataFrame, horizon_days: int) -> DataFrame:
+def future_days(models: DataFrame, horizon_days: int) -> DataFrame:
     return models.withColumn("step", steps(horizon_days)).withColumn("ts", F.date_add("last_date", "step"))

@@ -8,8 +8,7 @@ predicted AS (
 
 DRIFT_FORECASTS = f"""{TREND_LINES},
 anchored AS (
-    SELECT *, if(abs(last_close - last_fitted) > 6 * sqrt(squared_error / points), last_fitted, last_close) AS level,
-        greatest(least(slope, abs(level) / 100), -abs(level) / 100) AS drift
+    SELECT *, last_close AS level, greatest(least(slope, abs(level) / 100), -abs(level) / 100) AS drift
     FROM lines),
 predicted AS (
     SELECT symbol, last_date + step AS ts,
