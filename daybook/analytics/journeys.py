@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.analytics.audience import activity, distinct_sessions
-from daybook.functions.times import day_number
+from daybook.functions.times import day_number, microsecond_number
 from daybook.operators.columns import not_null, stack
 from daybook.operators.components import link_to_smallest
-from daybook.operators.ordered import with_neighbours
+from daybook.operators.ordered import with_neighbours, with_running
 from daybook.operators.periods import united_periods
 from daybook.operators.skew import hot_keys, lookup_join
+from daybook.scratch import materialize
+
+IDLE_MINUTES = 30
 
 
 def user_attribution(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
@@ -51,6 +54,26 @@ def transitions(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("transitions") / leaving)
 
 
+def stitch_visits(channels: DataFrame, timestamps: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
+    """One row per visit: a user's run of sessions with at most `idle_minutes` between one and the next."""
+    known, order = not_null(channels, "userid", "sessionid"), ["ts", "sessionid"]
+    entered = known.groupBy("userid", "sessionid").agg(F.min(F.struct("channel"))["channel"].alias("channel"))
+    started = not_null(timestamps, "ts").groupBy("sessionid").agg(F.min("ts").alias("ts"))
+    sessions = lookup_join(entered, started, ["sessionid"], hot=hot_keys(known, ["sessionid"]))
+    in_order = with_neighbours(sessions, ["userid"], order, hot=hot_keys(known, ["userid"]))
+
+    pause = microsecond_number(F.col("ts")) - microsecond_number(F.col("previous.ts"))
+    begins = F.when(pause <= idle_minutes * 60 * 10**6, 0).otherwise(1).cast("bigint")
+    marked = materialize(in_order.select(*sessions.columns, begins.alias("visit_no")))
+    visits = with_running(marked, ["userid"], order, sums=["visit_no"], maxima=[]).groupBy("userid", "visit_no")
+    return visits.agg(
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.count("*").alias("sessions"),
+        F.min(F.struct(*order, "channel"))["channel"].alias("entry_channel"),
+    )
+
+
 def linked_users(channels: DataFrame) -> DataFrame:
     """Each user's group: everyone reachable through shared session ids, named by its smallest user.
 

@@ -65,10 +65,10 @@ def current_sessions(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     return summary_rows(_greatest_sides(both_sides(channels, timestamps)))
 
 
-def summary_key_counts(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
-    """The summary's `row_count` per id, without building the summary."""
-    sessions = both_sides(channel_model(channels), timestamp_model(timestamps)).groupBy("sessionid")
-    return sessions.agg((F.count("who") * F.count("when")).alias("row_count")).where(F.col("row_count") > 0)
+def counted_sessions(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """Like `current_sessions`, with the `row_count` that each id has in the summary."""
+    pairs = (F.count("who") * F.count("when")).alias("row_count")
+    return summary_rows(_greatest_sides(both_sides(channels, timestamps), pairs), "row_count")
 
 
 def agreed_sessions(channels: DataFrame, timestamps: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line. It prints what a command returns, and exits with status 1 if a publish is refused."""
+"""The command line. It prints what a command returns, and exits with status 1 if a check refuses it."""
 
 import argparse
 import inspect
@@ -17,6 +17,7 @@ from daybook.functions.times import utc_now
 from daybook.plans.daily_run import JOB_NAMES, open_warehouse
 from daybook.plans.outcome import REFUSED, Outcome
 from daybook.queries.catalog import all_queries, public_functions
+from daybook.scratch import temporary_scratch
 from daybook.session import build_session
 from daybook.sources.inputs import Inputs
 from daybook.streaming.standard import STREAMS
@@ -28,8 +29,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("daybook").setLevel(logging.INFO)
     values = vars(_parser().parse_args(arguments))
     command, output = values.pop("command"), values.pop("output", None)
-    result = command(**_opened(values))
+    with temporary_scratch():
+        return _present(command(**_opened(values)), output)
 
+
+def _present(result: DataFrame | Outcome | dict | None, output: str | None) -> int:
     if isinstance(result, DataFrame) and output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):
@@ -44,7 +48,7 @@ def _options() -> dict[str, dict[str, Any]]:
     return {
         "warehouse": {"help": "location of the warehouse"},
         "inputs": {"help": "folder of input datasets"},
-        "landing": {"help": "folder with drop_id=<n>/<file name>"},
+        "landing": {"help": "the folder in which the files arrive"},
         "run_date": {"type": date.fromisoformat, "default": now.date(), "help": "default: today in UTC"},
         "run_ts": {"type": datetime.fromisoformat, "default": now, "help": "default: now in UTC"},
         "jobs": {"nargs": "+", "choices": JOB_NAMES, "metavar": "JOB", "help": "any of %(choices)s"},
@@ -58,12 +62,19 @@ def _options() -> dict[str, dict[str, Any]]:
         "method": {"choices": METHODS, "help": "default: %(default)s"},
         "schema": {"help": "default: %(default)s"},
         "table": {"help": "as schema.table"},
-        "sql": {"help": "a query that names tables in braces, such as {raw.stock_prices}"},
+        "sql": {"help": "a Spark SQL query, such as 'TABLE raw.stock_prices'"},
+        "model": {"help": "the forecaster's name"},
+        "series": {"metavar": "COLUMN"},
+        "time": {"metavar": "COLUMN"},
+        "target": {"metavar": "COLUMN"},
+        "updated_at": {"metavar": "COLUMN", "help": "when a row last changed"},
+        "declaration": {"help": "path of the TOML file"},
+        "path": {"help": "the export's folder"},
         "primary_key": {"nargs": "+", "metavar": "COLUMN"},
         "distinct_on": {"nargs": "+", "metavar": "COLUMN"},
         "reset": {"action": "store_true", "help": "empty the table first, losing its older history"},
         "latest_wins": {"action": "store_true", "help": "keep each id's latest delivery instead of refusing"},
-        "keep_deleted": {"action": "store_true", "help": "leave sessions open that have left the source"},
+        "keep_deleted": {"action": "store_true", "help": "leave keys open that have left the source"},
         "streams": {"nargs": "+", "choices": list(STREAMS), "metavar": "STREAM", "help": "any of %(choices)s"},
         "every": {"help": "keep running, with batches this far apart, such as '5 minutes'"},
         "query": {"choices": list(all_queries()), "metavar": "NAME", "help": "see the queries command"},

@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame
 
 from daybook.forecasting import trend
 from daybook.plans import daily_run, feed_fetch, forecast_run, price_loads, session_history, session_summary
+from daybook.plans.declared_tests import check_declared
+from daybook.plans.named_models import fit_model, predict_stored
 from daybook.plans.outcome import DONE, REFUSED, Outcome
 from daybook.plans.price_export import export_prices
+from daybook.plans.price_import import import_price_files
+from daybook.plans.price_readjust import readjust_history
 from daybook.plans.publish import publish_checked, restore_previous
 from daybook.plans.session_import import import_drops
+from daybook.plans.snapshots import snapshot_table
 from daybook.queries.catalog import all_queries
 from daybook.sources.inputs import Inputs
+from daybook.sources.landing import read_lines
 from daybook.sources.market_feed import Service
-from daybook.sources.session_files import landed_text, numbered_lines
+from daybook.sources.session_records import parse_landed
 from daybook.sources.symbol_bars import RECENT_BARS
 from daybook.sources.watchlists import Symbols, watched_symbols
 from daybook.sources.wide_downloads import LOOKBACK_DAYS
@@ -74,6 +80,18 @@ def merge_recent(
     return price_loads.merge_recent_bars(warehouse, inputs.read("symbol_bars"), bars, RECENT_PRICES.named(table))
 
 
+def import_prices(
+    warehouse: Warehouse, landing: str, lookback_days: int = LOOKBACK_DAYS, schema: str = "raw"
+) -> Outcome:
+    """Load the new JSON documents and wide CSV files in a landing folder."""
+    return import_price_files(warehouse, landing, lookback_days, schema)
+
+
+def readjust(warehouse: Warehouse, inputs: Inputs) -> Outcome:
+    """Scale the recent prices onto the basis of each symbol's newest fetch; run it before merge-recent."""
+    return readjust_history(warehouse, inputs.read("symbol_bars"))
+
+
 def forecast(
     warehouse: Warehouse,
     run_ts: datetime,
@@ -88,6 +106,16 @@ def forecast(
     return forecast_run.run_forecast(warehouse, _symbols(symbols, inputs), settings)
 
 
+def fit(warehouse: Warehouse, model: str, sql: str, series: str, time: str, target: str) -> Outcome:
+    """Fit a forecaster on any table or query, and store it under a name."""
+    return fit_model(warehouse, model, warehouse.sql(sql), series, time, target)
+
+
+def predict(warehouse: Warehouse, model: str, horizon_days: int = trend.HORIZON_DAYS) -> DataFrame:
+    """Ask a stored forecaster for any horizon, without fitting it again."""
+    return predict_stored(warehouse, model, horizon_days)
+
+
 def import_sessions(warehouse: Warehouse, landing: str, run_ts: datetime, schema: str = "raw") -> Outcome:
     """Load the new drops of session CSV files in a landing folder."""
     return import_drops(warehouse, landing, schema, run_ts)
@@ -106,8 +134,7 @@ def extend_summary(warehouse: Warehouse, run_date: date, inputs: Inputs | None =
 
 def summarize_files(warehouse: Warehouse, landing: str, schema: str = "from_files") -> Outcome:
     """Go from a landing folder straight to a summary, setting aside bad records and conflicting ids."""
-    with numbered_lines(landed_text(warehouse.spark, landing)) as lines:
-        return session_summary.publish_from_files(warehouse, lines, schema)
+    return session_summary.publish_from_files(warehouse, parse_landed(read_lines(warehouse.spark, landing)), schema)
 
 
 def build_models(warehouse: Warehouse, inputs: Inputs | None = None) -> Outcome:
@@ -144,9 +171,27 @@ def restore(warehouse: Warehouse, table: str) -> Outcome:
     return restore_previous(warehouse, *table.split(".", 1))
 
 
-def export(warehouse: Warehouse) -> Outcome:
-    """Export the price table as sorted monthly CSV folders."""
-    return export_prices(warehouse, warehouse.read(STOCK_PRICES))
+def keep_history(
+    warehouse: Warehouse,
+    table: str,
+    sql: str,
+    primary_key: Sequence[str],
+    updated_at: str,
+    run_ts: datetime,
+    keep_deleted: bool = False,
+) -> Outcome:
+    """Record the changes of any table or query in a history table."""
+    return snapshot_table(warehouse, warehouse.sql(sql), primary_key, updated_at, table, None if keep_deleted else run_ts)
+
+
+def check_tables(warehouse: Warehouse, declaration: str) -> Outcome:
+    """Run the uniqueness and not-null tests that a TOML file declares."""
+    return check_declared(warehouse, declaration)
+
+
+def export(warehouse: Warehouse, path: str) -> Outcome:
+    """Export the price table as sorted monthly CSV folders, in the place of the last export."""
+    return export_prices(warehouse.read(STOCK_PRICES), path)
 
 
 def follow(

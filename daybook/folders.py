@@ -1,7 +1,6 @@
 """Folders on any file system that Spark can reach, for listing and for small text files."""
 
 import uuid
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -19,11 +18,6 @@ class Folder:
     def path(self, name: str = "") -> str:
         return f"{self.location}/{name}" if name else self.location
 
-    def mounted_path(self) -> Path | None:
-        """Where the folder lies in the operating system's files; None for HDFS and object stores."""
-        scheme, _, path = self.location.partition(":")
-        return Path(path) if scheme == "file" else None
-
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._hadoop_path(self.path(name)))
 
@@ -61,6 +55,13 @@ class Folder:
             raise OSError(f"could not create {self.path(name)}")
         return False
 
+    def move_to(self, other: "Folder") -> None:
+        """Give this folder the place of one that does not exist. On an object store, that copies its files."""
+        target = self._hadoop_path(other.location)
+        self._system.mkdirs(target.getParent())
+        if other.exists() or not self._system.rename(self._hadoop_path(self.location), target):
+            raise OSError(f"could not move {self.location} to {other.location}")
+
 
 class NewFolder(Folder):
     """A folder with a fresh random name under `parent`: the only kind that can be removed."""

@@ -18,7 +18,7 @@ from daybook.operators.skew import lookup_join
 
 
 def close_versions(
-    versions: DataFrame, source: DataFrame, key: str, updated_at: str, deleted_at: datetime | None
+    versions: DataFrame, source: DataFrame, key: Sequence[str], updated_at: str, deleted_at: datetime | None
 ) -> DataFrame:
     """The first half of a snapshot: end the open versions that the source has moved on from.
 
@@ -26,32 +26,32 @@ def close_versions(
     own; other differences do not count. If its key has left the source, it ends at `deleted_at`, or
     stays open when that is None.
     """
-    current = source.select(key, F.col(updated_at).alias("_updated"), F.lit(True).alias("_present"))
+    current = source.select(*key, F.col(updated_at).alias("_updated"), F.lit(True).alias("_present"))
     end = F.when(F.col("_updated") > F.col(updated_at), F.col("_updated"))
     if deleted_at is not None:
         end = end.when(F.col("_present").isNull(), time_literal(deleted_at))
-    matched = lookup_join(versions, current, [key], "left")
+    matched = lookup_join(versions, current, key, "left")
     return matched.withColumn("valid_to", F.coalesce("valid_to", end)).select(*versions.columns)
 
 
-def open_versions(history: DataFrame, source: DataFrame, key: str, updated_at: str) -> DataFrame:
+def open_versions(history: DataFrame, source: DataFrame, key: Sequence[str], updated_at: str) -> DataFrame:
     """The second half: a new version of each source row that `close_versions` leaves no open one for.
 
     `history` is the whole history before the snapshot. A key that comes back starts no earlier than
     its last version ended.
     """
     is_open = F.col("valid_to").isNull()
-    known = history.groupBy(key).agg(
+    known = history.groupBy(*key).agg(
         F.max(F.when(is_open, F.col(updated_at))).alias("_newest_open"),
         F.bool_or(is_open & F.col(updated_at).isNull()).alias("_undated_open"),
         F.max("valid_to").alias("_last_end"),
     )
     moved_on = F.col("_newest_open").isNull() | (F.col(updated_at) > F.col("_newest_open"))
-    uncovered = source.join(known, key, "left").where(moved_on & ~F.col("_undated_open").eqNullSafe(True))
+    uncovered = source.join(known, list(key), "left").where(moved_on & ~F.col("_undated_open").eqNullSafe(True))
     return uncovered.select(
         *source.columns,
         F.greatest(updated_at, "_last_end").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.lit(None).cast(history.schema["valid_to"].dataType).alias("valid_to"),
     )
 
 

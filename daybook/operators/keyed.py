@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.columns import all_of, not_null, stack
 from daybook.operators.quality import describe_repeats, repeated_keys
-from daybook.operators.skew import lookup_join
+from daybook.operators.skew import hot_keys, hot_lookup_join, repeated_evenly
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -54,28 +54,53 @@ def delete_insert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     return without_keys_of(stored, batch, key).unionByName(batch)
 
 
+def missing_rows(wanted: DataFrame, present: DataFrame) -> DataFrame:
+    """`EXCEPT ALL`, with the copies of a much repeated row made by many tasks."""
+    signed = stack(wanted.withColumn("_copies", F.lit(1)), present.withColumn("_copies", F.lit(-1)))
+    lacking = signed.groupBy(*wanted.columns).agg(F.sum("_copies").alias("_copies")).where(F.col("_copies") > 0)
+    return repeated_evenly(lacking, F.col("_copies")).drop("_copies")
+
+
 def merge(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], update: Sequence[str] | None = None, check: bool = True
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    update: Sequence[str] | None = None,
+    check: bool = True,
+    if_greater: Sequence[str] = (),
 ) -> DataFrame:
-    """SQL `MERGE` for a batch with the table's columns. A null key matches nothing.
+    """SQL `MERGE` for a batch with the table's columns, in one outer join. A null key matches nothing.
 
     Every matching stored row takes the batch's `update` columns (by default all), nulls included, so
-    a repeated stored key stays repeated. Batch rows without a match are inserted. A batch that repeats
-    a key is an error; turn `check` off for one that cannot.
+    a repeated stored key stays repeated. With `if_greater`, it does so only if the batch row is greater
+    in those columns. Batch rows without a match are inserted. A batch that repeats a key is an error;
+    turn `check` off for one that cannot.
     """
     if check and (repeats := describe_repeats(repeated_keys(not_null(batch, *key), key))):
         raise ValueError(f"the batch has a key more than once: {repeats[0]}")
-    update = [column for column in stored.columns if column not in key] if update is None else update
-    new = F.col("_new")
-    updated = lookup_join(stored, batch.select(*key, F.struct(*update).alias("_new")), key, "left").withColumns(
-        {column: F.when(new.isNotNull(), new[column]).otherwise(F.col(column)) for column in update}
+    values = [column for column in stored.columns if column not in key]
+    old, new = F.col("_old"), F.col("_new")
+    paired = _outer_join(
+        stored.select(*key, F.struct(*values).alias("_old")), batch.select(*key, F.struct(*values).alias("_new")), key
     )
-    return updated.select(*stored.columns).unionByName(unseen(batch, not_null(stored, *key), key))
+    applies = new.isNotNull()
+    if if_greater:
+        applies &= F.struct(*(new[name] for name in if_greater)) > F.struct(*(old[name] for name in if_greater))
+
+    def merged(column: str) -> Column:
+        takes_new = old.isNull() | (applies & F.lit(update is None or column in update))
+        return F.when(takes_new, new[column]).otherwise(old[column])
+
+    return paired.withColumns({column: merged(column) for column in values}).select(*stored.columns)
 
 
 def newest_wins(*order: str) -> Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]:
-    """An upsert that keeps each key's greatest row by `order`, so late and repeated batches are harmless."""
-    return lambda stored, batch, key: greatest_per_key(stored.unionByName(batch), key, order)
+    """A `merge` of each key's greatest batch row by `order`, so that late and repeated batches are harmless."""
+
+    def combine(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        return merge(stored, greatest_per_key(batch, key, order), key, check=False, if_greater=order)
+
+    return combine
 
 
 def classify_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -99,6 +124,19 @@ def classify_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], value
     return per_key.select(*key, effect.alias("effect"))
 
 
+def _outer_join(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spark cannot split a full outer join, so a key that the table repeats very often is looked up instead."""
+    hot = hot_keys(stored, key)
+    if not hot:
+        return stored.join(batch, list(key), "full")
+    (cold_stored, hot_stored), (cold_batch, hot_batch) = hot.split(stored, key), hot.split(batch, key)
+    return stack(
+        cold_stored.join(cold_batch, list(key), "full"),
+        hot_lookup_join(hot_stored, hot_batch, key, "left", hot),
+        without_keys_of(hot_batch, hot_stored.select(*key).distinct(), key),
+    )
+
+
 def _extreme_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import Plan, shuffle_partitions, unchanged
@@ -10,20 +10,24 @@ from daybook.scratch import materialize
 
 
 def number_as_read(
-    rows: DataFrame, group: Sequence[str], piece: Sequence[str], name: str, describe: Plan = unchanged
+    rows: DataFrame,
+    group: Sequence[str],
+    piece: Sequence[str],
+    name: str,
+    describe: Plan = unchanged,
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add `name`: each row's place in its `group`, from 1. `rows` must come straight from a file scan.
+    """Add `name`: each row's place in its `group`, from 1. `rows` must come from a file scan without a shuffle.
 
     The `piece` columns order the runs of rows, such as files or splits, that one task reads. Each task
-    numbers its own rows, and the sizes of the pieces give the offsets. `describe` may add columns to
-    that small table of pieces, or filter it.
+    numbers and stores its own rows, and the sizes of the pieces give the offsets. `describe` may change
+    the columns of that small table of pieces, which has the aggregates in `measures`, or filter it.
     """
     # Many small files would otherwise give as many small tasks, each writing a file of its own.
     tasks = max(shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
     read = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()).coalesce(tasks))
-    pieces = read.groupBy(*group, *piece).agg(F.min("_serial").alias("first"), F.count("*").alias("rows"))
-    rows_before = F.sum("rows").over(Window.partitionBy(*group).orderBy(*piece)) - F.col("rows")
-    offset = (rows_before - F.col("first") + 1).alias("_offset")
-    offsets = materialize(describe(pieces.select(*group, *piece, offset)))
-    numbered = read.join(offsets, [*group, *piece]).withColumn(name, F.col("_serial") + F.col("_offset"))
-    return numbered.drop("_serial", "_offset")
+    pieces = read.groupBy(*group, *piece).agg(F.min("_serial").alias("_first"), F.count("*").alias("_rows"), *measures)
+    rows_before = F.sum("_rows").over(Window.partitionBy(*group).orderBy(*piece)) - F.col("_rows")
+    offsets = pieces.withColumn("_offset", rows_before - F.col("_first") + 1).drop("_first", "_rows")
+    numbered = read.join(materialize(describe(offsets)), [*group, *piece])
+    return numbered.withColumn(name, F.col("_serial") + F.col("_offset")).drop("_serial", "_offset")

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import HotKeys, Plan, by_key_size, unchanged
+from daybook.operators.quality import key_counts
+from daybook.operators.skew import HotKeys, Plan, by_key_size, hot_keys, lookup_join, unchanged
 from daybook.scratch import materialize
 
 _SLICE = ["_group", "_slice"]
@@ -89,6 +90,16 @@ def with_running(
     return by_key_size(rows, key, lambda cold: within(cold, key), in_slices)
 
 
+def medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Per non-null key, its `row_count` and the exact median of `value`, without gathering its values."""
+    counts = materialize(key_counts(rows, [*key, value]))
+    ranked = with_running(counts.withColumn("_reached", F.col("row_count")), key, [value], ["_reached"], [])
+    totals = counts.groupBy(*key).agg(F.sum("row_count").alias("_total"))
+    sized = lookup_join(ranked, totals, key, hot=hot_keys(counts, key))
+    middle = sized.where((F.col("_total") / 2).between(F.col("_reached") - F.col("row_count"), F.col("_reached")))
+    return middle.groupBy(*key).agg(F.max("_total").alias("row_count"), F.avg(value).alias(value))
+
+
 def _sliced(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     ranged = rows.repartitionByRange(*key, *order)
     # Range bounds come from a sample, so the slices are stored for both of their readers to agree.

@@ -26,6 +26,8 @@ SAMPLED_PER_HOT_KEY = 1000
 MOST_BROADCAST_ROWS = 200_000
 MOST_BROADCAST_BYTES = 2**25
 COPIES_AT_ONCE = 10_000
+# Pieces reach their tasks by hash, which evens out only if there are several for each.
+PIECES_PER_TASK = 4
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -158,6 +160,11 @@ def spread_evenly(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
+def repeated_evenly(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row a positive number of `times`, with many tasks making the copies of one row."""
+    return _repeated(rows, times, lambda bundles: spread_evenly(bundles, *bundles.columns))
+
+
 def _salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], hot: HotKeys, how: str) -> DataFrame:
     salted_left, salted_right = _salted(left, key, hot, "_left", "_right"), _salted(right, key, hot, "_right", "_left")
     joined = salted_left.join(salted_right, [*key, "_salt"], how).drop("_salt")
@@ -178,11 +185,11 @@ def _salted(rows: DataFrame, key: Sequence[str], hot: HotKeys, own: str, other:
     return spread_evenly(copied.select(*rows.columns, salt.alias("_salt"), share.alias(own)), *key, "_salt")
 
 
-def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+def _repeated(rows: DataFrame, times: Column, place_bundles: Plan = unchanged) -> DataFrame:
     """Each row `times` times, in two steps so that no array grows with the count."""
     bundles = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(COPIES_AT_ONCE))))
     in_bundle = F.least(times - F.col("_done"), F.lit(COPIES_AT_ONCE))
-    return bundles.withColumn("_done", F.explode(F.sequence(F.lit(1), in_bundle))).drop("_done")
+    return place_bundles(bundles).withColumn("_done", F.explode(F.sequence(F.lit(1), in_bundle))).drop("_done")
 
 
 def _sample_keys(rows: DataFrame, key: Sequence[str], weight: str, derive: Plan = unchanged) -> DataFrame:
@@ -194,8 +201,9 @@ def _sample_keys(rows: DataFrame, key: Sequence[str], weight: str, derive: Plan
 def _heavy(sizes: DataFrame) -> HotKeys:
     """The keys whose `left` times `right` rows are too many, with their larger side cut."""
     spark, left, right = sizes.sparkSession, F.col("left"), F.col("right")
-    tasks = F.least(F.ceil(left * right / hot_key_rows(spark)), F.lit(4 * shuffle_partitions(spark)))
-    cuts = [F.when(left >= right, tasks).otherwise(1), F.when(left < right, tasks).otherwise(1)]
+    tasks = F.ceil(left * right / hot_key_rows(spark))
+    pieces = PIECES_PER_TASK * F.least(tasks, F.lit(shuffle_partitions(spark)))
+    cuts = [F.when(left >= right, pieces).otherwise(1), F.when(left < right, pieces).otherwise(1)]
     found = stage(sizes.where(tasks > 1).select("_hash", *cuts).toDF("_hash", "_left", "_right"))
     if not found.count:
         found.folder.remove()

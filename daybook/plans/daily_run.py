@@ -18,7 +18,7 @@ from daybook.plans.price_loads import merge_recent_bars, refresh_daily_prices, u
 from daybook.plans.session_history import build_check_snapshot, session_rows
 from daybook.plans.session_import import import_drops
 from daybook.plans.session_summary import publish_summary
-from daybook.scratch import scratch_folder
+from daybook.scratch import scratch_folder, temporary_scratch
 from daybook.sources.inputs import Inputs
 from daybook.sources.session_files import land_files
 from daybook.sources.watchlists import watched_symbols
@@ -186,12 +186,12 @@ def target_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def _run_once(day: Day, job: Job) -> None:
-    earlier = last_outcome(day.warehouse, job.name)
-    if earlier and earlier["run_date"] == day.run_date.isoformat() and earlier["status"] != FAILED:
+    if day.run_date.isoformat() in day.warehouse.mark(f"daily/{job.name}/finished", []):
         log.info("%s has already run for %s", job.name, day.run_date)
         return
     try:
-        outcome = asdict(job.run(day))
+        with temporary_scratch():
+            outcome = asdict(job.run(day))
     except Exception as error:
         _record(day, job, {"status": FAILED, "findings": [repr(error)]})
         raise
@@ -200,5 +200,8 @@ def _run_once(day: Day, job: Job) -> None:
 
 
 def _record(day: Day, job: Job, outcome: dict) -> None:
+    run_date, finished = day.run_date.isoformat(), f"daily/{job.name}/finished"
     with day.warehouse.change() as change:
-        change.mark(f"daily/{job.name}", {"run_date": day.run_date.isoformat(), **outcome})
+        change.mark(f"daily/{job.name}", {"run_date": run_date, **outcome})
+        if outcome["status"] != FAILED:
+            change.mark(finished, [*day.warehouse.mark(finished, []), run_date])

@@ -1,16 +1,16 @@
 """The price table as sorted CSV files, one folder per month, for readers outside Spark."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.folders import Folder, NewFolder
 from daybook.functions.numbers import finite_or_null
 from daybook.functions.times import iso_month, iso_time
 from daybook.operators.numbering import number_as_read
 from daybook.plans.outcome import Outcome, report
-from daybook.warehouse import Warehouse
-from daybook.warehouse.upkeep import EXPORTS
 
-EXPORT = f"{EXPORTS}/stock_prices"
+# Only a folder with this file in it is taken for an earlier export.
+MARKER = "_PRICE_EXPORT"
 PRICES = ["open", "high", "low", "close", "adj_close"]
 FILE_SCHEMA = (
     "symbol string, trade_date string, open double, high double, low double, close double, "
@@ -25,12 +25,18 @@ CSV_OPTIONS = {
 }
 
 
-def export_prices(warehouse: Warehouse, prices: DataFrame, name: str = EXPORT) -> Outcome:
-    """Write a new export and make it the current one; `warehouse.mark(name)` is its location.
+def export_prices(prices: DataFrame, path: str) -> Outcome:
+    """Write an export beside `path`, and put it in the place of the one there once it is complete.
+
+    The replaced export is not deleted: it is kept under `<path>.earlier/`, for your retention job.
 
     Range partitioning lets many tasks write one month. Spark numbers their files in range order, so
     a folder's files, taken by name, are sorted by symbol and date.
     """
+    spark = prices.sparkSession
+    target = Folder(spark, path)
+    if target.names() and not target.exists(MARKER):
+        raise FileExistsError(f"{target.location} holds something other than a price export")
     order = ["folder", "symbol", "trade_date"]
     foldered = prices.withColumn("folder", iso_month(F.col("trade_date")))
     ordered = foldered.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -42,17 +48,23 @@ def export_prices(warehouse: Warehouse, prices: DataFrame, name: str = EXPORT) -
         "volume",
         iso_time(F.col("load_ts")).alias("load_ts"),
     )
-    with warehouse.change() as change:
-        location = change.new_folder(name).location
-        text.write.partitionBy("folder").options(**CSV_OPTIONS).csv(location)
-        change.mark(name, location)
-    return report(location)
+    draft = NewFolder(spark, f"{target.location}.earlier")
+    try:
+        text.write.partitionBy("folder").options(**CSV_OPTIONS).csv(draft.location)
+        draft.create_text(MARKER, "")
+    except BaseException:
+        draft.remove()
+        raise
+    if target.exists():
+        target.move_to(NewFolder(spark, f"{target.location}.earlier"))
+    draft.move_to(target)
+    return report(target.location)
 
 
-def read_export(warehouse: Warehouse, name: str = EXPORT) -> DataFrame:
-    """The current export, with each row's `row_position` as it really lies in its folder's files."""
-    reader = warehouse.spark.read.schema(f"{FILE_SCHEMA}, folder string").options(**CSV_OPTIONS, multiLine=True)
-    rows = reader.csv(warehouse.mark(name)).withColumn("file", F.col("_metadata.file_name"))
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """An export, with each row's `row_position` as it really lies in its folder's files."""
+    reader = spark.read.schema(f"{FILE_SCHEMA}, folder string").options(**CSV_OPTIONS, multiLine=True)
+    rows = reader.csv(path).withColumn("file", F.col("_metadata.file_name"))
     return number_as_read(rows, ["folder"], ["file"], "row_position").select(
         "folder",
         "row_position",

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.keyed import delete_insert, greatest_per_key, merge
+from daybook.operators.skew import broadcast_if_few
 from daybook.plans.outcome import DONE, SKIPPED, Outcome, report
 from daybook.scratch import staged
-from daybook.sources.payloads import ACCEPTED, classify_payloads, payload_bars
+from daybook.sources.payloads import ACCEPTED, parsed_payloads, payload_bars
 from daybook.sources.symbol_bars import RECENT_BARS, recent_bars
 from daybook.sources.wide_downloads import LOOKBACK_DAYS, daily_bars
 from daybook.tables import DAILY_PRICES, REASON, RECENT_PRICES, STOCK_PRICES, SYMBOL
@@ -25,17 +26,19 @@ def rejected_payloads_table(prices: Table) -> Table:
 def refresh_daily_prices(warehouse: Warehouse, payloads: DataFrame, table: Table = DAILY_PRICES) -> Outcome:
     """Replace the table with the bars of each symbol's newest usable JSON response.
 
-    Every response is validated, but only the small verdicts are shuffled to choose among them.
+    Every response is parsed once and stored with its verdict. Only the verdicts are shuffled to choose.
     """
     rejects = rejected_payloads_table(table)
     warehouse.create(table, rejects)
-    verdicts = classify_payloads(payloads).withColumnRenamed("status", "reason").select(*rejects.columns)
     accepted = F.col("reason") == ACCEPTED
-    with staged(verdicts) as checked, warehouse.change() as change:
-        newest = greatest_per_key(checked.rows.where(accepted), ["symbol"], ["fetched_at", "payload_id"])
-        bars = payload_bars(payloads.join(newest, "payload_id", "left_semi"))
+    parsed = parsed_payloads(payloads).drop("payload").withColumnRenamed("status", "reason")
+    with staged(parsed, symbols=F.approx_count_distinct("symbol")) as checked, warehouse.change() as change:
+        verdicts = checked.rows.select(*rejects.columns)
+        newest = greatest_per_key(verdicts.where(accepted), ["symbol"], ["fetched_at", "payload_id"])
+        chosen = broadcast_if_few(newest.select("payload_id"), checked.metrics["symbols"])
+        bars = payload_bars(checked.rows.join(chosen, "payload_id", "left_semi"))
         loaded = change.replace(table, bars.drop("payload_id", "fetched_at"))
-        rejected = change.replace(rejects, checked.rows.where(~accepted))
+        rejected = change.replace(rejects, verdicts.where(~accepted))
     findings = [f"{rejected} of {checked.count} responses are unusable; see {rejects.name}"] if rejected else []
     return report(table.name, findings=findings, rows_loaded=loaded, payloads_rejected=rejected)
 

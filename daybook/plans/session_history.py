@@ -4,13 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from daybook.analytics.sessions import current_sessions, replay_history, summary_key_counts
-from daybook.operators.columns import not_null, stack
-from daybook.operators.history import close_versions, open_versions
-from daybook.operators.quality import describe_repeats, null_rows
+from daybook.analytics.sessions import counted_sessions, current_sessions, replay_history
+from daybook.analytics.summary_view import summary_view
+from daybook.operators.quality import describe_repeats, key_counts, null_rows
 from daybook.plans.outcome import Outcome, report
-from daybook.scratch import staged
-from daybook.tables import OPEN_VERSIONS, SESSION_CHANNELS, SESSION_SNAPSHOT, SESSION_TIMESTAMPS
+from daybook.plans.snapshots import advance_history
+from daybook.scratch import Staged, staged
+from daybook.tables import SESSION_CHANNELS, SESSION_SNAPSHOT, SESSION_TIMESTAMPS
 from daybook.warehouse import Field, Table, Warehouse
 
 # This view is always current but unchecked. The checked table is `analytics.session_summary`.
@@ -28,27 +28,16 @@ def session_rows(warehouse: Warehouse, schema: str) -> tuple[DataFrame, DataFram
 
 
 def build_models(warehouse: Warehouse, schema: str = "raw") -> Outcome:
-    """Publish the summary model as a view over two input models of the session tables in `schema`.
-
-    Repeated ids multiply in it, so the tests and the snapshot get what they need of it from the two
-    tables instead of reading its rows.
-    """
-    channels, timestamps = (f"{{{table.in_schema(schema).name}}}" for table in (SESSION_CHANNELS, SESSION_TIMESTAMPS))
-    query = f"""
-        WITH channel_model AS (SELECT userid, sessionid, channel FROM {channels} WHERE sessionid IS NOT NULL),
-        timestamp_model AS (SELECT sessionid, ts FROM {timestamps} WHERE sessionid IS NOT NULL)
-        SELECT userid, sessionid, channel, ts FROM channel_model JOIN timestamp_model USING (sessionid)"""
+    """Publish the summary model as a view over two input models of the session tables in `schema`."""
+    channels, timestamps = (table.in_schema(schema).name for table in (SESSION_CHANNELS, SESSION_TIMESTAMPS))
     with warehouse.change() as change:
-        change.define_view(SUMMARY_MODEL, query)
+        change.define_view(SUMMARY_MODEL, summary_view(warehouse.spark, channels, timestamps))
     return report(SUMMARY_MODEL)
 
 
 def check_models(warehouse: Warehouse, schema: str = "raw") -> Outcome:
-    """Test that the summary's id is unique and not null. Failures are findings, not errors."""
-    counts = summary_key_counts(*session_rows(warehouse, schema))
-    tests = {"unique": not_null(counts, "sessionid").where("row_count > 1"), "not_null": null_rows(counts, "sessionid")}
-    findings = [f"{name}: {finding}" for name, failures in tests.items() for finding in describe_repeats(failures)]
-    return report(SUMMARY_MODEL, findings=findings, tests_failed=len(findings))
+    """Test that the published summary's id is unique and not null. Failures are findings, not errors."""
+    return _check(warehouse, counted_sessions(*session_rows(warehouse, schema)))
 
 
 def snapshot_sessions(
@@ -56,26 +45,17 @@ def snapshot_sessions(
 ) -> Outcome:
     """Record a new version of each session whose time advanced in the summary.
 
-    With `close_deleted`, a session that left the summary ends at `run_ts`. Only the open versions are
-    rewritten; closed ones stay in the files they are in.
+    With `close_deleted`, a session that left the summary ends at `run_ts`.
     """
-    warehouse.create(SESSION_SNAPSHOT)
-    with staged(current_sessions(*session_rows(warehouse, schema))) as source, warehouse.change() as change:
-        added = open_versions(change.read(SESSION_SNAPSHOT), source.rows, "sessionid", "ts")
-
-        def advance(versions: DataFrame) -> DataFrame:
-            ended = close_versions(versions, source.rows, "sessionid", "ts", run_ts if close_deleted else None)
-            return stack(ended, added)
-
-        written = change.rewrite(SESSION_SNAPSHOT, [OPEN_VERSIONS], advance)
-    return report(SESSION_SNAPSHOT.name, sessions=source.count, versions_written=written)
+    with staged(current_sessions(*session_rows(warehouse, schema))) as source:
+        return _snapshot(warehouse, source, run_ts if close_deleted else None)
 
 
 def build_check_snapshot(warehouse: Warehouse, run_ts: datetime, schema: str = "raw") -> Outcome:
-    """All three steps. Failed tests are reported and do not stop the snapshot."""
+    """All three steps, from one aggregation. Failed tests are reported and do not stop the snapshot."""
     build_models(warehouse, schema)
-    checked = check_models(warehouse, schema)
-    recorded = snapshot_sessions(warehouse, run_ts, schema)
+    with staged(counted_sessions(*session_rows(warehouse, schema))) as source:
+        checked, recorded = _check(warehouse, source.rows), _snapshot(warehouse, source, run_ts)
     return Outcome(recorded.target, recorded.status, checked.counts | recorded.counts, checked.findings)
 
 
@@ -84,3 +64,18 @@ def backfill_history(warehouse: Warehouse, channels: DataFrame, timestamps: Data
     with warehouse.change() as change:
         versions = change.replace(REPLAYED_HISTORY, replay_history(channels, timestamps))
     return report(REPLAYED_HISTORY.name, versions_written=versions)
+
+
+def _check(warehouse: Warehouse, sessions: DataFrame) -> Outcome:
+    """A repeated id multiplies in the view, so its rows are counted from the two sides and never made."""
+    tests = {
+        "unique": sessions.select("sessionid", "row_count").where("row_count > 1"),
+        "not_null": key_counts(null_rows(warehouse.read(SUMMARY_MODEL), "sessionid"), ["sessionid"]),
+    }
+    findings = [f"{name}: {finding}" for name, failures in tests.items() for finding in describe_repeats(failures)]
+    return report(SUMMARY_MODEL, findings=findings, tests_failed=len(findings))
+
+
+def _snapshot(warehouse: Warehouse, source: Staged, deleted_at: datetime | None) -> Outcome:
+    written = advance_history(warehouse, SESSION_SNAPSHOT, source.rows.drop("row_count"), ["sessionid"], "ts", deleted_at)
+    return report(SESSION_SNAPSHOT.name, sessions=source.count, versions_written=written)

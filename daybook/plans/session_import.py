@@ -1,23 +1,25 @@
 """Loading session CSV files into the raw tables."""
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.columns import stack
-from daybook.operators.keyed import delete_insert, without_keys_of
+from daybook.operators.keyed import delete_insert, least_per_key, without_keys_of
 from daybook.plans.outcome import EXAMPLES, Outcome, report
-from daybook.scratch import staged
+from daybook.scratch import staged, temporary_scratch
+from daybook.sources.landing import batches_of_paths, list_files, read_lines
 from daybook.sources.session_files import (
     CHANNEL_FILE,
     FILE_KEY,
     FILE_NAMES,
+    FILE_STAMP,
     TIMESTAMP_FILE,
-    landed_text,
-    numbered_lines,
+    session_files_among,
 )
 from daybook.sources.session_records import (
     FIELDS,
@@ -26,23 +28,42 @@ from daybook.sources.session_records import (
     header_layouts,
     parse_by_header,
     parse_by_position,
+    parse_landed,
 )
 from daybook.tables import DROP_ID, REASON, SESSION_CHANNELS, SESSION_TIMESTAMPS
 from daybook.warehouse import Change, Field, Table, Warehouse
 
 LOADED, REFUSED = "loaded", "refused"
 
+# Consecutive drops share a partition, so that a load rewrites little of the ledger and the quarantine.
+DROPS_PER_RANGE = 1000
+RANGE_PARTITIONS = 1024
+
+
+def _by_drop_range() -> Column:
+    return F.pmod(F.floor(F.col("drop_id") / DROPS_PER_RANGE), RANGE_PARTITIONS).cast("string")
+
+
 _FILE_NAME = Field("file_name", "string", required=True)
 
 FILE_LEDGER = Table(
     "raw.session_file_ledger",
-    (DROP_ID, _FILE_NAME, Field("status", "string", required=True), Field("bad_records", "bigint")),
+    (
+        DROP_ID,
+        _FILE_NAME,
+        Field("status", "string", required=True),
+        Field("bad_records", "bigint"),
+        Field("file_bytes", "bigint"),
+        Field("modified_at", "timestamp"),
+    ),
     key=("drop_id", "file_name"),
+    partition=_by_drop_range,
 )
 BAD_RECORDS = Table(
     "raw.session_bad_records",
     (DROP_ID, _FILE_NAME, Field("line_no", "bigint"), REASON, Field("record_text", "string")),
     key=("drop_id", "file_name", "line_no"),
+    partition=_by_drop_range,
 )
 
 
@@ -70,13 +91,16 @@ class ImportTables:
 def import_drops(warehouse: Warehouse, landing: str, schema: str = "raw", run_ts: datetime | None = None) -> Outcome:
     """Load each new drop in a landing folder whole, or refuse it if a file is missing or has a bad record.
 
-    Loaded drops are not read again. Refused ones are, so correcting their files is all it takes.
+    A drop is opened only if one of its files is new, or has changed since it was refused. So correcting a
+    refused file is all it takes.
     """
-    tables = ImportTables.create(warehouse, schema)
-    loaded = _with_status(warehouse.read(tables.ledger), LOADED) if warehouse.folders(tables.ledger) else None
-    text = landed_text(warehouse.spark, landing, skip=loaded)
-    with numbered_lines(text) as lines, warehouse.change(run_ts) as change:
-        counts = load_files(change, tables, lines, whole_drops=True)
+    tables, spark = ImportTables.create(warehouse, schema), warehouse.spark
+    counts = Counter({table.short_name: 0 for table in tables.by_file.values()})
+    with temporary_scratch(), warehouse.change(run_ts) as change:
+        waiting, text = _waiting(list_files(spark, landing), change.read(tables.ledger)), read_lines(spark, landing)
+        for batch in batches_of_paths(waiting, ["drop_id"]):
+            with temporary_scratch():
+                counts.update(load_files(change, tables, parse_landed(text.where(batch)), whole_drops=True))
 
     refused = _with_status(warehouse.read(tables.ledger), REFUSED).select("drop_id").distinct()
     examples = [row.drop_id for row in refused.orderBy(F.desc("drop_id")).take(EXAMPLES)]
@@ -84,21 +108,23 @@ def import_drops(warehouse: Warehouse, landing: str, schema: str = "raw", run_ts
     return report(tables.ledger.name, findings=findings, **counts)
 
 
-def load_files(change: Change, tables: ImportTables, lines: DataFrame, whole_drops: bool) -> dict[str, int]:
-    """Append the sound files among `lines` that are not loaded yet, and set the others aside.
+def load_files(change: Change, tables: ImportTables, parsed: DataFrame, whole_drops: bool) -> dict[str, int]:
+    """Append the sound files among the stored, `parsed` lines that are not loaded yet, and set the others aside.
 
     With `whole_drops`, a file loads only together with its sound partner. The ledger changes in the
     same unit as the rows, so no file can load twice. Returns the rows added to each table.
     """
-    ledger = change.read(tables.ledger)
-    waiting = without_keys_of(lines, _with_status(ledger, LOADED), FILE_KEY)
-    with staged(parse_by_position(waiting)) as parsed:
-        verdicts = _file_verdicts(parsed.rows, whole_drops)
-        change.replace(tables.ledger, delete_insert(ledger, verdicts, FILE_KEY))
-        still_bad = without_keys_of(change.read(tables.bad_records), verdicts, FILE_KEY)
-        change.replace(tables.bad_records, stack(still_bad, bad_records(parsed.rows)))
-
-        accepted = without_keys_of(parsed.rows, _with_status(change.read(tables.ledger), REFUSED), FILE_KEY)
+    stamps = [F.max(column).alias(column) for column in FILE_STAMP]
+    files = parsed.groupBy(*FILE_KEY).agg(F.count("reason").alias("bad_records"), *stamps)
+    with staged(files, ranges=F.collect_set(_by_drop_range())) as seen:
+        ranges = seen.metrics["ranges"]
+        loaded = _with_status(change.read(tables.ledger, ranges.__contains__), LOADED)
+        verdicts = _verdicts(without_keys_of(seen.rows, loaded, FILE_KEY), loaded, whole_drops)
+        bad = bad_records(parsed).join(verdicts, FILE_KEY, "left_semi")
+        change.rewrite(tables.ledger, ranges, lambda stored: delete_insert(stored, verdicts, FILE_KEY))
+        change.rewrite(tables.bad_records, ranges, lambda stored: stack(without_keys_of(stored, seen.rows, FILE_KEY), bad))
+
+        accepted = parsed.join(_with_status(verdicts, LOADED), FILE_KEY, "left_semi")
         return {
             table.short_name: change.append(table, good_records(accepted, file_name))
             for file_name, table in tables.by_file.items()
@@ -106,18 +132,21 @@ def load_files(change: Change, tables: ImportTables, lines: DataFrame, whole_dro
 
 
 def append_by_header(
-    warehouse: Warehouse, lines: DataFrame, table: Table = SESSION_CHANNELS, run_ts: datetime | None = None
+    warehouse: Warehouse, lines: DataFrame, schema: str = "raw", run_ts: datetime | None = None
 ) -> Outcome:
-    """Append channel files whose columns may be reordered or missing, leaving out only bad records."""
-    warehouse.create(table)
+    """Append the new channel files, whose columns may be reordered or missing, leaving out only bad records."""
+    tables = ImportTables.create(warehouse, schema)
     lines = lines.where(F.col("file_name") == CHANNEL_FILE)
-    with (
-        staged(header_layouts(lines, CHANNEL_FILE)) as layouts,
-        staged(parse_by_header(lines, layouts.rows), bad=F.count("reason")) as parsed,
-        warehouse.change(run_ts) as change,
-    ):
-        appended = change.append(table, good_records(parsed.rows, CHANNEL_FILE))
-    return report(table.name, rows_appended=appended, records_left_out=parsed.metrics["bad"])
+    with warehouse.change(run_ts) as change:
+        loaded = _with_status(change.read(tables.ledger), LOADED)
+        with (
+            staged(without_keys_of(header_layouts(lines, CHANNEL_FILE), loaded, FILE_KEY)) as layouts,
+            staged(parse_by_header(lines, layouts.rows), bad=F.count("reason")) as parsed,
+        ):
+            appended = change.append(tables.channels, good_records(parsed.rows, CHANNEL_FILE))
+            files = parsed.rows.groupBy(*FILE_KEY).agg(F.count("reason").alias("bad_records"))
+            change.upsert(tables.ledger, files.withColumn("status", F.lit(LOADED)), delete_insert)
+    return report(tables.channels.name, rows_appended=appended, records_left_out=parsed.metrics["bad"])
 
 
 def quarantine_bad_records(warehouse: Warehouse, lines: DataFrame, table: Table = BAD_RECORDS) -> Outcome:
@@ -140,15 +169,27 @@ def file_report(warehouse: Warehouse, schema: str = "raw") -> DataFrame:
     loaded = (warehouse.read(table).withColumn("file_name", F.lit(name)) for name, table in tables.by_file.items())
     files = stack(*loaded).groupBy(*FILE_KEY)
     counts = files.agg(F.count("*").alias("rows_loaded"), F.count_distinct("sessionid").alias("distinct_sessions"))
-    return warehouse.read(tables.ledger).join(counts, FILE_KEY, "left").fillna(0)
+    return warehouse.read(tables.ledger).drop(*FILE_STAMP).join(counts, FILE_KEY, "left").fillna(0)
+
+
+def _waiting(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files not yet loaded of each drop that has a new or changed one."""
+    files = least_per_key(session_files_among(listing), FILE_KEY, ["path"])
+    known = ledger.select(*FILE_KEY, "status", F.struct(*FILE_STAMP).alias("stamp"))
+    unloaded = files.join(known, FILE_KEY, "left").where(~F.col("status").eqNullSafe(LOADED))
+    has_news = F.bool_or(~F.struct(*FILE_STAMP).eqNullSafe(F.col("stamp"))).over(Window.partitionBy("drop_id"))
+    return unloaded.withColumn("has_news", has_news).where("has_news")
 
 
-def _file_verdicts(parsed: DataFrame, whole_drops: bool) -> DataFrame:
-    files = parsed.groupBy(*FILE_KEY).agg(F.count("reason").alias("bad_records"))
+def _verdicts(files: DataFrame, loaded: DataFrame, whole_drops: bool) -> DataFrame:
+    """The files with a `status`. A partner that was `loaded` on its own earlier counts as sound."""
     sound = F.col("bad_records") == 0
-    if whole_drops:
-        sound = F.count_if(sound).over(Window.partitionBy("drop_id")) == len(FILE_NAMES)
-    return files.withColumn("status", F.when(sound, LOADED).otherwise(REFUSED))
+    if not whole_drops:
+        return files.withColumn("status", F.when(sound, LOADED).otherwise(REFUSED))
+    is_new = F.col("status").isNull()
+    complete = F.count_if(sound | ~is_new).over(Window.partitionBy("drop_id")) == len(FILE_NAMES)
+    judged = stack(files, loaded).withColumn("status", F.when(is_new, F.when(complete, LOADED).otherwise(REFUSED)))
+    return judged.where(F.col("status").isNotNull())
 
 
 def _with_status(ledger: DataFrame, status: str) -> DataFrame:

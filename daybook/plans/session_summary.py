@@ -15,13 +15,14 @@ from daybook.analytics.sessions import (
 )
 from daybook.functions.times import date_literal
 from daybook.operators.columns import not_null, stack
+from daybook.operators.keyed import missing_rows
 from daybook.operators.skew import broadcast_if_few, lookup_join
 from daybook.plans.outcome import SKIPPED, Outcome, report
 from daybook.plans.publish import publish_checked, replace_with_unique_key
 from daybook.plans.session_import import BAD_RECORDS
 from daybook.scratch import staged
 from daybook.sources.session_files import CHANNEL_FILE, TIMESTAMP_FILE
-from daybook.sources.session_records import bad_records, good_records, parse_by_position
+from daybook.sources.session_records import bad_records, good_records
 from daybook.tables import (
     CHANNEL,
     LOADED_ON,
@@ -74,8 +75,8 @@ def publish_latest(warehouse: Warehouse, channels: DataFrame, timestamps: DataFr
     return report(LATEST_SUMMARY.name, rows_published=published, distinct_rows_set_aside=set_aside)
 
 
-def publish_from_files(warehouse: Warehouse, lines: DataFrame, schema: str) -> Outcome:
-    """Go from CSV lines to a summary in one unit, setting aside bad records and conflicting ids.
+def publish_from_files(warehouse: Warehouse, parsed: DataFrame, schema: str) -> Outcome:
+    """Go from stored, parsed CSV lines to a summary in one unit, setting aside bad records and conflicting ids.
 
     The two raw tables, both quarantine tables and the summary are all replaced, in `schema`.
     """
@@ -84,10 +85,9 @@ def publish_from_files(warehouse: Warehouse, lines: DataFrame, schema: str) -> O
         for table in (SESSION_CHANNELS, SESSION_TIMESTAMPS, SESSION_SUMMARY, BAD_RECORDS, HELD_BACK_SESSIONS)
     )
     with warehouse.change() as change:
-        with staged(parse_by_position(lines)) as parsed:
-            change.replace(channels, good_records(parsed.rows, CHANNEL_FILE))
-            change.replace(timestamps, good_records(parsed.rows, TIMESTAMP_FILE))
-            bad_count = change.replace(bad, bad_records(parsed.rows))
+        change.replace(channels, good_records(parsed, CHANNEL_FILE))
+        change.replace(timestamps, good_records(parsed, TIMESTAMP_FILE))
+        bad_count = change.replace(bad, bad_records(parsed))
         with staged(agreed_sessions(change.read(channels), change.read(timestamps))) as sessions:
             conflicts = sessions.rows.where("conflicting").select("sessionid", F.lit("conflicting").alias("reason"))
             held = change.replace(held_back, conflicts)
@@ -99,14 +99,24 @@ def publish_from_files(warehouse: Warehouse, lines: DataFrame, schema: str) -> O
 def append_load(
     warehouse: Warehouse, channels: DataFrame, timestamps: DataFrame, through: date, table: Table = INCREMENTAL_SUMMARY
 ) -> Outcome:
-    """Append the pairs completed by the rows loaded since the last call, up to `through`.
+    """Append the pairs completed by the rows that have arrived since the last call, loaded up to `through`.
 
-    The list of finished loads changes in the same unit as the rows, so a repeated load adds nothing.
+    Each finished load records its date and how many rows it had consumed, in the same unit as its pairs. So a
+    repeated load adds nothing, and rows that arrive for a finished date are noticed: that date is joined
+    again, and the pairs that the summary lacks are added. The raw tables must only ever be appended to.
     """
     ledger = f"loads/{table.name}"
-    finished = warehouse.mark(ledger, [])
-    after = date.fromisoformat(finished[-1]) if finished else None
-    if after and through <= after:
+    finished = [(date.fromisoformat(day), rows) for day, rows in warehouse.mark(ledger, [])]
+    # The calendar bounds these counts.
+    arrived = stack(channels.select("loaded_on"), timestamps.select("loaded_on")).groupBy("loaded_on").count().collect()
+
+    def rows_through(last: date) -> int:
+        return sum(rows for day, rows in arrived if day and day <= last)
+
+    after = max((day for day, rows in finished if rows == rows_through(day)), default=None)
+    reached = max((day for day, _ in finished), default=None)
+    through = max(through, reached or through)
+    if after == through:
         return report(table.name, SKIPPED)
 
     def halves(first: date | None, last: date) -> list[DataFrame]:
@@ -118,12 +128,14 @@ def append_load(
 
     new = halves(after, through)
     old = halves(None, after) if after else [half.limit(0) for half in new]
-    pairs = completed_pairs(*old, *new).withColumns(
-        {"available_on": F.greatest("who_on", "when_on"), "load_no": F.lit(len(finished) + 1)}
-    )
+    pairs = completed_pairs(*old, *new).withColumn("available_on", F.greatest("who_on", "when_on"))
+    pairs = pairs.drop("who_on", "when_on")
+    if after != reached:
+        present = warehouse.read(table).drop("load_no")
+        pairs = missing_rows(pairs, present.where(F.col("available_on") > date_literal(after)) if after else present)
     with warehouse.change() as change:
-        appended = change.append(table, pairs.drop("who_on", "when_on"))
-        change.mark(ledger, [*finished, through.isoformat()])
+        appended = change.append(table, pairs.withColumn("load_no", F.lit(len(finished) + 1)))
+        change.mark(ledger, [[day.isoformat(), rows_through(day)] for day in [*(day for day, _ in finished), through]])
     return report(table.name, rows_appended=appended)
 
 

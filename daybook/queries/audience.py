@@ -54,3 +54,8 @@ def channel_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def linked_user_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of user ids that shared session ids connect."""
     return journeys.linked_users(Inputs(spark, folder).read("user_session_channel"))
+
+
+def user_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's sessions stitched into visits that end after 30 idle minutes."""
+    return journeys.stitch_visits(*Inputs(spark, folder).sessions())

@@ -94,3 +94,16 @@ reached AS (
     UNION
     SELECT r.userid, other FROM reached r JOIN links l ON l.userid = r.member)
 SELECT userid, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY userid"""
+
+USER_VISITS = f"""
+WITH {JOINED},
+kept AS (
+    SELECT * FROM joined WHERE userid IS NOT NULL AND ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY userid, sessionid ORDER BY ts, channel NULLS FIRST) = 1),
+marked AS (
+    SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER own) > 1800000000, true) AS begins
+    FROM kept WINDOW own AS (PARTITION BY userid ORDER BY ts, sessionid))
+SELECT userid, visit_no, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS sessions,
+    max(channel) FILTER (begins) AS entry_channel
+FROM (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY userid ORDER BY ts, sessionid) AS visit_no FROM marked)
+GROUP BY ALL"""

@@ -1,11 +1,17 @@
 """Loading and inspecting the landed price feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.analytics import feed_reports
+from daybook.functions.numbers import is_finite
+from daybook.operators.keyed import greatest_per_key
 from daybook.plans.price_loads import reload_wide_bars
+from daybook.plans.price_readjust import FACTORS, readjust_history, with_factors
+from daybook.plans.snapshots import snapshot_table
 from daybook.queries.trial import RUN_TS, trial_day
 from daybook.sources.inputs import Inputs
+from daybook.sources.symbol_bars import BAR_KEY, timed_bars
 from daybook.sources.wide_downloads import symbol_slices
 from daybook.tables import DAILY_PRICES, RECENT_PRICES, STOCK_PRICES
 
@@ -62,3 +68,24 @@ def payload_inspection(spark: SparkSession, folder: str) -> DataFrame:
 def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Every close that a later fetch of the same bar revised."""
     return feed_reports.restatements(Inputs(spark, folder).read("symbol_bars"))
+
+
+def price_history_readjust(spark: SparkSession, folder: str) -> DataFrame:
+    """The recent prices on the basis of each symbol's newest fetch, with the factor that took them there."""
+    day = trial_day(spark, folder)
+    readjust_history(day.warehouse, day.inputs.read("symbol_bars"))
+    return with_factors(day.warehouse.read(RECENT_PRICES), day.warehouse.read(FACTORS))
+
+
+def declared_table_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Which close was known when: the history of the bars after a snapshot of the stored and of the fetched ones."""
+    day, history = trial_day(spark, folder), "snapshot.bar_closes"
+    sources = [
+        (day.inputs.read("recent_prices"), ["load_ts", "close"]),
+        (timed_bars(day.inputs.read("symbol_bars")), ["fetched_at", "bar_id"]),
+    ]
+    for bars, order in sources:
+        newest = greatest_per_key(bars.where(is_finite("close")).drop("open", "high", "low", "volume"), BAR_KEY, order)
+        closes = newest.select(*BAR_KEY, "close", F.col(order[0]).alias("updated_at"))
+        snapshot_table(day.warehouse, closes, BAR_KEY, "updated_at", history, deleted_at=RUN_TS)
+    return day.warehouse.read(history)

@@ -109,3 +109,28 @@ once AS (
 SELECT symbol, trade_datetime, fetched_at, lag(fetched_at) OVER bar AS previous_fetched_at,
     lag(close) OVER bar AS old_close, close AS new_close
 FROM once WINDOW bar AS (PARTITION BY symbol, trade_datetime ORDER BY fetched_at) QUALIFY old_close <> new_close"""
+
+PRICE_HISTORY_READJUST = f"""
+WITH {TIMED_BARS},
+last_fetch AS (
+    SELECT * FROM timed WHERE isfinite(close) AND close > 0 QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY symbol)),
+kept AS (SELECT symbol, trade_datetime, arg_max(close, bar_id) AS fetched FROM last_fetch GROUP BY ALL),
+factors AS (
+    SELECT symbol, median(fetched / close) AS ratio FROM recent_prices JOIN kept USING (symbol, trade_datetime)
+    WHERE isfinite(close) AND close > 0 GROUP BY symbol HAVING count(*) >= 3)
+SELECT * REPLACE (open * factor AS open, high * factor AS high, low * factor AS low, close * factor AS close)
+FROM (SELECT r.*, coalesce(ratio, 1) AS factor FROM recent_prices r LEFT JOIN factors USING (symbol))"""
+
+DECLARED_TABLE_SNAPSHOT = f"""
+WITH {TIMED_BARS},
+stored AS (
+    SELECT symbol, trade_datetime, close, load_ts AS updated_at FROM recent_prices WHERE isfinite(close)
+    QUALIFY row_number() OVER (PARTITION BY symbol, trade_datetime ORDER BY load_ts DESC NULLS LAST, close DESC) = 1),
+fetched AS (
+    SELECT symbol, trade_datetime, close, fetched_at AS updated_at FROM timed WHERE isfinite(close)
+    QUALIFY row_number() OVER (PARTITION BY symbol, trade_datetime ORDER BY fetched_at DESC, bar_id DESC) = 1)
+SELECT s.*, s.updated_at AS valid_from,
+    CASE WHEN f.updated_at IS NULL THEN {RUN_TS} WHEN f.updated_at > s.updated_at THEN f.updated_at END AS valid_to
+FROM stored s LEFT JOIN fetched f USING (symbol, trade_datetime)
+UNION ALL SELECT f.*, f.updated_at, NULL FROM fetched f LEFT JOIN stored s USING (symbol, trade_datetime)
+WHERE s.close IS NULL OR f.updated_at > s.updated_at"""

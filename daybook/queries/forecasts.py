@@ -11,7 +11,9 @@ from daybook.forecasting.robust import fit_robust_lines
 from daybook.forecasting.shared import predict_held_out
 from daybook.forecasting.smoothing import forecast_smoothed
 from daybook.forecasting.timeline import single_timeline
+from daybook.operators.columns import stack
 from daybook.plans import forecast_run
+from daybook.plans.named_models import fit_model, predict_stored
 from daybook.queries.trial import RUN_DATE, RUN_TS, trial_day, watched, watched_closes
 from daybook.sources.inputs import Inputs
 from daybook.tables import FINAL_PRICES, FORECASTS, STOCK_PRICES
@@ -111,3 +113,11 @@ def forecast_shared_model(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_channel_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Two held-out weeks of daily sessions per channel, as predicted with their weekly pattern."""
     return forecast_sessions(daily_channel_sessions(*Inputs(spark, folder).sessions()), SESSIONS_TRAINED_THROUGH)
+
+
+def forecast_any_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Traded volumes and event values, each fitted once and then predicted for 14 and for 30 days."""
+    day = trial_day(spark, folder)
+    fit_model(day.warehouse, "volume", day.inputs.read("stock_prices"), "symbol", "trade_date", "volume")
+    fit_model(day.warehouse, "event_value", day.inputs.read("events"), "user_id", "ts", "value")
+    return stack(*(predict_stored(day.warehouse, name, days) for name in ("volume", "event_value") for days in (14, 30)))

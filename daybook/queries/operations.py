@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.analytics.sketches import heavy_values, profile_columns
 from daybook.operators.columns import stack
 from daybook.plans.daily_run import run_daily
+from daybook.plans.declared_tests import declared_results
 from daybook.queries.trial import RUN_DATE, SUMMARY_CUTOFFS
 from daybook.scratch import scratch_folder
 from daybook.sources.inputs import Inputs
@@ -16,6 +17,23 @@ JOIN_KEYS = [
     ("symbol_bars", "symbol"),
 ]
 PROFILED = ["user_session_channel", "session_timestamp", "stock_prices", "recent_prices"]
+PRICE_TESTS = """
+[stock_prices]
+unique = [["symbol", "trade_date"]]
+not_null = ["close", "volume"]
+
+[recent_prices]
+unique = [["symbol", "trade_datetime"]]
+not_null = ["close", "volume"]
+
+[model_forecasts]
+unique = [["symbol", "ts", "model_name"]]
+not_null = ["predicted_close"]
+
+[symbol_bars]
+unique = [["symbol", "fetched_at", "bar_time"]]
+not_null = ["close", "volume", "bar_time"]
+"""
 
 
 def warehouse_daily_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +51,8 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, missing values and estimated distinct values in every column of the raw tables."""
     inputs = Inputs(spark, folder)
     return profile_columns({table: inputs.read(table) for table in PROFILED})
+
+
+def declared_table_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """The result of each uniqueness and not-null test declared for the price and forecast tables."""
+    return declared_results(PRICE_TESTS, Inputs(spark, folder).read)

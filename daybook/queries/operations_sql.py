@@ -22,3 +22,32 @@ FROM imported WHERE imported.target = 'session_timestamp'
 UNION ALL SELECT 'session_summary_publish', 'session_summary', count(*)
 FROM ({SESSION_SUMMARY_PUBLISH}) WHERE slot = 'live'
 UNION ALL SELECT 'session_models_snapshot', 'session_snapshot', count(*) FROM ({SESSION_MODELS_SNAPSHOT})"""
+
+
+def _unique(table: str, columns: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, 'unique' AS test_name, '{columns}' AS column_names,
+    (SELECT count(*) FROM {table}) AS rows_tested, CAST(coalesce(sum(copies), 0) AS BIGINT) AS failing_rows,
+    count(*) AS failing_keys, count(*) = 0 AS passed
+FROM (
+    SELECT count(*) AS copies FROM (SELECT {columns} FROM {table}) WHERE COLUMNS(*) IS NOT NULL
+    GROUP BY {columns} HAVING copies > 1)"""
+
+
+def _not_null(table: str, column: str) -> str:
+    nulls = f"count(*) - count({column})"
+    return f"SELECT '{table}', 'not_null', '{column}', count(*), {nulls}, NULL, {nulls} = 0 FROM {table}"
+
+
+DECLARED_TABLE_TESTS = " UNION ALL ".join(
+    [
+        _unique("stock_prices", "symbol,trade_date"),
+        _unique("recent_prices", "symbol,trade_datetime"),
+        _unique("model_forecasts", "symbol,ts,model_name"),
+        _unique("symbol_bars", "symbol,fetched_at,bar_time"),
+        *(_not_null(table, "close") for table in ("stock_prices", "recent_prices", "symbol_bars")),
+        *(_not_null(table, "volume") for table in ("stock_prices", "recent_prices", "symbol_bars")),
+        _not_null("symbol_bars", "bar_time"),
+        _not_null("model_forecasts", "predicted_close"),
+    ]
+)

@@ -12,8 +12,7 @@ from daybook.tables import STOCK_PRICES
 def price_export_sorted(spark: SparkSession, folder: str) -> DataFrame:
     """The prices exported as sorted monthly CSV folders and read back."""
     warehouse = trial_day(spark, folder).warehouse
-    export_prices(warehouse, warehouse.read(STOCK_PRICES))
-    return read_export(warehouse)
+    return read_export(spark, export_prices(warehouse.read(STOCK_PRICES), warehouse.folder.path("export")).target)
 
 
 def price_bar_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from daybook.plans.publish import staging_name
 from daybook.queries.trial import RUN_TS, trial_day
 from daybook.sources.inputs import Inputs
 from daybook.sources.session_files import content_lines
+from daybook.sources.session_records import parse_contents
 from daybook.tables import SESSION_CHANNELS, SESSION_SUMMARY
 
 INCREMENTAL_LOADS = (date(2025, 8, 31), date(2025, 9, 30), date.max)
@@ -42,8 +43,8 @@ def session_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def session_files_to_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary published straight from the files, without bad records and conflicting ids."""
     day = trial_day(spark, folder)
-    lines = content_lines(day.inputs.read("session_files"))
-    return day.warehouse.read(session_summary.publish_from_files(day.warehouse, lines, "from_files").target)
+    parsed = parse_contents(day.inputs.read("session_files"))
+    return day.warehouse.read(session_summary.publish_from_files(day.warehouse, parsed, "from_files").target)
 
 
 def session_summary_publish(spark: SparkSession, folder: str) -> DataFrame:

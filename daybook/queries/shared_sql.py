@@ -214,9 +214,8 @@ files AS (
     SELECT DISTINCT drop_id, file_name, content FROM session_files
     WHERE file_name IN ('user_session_channel.csv', 'session_timestamp.csv')),
 text_lines AS (
-    SELECT drop_id, file_name, CAST(generate_subscripts(pieces, 1) AS INTEGER) AS line_no,
-        regexp_replace(unnest(pieces), '\r$', '') AS line
-    FROM (SELECT *, string_split(content, chr(10)) AS pieces FROM files)),
+    SELECT drop_id, file_name, CAST(generate_subscripts(pieces, 1) AS INTEGER) AS line_no, unnest(pieces) AS line
+    FROM (SELECT *, string_split_regex(content, '\r?\n') AS pieces FROM files)),
 csv_lines AS (
     SELECT *, CASE WHEN regexp_full_match(line, '{_CSV_FIELD}(,{_CSV_FIELD})*') THEN list_transform(
         regexp_extract_all(line || ',', '{_CSV_FIELD},', 1),

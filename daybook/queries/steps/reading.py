@@ -9,7 +9,7 @@ from daybook.queries.trial import RUN_TS, trial_day, watched
 from daybook.sources.inputs import Inputs
 from daybook.sources.payloads import ACCEPTED, SERIES_PATH, classify_payloads, payload_bars
 from daybook.sources.session_files import FILE_KEY, content_lines
-from daybook.sources.session_records import is_header, split_lines
+from daybook.sources.session_records import is_header, parse_contents, split_lines
 from daybook.sources.symbol_bars import timed_bars, within_reach
 from daybook.sources.watchlists import only_symbols
 from daybook.sources.wide_downloads import dated_rows, layouts_by_name
@@ -27,7 +27,7 @@ def csv_strict_load(spark: SparkSession, folder: str) -> DataFrame:
     day = trial_day(spark, folder)
     tables = ImportTables.create(day.warehouse, "raw")
     with day.warehouse.change(RUN_TS) as change:
-        load_files(change, tables, content_lines(day.inputs.read("session_files")), whole_drops=False)
+        load_files(change, tables, parse_contents(day.inputs.read("session_files")), whole_drops=False)
     return loaded_records(day.warehouse)
 
 
@@ -58,4 +58,4 @@ def symbol_bars_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The price table, read by its qualified name from SQL."""
-    return trial_day(spark, folder).warehouse.sql("SELECT * FROM {raw.stock_prices}")
+    return trial_day(spark, folder).warehouse.sql("SELECT * FROM raw.stock_prices")

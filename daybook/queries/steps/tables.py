@@ -21,7 +21,7 @@ from daybook.warehouse import Table
 
 LATEST_CLOSES = """
 SELECT symbol, max(trade_date) AS trade_date, max_by(close, trade_date) AS close
-FROM {raw.stock_prices} GROUP BY symbol"""
+FROM raw.stock_prices GROUP BY symbol"""
 
 
 def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,8 +154,8 @@ def scd2_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The session history after a snapshot by timestamp that leaves vanished sessions open."""
     inputs = Inputs(spark, folder)
     history, source = inputs.read("session_snapshot"), current_sessions(*inputs.sessions())
-    ended = close_versions(history, source, "sessionid", "ts", deleted_at=None)
-    return stack(ended, open_versions(history, source, "sessionid", "ts"))
+    ended = close_versions(history, source, ["sessionid"], "ts", deleted_at=None)
+    return stack(ended, open_versions(history, source, ["sessionid"], "ts"))
 
 
 def scd2_hard_deletes(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +163,7 @@ def scd2_hard_deletes(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     still_open = inputs.read("session_snapshot").where(F.col("valid_to").isNull())
     source = current_sessions(*inputs.sessions())
-    ended = not_null(close_versions(still_open, source, "sessionid", "ts", deleted_at=RUN_TS), "valid_to")
+    ended = not_null(close_versions(still_open, source, ["sessionid"], "ts", deleted_at=RUN_TS), "valid_to")
     return without_keys_of(ended, source, ["sessionid"])
 
 

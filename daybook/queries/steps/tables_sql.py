@@ -52,10 +52,10 @@ UNION ALL SELECT * FROM batch ANTI JOIN recent_prices USING (symbol, trade_datet
 
 INCREMENTAL_UPSERT = f"""
 WITH {NEWEST_BARS}
-SELECT * EXCLUDE (fetched) FROM (SELECT *, false AS fetched FROM recent_prices UNION ALL SELECT *, true FROM newest)
-QUALIFY NOT bool_or(fetched) OVER () OR row_number() OVER (
-    PARTITION BY symbol, trade_datetime ORDER BY load_ts DESC NULLS LAST, fetched DESC, open DESC NULLS LAST,
-        high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST) = 1"""
+SELECT r.* FROM recent_prices r LEFT JOIN newest n USING (symbol, trade_datetime)
+WHERE n.load_ts IS NULL OR n.load_ts < r.load_ts
+UNION ALL SELECT n.* FROM newest n LEFT JOIN recent_prices r USING (symbol, trade_datetime)
+WHERE r.load_ts IS NULL OR n.load_ts >= r.load_ts"""
 
 LAYERED_MODELS = f"WITH {JOINED} SELECT userid, sessionid, channel, ts FROM joined"
 

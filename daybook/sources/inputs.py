@@ -29,6 +29,7 @@ SCHEMAS = {
         "valid_from timestamp_ntz, valid_to timestamp_ntz"
     ),
     "session_files": "drop_id bigint, file_name string, landed_at timestamp_ntz, content string",
+    "events": "user_id bigint, ts timestamp_ntz, value double",
 }
 
 # Datasets that are small on disk for the work of parsing them, with a column that spreads them evenly.

@@ -39,9 +39,15 @@ def series_of(document: Column) -> Column:
     return F.try_variant_get(document, SERIES_PATH, "map<string,map<string,string>>")
 
 
+def parsed_payloads(payloads: DataFrame) -> DataFrame:
+    """Each response parsed once, for storing: its `status`, and its `series` or else its unusable `payload`."""
+    parsed = classify_payloads(payloads).withColumn("series", series_of(F.col("document"))).drop("document")
+    return parsed.withColumn("payload", F.when(F.col("status") != ACCEPTED, F.col("payload")))
+
+
 def payload_entries(payloads: DataFrame) -> DataFrame:
-    """One row per series entry, as `date_key` and `fields`. Unusable responses give no rows."""
-    series = series_of(parse_document(F.col("payload")))
+    """One row per series entry of raw or `parsed_payloads`, as `date_key` and `fields`. Unusable ones give none."""
+    series = F.col("series") if "series" in payloads.columns else series_of(parse_document(F.col("payload")))
     return payloads.select("payload_id", "symbol", "fetched_at", F.explode(series).alias("date_key", "fields"))
 
 

@@ -1,41 +1,28 @@
-"""Session CSV files, from a table of file contents or from a landing folder.
+"""Session CSV files, in a table of file contents or in a landing folder.
 
-Either source becomes numbered lines (`drop_id`, `file_name`, `line_no`, `line`), which
-`session_records` parses. At any depth of a landing folder, a file is `drop_id=<n>/<file name>` or
-`drop_id=<n>.<file name>`, or is the only file in `drop_id=<n>/file_name=<file name>/`.
+At any depth of a landing folder, a file is `drop_id=<n>/<file name>` or `drop_id=<n>.<file name>`. It may
+also be the only file in a folder of such a name, or in `drop_id=<n>/file_name=<file name>/`.
 """
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial
-from pathlib import Path
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.folders import Folder
 from daybook.operators.columns import evaluate_once
-from daybook.operators.keyed import without_keys_of
-from daybook.operators.numbering import number_as_read
-from daybook.operators.workers import map_batches
-from daybook.scratch import temporary_scratch
+from daybook.operators.skew import spread_evenly
 
 CHANNEL_FILE = "user_session_channel.csv"
 TIMESTAMP_FILE = "session_timestamp.csv"
 FILE_NAMES = [CHANNEL_FILE, TIMESTAMP_FILE]
 FILE_KEY = ["drop_id", "file_name"]
+# What tells a corrected file from the one that was refused.
+FILE_STAMP = ["file_bytes", "modified_at"]
 
 LANDED_PATH = r"/drop_id=(-?[0-9]+)(?:/file_name=|[/.])([^/]+)(?:/[^/]+)?$"
-# With more drops than this waiting, the whole landing folder is read instead of naming them.
-MOST_NAMED_DROPS = 10_000
-DROPS_PER_FOLDER = 10_000
 LINES_PER_CHUNK = 10_000
 
 
 def content_lines(files: DataFrame) -> DataFrame:
-    """The numbered lines of the files in a table of contents.
+    """The lines of the files in a table of contents, as `drop_id`, `file_name`, `line_no` and `line`.
 
     Files are shuffled in chunks of lines, which drops those listed twice and shares a large one among tasks.
     """
@@ -43,89 +30,28 @@ def content_lines(files: DataFrame) -> DataFrame:
     chunks = F.posexplode(F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK)))
     line_no = F.col("chunk_no") * LINES_PER_CHUNK + F.col("index") + 1
     return (
-        evaluate_once(files.where(_is_session_file()), lines=F.split("content", "\n"))
+        evaluate_once(files.where(_is_session_file()), lines=F.split("content", "\r?\n"))
         .select(*FILE_KEY, chunks.alias("chunk_no", "chunk"))
         .dropDuplicates([*FILE_KEY, "chunk_no"])
         .select("*", F.posexplode("chunk").alias("index", "line"))
-        .select(*FILE_KEY, line_no.alias("line_no"), _without_return(F.col("line")))
+        .select(*FILE_KEY, line_no.alias("line_no"), "line")
     )
 
 
 def land_files(files: DataFrame, landing: str) -> None:
-    """Write the files in a table of contents to a landing folder, from the executors.
-
-    On a mounted file system Hadoop can start a process for every file and folder it creates, so there
-    the tasks write the files themselves.
-    """
-    distinct = files.where(_is_session_file()).select(*FILE_KEY, "content").dropDuplicates(FILE_KEY)
-    if mount := Folder(files.sparkSession, landing).mounted_path():
-        mount.mkdir(parents=True, exist_ok=True)
-        map_batches(distinct, partial(_write_files, str(mount)), "files bigint").count()
-    else:
-        distinct.write.mode("append").partitionBy(*FILE_KEY).text(landing)
-
-
-def landed_text(spark: SparkSession, landing: str, skip: DataFrame | None = None) -> DataFrame:
-    """The unnumbered lines of a landing folder, not opening drops whose files are all in `skip`."""
-    text = _with_origin(spark.read.text(landing, lineSep="\n", recursiveFileLookup=True))
-    if skip is None:
-        return text
-    drop_id, file_name = _file_key(F.col("path"))
-    listing = spark.read.load(landing, "binaryFile", recursiveFileLookup=True).select(drop_id, file_name)
-    waiting = without_keys_of(listing.where(_is_session_file()), skip, FILE_KEY)
-    drops = [row.drop_id for row in waiting.select("drop_id").distinct().take(MOST_NAMED_DROPS + 1)]
-    return text.where(drop_id.isin(drops)) if len(drops) <= MOST_NAMED_DROPS else text
-
-
-def landed_text_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Like `landed_text`, as a stream that picks up each new file once."""
-    return _with_origin(spark.readStream.text(landing, lineSep="\n", recursiveFileLookup=True))
-
-
-@contextmanager
-def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
-    """The numbered lines of `landed_text`, for the length of the block. A file landed twice counts once."""
+    """Write the files in a table of contents to a landing folder."""
+    named = files.where(_is_session_file()).select(F.concat_ws(".", *FILE_KEY).alias("drop_id"), "content")
+    distinct = spread_evenly(named, "drop_id").dropDuplicates(["drop_id"])
+    # Spark ends the content with a line break. A line feed alone would turn a last CR into part of it.
+    distinct.write.mode("append").partitionBy("drop_id").text(landing, lineSep="\r\n")
 
-    def name_files(splits: DataFrame) -> DataFrame:
-        named = splits.select("*", *_file_key(F.col("path"))).where(_is_session_file())
-        is_original = F.col("path") == F.min("path").over(Window.partitionBy(*FILE_KEY))
-        return named.withColumn("is_original", is_original).where("is_original")
 
-    with temporary_scratch():
-        lines = number_as_read(text, ["path"], ["split"], "line_no", name_files)
-        yield lines.select(*FILE_KEY, "line_no", _without_return(F.col("line")))
-
-
-def _write_files(landing: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file appears whole. One that is already there, such as from a failed attempt, is left alone."""
-    for batch in batches:
-        for drop_id, file_name, content in zip(*batch.to_pydict().values()):
-            target = Path(landing, str(drop_id // DROPS_PER_FOLDER), f"drop_id={drop_id}.{file_name}")
-            if not target.exists():
-                target.parent.mkdir(exist_ok=True)
-                draft = target.with_name(f".draft-{uuid.uuid4().hex}")
-                # Spark does not see a file of no bytes at all.
-                draft.write_bytes(content.encode() or b"\n")
-                draft.rename(target)
-        yield pa.record_batch({"files": [batch.num_rows]})
+def session_files_among(landed: DataFrame) -> DataFrame:
+    """Those rows whose `path` is a session file's, with its `drop_id` and `file_name`."""
+    drop_id, file_name = (F.regexp_extract("path", LANDED_PATH, group) for group in (1, 2))
+    named = landed.withColumns({"drop_id": drop_id.try_cast("bigint"), "file_name": file_name})
+    return named.where(_is_session_file() & F.col("drop_id").isNotNull())
 
 
 def _is_session_file() -> Column:
     return F.col("file_name").isin(FILE_NAMES)
-
-
-def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line")
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
-
-
-def _file_key(path: Column) -> list[Column]:
-    drop_id, file_name = (F.regexp_extract(path, LANDED_PATH, group) for group in (1, 2))
-    return [drop_id.try_cast("bigint").alias("drop_id"), file_name.alias("file_name")]

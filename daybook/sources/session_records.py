@@ -6,7 +6,7 @@ one row per header, so that a file without records is still seen.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.arrays import first_position
@@ -15,7 +15,17 @@ from daybook.functions.numbers import parse_integer
 from daybook.functions.text import ascii_lower
 from daybook.functions.times import parse_time
 from daybook.operators.columns import any_of, evaluate_once, not_null
-from daybook.sources.session_files import CHANNEL_FILE, FILE_KEY, TIMESTAMP_FILE
+from daybook.operators.numbering import number_as_read
+from daybook.scratch import materialize
+from daybook.sources.landing import without_return
+from daybook.sources.session_files import (
+    CHANNEL_FILE,
+    FILE_KEY,
+    FILE_STAMP,
+    TIMESTAMP_FILE,
+    content_lines,
+    session_files_among,
+)
 from daybook.tables import CHANNEL_RECORD, TIMESTAMP_RECORD
 from daybook.warehouse import Field
 
@@ -23,6 +33,8 @@ FILE_SCHEMAS = {CHANNEL_FILE: CHANNEL_RECORD, TIMESTAMP_FILE: TIMESTAMP_RECORD}
 FIELDS = {field.name: field for schema in FILE_SCHEMAS.values() for field in schema}
 PARSERS = {"bigint": parse_integer, "timestamp_ntz": parse_time}
 PARSED_COLUMNS = [*FILE_KEY, "line_no", *FIELDS, "reason", "record_text"]
+# The reader skips a byte order mark, which still counts in the size of its file.
+BYTE_ORDER_MARK_BYTES = 3
 
 
 def is_header() -> Column:
@@ -45,7 +57,53 @@ def parse_by_position(lines: DataFrame) -> DataFrame:
         for name, field in FIELDS.items()
     }
     field_count = by_file({file: len(schema) for file, schema in FILE_SCHEMAS.items()})
-    return _parse(lines, positions, field_count).select(*PARSED_COLUMNS)
+    return _parse(lines, positions, field_count).drop("line", "fields")
+
+
+def parse_contents(files: DataFrame) -> DataFrame:
+    """`parse_by_position` for a table of file contents, stored so that it can be read several times."""
+    parsed = materialize(parse_by_position(content_lines(files)))
+    return parsed.withColumns({"file_bytes": F.lit(None).cast("bigint"), "modified_at": F.lit(None).cast("timestamp")})
+
+
+def parse_landed(text: DataFrame) -> DataFrame:
+    """The same for the lines of a landing folder, with each file's `FILE_STAMP`. A file landed twice counts once.
+
+    Lines are parsed in the scan and stored once. Only then is it known which line of a file is the first,
+    and whether a CR at the end of the last one is data, because no line feed follows it.
+    """
+    line, own_file = F.col("line"), Window.partitionBy("path")
+
+    def describe_files(splits: DataFrame) -> DataFrame:
+        lacks_line_feed = (F.sum("bytes").over(own_file) - F.col("size")).isin(1, 1 - BYTE_ORDER_MARK_BYTES)
+        open_line = F.when(lacks_line_feed, F.sum("lines").over(own_file))
+        is_original = F.col("path") == F.min("path").over(Window.partitionBy("file"))
+        described = splits.withColumns({"open_line": open_line, "is_original": is_original})
+        return described.where("is_original").drop("file", "size", "bytes", "lines")
+
+    # Until they are numbered, all lines are taken for records. An empty one is kept as if it were a header.
+    as_records = session_files_among(text).withColumns(
+        {
+            "line": without_return(line),
+            "line_no": F.when(without_return(line) == "", 1).otherwise(2),
+            "line_bytes": F.octet_length(line) + 1,
+            "with_return": F.when(line.endswith("\r"), line),
+        }
+    )
+    measures = [
+        F.first(F.concat_ws("/", *FILE_KEY)).alias("file"),
+        F.first("file_bytes").alias("size"),
+        F.sum("line_bytes").alias("bytes"),
+        F.count("*").alias("lines"),
+    ]
+    parsed = parse_by_position(as_records).withColumn("is_empty", is_header())
+    numbered = number_as_read(parsed, ["path"], ["split"], "line_no", describe_files, measures)
+
+    keeps_return = F.col("line_no").eqNullSafe(F.col("open_line")) & F.col("with_return").isNotNull()
+    last = numbered.where(keeps_return).select(*FILE_KEY, *FILE_STAMP, "line_no", F.col("with_return").alias("line"))
+    others = numbered.where(~keeps_return & (is_header() | ~F.col("is_empty")))
+    others = others.withColumn("reason", F.when(~is_header(), F.col("reason")))
+    return others.select(*PARSED_COLUMNS, *FILE_STAMP).unionByName(parse_by_position(last))
 
 
 def header_layouts(lines: DataFrame, file_name: str) -> DataFrame:

@@ -8,7 +8,7 @@ per symbol or a pass per download.
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -120,13 +120,26 @@ def fill_adjusted_close(bars: DataFrame, unadjusted: DataFrame) -> DataFrame:
     return flagged.withColumn("adj_close", adjusted).select(*bars.columns)
 
 
+def download_bars(downloads: DataFrame, rows: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Each download's clean bars: per symbol and date, its first row with a close.
+
+    The cells are read once. Reduced to one row per date, a series is short enough for the window that
+    decides whether the close stands in for its adjusted close.
+    """
+    series = ["download_id", "fetched_at", "symbol"]
+    cells = cells_in_range(downloads, rows, lookback_days).withColumn("is_adjusted", F.col("adj_close") != BLANK_CELL)
+    first = F.min(F.when(F.col("close").isNotNull(), F.struct("row_no", *MEASURES))).alias("first")
+    days = typed_measures(cells).groupBy(*series, "trade_date").agg(first, F.count_if("is_adjusted").alias("filled"))
+    flagged = days.withColumn("filled", F.max("filled").over(Window.partitionBy(*series)))
+    bars = not_null(flagged, "first").select(*series, "trade_date", "filled", "first.*")
+    adjusted = F.when(F.col("filled") > 0, F.col("adj_close")).otherwise(F.col("close"))
+    return bars.withColumn("adj_close", adjusted).drop("filled", "row_no")
+
+
 def daily_bars(downloads: DataFrame, rows: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """One clean bar per symbol and date: the first with a close in the newest download that has one."""
-    cells = cells_in_range(downloads, rows, lookback_days)
-    candidates = not_null(typed_measures(cells), "close").withColumn("earliness", F.bitwise_not("row_no"))
-    precedence = ["fetched_at", "download_id", "earliness"]
-    winners = greatest_per_key(candidates.drop("row_no"), ["symbol", "trade_date"], precedence)
-    return fill_adjusted_close(winners, unadjusted_series(cells)).drop("download_id", "earliness")
+    """One clean bar per symbol and date, from the newest download that has one."""
+    bars = download_bars(downloads, rows, lookback_days)
+    return greatest_per_key(bars, ["symbol", "trade_date"], ["fetched_at", "download_id"]).drop("download_id")
 
 
 def symbol_slices(downloads: DataFrame, rows: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from daybook.functions.numbers import is_finite, is_positive
 from daybook.operators.columns import stack
 from daybook.operators.keyed import delete_insert, newest_wins, unseen
 from daybook.plans.price_loads import rejected_payloads_table
-from daybook.scratch import staged
-from daybook.sources.payloads import ACCEPTED, classify_payloads, payload_bars
+from daybook.scratch import materialize, stage
+from daybook.sources.payloads import ACCEPTED, parsed_payloads, payload_bars
 from daybook.sources.symbol_bars import complete_bars, timed_bars
 from daybook.sources.watchlists import only_symbols
 from daybook.streaming.sink import StreamJob
@@ -85,9 +85,10 @@ def ingest_payloads(warehouse: Warehouse, payloads: DataFrame) -> StreamJob:
     warehouse.create(ACCUMULATED_PRICES, DEAD_LETTERS)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.upsert(ACCUMULATED_PRICES, payload_bars(batch), newest_wins("fetched_at", "payload_id"))
-        rejected = classify_payloads(batch).where(F.col("status") != ACCEPTED)
-        change.append(DEAD_LETTERS, rejected.withColumnRenamed("status", "reason").drop("document"))
+        parsed = materialize(parsed_payloads(batch))
+        change.upsert(ACCUMULATED_PRICES, payload_bars(parsed), newest_wins("fetched_at", "payload_id"))
+        rejected = parsed.where(F.col("status") != ACCEPTED)
+        change.append(DEAD_LETTERS, rejected.withColumnRenamed("status", "reason").drop("series"))
 
     return StreamJob(warehouse, ACCUMULATED_PRICES.name, payloads, apply)
 
@@ -95,23 +96,23 @@ def ingest_payloads(warehouse: Warehouse, payloads: DataFrame) -> StreamJob:
 def alert_on_misses(warehouse: Warehouse, bars: DataFrame, tolerance: float = ALERT_TOLERANCE) -> StreamJob:
     """Keep one alert per stored forecast that an incoming close misses by more than `tolerance`.
 
-    Each batch meets the forecasts as they are stored at that time. The breaching bars are remembered
-    by month, so that a redelivered one is not counted again.
+    Each batch meets the forecasts of its own months, as they are stored at that time. The breaching bars
+    are remembered by month, so that a redelivered one is not counted again.
     """
     warehouse.create(FORECASTS, BREACHES, ALERTS)
     predicted = F.col("predicted_close")
 
     def apply(change: Change, batch: DataFrame) -> None:
-        usable = change.read(FORECASTS).where(is_positive(predicted)).select(*FORECASTS.key, predicted)
+        arrived = stage(batch, months=F.collect_set(FORECASTS.partition()))
+        in_batch = arrived.metrics["months"].__contains__
+        usable = change.read(FORECASTS, in_batch).where(is_positive(predicted)).select(*FORECASTS.key, predicted)
         # Nothing follows this join before the write, so adaptive execution can split a hot bar.
-        compared = batch.join(usable, ["symbol", "ts"])
-        misses = compared.where(F.abs(F.col("close") - predicted) > tolerance * predicted)
-        with staged(misses, months=F.collect_set(BREACHES.partition())) as found:
-            known = change.read(BREACHES, lambda month: month in found.metrics["months"])
-            new = unseen(found.rows.distinct(), known, BREACHES.key)
-            change.append(BREACHES, new.select(*BREACHES.columns))
-            firsts = {name: f"first_{name}" for name in ("fetched_at", "bar_id", "close")}
-            change.upsert(ALERTS, new.withColumnsRenamed(firsts).withColumn("breaches", F.lit(1)), _add_alerts)
+        compared = arrived.rows.join(usable, ["symbol", "ts"])
+        misses = materialize(compared.where(F.abs(F.col("close") - predicted) > tolerance * predicted))
+        new = materialize(unseen(misses.distinct(), change.read(BREACHES, in_batch), BREACHES.key))
+        change.append(BREACHES, new.select(*BREACHES.columns))
+        firsts = {name: f"first_{name}" for name in ("fetched_at", "bar_id", "close")}
+        change.upsert(ALERTS, new.withColumnsRenamed(firsts).withColumn("breaches", F.lit(1)), _add_alerts)
 
     closes = timed_bars(bars.where(is_finite("close"))).select(
         "symbol", F.col("trade_datetime").cast("date").alias("ts"), "fetched_at", "bar_id", "close"

@@ -1,10 +1,12 @@
 """Streams of sessions.
 
 Rows count however late they come, so no stream has a watermark. Those that work per session keep
-their past in warehouse tables, because Spark's state would tie a hot id to one task for good. A batch
-scans those tables, and shuffles them only if it is too large to broadcast.
+their past in warehouse tables, because Spark's state would tie a hot id to one task for good. Those
+tables are bucketed by id: a batch reads only the buckets of its ids, once, and keeps the rows of those ids.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +18,20 @@ from daybook.operators.history import chain_versions
 from daybook.operators.keyed import delete_insert, unseen
 from daybook.operators.periods import block_of, united_periods
 from daybook.operators.quality import null_rows
-from daybook.operators.skew import lookup_join
+from daybook.operators.skew import broadcast_if_few
 from daybook.plans.session_import import ImportTables, load_files
-from daybook.sources.session_files import content_lines, landed_text_stream, numbered_lines
+from daybook.scratch import Staged, materialize, stage
+from daybook.sources.landing import stream_lines
+from daybook.sources.session_records import parse_contents, parse_landed
 from daybook.streaming.sink import StreamJob
 from daybook.tables import CHANNEL, LOADED_ON, SESSION_SUMMARY, SESSIONID, TS, USERID, VALID_TO
 from daybook.warehouse import Change, Field, Table, Warehouse
-from daybook.warehouse.table import by_month
+from daybook.warehouse.table import by_hash, by_month
 
 # Twelve blocks of sixty hours are thirty days.
 BLOCKS_PER_PARTITION = 12
+SESSION_BUCKETS_SETTING = "spark.daybook.sessionBuckets"
+DEFAULT_SESSION_BUCKETS = 32
 
 
 def _by_blocks() -> Column:
@@ -52,6 +58,7 @@ HOURLY_COUNTS = Table(
     key=("hour_start", "channel"),
     partition=by_month("hour_start"),
 )
+HOURLY_CHANNELS = Table(f"{HOURLY_COUNTS.name}_channels", (USERID, SESSIONID, CHANNEL))
 HOURLY_MEMBERS = Table(
     f"{HOURLY_COUNTS.name}_members",
     (CHANNEL, Field("block", "int", required=True), USERID, Field("sessionid", "string"), Field("mask", "bigint")),
@@ -68,7 +75,6 @@ TIMESTAMP_HISTORY = Table(
         Field("first_loaded_on", "date"),
     ),
     key=("sessionid", "valid_from"),
-    partition=by_month("valid_from"),
 )
 
 
@@ -77,7 +83,7 @@ def load_listed_files(warehouse: Warehouse, files: DataFrame, schema: str = "raw
     tables = ImportTables.create(warehouse, schema)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        load_files(change, tables, content_lines(batch), whole_drops=False)
+        load_files(change, tables, parse_contents(batch), whole_drops=False)
 
     return StreamJob(warehouse, f"{schema}.listed_session_files", files, apply)
 
@@ -87,10 +93,9 @@ def load_landed_files(warehouse: Warehouse, landing: str, schema: str = "raw") -
     tables = ImportTables.create(warehouse, schema)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        with numbered_lines(batch) as lines:
-            load_files(change, tables, lines, whole_drops=False)
+        load_files(change, tables, parse_landed(batch), whole_drops=False)
 
-    return StreamJob(warehouse, f"{schema}.landed_session_files", landed_text_stream(warehouse.spark, landing), apply)
+    return StreamJob(warehouse, f"{schema}.landed_session_files", stream_lines(warehouse.spark, landing), apply)
 
 
 def drop_redeliveries(warehouse: Warehouse, channels: DataFrame) -> StreamJob:
@@ -114,15 +119,15 @@ def drop_redeliveries(warehouse: Warehouse, channels: DataFrame) -> StreamJob:
 
 def join_sessions(warehouse: Warehouse, channels: DataFrame, timestamps: DataFrame) -> StreamJob:
     """Append each pair of rows to the summary as soon as its second half arrives, on either stream."""
-    warehouse.create(LIVE_SUMMARY, JOINED_CHANNELS, JOINED_TIMESTAMPS)
+    warehouse.create(LIVE_SUMMARY)
+    stores = bucketed(warehouse, JOINED_CHANNELS), bucketed(warehouse, JOINED_TIMESTAMPS)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        new_channels = channel_model(batch.where("is_channel"))
-        new_timestamps = timestamp_model(batch.where(~F.col("is_channel")))
-        earlier = change.read(JOINED_CHANNELS), change.read(JOINED_TIMESTAMPS)
-        change.append(LIVE_SUMMARY, completed_pairs(*earlier, new_channels, new_timestamps))
-        change.append(JOINED_CHANNELS, new_channels)
-        change.append(JOINED_TIMESTAMPS, new_timestamps)
+        new = channel_model(batch.where("is_channel")), timestamp_model(batch.where(~F.col("is_channel")))
+        sessions = _sessions_in(batch, stores[0])
+        change.append(LIVE_SUMMARY, completed_pairs(*(_stored_rows(change, store, sessions) for store in stores), *new))
+        for store, rows in zip(stores, new):
+            change.append(store, rows)
 
     halves = stack(
         channel_model(channels).withColumn("is_channel", F.lit(True)),
@@ -135,12 +140,16 @@ def count_hourly(warehouse: Warehouse, channels: DataFrame, timestamps: DataFram
     """Keep exact sessions and users per hour and channel, from a stream of timestamps and stored channels.
 
     Who was seen in which hours is appended as bit masks. A batch recounts only the blocks of hours
-    that it falls in. `channels` is read as it was when the stream started.
+    that it falls in. `channels` is read once, into a bucketed lookup, when the stream starts.
     """
     warehouse.create(HOURLY_COUNTS, HOURLY_MEMBERS)
+    lookup = bucketed(warehouse, HOURLY_CHANNELS)
+    with warehouse.change() as change:
+        change.replace(lookup, channel_model(channels).distinct())
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.append(HOURLY_MEMBERS, members(activity(channels, batch, hour_number), "channel"))
+        known = _stored_rows(change, lookup, _sessions_in(batch, lookup))
+        change.append(HOURLY_MEMBERS, members(activity(known, batch, hour_number), "channel"))
         # The calendar bounds these two sets: a year has 146 blocks.
         in_batch = batch.select(block_of(hour_number(F.col("ts"))))
         blocks, labels = in_batch.agg(F.collect_set("block"), F.collect_set(_by_blocks())).first()
@@ -155,21 +164,40 @@ def count_hourly(warehouse: Warehouse, channels: DataFrame, timestamps: DataFram
 def version_timestamps(warehouse: Warehouse, timestamps: DataFrame) -> StreamJob:
     """Keep one version per session and time, fitting late times in between the existing versions.
 
-    Only the sessions in a batch are chained again, and only the months with a changed version rewritten.
+    Only the sessions in a batch are chained again, and only the buckets with a changed version rewritten.
     """
-    warehouse.create(TIMESTAMP_HISTORY)
+    history = bucketed(warehouse, TIMESTAMP_HISTORY)
     columns = ["sessionid", "valid_from", "first_loaded_on"]
 
     def apply(change: Change, batch: DataFrame) -> None:
-        sessions = batch.select("sessionid").distinct()
-        affected = lookup_join(change.read(TIMESTAMP_HISTORY), sessions, ["sessionid"])
+        affected = _stored_rows(change, history, _sessions_in(batch, history))
         versions = chain_versions(stack(affected.select(*columns), batch), "sessionid", "first_loaded_on")
-        change.upsert(TIMESTAMP_HISTORY, unseen(versions, affected, TIMESTAMP_HISTORY.columns), delete_insert)
+        change.upsert(history, unseen(versions, affected, history.columns), delete_insert)
 
     dated = not_null(timestamps, "sessionid", "ts").select("sessionid", "ts", "loaded_on").toDF(*columns)
     return StreamJob(warehouse, TIMESTAMP_HISTORY.name, dated, apply)
 
 
+def bucketed(warehouse: Warehouse, table: Table) -> Table:
+    """The table partitioned by session id, created if absent. A warehouse keeps its first number of buckets."""
+    wanted = int(warehouse.spark.conf.get(SESSION_BUCKETS_SETTING, str(DEFAULT_SESSION_BUCKETS)))
+    buckets = warehouse.mark(SESSION_BUCKETS_SETTING, wanted)
+    with warehouse.change() as change:
+        change.mark(SESSION_BUCKETS_SETTING, buckets)
+        change.create(table)
+    return replace(table, partition=by_hash("sessionid", buckets))
+
+
+def _sessions_in(batch: DataFrame, table: Table) -> Staged:
+    return stage(batch.select("sessionid").distinct(), buckets=F.collect_set(table.partition()))
+
+
+def _stored_rows(change: Change, table: Table, sessions: Staged) -> DataFrame:
+    """Nothing follows this join before the write, so adaptive execution can split a hot id."""
+    stored = change.read(table, set(sessions.metrics["buckets"]).__contains__)
+    return materialize(stored.join(broadcast_if_few(sessions.rows, sessions.count), "sessionid", "left_semi"))
+
+
 def _replace_hours(stored: DataFrame, batch: DataFrame, _key: list[str]) -> DataFrame:
     """Whole hours are recounted, so whole hours are replaced, the null channel included."""
     return delete_insert(stored, batch, ["hour_start"])

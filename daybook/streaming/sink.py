@@ -26,7 +26,8 @@ class StreamJob:
 
     Spark repeats a batch that was cut short. The batch's number is published in the same unit as its
     rows, so a repeat is recognised and writes nothing. The stream's checkpoint lies in the warehouse,
-    as those numbers only mean something together with it.
+    as those numbers only mean something together with it. The small folders that batches leave are merged
+    as they add up.
 
     A `stateful` stream aggregates, and its batches hold the groups that were updated.
     """
@@ -61,4 +62,6 @@ class StreamJob:
             if batch_id > self.warehouse.mark(progress, -1):
                 with self.warehouse.change() as change:
                     self.apply(change, batch)
+                    for table in change.changed_tables():
+                        change.compact(table)
                     change.mark(progress, batch_id)

@@ -104,7 +104,7 @@ SESSION_SUMMARY = Table("analytics.session_summary", (USERID, SESSIONID, CHANNEL
 OPEN_VERSIONS = "open"
 
 
-def _open_or_closed() -> Column:
+def open_or_closed() -> Column:
     return F.when(F.col("valid_to").isNull(), OPEN_VERSIONS).otherwise("closed")
 
 
@@ -112,5 +112,5 @@ SESSION_SNAPSHOT = Table(
     "snapshot.session_snapshot",
     (*SESSION_SUMMARY.fields, VALID_FROM, VALID_TO),
     key=("sessionid", "valid_from"),
-    partition=_open_or_closed,
+    partition=open_or_closed,
 )

@@ -7,10 +7,12 @@ that make retries safe, and readers of the earlier folders are not disturbed.
 """
 
 import threading
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
-from types import SimpleNamespace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,10 +21,12 @@ from pyspark.sql import functions as F
 from daybook.folders import Folder, NewFolder
 from daybook.functions.times import utc_now
 from daybook.scratch import staged
+from daybook.warehouse.catalog import run_sql, sql_name
 from daybook.warehouse.table import ConstraintViolation, Table, quoted
 from daybook.warehouse.versions import State, Versions
 
 PARTITION_COLUMN = "in_partition"
+MOST_FOLDERS = 16
 
 PartitionFilter = Callable[[str], bool]
 
@@ -58,17 +62,12 @@ class Warehouse:
         """A table or view as published now. `partitions` may skip folders by label; it filters no rows."""
         state = self._current()
         if isinstance(table, str) and table in state["views"]:
-            return self.sql(state["views"][table])
+            return run_sql(self.spark, state, f"TABLE {sql_name(table)}")
         return _read(self.spark, _entry(state, table), partitions)
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL in which a table is written in braces, as in `SELECT * FROM {raw.stock_prices}`."""
-        schemas: dict[str, SimpleNamespace] = {}
-        for name in [*self.tables(), *self.views()]:
-            if f"{{{name}}}" in query:
-                schema, _, table = name.partition(".")
-                setattr(schemas.setdefault(schema, SimpleNamespace()), table, self.read(name))
-        return self.spark.sql(query, **schemas)
+        """Run Spark SQL, with every published table and view in Spark's catalog under its own name."""
+        return run_sql(self.spark, self._current(), query)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The progress mark last published under `name`."""
@@ -185,6 +184,26 @@ class Change:
                 self.rewrite(table, ready.metrics["labels"], lambda stored: combine(stored, ready.rows, key))
             return ready.count
 
+    def compact(self, name: str, most_folders: int = MOST_FOLDERS) -> int:
+        """Merge the small folders of each partition that has too many, and return the rows rewritten.
+
+        A folder that outweighs all smaller ones together is left alone, so old rows are rarely written again.
+        """
+        by_label, rewritten = defaultdict(list), 0
+        for path, label in _entry(self.state, name)["folders"].items():
+            by_label[label].append(path)
+        for label, paths in by_label.items():
+            if len(paths) > most_folders:
+                entry, small = _entry(self.state, name), self._small(paths, most_folders // 2)
+                rows = _read(self._warehouse.spark, entry | {"folders": dict.fromkeys(small)}, None)
+                table = replace(Table.shaped_like(name, rows), partition=partial(F.lit, label) if label else None)
+                kept = {path: own for path, own in entry["folders"].items() if path not in small}
+                rewritten += self._write(table, rows.hint("rebalance"), kept)
+        return rewritten
+
+    def changed_tables(self) -> list[str]:
+        return [name for name, entry in self.state["tables"].items() if entry != self._before["tables"].get(name)]
+
     def new_folder(self, name: str) -> NewFolder:
         """A fresh folder under `name` in the warehouse, removed again if this change fails."""
         self._made.append(NewFolder(self._warehouse.spark, self._warehouse.folder.path(name)))
@@ -203,6 +222,12 @@ class Change:
             raise ValueError(f"{table.name} is stored with other columns: {entry['columns']}")
         return entry["folders"]
 
+    def _small(self, paths: list[str], most_spared: int) -> set[str]:
+        sized = sorted((Folder(self._warehouse.spark, path).size(), path) for path in paths)
+        while len(paths) - len(sized) < most_spared and 2 * sized[-1][0] > sum(size for size, _ in sized):
+            sized.pop()
+        return {path for _, path in sized}
+
     def _point(self, table: Table, folders: dict[str, str | None]) -> None:
         self.state["tables"][table.name] = {"columns": _columns(table), "folders": folders}
 

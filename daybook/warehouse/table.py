@@ -93,6 +93,11 @@ def by_month(column: str) -> Callable[[], Column]:
     return lambda: iso_month(F.col(column))
 
 
+def by_hash(column: str, buckets: int) -> Callable[[], Column]:
+    """Partition into a fixed number of buckets by a column's hash."""
+    return lambda: F.pmod(F.xxhash64(column), buckets).cast("string")
+
+
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,42 +1,21 @@
 """Looking after a warehouse that has been written to for a long time."""
 
-from collections import Counter
-from dataclasses import replace
-from functools import partial
-
-from pyspark.sql import functions as F
-
-from daybook.warehouse.store import Warehouse
-from daybook.warehouse.table import Table
-
-MOST_FOLDERS = 16
-# Each export has a folder under this one, and a mark of the same name that holds its current location.
-EXPORTS = "exports"
+from daybook.warehouse.store import MOST_FOLDERS, Warehouse
 
 
 def compact(warehouse: Warehouse, name: str, most_folders: int = MOST_FOLDERS) -> int:
-    """Rewrite the partitions of a table that appends have spread over too many folders; returns their rows."""
-    folder_counts = Counter(warehouse.folders(name).values())
-    # Rows without a partition could belong to any, so while there are some, only they are gathered.
-    labels = [None] if None in folder_counts else list(folder_counts)
-    shape, rewritten = Table.shaped_like(name, warehouse.read(name)), 0
+    """Publish `Change.compact` of one table. Streams do this for their tables themselves."""
     with warehouse.change() as change:
-        for label in labels:
-            if folder_counts[label] > most_folders:
-                table = replace(shape, partition=partial(F.lit, label)) if label else shape
-                rewritten += change.rewrite(table, [label], lambda rows: rows.hint("rebalance"))
-    return rewritten
+        return change.compact(name, most_folders)
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The data folders that no table or export uses any more, or never did because a run was killed.
+    """The data folders that no table uses any more, or never did because a run was killed.
 
     Nothing is deleted here, as a reader that began earlier may still be in them and a running job may
     be about to publish one. Remove those that are older than the longest job.
     """
-    exports = [f"{EXPORTS}/{name}" for name in warehouse.folder.names(EXPORTS)]
     live = {path for table in warehouse.tables() for path in warehouse.folders(table)}
-    live.update(filter(None, map(warehouse.mark, exports)))
     partly_live = {path.rpartition("/")[0] for path in live}
 
     def unused_under(name: str) -> list[str]:
@@ -48,5 +27,5 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
                 found += unused_under(entry) if path in partly_live else [path]
         return found
 
-    parents = [table.replace(".", "/") for table in warehouse.tables()] + exports
+    parents = [table.replace(".", "/") for table in warehouse.tables()]
     return [path for parent in parents for path in unused_under(parent)]

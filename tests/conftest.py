@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from daybook.cli import main
 from daybook.scratch import SHARED_FOLDER_SETTING
 from daybook.session import build_session
 from daybook.warehouse import Warehouse
@@ -28,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -52,6 +55,17 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def run(warehouse: Warehouse, capsys: pytest.CaptureFixture) -> Callable[..., tuple[int, str]]:
+    """Run a command on the test's warehouse, giving its exit status and what it printed."""
+
+    def command(name: str, *options: object) -> tuple[int, str]:
+        status = main([name, "--warehouse", warehouse.folder.location, *map(str, options)])
+        return status, capsys.readouterr().out
+
+    return command
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from daybook.folders import Folder
 from daybook.operators.skew import HOT_KEY_ROWS_SETTING
 from daybook.sources.inputs import SCHEMAS
 
@@ -48,6 +50,10 @@ def write_inputs(folder: Path, **datasets: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def local_path(folder: Folder) -> Path:
+    return Path(folder.location.removeprefix("file:"))
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the input datasets as views."""
     with duckdb.connect() as connection:
@@ -89,6 +95,12 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task makes. All columns are read, or Spark would drop joins."""
+    sizes = Counter(result.select(F.spark_partition_id(), "*").toArrow().column(0).to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

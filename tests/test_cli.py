@@ -1,25 +1,12 @@
 import json
 from datetime import datetime
 
-import pytest
-
 from daybook.cli import main
 from daybook.streaming.prices import LIVE_BARS
 from daybook.tables import FORECASTS, SESSION_SNAPSHOT, SESSION_SUMMARY
 from tests.support import rows_of
 
 
-@pytest.fixture
-def run(warehouse, capsys):
-    """Run a command on the test's warehouse, giving its exit status and what it printed."""
-
-    def command(name, *options):
-        status = main([name, "--warehouse", warehouse.folder.location, *map(str, options)])
-        return status, capsys.readouterr().out
-
-    return command
-
-
 def test_from_landed_files_to_summary_and_history(warehouse, run, tmp_path):
     drop = tmp_path / "landing" / "drop_id=1"
     drop.mkdir(parents=True)
@@ -31,6 +18,8 @@ def test_from_landed_files_to_summary_and_history(warehouse, run, tmp_path):
     assert (status, json.loads(printed)["findings"][0]) == (1, "sessionid='a' occurs 2 times")
     assert warehouse.read(SESSION_SUMMARY).isEmpty()
     assert run("publish-summary", "--latest-wins")[0] == 0
+    join = "SELECT u.*, s.ts FROM raw.user_session_channel u JOIN RAW.SESSION_TIMESTAMP s ON u.sessionId = s.sessionId"
+    assert json.loads(run("publish", "--table", "analytics.pairs", "--sql", join)[1])["counts"] == {"rows_built": 2}
 
     for command in ("extend-summary", "backfill-history"):
         assert not warehouse.read(json.loads(run(command)[1])["target"]).isEmpty()
@@ -40,7 +29,7 @@ def test_from_landed_files_to_summary_and_history(warehouse, run, tmp_path):
     assert rows_of(warehouse.read(SESSION_SNAPSHOT)) == [(2, "a", "ads", *[datetime(2025, 1, 1)] * 2, None)]
 
 
-def test_price_jobs_take_their_settings_from_options(warehouse, run, awkward_folder):
+def test_price_jobs_take_their_settings_from_options(warehouse, run, awkward_folder, tmp_path):
     inputs = ("--inputs", awkward_folder)
     run("daily", *inputs, "--run-date", "2025-10-01", "--jobs", "wide_bars_upsert")
     run("refresh-series", *inputs, "--table", "other.series")
@@ -52,7 +41,7 @@ def test_price_jobs_take_their_settings_from_options(warehouse, run, awkward_fol
     assert warehouse.read(FORECASTS).where("symbol = 'LINE'").count() == 3
     for table in ("other.series", "other.stock_prices", "other.recent", LIVE_BARS):
         assert not warehouse.read(table).isEmpty()
-    assert "/exports/" in json.loads(run("export")[1])["target"]
+    assert run("export", "--path", tmp_path / "export")[0] == 0 and list(tmp_path.glob("export/folder=*/*.csv"))
     assert json.loads(run("status")[1])["jobs"]["wide_bars_upsert"]["run_date"] == "2025-10-01"
 
 
@@ -60,7 +49,7 @@ def test_sql_can_be_published_restored_and_selected(run):
     for number in (41, 42):
         run("publish", "--table", "analytics.answer", "--sql", f"SELECT {number} AS n", "--primary-key", "n")
     run("restore", "--table", "analytics.answer")
-    assert "41" in run("select", "--sql", "SELECT n FROM {analytics.answer}")[1]
+    assert "41" in run("select", "--sql", "SELECT n FROM analytics.answer")[1]
 
 
 def test_named_queries_can_be_listed_and_written_out(spark, awkward_folder, tmp_path, capsys):

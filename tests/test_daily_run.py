@@ -37,6 +37,15 @@ def test_a_restart_does_only_the_unfinished_jobs_and_ends_the_same(spark, wareho
     assert statuses(warehouse) == [DONE, DONE, DONE, DONE, DONE, REFUSED, DONE]
 
 
+def test_resuming_an_earlier_date_redoes_nothing(spark, warehouse, awkward_folder, monkeypatch):
+    refresh = Mock(wraps=daily_run.refresh_daily_prices)
+    monkeypatch.setattr(daily_run, "refresh_daily_prices", refresh)
+    for run_date in (RUN_DATE, RUN_DATE + timedelta(days=1), RUN_DATE):
+        inputs = Inputs(spark, awkward_folder)
+        daily_run.run_daily(inputs, warehouse.folder.location, run_date, jobs=["json_series_full_refresh"])
+    assert refresh.call_count == 2
+
+
 def test_a_job_runs_once_per_date(spark, warehouse, awkward_folder):
     def folders_after(run_date):
         inputs = Inputs(spark, awkward_folder)

@@ -2,11 +2,13 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.forecasting import trend
 from daybook.plans.forecast_run import ForecastSettings, UnfittedSeries, merge_forecasts, model_table, run_forecast
+from daybook.plans.named_models import predict_stored
 from daybook.plans.outcome import SKIPPED
 from daybook.queries.forecasts import forecast_daily_run
 from daybook.tables import FINAL_PRICES, FORECASTS, STOCK_PRICES
@@ -81,13 +83,35 @@ def test_a_skipped_or_failed_run_leaves_every_table_alone(forecast, monkeypatch)
     assert published(forecast) == before
 
 
-def test_the_default_method_starts_from_the_last_close_unless_that_is_a_bad_tick(warehouse):
+@pytest.mark.parametrize(("method", "after_tick"), [(trend.DAMPED_DRIFT, 100), (trend.DESPIKED_DRIFT, 10)])
+def test_a_forecast_starts_from_the_last_close_unless_told_to_doubt_it(warehouse, method, after_tick):
     steady = dict.fromkeys(range(200), 10.0)
     split = steady | dict.fromkeys(range(150, 200), 5.0)
     add_closes(warehouse, {"FLAT": steady, "TICK": steady | {200: 100.0}, "SPLIT": split})
-    run_forecast(warehouse, "FLAT,TICK,SPLIT", ForecastSettings(datetime(2024, 8, 1), horizon_days=1))
+    run_forecast(warehouse, "FLAT,TICK,SPLIT", ForecastSettings(datetime(2024, 8, 1), horizon_days=1, method=method))
     first = {symbol: value for symbol, _, value in predictions(warehouse)}
-    assert first == {"FLAT": 10, "SPLIT": pytest.approx(5, rel=0.01), "TICK": pytest.approx(10, rel=0.2)}
+    assert first == {"FLAT": 10, "SPLIT": pytest.approx(5, rel=0.01), "TICK": pytest.approx(after_tick, rel=0.2)}
+
+
+def test_a_fall_on_the_last_day_is_followed_by_default(warehouse):
+    add_closes(warehouse, {"FALL": dict.fromkeys(range(200), 100.0) | {200: 70.0}})
+    run_forecast(warehouse, "FALL", ForecastSettings(datetime(2024, 8, 1), horizon_days=1))
+    assert predictions(warehouse)[0][2] == pytest.approx(70, rel=0.01)
+    assert predict_stored(warehouse, "PRICE_FORECASTER", 40).count() == 40
+
+
+def test_the_errors_of_a_steep_and_nearly_exact_line_do_not_cancel(spark):
+    days = np.arange(250)
+    closes = np.round(600_000 + 333.3333 * days, 2)
+    squared_error = ((closes - np.polyval(np.polyfit(days, closes, 1), days)) ** 2).sum()
+    rows = [("A", date(2024, 1, 1) + timedelta(int(day)), close) for day, close in zip(days, closes)]
+    training = frame(spark, "symbol string, trade_date date, close double", rows)
+    model = trend.fit_models(training, training.select("symbol").distinct()).first()
+    assert model.rmse == pytest.approx((squared_error / 250) ** 0.5, rel=1e-5)
+    band = trend.predict_with_intervals(training, 1).first()
+    leverage = 1 / 250 + (250 - days.mean()) ** 2 / (250 * days.var())
+    margin = 1.96 * (squared_error / 248 * (1 + leverage)) ** 0.5
+    assert band.upper_bound - band.predicted_close == pytest.approx(margin, rel=1e-5)
 
 
 def test_first_predictions_stay_near_the_last_close(spark, sample_folder):

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import accumulate
 from random import Random
+from statistics import median
 
 import pytest
 from hypothesis import given, settings
@@ -15,11 +16,11 @@ from daybook.operators.columns import stack
 from daybook.operators.components import link_to_smallest
 from daybook.operators.history import close_versions, open_versions
 from daybook.operators.intervals import lookup_as_of
-from daybook.operators.ordered import with_neighbours, with_running
+from daybook.operators.ordered import medians, with_neighbours, with_running
 from daybook.operators.periods import pack_periods, unpack_periods
 from daybook.operators.series import map_series
 from daybook.operators.trailing import with_trailing_range
-from tests.support import CLUSTER_LIKE, assert_same_rows, frame, rows_of
+from tests.support import CLUSTER_LIKE, assert_same_rows, final_plan, frame, largest_share, rows_of
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 NOTED = "k string, v int, note string"
@@ -69,8 +70,8 @@ def snapshot(spark, history, source, deleted_at):
     columns = "k string, v string, ts timestamp_ntz"
     history = frame(spark, f"{columns}, valid_from timestamp_ntz, valid_to timestamp_ntz", history)
     source = frame(spark, columns, source)
-    ended = close_versions(history, source, "k", "ts", deleted_at)
-    return rows_of(stack(ended, open_versions(history, source, "k", "ts")))
+    ended = close_versions(history, source, ["k"], "ts", deleted_at)
+    return rows_of(stack(ended, open_versions(history, source, ["k"], "ts")))
 
 
 def test_a_snapshot_follows_the_timestamp_and_can_be_repeated(spark):
@@ -124,10 +125,10 @@ def test_as_of_lookups_agree_with_trying_every_version(spark, few_versions):
     assert bag(found) == Counter(answer(*probe) for probe in probes)
 
 
-@pytest.mark.parametrize("most_hot_keys", [1, 1000])
-def test_windows_over_sliced_groups_equal_windows_over_whole_ones(spark, configure, monkeypatch, most_hot_keys):
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
+def test_windows_over_sliced_groups_equal_windows_over_whole_ones(spark, configure, monkeypatch, most_broadcast):
     configure(CLUSTER_LIKE)
-    monkeypatch.setattr(skew, "MOST_HOT_KEYS", most_hot_keys)
+    monkeypatch.setattr(skew, "MOST_BROADCAST_ROWS", most_broadcast)
     groups = {"hot": Random(1).choices(range(99), k=200), None: list(range(40)), "cold": [3, 1, 2], "single": [5]}
     rows = frame(spark, "k string, at int, v bigint", [(k, at, v) for k in groups for at, v in enumerate(groups[k])])
 
@@ -153,12 +154,6 @@ def skewed(spark, configure):
     return spark.range(3000, numPartitions=6).select(key.alias("k"))
 
 
-def largest_share(result):
-    """The share of the rows that the busiest task makes. All columns are read, or Spark would drop joins."""
-    sizes = Counter(row[0] for row in rows_of(result.select(F.spark_partition_id(), "*")))
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("big_side_first", [True, False])
 def test_a_multiplying_key_is_joined_by_many_tasks(spark, skewed, big_side_first):
     other = frame(spark, "k bigint, v int", [(0, v) for v in range(20)] + [(2, 0), (None, 0)])
@@ -176,6 +171,50 @@ def test_a_lookup_leaves_the_rows_of_a_hot_key_spread(skewed, how):
     assert largest_share(joined) < 0.15 < 0.33 < largest_share(skewed.join(lookup, "k", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_lookup_that_is_too_large_to_broadcast_is_salted(skewed, monkeypatch, how):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", 0)
+    rows = skewed.union(skewed.where("k = 0").select(F.lit(-1)))
+    lookup = skewed.where(F.col("k") % 5 < 4).groupBy("k").count()
+    joined = skew.lookup_join(rows, lookup, ["k"], how)
+    assert_same_rows(joined, rows.join(lookup, "k", how))
+    assert "_salt" in final_plan(joined) and largest_share(joined) < 0.25
+
+
+def test_any_number_of_hot_keys_is_split(spark, configure):
+    configure({skew.HOT_KEY_ROWS_SETTING: "100"})
+    rows = spark.range(1200 * 20).select((F.col("id") % 1200).alias("k"))
+    joined = skew.spread_join(rows, rows, ["k"]).select("k", F.spark_partition_id())
+    pairs = Counter(rows_of(joined))
+    tasks = Counter(key for key, _ in pairs)
+    assert pairs.total() == 1200 * 400 and len(tasks) == 1200 and min(tasks.values()) > 1
+
+
+def test_missing_rows_count_copies_and_nulls(spark):
+    wanted = spark.range(25_003).select(F.when(F.col("id") < 3, F.col("id")).alias("k"))
+    present = frame(spark, "k bigint", [(None,), (None,), (1,), (2,), (2,), (9,)])
+    assert bag(keyed.missing_rows(wanted, present)) == {(None,): 24_998, (0,): 1}
+
+
+def test_the_newest_row_wins_without_touching_unmatched_repeats(spark):
+    stored = frame(spark, NOTED, [("kept", 1, "x"), ("kept", 2, "y"), ("both", 1, "old"), ("both", 9, "newer")])
+    batch = frame(spark, NOTED, [("both", 4, "late"), ("both", 5, "new"), ("added", None, "z")])
+    assert rows_of(keyed.newest_wins("v")(stored, batch, ["k"])) == [
+        ("added", None, "z"),
+        ("both", 5, "new"),
+        ("both", 9, "newer"),
+        ("kept", 1, "x"),
+        ("kept", 2, "y"),
+    ]
+
+
+def test_medians_of_hot_and_ordinary_groups(spark, configure):
+    configure(CLUSTER_LIKE)
+    groups = {"hot": Random(1).choices(range(999), k=200), "even": [1, 1, 4, 9], "odd": [3, 1, 2], "tied": [5, 5]}
+    rows = frame(spark, "k string, v double", [(k, v) for k in groups for v in groups[k]])
+    assert rows_of(medians(rows, ["k"], "v")) == sorted((k, len(own), median(own)) for k, own in groups.items())
+
+
 def test_a_hot_group_is_ordered_by_many_tasks(skewed):
     rows = skewed.withColumn("at", F.monotonically_increasing_id())
     assert largest_share(with_neighbours(rows, ["k"], ["at"]).where(F.col("position") > 0)) < 0.2

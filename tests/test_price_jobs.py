@@ -3,7 +3,6 @@
 import csv
 import json
 from datetime import date, datetime
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -11,12 +10,11 @@ from pyspark.sql import functions as F
 
 from daybook.plans import price_loads
 from daybook.plans.outcome import DONE, SKIPPED
-from daybook.plans.price_export import EXPORT, export_prices, read_export
+from daybook.plans.price_export import export_prices, read_export
 from daybook.queries.trial import trial_day
 from daybook.sources.wide_downloads import as_download, daily_bars, symbol_slices
 from daybook.tables import DAILY_PRICES, RECENT_PRICES, STOCK_PRICES
-from daybook.warehouse.upkeep import unused_folders
-from tests.support import assert_same_rows, failing, frame, rows_of
+from tests.support import assert_same_rows, failing, frame, local_path, rows_of
 
 FETCHED = datetime(2024, 1, 31, 6)
 LOADS = [("refresh_series", DAILY_PRICES), ("upsert_wide", STOCK_PRICES), ("merge_recent", RECENT_PRICES)]
@@ -80,7 +78,7 @@ def test_a_load_can_fail_and_be_repeated_without_a_trace(spark, awkward_folder,
     day = trial_day(spark, awkward_folder)
     getattr(day, job)()
     loaded, files = day.warehouse.read(table).toArrow(), scratch()
-    assert all(day.warehouse.folder.mounted_path() in path.parents for path in files)
+    assert all(local_path(day.warehouse.folder) in path.parents for path in files)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr("daybook.warehouse.store._labelled", Mock(side_effect=KeyboardInterrupt))
@@ -102,20 +100,23 @@ def test_empty_feeds_skip_an_upsert_but_still_empty_a_reload(spark, awkward_fold
     assert day.warehouse.read(STOCK_PRICES).isEmpty()
 
 
-def test_export_files_are_sorted_by_name_and_a_rerun_replaces_them(spark, sample_folder, configure):
+def test_export_files_are_sorted_by_name_and_a_rerun_replaces_them(spark, sample_folder, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "50"})
     warehouse = trial_day(spark, sample_folder).warehouse
     prices = warehouse.read(STOCK_PRICES).where(F.col("trade_date").between(date(2025, 8, 1), date(2025, 8, 31)))
-    replaced = export_prices(warehouse, prices.limit(3))
-    export_prices(warehouse, prices)
+    path = str(tmp_path / "export")
+    export_prices(warehouse.read(STOCK_PRICES).where("year(trade_date) = 2024").limit(3), path)
+    export_prices(prices, path)
     with pytest.raises(Exception, match="made to fail"):
-        export_prices(warehouse, failing(prices))
-    assert replaced.target in unused_folders(warehouse) and warehouse.mark(EXPORT) not in unused_folders(warehouse)
+        export_prices(failing(prices), path)
+    with pytest.raises(FileExistsError):
+        export_prices(prices, str(tmp_path))
+    assert [read_export(spark, str(earlier)).count() for earlier in tmp_path.glob("export.earlier/*")] == [3]
 
-    files = sorted(Path(warehouse.mark(EXPORT).removeprefix("file:")).glob("folder=2025-08/*.csv"))
+    files = sorted(tmp_path.glob("export/*/*.csv"))
     records = [record for file in files for record in csv.DictReader(file.read_text().splitlines())]
     lines = [(record["symbol"], record["trade_date"]) for record in records]
     assert len(files) > 8
     assert lines == rows_of(prices.select("symbol", F.col("trade_date").cast("string")))
-    read_back = read_export(warehouse).select("row_position", "symbol", "trade_date")
+    read_back = read_export(spark, path).select("row_position", "symbol", "trade_date")
     assert rows_of(read_back) == [(position, *line) for position, line in enumerate(lines, start=1)]

@@ -1,18 +1,18 @@
 """Importing session files and publishing the summary. The files, bad records included, are made up."""
 
 from datetime import date, datetime
-from unittest.mock import Mock
 
 import pytest
 
-from daybook.folders import Folder
 from daybook.plans import session_history, session_import, session_summary
 from daybook.plans.daily_run import INPUT_SCHEMA
 from daybook.plans.outcome import SKIPPED
 from daybook.queries.trial import trial_day
-from daybook.sources.session_files import CHANNEL_FILE, TIMESTAMP_FILE, content_lines, land_files, landed_text
+from daybook.sources.landing import read_lines
+from daybook.sources.session_files import CHANNEL_FILE, TIMESTAMP_FILE, content_lines, land_files
+from daybook.sources.session_records import parse_contents, parse_landed
 from daybook.tables import SESSION_CHANNELS, SESSION_SNAPSHOT, SESSION_TIMESTAMPS
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, largest_share, rows_of
 
 NOON = datetime(2025, 1, 1, 12)
 FIRST, SECOND, THIRD = (date(2025, 1, day) for day in (1, 2, 3))
@@ -80,25 +80,66 @@ def test_a_large_file_is_split_among_tasks_and_keeps_its_line_numbers(spark, war
     configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"})
     deliver(landing, 1, [f"{n},s{n},web" for n in range(2000)], [])
     deliver(landing, 2, ["" if n % 7 == 0 else "bad" if n % 500 == 1 else f"{n},s,web" for n in range(2, 2000)], [])
-    assert landed_text(spark, str(landing)).select("split").distinct().count() > 20
+    assert read_lines(spark, str(landing)).select("split").distinct().count() > 20
     session_import.import_drops(warehouse, str(landing))
     assert [row[1] for row in channels_in(warehouse)] == list(range(2000))
     assert rows_of(warehouse.read(session_import.BAD_RECORDS).select("line_no")) == [(501,), (1501,)]
 
 
-def test_loaded_drops_are_not_opened_again(spark, landing):
-    deliver(landing, 1, ["1,a,web"], [])
-    deliver(landing, 2, ["2,b,web"])
-    loaded = frame(spark, "drop_id bigint, file_name string", [(1, CHANNEL_FILE), (1, TIMESTAMP_FILE)])
-    text = landed_text(spark, str(landing), skip=loaded)
-    (landing / "drop_id=1" / CHANNEL_FILE).unlink()
-    assert rows_of(text.select("line")) == [("2,b,web",), ("header\r",)]
+def test_only_new_and_changed_drops_are_opened_however_many_wait(warehouse, landing, monkeypatch):
+    for drop_id, record in enumerate(["1,a,web", "refused", "refused"]):
+        deliver(landing, drop_id, [record], [])
+    session_import.import_drops(warehouse, str(landing))
+    for drop_id in range(2, 7):
+        deliver(landing, drop_id, ["2,b,corrected"], [])
+
+    opened = []
+
+    def noting_files(text):
+        opened.append({int(row.path.split("drop_id=")[1][0]) for row in text.collect()})
+        return parse_landed(text)
+
+    monkeypatch.setattr("daybook.sources.landing.FILES_PER_BATCH", 4)
+    monkeypatch.setattr(session_import, "parse_landed", noting_files)
+    assert session_import.import_drops(warehouse, str(landing)).counts["user_session_channel"] == 5
+    assert len(opened) == 3 and sorted(drop_id for batch in opened for drop_id in batch) == [2, 3, 4, 5, 6]
+
+
+def test_a_load_rewrites_only_its_own_part_of_the_ledger_and_the_quarantine(warehouse, landing):
+    tables = (session_import.FILE_LEDGER, session_import.BAD_RECORDS)
+    deliver(landing, 1, ["refused"], [])
+    session_import.import_drops(warehouse, str(landing))
+    earlier = [warehouse.folders(table) for table in tables]
+    deliver(landing, 5001, ["refused"], [])
+    session_import.import_drops(warehouse, str(landing))
+    assert all(folders and folders.items() < warehouse.folders(table).items() for folders, table in zip(earlier, tables))
+
 
+@pytest.mark.parametrize("source", ["contents", "landed by Spark", "delivered"])
+def test_a_last_carriage_return_without_a_line_feed_is_data(spark, landing, source):
+    contents = [
+        (1, CHANNEL_FILE, "h\r\n1,a,web\r\n2,b,web\r"),
+        (2, TIMESTAMP_FILE, f"h\na,{NOON}\r"),
+        (3, CHANNEL_FILE, "\ufeffh\r\n3,c,web\r\n"),
+        (4, CHANNEL_FILE, "\ufeffh\r\n\r\n\r"),
+        (5, CHANNEL_FILE, "h\r"),
+    ]
+    if source == "landed by Spark":
+        land_files(files(spark, *contents), str(landing))
+    for drop_id, name, text in contents if source == "delivered" else ():
+        landing.mkdir(exist_ok=True)
+        (landing / f"drop_id={drop_id}.{name}").write_bytes(text.encode())
+    parsed = parse_landed(read_lines(spark, str(landing))) if landing.exists() else parse_contents(files(spark, *contents))
+    assert rows_of(parsed.where("line_no > 1 OR reason IS NOT NULL").select("drop_id", "line_no", "channel", "reason")) == [
+        (1, 2, "web", None),
+        (1, 3, "web\r", None),
+        (2, 2, None, "ts"),
+        (3, 2, "web", None),
+        (4, 3, None, "field_count"),
+    ]
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_files_landed_twice_load_once(spark, warehouse, landing, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(Folder, "mounted_path", Mock(return_value=None))
+
+def test_files_landed_twice_load_once(spark, warehouse, landing):
     for _ in range(2):
         land_files(files(spark, (-4, CHANNEL_FILE, "h\n1,é,web"), (-4, TIMESTAMP_FILE, "")), str(landing))
     session_import.import_drops(warehouse, str(landing))
@@ -110,6 +151,8 @@ def test_appending_by_header_defaults_only_absent_columns_and_counts_what_it_lea
     outcome = session_import.append_by_header(warehouse, content_lines(files(spark, *contents)))
     assert channels_in(warehouse) == [(1, 1, "a", "direct"), (2, None, "c", None)]
     assert outcome.counts == {"rows_appended": 2, "records_left_out": 2}
+    again = session_import.append_by_header(warehouse, content_lines(files(spark, *contents)))
+    assert (again.counts["rows_appended"], len(channels_in(warehouse))) == (0, 2)
 
 
 def test_publishing_from_files_quarantines_with_reasons(spark, warehouse):
@@ -117,7 +160,7 @@ def test_publishing_from_files_quarantines_with_reasons(spark, warehouse):
         (1, CHANNEL_FILE, "h\n1,a,web\n1,a,web\n2,b,web\n2,b,\nx,c,web"),
         (2, TIMESTAMP_FILE, f"h\na,{NOON}\nb,{NOON}\nc,{NOON}"),
     ]
-    outcome = session_summary.publish_from_files(warehouse, content_lines(files(spark, *contents)), "quick")
+    outcome = session_summary.publish_from_files(warehouse, parse_contents(files(spark, *contents)), "quick")
     assert rows_of(warehouse.read(outcome.target)) == [(1, "a", "web", NOON)]
     assert rows_of(warehouse.read("quick.sessions_held_back")) == [("b", "conflicting")]
     assert rows_of(warehouse.read("quick.session_bad_records")) == [(1, CHANNEL_FILE, 6, "userid", "x,c,web")]
@@ -168,3 +211,39 @@ def test_a_snapshot_does_not_pair_up_the_rows_of_a_placeholder_id(spark, warehou
     outcome = session_history.build_check_snapshot(warehouse, NOON)
     assert outcome.findings == [f"unique: sessionid='undefined' occurs {300_000**2} times"]
     assert rows_of(warehouse.read(SESSION_SNAPSHOT)) == [(299_999, "undefined", "direct", NOON, NOON, None)]
+
+
+def test_two_imports_on_one_day_both_reach_the_summary_once(warehouse, landing):
+    def extend(through):
+        return session_summary.append_load(warehouse, *session_history.session_rows(warehouse, "raw"), through)
+
+    for drop_id, (session, through) in enumerate([("a", FIRST), ("b", SECOND), ("a", SECOND)]):
+        deliver(landing, drop_id, [f"1,{session},web"], [f"{session},{NOON}"])
+        session_import.import_drops(warehouse, str(landing), run_ts=NOON)
+        extend(through)
+        assert extend(through).status == SKIPPED
+    summary = warehouse.read(session_summary.INCREMENTAL_SUMMARY)
+    assert rows_of(summary.select("sessionid", "load_no")) == [("a", 1), ("a", 3), ("a", 3), ("a", 3), ("b", 2)]
+
+
+@pytest.mark.parametrize("distinct_times", [1, 400])
+def test_the_pairs_of_identical_rows_are_made_by_many_tasks_in_the_join_and_in_the_view(spark, warehouse, distinct_times):
+    who = spark.range(1200, numPartitions=1).selectExpr("7 AS userid", "'undefined' AS sessionid")
+    when = spark.range(400, numPartitions=1).selectExpr("'undefined' AS sessionid", f"timestamp(id % {distinct_times}) AS ts")
+    with warehouse.change() as change:
+        change.append(SESSION_CHANNELS, who)
+        change.append(SESSION_TIMESTAMPS, when)
+    joined = session_summary.session_summary(*session_history.session_rows(warehouse, "raw"))
+    for summary in (joined, warehouse.read(session_history.build_models(warehouse).target)):
+        assert summary.count() == 1200 * 400 and largest_share(summary) <= 0.51
+
+
+def test_the_not_null_test_reads_the_published_model(spark, warehouse):
+    with warehouse.change() as change:
+        change.append(SESSION_CHANNELS, frame(spark, "sessionid string", [(None,), (None,), ("a",)]))
+        change.create(SESSION_TIMESTAMPS)
+    session_history.build_models(warehouse)
+    assert session_history.check_models(warehouse).findings == []
+    with warehouse.change() as change:
+        change.define_view(session_history.SUMMARY_MODEL, f"SELECT * FROM {SESSION_CHANNELS.name}")
+    assert session_history.check_models(warehouse).findings == ["not_null: sessionid=None occurs 2 times"]

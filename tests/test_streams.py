@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and stops."""
 
 from dataclasses import replace
+from datetime import date, datetime
 from random import Random
 
 import pyarrow.parquet as pq
@@ -18,8 +19,9 @@ from daybook.sources.session_files import land_files
 from daybook.streaming import prices, sessions
 from daybook.streaming.sink import STATE_SETTINGS, StreamJob
 from daybook.streaming.standard import STREAMS
-from daybook.warehouse import Warehouse
-from tests.support import assert_same_rows, run_sql
+from daybook.tables import FORECASTS
+from daybook.warehouse import Change, Field, Table, Warehouse
+from tests.support import assert_same_rows, frame, local_path, rows_of, run_sql
 
 RESULTS = {
     "bars": [(prices.LIVE_BARS, streams_sql.STREAM_BARS_UPSERT)],
@@ -105,7 +107,7 @@ def test_files_in_a_landing_folder_load_once_as_they_arrive(spark, warehouse, aw
 def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_folder):
     day = trial_day(spark, awkward_folder)
     STREAMS["dedup"](day).catch_up()
-    assert list(day.warehouse.folder.mounted_path().glob("_streams/*/state/**/*.changelog"))
+    assert list(local_path(day.warehouse.folder).glob("_streams/*/state/**/*.changelog"))
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
@@ -113,3 +115,61 @@ def test_a_batch_with_a_hot_session_leaves_no_scratch_files(spark, warehouse, aw
     configure({HOT_KEY_ROWS_SETTING: "5"})
     sessions.version_timestamps(warehouse, Inputs(spark, awkward_folder).stream("session_timestamp")).catch_up()
     assert scratch() == []
+
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """For each table, how many partitions each of a batch's reads takes."""
+    reads, read = {}, Change.read
+
+    def noting_read(change, table, partitions=None):
+        rows = read(change, table, partitions)
+        reads.setdefault(table.name, []).append(len({path.split("/")[-2] for path in rows.inputFiles()}))
+        return rows
+
+    monkeypatch.setattr(Change, "read", noting_read)
+    return reads
+
+
+def test_a_small_batch_reads_only_the_bucket_of_its_session(spark, warehouse, partitions_read):
+    def sightings(count, day):
+        columns = ["id AS userid", "string(id) AS sessionid", "'web' AS channel", f"DATE '{day}' AS loaded_on"]
+        return spark.range(count).selectExpr(*columns, f"TIMESTAMP_NTZ '{day}' AS ts")
+
+    for batch_id, rows in enumerate([sightings(2000, "2025-01-01"), sightings(1, "2025-03-01")]):
+        for job in (
+            sessions.join_sessions(warehouse, rows, rows),
+            sessions.count_hourly(warehouse, sightings(2000, "2025-01-01"), rows),
+            sessions.version_timestamps(warehouse, rows),
+        ):
+            job.process_batch(job.rows, batch_id)
+        if batch_id == 0:
+            partitions_read.clear()
+
+    lookups = (sessions.JOINED_CHANNELS, sessions.JOINED_TIMESTAMPS, sessions.HOURLY_CHANNELS)
+    assert [partitions_read[table.name] for table in lookups] == [[1]] * 3
+    # The second read of the history is the rewriting of that bucket.
+    assert partitions_read[sessions.TIMESTAMP_HISTORY.name] == [1, 1]
+    assert len(warehouse.folders(sessions.TIMESTAMP_HISTORY)) == sessions.DEFAULT_SESSION_BUCKETS
+
+
+def test_a_bar_meets_only_the_forecasts_of_its_month(spark, warehouse, partitions_read):
+    forecasts = [("A", date(2025, month, 1), 10.0, "m", datetime(2025, 1, 1), 1, None) for month in range(1, 7)]
+    with warehouse.change() as change:
+        change.append(FORECASTS, frame(spark, "model_forecasts", forecasts))
+    bars = frame(spark, "symbol_bars", [(1, "A", datetime(2025, 3, 2), "2025-03-01", *[20.0] * 5)])
+    job = prices.alert_on_misses(warehouse, bars)
+    job.process_batch(job.rows, 0)
+    assert partitions_read[FORECASTS.name] == [1] and warehouse.read(prices.ALERTS).count() == 1
+
+
+def test_folders_stay_few_over_a_hundred_batches_and_a_large_one_is_not_rewritten(spark, warehouse):
+    table, most_folders = Table("raw.numbers", (Field("id", "bigint"),)), 0
+    job = StreamJob(warehouse, table.name, None, lambda change, batch: change.append(table, batch))
+    job.process_batch(spark.range(-100_000, 1), 0)
+    large = warehouse.folders(table)
+    for number in range(1, 101):
+        job.process_batch(spark.range(number, number + 1, numPartitions=1), number)
+        most_folders = max(most_folders, len(warehouse.folders(table)))
+    assert most_folders <= 16 and large.items() < warehouse.folders(table).items()
+    assert rows_of(warehouse.read(table)) == [(number,) for number in range(-100_000, 101)]

@@ -1,19 +1,19 @@
 from datetime import date, datetime
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from daybook.operators.keyed import delete_insert
 from daybook.plans.outcome import DONE, REFUSED
 from daybook.plans.publish import publish_checked, replace_with_unique_key, restore_previous
-from daybook.scratch import shared_folder, staged
+from daybook.scratch import LOCAL_FOLDER_VARIABLE, shared_folder, staged
 from daybook.warehouse import RUN_TIME, ConcurrentChange, ConstraintViolation, Field, Table, Warehouse
 from daybook.warehouse.table import by_month
 from daybook.warehouse.upkeep import compact, unused_folders
 from daybook.warehouse.versions import Versions
-from tests.support import failing, frame, rows_of
+from tests.support import failing, frame, local_path, rows_of
 
 NOTES = Table(
     "raw.notes",
@@ -42,7 +42,7 @@ def stored_ids(warehouse, table=NOTES):
 
 
 def data_files(warehouse):
-    return set(warehouse.folder.mounted_path().rglob("*.parquet"))
+    return set(local_path(warehouse.folder).rglob("*.parquet"))
 
 
 @pytest.fixture
@@ -135,7 +135,7 @@ def test_adopted_parquet_is_never_changed(spark, warehouse, tmp_path):
 def test_a_table_may_gain_columns_but_not_change_them(spark, filled):
     with filled.change() as change:
         change.append(NOTES.with_fields(Field("extra", "int", default=7)), ids(spark, 3))
-    assert rows_of(filled.sql("SELECT id, extra FROM {raw.notes}")) == [(1, None), (2, None), (3, 7)]
+    assert rows_of(filled.sql("SELECT id, extra FROM raw.notes")) == [(1, None), (2, None), (3, 7)]
     with pytest.raises(ValueError, match="other columns"), filled.change() as change:
         change.append(Table(NOTES.name, (Field("id", "string"),)), ids(spark, 4))
 
@@ -160,14 +160,14 @@ def test_a_temporary_table_is_removed_however_its_block_ends(spark, scratch):
 
 
 def test_only_a_local_session_may_do_without_a_shared_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, str(tmp_path))
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
     session.sparkContext.master = "local[2]"
-    shared_folder(session)
-    assert Path(session.sparkContext.setCheckpointDir.call_args.args[0]).parent == tmp_path
+    assert shared_folder(session) == str(tmp_path)
+    session.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def publish(warehouse, rows, **checks):
@@ -222,11 +222,11 @@ def test_a_repeated_key_fails_the_whole_change(spark, filled):
 def test_a_view_stores_no_rows_and_follows_its_tables(spark, filled):
     files = data_files(filled)
     with filled.change() as change:
-        change.define_view("model.doubled", "SELECT 2 * id AS id FROM {raw.notes}")
+        change.define_view("model.doubled", "SELECT 2 * id AS id FROM raw.notes")
     assert data_files(filled) == files
     with filled.change() as change:
         change.append(NOTES, ids(spark, 3))
-    assert rows_of(Warehouse(spark, filled.folder.location).sql("FROM {model.doubled} SELECT sum(id)")) == [(12,)]
+    assert rows_of(Warehouse(spark, filled.folder.location).sql("FROM model.doubled SELECT sum(id)")) == [(12,)]
 
 
 def test_a_new_reader_finds_the_latest_of_any_number_of_versions(spark, warehouse):
@@ -249,3 +249,19 @@ def test_losing_the_race_for_a_version_number_only_means_taking_the_next(spark,
     with filled.change() as change:
         change.append(NOTES, ids(spark, 3))
     assert (stored_ids(filled), filled.mark("rival")) == ([1, 2, 3], True)
+
+
+def test_sql_reaches_spark_untouched_and_cannot_change_a_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's a, place"))
+    with warehouse.change() as change:
+        for number in (1, 2):
+            change.append(NOTES, ids(spark, number))
+        change.create(DAYS)
+    query = """SELECT id, get_json_object('{"a": 1}', '$.a') FROM RAW.NOTES WHERE note RLIKE '^[a-z]{3}$'"""
+    assert rows_of(warehouse.sql(query)) == [(1, "1"), (2, "1")]
+    assert warehouse.sql("TABLE raw.days").dtypes == warehouse.read(DAYS).dtypes
+    with pytest.raises(AnalysisException):
+        warehouse.sql("INSERT OVERWRITE raw.notes SELECT 3, 'x', NULL")
+    with pytest.raises(AnalysisException, match="cannot be found"):
+        Warehouse(spark, str(tmp_path / "another")).sql(query)
+    assert stored_ids(warehouse) == [1, 2]
