@@ -31,7 +31,9 @@ def summary_view(spark: SparkSession, channels: str, timestamps: str) -> str:
         timestamp_model AS (SELECT sessionid, ts FROM {sql_name(timestamps)} WHERE sessionid IS NOT NULL),
         crowded AS (
             SELECT sessionid
-            FROM (SELECT sessionid, true AS who FROM channel_model UNION ALL SELECT sessionid, false FROM timestamp_model)
+            FROM (
+                SELECT sessionid, true AS who FROM channel_model
+                UNION ALL SELECT sessionid, false FROM timestamp_model)
             GROUP BY sessionid
             HAVING greatest(count_if(who), 1D) * greatest(count_if(NOT who), 1D) > {hot_key_rows(spark)}),
         crowded_channels AS ({dealt("channel_model", "userid, sessionid, channel", "grid_row", "grid_column")}),

@@ -181,7 +181,8 @@ def keep_history(
     keep_deleted: bool = False,
 ) -> Outcome:
     """Record the changes of any table or query in a history table."""
-    return snapshot_table(warehouse, warehouse.sql(sql), primary_key, updated_at, table, None if keep_deleted else run_ts)
+    deleted_at = None if keep_deleted else run_ts
+    return snapshot_table(warehouse, warehouse.sql(sql), primary_key, updated_at, table, deleted_at)
 
 
 def check_tables(warehouse: Warehouse, declaration: str) -> Outcome:

@@ -70,7 +70,8 @@ def fit_lines_with_errors(rows: DataFrame, *key: str) -> DataFrame:
     """
     lines = fit_lines(rows, *key, closes=F.collect_list(F.struct("trade_date", "close")))
     residuals = F.transform("closes", lambda point: point["close"] - line_value(point["trade_date"]))
-    return lines.withColumn("squared_error", F.aggregate(residuals, F.lit(0.0), lambda total, r: total + r * r)).drop("closes")
+    squared_error = F.aggregate(residuals, F.lit(0.0), lambda total, residual: total + residual * residual)
+    return lines.withColumn("squared_error", squared_error).drop("closes")
 
 
 def line_value(day: Column) -> Column:

@@ -34,9 +34,10 @@ def check_declared(warehouse: Warehouse, path: str) -> Outcome:
 
 def declared_results(declaration: str, read: Callable[[str], DataFrame]) -> DataFrame:
     """One row per test, even of an empty table. All `not_null` tests of a table share one pass."""
-    tables = tomllib.loads(declaration).items()
     results = [
-        result.select(F.lit(name).alias("table_name"), "*") for name, tests in tables for result in _run(read(name), **tests)
+        result.select(F.lit(name).alias("table_name"), "*")
+        for name, tests in tomllib.loads(declaration).items()
+        for result in _run(read(name), **tests)
     ]
     if not results:
         raise ValueError("the declaration lists no test")
@@ -48,7 +49,8 @@ def _run(rows: DataFrame, unique: Sequence[Sequence[str]] = (), not_null: Sequen
     for key in ([own] if isinstance(own, str) else own for own in unique):
         repeats = all_of(F.col("row_count") > 1, *(F.col(column).isNotNull() for column in key))
         totals = [F.coalesce(F.sum(F.when(among, F.col("row_count"))), F.lit(0)) for among in (F.lit(True), repeats)]
-        yield key_counts(rows, key).select(F.lit("unique"), F.lit(",".join(key)), *totals, F.count_if(repeats)).toDF(*names)
+        labels = F.lit("unique"), F.lit(",".join(key))
+        yield key_counts(rows, key).select(*labels, *totals, F.count_if(repeats)).toDF(*names)
     if not_null:
         nulls = F.map_from_arrays(F.lit(list(not_null)), F.array(*(F.count("*") - F.count(own) for own in not_null)))
         counts = rows.agg(F.count("*").alias("rows"), nulls.alias("nulls")).select("rows", F.explode("nulls"))

@@ -1,5 +1,7 @@
 """Loading a landing folder of price files into typed tables, each file once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,14 +42,15 @@ def import_price_files(
     files_read = files_without_bars = 0
     with temporary_scratch(), warehouse.change() as change:
         for feed in (feed for feed in FEEDS if has_files(spark, landing, feed)):
-            loaded = change.read(ledger).where(F.col("feed") == feed)
+            table, loaded = feed_table(feed, schema), change.read(ledger).where(F.col("feed") == feed)
             waiting = materialize(without_keys_of(announced_files(spark, landing, feed), loaded, ["file_id"]))
             text = (read_documents if feed == JSON_FEED else read_lines)(spark, f"{landing}/{feed}")
+            parse = _json_bars if feed == JSON_FEED else partial(_wide_bars, lookback_days=lookback_days)
             for batch in batches_of_paths(waiting, ["file_id"]):
                 # A batch has a bounded number of files.
-                files, own_text = F.broadcast(waiting.where(batch)), text.where(batch)
-                parsed = _json_bars(files, own_text) if feed == JSON_FEED else _wide_bars(files, own_text, lookback_days)
-                entries = stage(_load(change, feed_table(feed, schema), files, *parsed), barren=F.count("reason"))
+                files = F.broadcast(waiting.where(batch))
+                bars, unusable = parse(files, text.where(batch))
+                entries = stage(_load(change, table, files, bars, unusable), barren=F.count("reason"))
                 files_read += change.append(ledger, entries.rows.withColumn("feed", F.lit(feed)))
                 files_without_bars += entries.metrics["barren"]
     findings = [f"{files_without_bars} files gave no bars; see {ledger.name}"] if files_without_bars else []

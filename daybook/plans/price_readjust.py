@@ -21,7 +21,9 @@ from daybook.warehouse import Field, Table, Warehouse
 FEWEST_RATIOS = 3
 SCALED = ("open", "high", "low", "close")
 FACTORS = Table(
-    f"{RECENT_PRICES.name}_factors", (SYMBOL, Field("fetched_at", "timestamp_ntz"), Field("factor", "double")), ("symbol",)
+    f"{RECENT_PRICES.name}_factors",
+    (SYMBOL, Field("fetched_at", "timestamp_ntz"), Field("factor", "double")),
+    key=("symbol",),
 )
 
 

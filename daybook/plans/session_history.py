@@ -77,5 +77,6 @@ def _check(warehouse: Warehouse, sessions: DataFrame) -> Outcome:
 
 
 def _snapshot(warehouse: Warehouse, source: Staged, deleted_at: datetime | None) -> Outcome:
-    written = advance_history(warehouse, SESSION_SNAPSHOT, source.rows.drop("row_count"), ["sessionid"], "ts", deleted_at)
+    sessions = source.rows.drop("row_count")
+    written = advance_history(warehouse, SESSION_SNAPSHOT, sessions, ["sessionid"], "ts", deleted_at)
     return report(SESSION_SNAPSHOT.name, sessions=source.count, versions_written=written)

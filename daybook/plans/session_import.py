@@ -122,7 +122,7 @@ def load_files(change: Change, tables: ImportTables, parsed: DataFrame, whole_dr
         verdicts = _verdicts(without_keys_of(seen.rows, loaded, FILE_KEY), loaded, whole_drops)
         bad = bad_records(parsed).join(verdicts, FILE_KEY, "left_semi")
         change.rewrite(tables.ledger, ranges, lambda stored: delete_insert(stored, verdicts, FILE_KEY))
-        change.rewrite(tables.bad_records, ranges, lambda stored: stack(without_keys_of(stored, seen.rows, FILE_KEY), bad))
+        change.rewrite(tables.bad_records, ranges, lambda old: stack(without_keys_of(old, seen.rows, FILE_KEY), bad))
 
         accepted = parsed.join(_with_status(verdicts, LOADED), FILE_KEY, "left_semi")
         return {

@@ -30,7 +30,8 @@ def snapshot_table(
     repeats a key is refused. Repeating a run changes nothing.
     """
     time_type = source.select(updated_at).dtypes[0][1]
-    history = Table.shaped_like(target, source).with_fields(Field("valid_from", time_type), Field("valid_to", time_type))
+    validity = Field("valid_from", time_type), Field("valid_to", time_type)
+    history = Table.shaped_like(target, source).with_fields(*validity)
     history = replace(history, key=(*key, "valid_from"), partition=open_or_closed)
     with staged(not_null(source, *key)) as current:
         if findings := describe_repeats(repeated_keys(current.rows, key)):

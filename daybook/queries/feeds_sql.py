@@ -113,7 +113,8 @@ FROM once WINDOW bar AS (PARTITION BY symbol, trade_datetime ORDER BY fetched_at
 PRICE_HISTORY_READJUST = f"""
 WITH {TIMED_BARS},
 last_fetch AS (
-    SELECT * FROM timed WHERE isfinite(close) AND close > 0 QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY symbol)),
+    SELECT * FROM timed WHERE isfinite(close) AND close > 0
+    QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY symbol)),
 kept AS (SELECT symbol, trade_datetime, arg_max(close, bar_id) AS fetched FROM last_fetch GROUP BY ALL),
 factors AS (
     SELECT symbol, median(fetched / close) AS ratio FROM recent_prices JOIN kept USING (symbol, trade_datetime)

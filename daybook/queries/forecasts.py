@@ -120,4 +120,5 @@ def forecast_any_series(spark: SparkSession, folder: str) -> DataFrame:
     day = trial_day(spark, folder)
     fit_model(day.warehouse, "volume", day.inputs.read("stock_prices"), "symbol", "trade_date", "volume")
     fit_model(day.warehouse, "event_value", day.inputs.read("events"), "user_id", "ts", "value")
-    return stack(*(predict_stored(day.warehouse, name, days) for name in ("volume", "event_value") for days in (14, 30)))
+    models = ("volume", "event_value")
+    return stack(*(predict_stored(day.warehouse, name, days) for name in models for days in (14, 30)))

@@ -4,7 +4,7 @@ A written result also has a known size, which is what lets Spark broadcast it on
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -93,3 +93,12 @@ def temporary_scratch() -> Iterator[None]:
         _temporary.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def stage_result(build: Callable[[], DataFrame]) -> Staged:
+    """`stage` what `build` returns, and remove everything that it staged on the way."""
+    outer = _temporary.get([])
+    with temporary_scratch():
+        result = stage(build())
+        outer.append(_temporary.get().pop())
+    return result

@@ -40,7 +40,8 @@ def batches_of_paths(files: DataFrame, together: Sequence[str]) -> Iterator[Colu
     with staged(files.select("path", F.xxhash64(*together).alias("hash"))) as chosen:
         batches = math.ceil(chosen.count / FILES_PER_BATCH)
         for batch in range(batches):
-            yield F.col("path").isin([row.path for row in chosen.rows.where(F.pmod("hash", batches) == batch).collect()])
+            own = chosen.rows.where(F.pmod("hash", batches) == batch)
+            yield F.col("path").isin([row.path for row in own.collect()])
 
 
 def without_return(line: Column) -> Column:

@@ -49,11 +49,13 @@ def test_real_price_files_load_once_and_the_latest_fetch_wins(warehouse, run, tm
     land(landing, "json/2025/AAA.json", series("2025-01-02", "10.5"), 3, symbols="AAA")
     land(landing, "json/limit.json", '{"Note": "slow down"}', 4, symbols="AAA")
     land(landing, "json/unannounced.json", series("2025-01-02", "99"))
-    assert json.loads(run("import-prices", "--landing", landing)[1])["counts"] == {"files_read": 4, "files_without_bars": 2}
+    outcome = json.loads(run("import-prices", "--landing", landing)[1])
+    assert outcome["counts"] == {"files_read": 4, "files_without_bars": 2}
 
     land(landing, "wide/late.csv", "Date,Close\n2025-01-01,7\n2025-01-02,8", 5, fetched=4, symbols="AAA")
     assert [json.loads(run("import-prices", "--landing", landing)[1])["counts"]["files_read"] for _ in "ab"] == [1, 0]
-    assert rows_of(imported_prices(warehouse).selectExpr("feed", "symbol", "day(trade_date)", "close", "adj_close")) == [
+    prices = imported_prices(warehouse).selectExpr("feed", "symbol", "day(trade_date)", "close", "adj_close")
+    assert rows_of(prices) == [
         ("json", "AAA", 2, 10.5, None),
         ("wide", "AAA", 1, 7, 7),
         ("wide", "AAA", 2, 10, 9),
@@ -69,11 +71,13 @@ def test_a_stored_model_predicts_a_new_horizon_without_its_training_table(wareho
     sales += [("flat", january(9), 4), ("flat", january(9), 6), ("once", january(1), 1), (None, january(1), 1)]
     put(warehouse, "raw.sales", "shop string, at timestamp_ntz, sold int", sales)
     options = ("--sql", "TABLE raw.sales", "--series", "shop", "--time", "at", "--target", "sold")
-    assert json.loads(run("fit", "--model", "sales", *options)[1])["counts"] == {"series_fitted": 2, "series_skipped": 1}
+    outcome = json.loads(run("fit", "--model", "sales", *options)[1])
+    assert outcome["counts"] == {"series_fitted": 2, "series_skipped": 1}
     put(warehouse, "raw.sales", "gone int", [])
 
     assert "2025-01-23" in run("predict", "--model", "sales", "--horizon-days", 3)[1]
-    short, long = (rows_of(predict_stored(warehouse, "sales", days).select("series", "ts", "predicted")) for days in (2, 30))
+    answers = (predict_stored(warehouse, "sales", days) for days in (2, 30))
+    short, long = (rows_of(answer.select("series", "ts", "predicted")) for answer in answers)
     assert set(short) < set(long) and long[:30] == [("flat", date(2025, 1, 10) + timedelta(n), 5) for n in range(30)]
     assert 15 < long[30][2] < long[31][2] < 20
 
@@ -87,7 +91,8 @@ def test_first_predictions_of_the_sample_series_stay_within_their_recent_range(s
     result = forecast_any_series(spark, sample_folder)
     predicted = {(row.series, row.ts): row.predicted for row in result.where("model_name = 'volume'").collect()}
     recent = rows_of(run_sql(sample_folder, sql))
-    assert len(predicted) == 30 * len(recent) and all(low <= predicted[key, day] <= high for key, day, low, high in recent)
+    assert len(predicted) == 30 * len(recent)
+    assert all(low <= predicted[symbol, day] <= high for symbol, day, low, high in recent)
     assert not result.where("model_name = 'event_value' AND predicted != last_value").isEmpty()
 
 

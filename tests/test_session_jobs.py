@@ -112,7 +112,8 @@ def test_a_load_rewrites_only_its_own_part_of_the_ledger_and_the_quarantine(ware
     earlier = [warehouse.folders(table) for table in tables]
     deliver(landing, 5001, ["refused"], [])
     session_import.import_drops(warehouse, str(landing))
-    assert all(folders and folders.items() < warehouse.folders(table).items() for folders, table in zip(earlier, tables))
+    for folders, table in zip(earlier, tables):
+        assert folders and folders.items() < warehouse.folders(table).items()
 
 
 @pytest.mark.parametrize("source", ["contents", "landed by Spark", "delivered"])
@@ -129,8 +130,10 @@ def test_a_last_carriage_return_without_a_line_feed_is_data(spark, landing, sour
     for drop_id, name, text in contents if source == "delivered" else ():
         landing.mkdir(exist_ok=True)
         (landing / f"drop_id={drop_id}.{name}").write_bytes(text.encode())
-    parsed = parse_landed(read_lines(spark, str(landing))) if landing.exists() else parse_contents(files(spark, *contents))
-    assert rows_of(parsed.where("line_no > 1 OR reason IS NOT NULL").select("drop_id", "line_no", "channel", "reason")) == [
+    listed = files(spark, *contents)
+    parsed = parse_landed(read_lines(spark, str(landing))) if landing.exists() else parse_contents(listed)
+    records = parsed.where("line_no > 1 OR reason IS NOT NULL")
+    assert rows_of(records.select("drop_id", "line_no", "channel", "reason")) == [
         (1, 2, "web", None),
         (1, 3, "web\r", None),
         (2, 2, None, "ts"),
@@ -227,9 +230,10 @@ def test_two_imports_on_one_day_both_reach_the_summary_once(warehouse, landing):
 
 
 @pytest.mark.parametrize("distinct_times", [1, 400])
-def test_the_pairs_of_identical_rows_are_made_by_many_tasks_in_the_join_and_in_the_view(spark, warehouse, distinct_times):
+def test_many_tasks_make_the_pairs_of_identical_rows_in_the_join_and_in_the_view(spark, warehouse, distinct_times):
     who = spark.range(1200, numPartitions=1).selectExpr("7 AS userid", "'undefined' AS sessionid")
-    when = spark.range(400, numPartitions=1).selectExpr("'undefined' AS sessionid", f"timestamp(id % {distinct_times}) AS ts")
+    times = f"timestamp(id % {distinct_times}) AS ts"
+    when = spark.range(400, numPartitions=1).selectExpr("'undefined' AS sessionid", times)
     with warehouse.change() as change:
         change.append(SESSION_CHANNELS, who)
         change.append(SESSION_TIMESTAMPS, when)
