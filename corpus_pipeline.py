@@ -1,9 +1,11 @@
 """From raw documents to training shards: drop the toxic, copied and contaminated ones, mix, and shard."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.llm import stages
-from daybook.scratch import stage
+from daybook.scratch import stage_result
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -21,7 +23,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, earlier = stages.read_table(spark, sf_dir, "documents"), None
     for _, apply in STAGES:
-        written = stage(apply(spark, docs, sf_dir))
+        written = stage_result(partial(apply, spark, docs, sf_dir))
         if earlier:
             earlier.folder.remove()
         docs, earlier = written.rows, written

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.frames import draw, unused_name
 from daybook.operators.columns import any_of
-from daybook.operators.skew import broadcast_if_few
+from daybook.operators.skew import MOST_BROADCAST_ROWS, broadcast_if_few, lookup_join
 from daybook.scratch import Staged, stage
 
 log = logging.getLogger(__name__)
@@ -103,11 +103,14 @@ def sample_mix(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
     """
     key = unused_name(docs, "cell")
     names = [f"value_{place}" for place in range(len(mix.dimensions))]
-    chances = broadcast_if_few(mix.cells.rows.select(F.array(*names).alias(key), "probability"), mix.cells.count)
-    own_cell = F.array(*map(_value, mix.dimensions))
-    joined = docs.withColumn(key, own_cell).drop("probability").join(chances, key, "left").drop(key)
+    chances = mix.cells.rows.select(F.array(*names).alias(key), "probability")
+    placed = docs.withColumn(key, F.array(*map(_value, mix.dimensions))).drop("probability")
+    if mix.cells.count <= MOST_BROADCAST_ROWS:
+        joined = placed.join(F.broadcast(chances), key, "left")
+    else:
+        joined = lookup_join(placed, chances, [key], "left")
     chance = F.coalesce("probability", F.lit(0.0))
-    return joined.withColumns({"probability": chance, "sampled": draw(F.col("doc_id"), seed) < chance})
+    return joined.drop(key).withColumns({"probability": chance, "sampled": draw(F.col("doc_id"), seed) < chance})
 
 
 def _value(column: str | Column) -> Column:

@@ -31,6 +31,27 @@ CLASSES = (FOLDED != 0) * np.array(
 # The word lengths at which a new length class begins.
 LENGTH_STEPS = np.array([2, 3, 4, 5, 8, 10, 13, 15, 18, 20, 21, 30])
 
+# Each feature joins some attributes of the words at these distances. A word's `case` says which classes of
+# characters it has, its `shape` adds the length class, and its `form` the characters `before` and `after` it.
+# Its `cue` is the word with the character after it.
+TEMPLATES = [
+    [("match", 0)],
+    [("word", 0)],
+    [("shape", 0)],
+    [("form", 0)],
+    [("case", 0), ("word", -1)],
+    [("case", 0), ("cue", -1)],
+    [("case", 0), ("word", -1), ("word", -2)],
+    [("case", 0), ("case", -1), ("after", -1), ("word", -2)],
+    [("case", 0), ("case", -1), ("after", -1), ("word", -2), ("word", -3)],
+    [("case", 0), ("case", -1), ("after", -1), ("before", 0)],
+    [("case", 0), ("cue", 1)],
+    [("case", 0), ("case", 1), ("after", 0)],
+    [("shape", 0), ("form", -1), ("shape", -2)],
+    [("shape", 0), ("form", 1), ("shape", 2)],
+    [("form", 0), ("shape", -1), ("shape", 1)],
+]
+
 
 @dataclass(frozen=True)
 class Tagger:
@@ -92,7 +113,8 @@ def redacted(text: Column, spans: Column) -> Column:
     def replace(done: Column, span: Column) -> Column:
         plain = F.substring(text, done["end"] + 1, span["start"] - done["end"])
         mark = F.when(span["start"] >= done["end"], F.concat(plain, F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        return F.struct(F.concat_ws("", done["text"], mark).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+        end = F.greatest(done["end"], span["end"])
+        return F.struct(F.concat_ws("", done["text"], mark).alias("text"), end.alias("end"))
 
     def finish(done: Column) -> Column:
         return F.concat(done["text"], F.substr(text, done["end"] + 1))
@@ -118,30 +140,16 @@ def _tokens(words: Words, matched: np.ndarray) -> Tokens:
     before = words.points[words.starts - 1]
     after = words.points[words.ends]
     form, cue = scramble(combine(shape, before, after)), scramble(combine(words.codes, after))
-    in_text = {step: owners == _moved(owners + 1, step) - 1 for step in (-3, -2, -1, 1, 2)}
-
-    def at(values: np.ndarray, step: int) -> np.ndarray:
-        return _moved(values, step) * in_text[step]
-
-    templates = [
-        (matched,),
-        (words.codes,),
-        (shape,),
-        (form,),
-        (case, at(words.codes, -1)),
-        (case, at(cue, -1)),
-        (case, at(words.codes, -1), at(words.codes, -2)),
-        (case, at(case, -1), at(after, -1), at(words.codes, -2)),
-        (case, at(case, -1), at(after, -1), at(words.codes, -2), at(words.codes, -3)),
-        (case, at(case, -1), at(after, -1), before),
-        (case, at(cue, 1)),
-        (case, at(case, 1), after),
-        (shape, at(form, -1), at(shape, -2)),
-        (shape, at(form, 1), at(shape, 2)),
-        (form, at(shape, -1), at(shape, 1)),
-    ]
-    salts = scramble(np.arange(1, len(templates) + 1, dtype=np.uint64))
-    features = np.stack([combine(*parts) ^ salt for parts, salt in zip(templates, salts)])
+    attributes = {"match": matched, "word": words.codes, "case": case, "shape": shape, "form": form, "cue": cue}
+    attributes |= {"before": before, "after": after}
+    in_text = {step: owners == _moved(owners + 1, step) - 1 for step in range(-3, 3)}
+
+    def at(attribute: str, step: int) -> np.ndarray:
+        return _moved(attributes[attribute], step) * in_text[step] if step else attributes[attribute]
+
+    features = np.empty((len(TEMPLATES), len(words)), np.uint64)
+    for keys, template, salt in zip(features, TEMPLATES, scramble(np.arange(len(TEMPLATES), dtype=np.uint64) + 1)):
+        keys[:] = combine(*(at(*part) for part in template)) ^ salt
 
     # Mentions are capitalised or hold a digit, and are alike whatever their case and with or without a last s.
     mentions = np.flatnonzero(((initial == UPPER) | ((initial | rest) & DIGIT > 0)) & (lengths > 1))

@@ -40,7 +40,9 @@ CUES = {
         "Mr. |Mr |Mrs. |Ms. |Dr. |Dr |Prof. |Dear |My name is |her name is |his name is |Name: |Regards,\n|"
         "signed by |Herr |Frau |ich heiße |Monsieur |Madame |Mme |je m'appelle |Sr. |Sra. |Señor |me llamo "
     ).split("|"),
-    "secret": 'password=|password: |my password is |token = "|token: |api_key=|secret: |Passwort: |contraseña: '.split("|"),
+    "secret": (
+        'password=|password: |my password is |token = "|token: |api_key=|secret: |Passwort: |contraseña: '
+    ).split("|"),
     "account": "account |account number |card: |customer no. |passport |Konto |compte |cuenta ".split("|"),
     "contact": "Tel. |phone: |call |mobile |fax: |Telefon: |téléphone : |teléfono: ".split("|"),
 }

@@ -86,7 +86,8 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Both sides' turns per part, how many of them are `alike` from its start, and as `fork` its number if not all."""
 
     def turns_of(side: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("side") == side, F.struct("place", "role", "text")))).alias(side)
+        own_turn = F.when(F.col("side") == side, F.struct("place", "role", "text"))
+        return F.sort_array(F.collect_list(own_turn)).alias(side)
 
     turns = turns.withColumn("place", F.col("place").cast("bigint"))
     parts = turns.groupBy("conv_id", F.floor(F.col("place") / turns_per_part).cast("int").alias("part"))

@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import unused_name
+from daybook.llm.frames import draw, unused_name
 from daybook.operators.columns import stack
+from daybook.operators.skew import shuffle_partitions
 from daybook.scratch import staged
 from daybook.warehouse import Field, Table, Warehouse
 
-# This bounds the map, which is broadcast, and the windows that edit it.
+# This bounds the map and the offsets, which are broadcast, and the windows over them.
 MOST_SLOTS = 2**20
+SLICES_PER_TASK = 8
 
 
 def record_size(text: Column) -> Column:
@@ -28,8 +30,7 @@ def record_size(text: Column) -> Column:
 class SlotMap:
     """All versions of one slot-to-shard map, as the warehouse table `name`.
 
-    The number of `slots` cannot change later. Choose at least a hundred per shard, and enough that one
-    task can sort a slot's rows.
+    The number of `slots` cannot change later. Choose a hundred or more for each shard that there will ever be.
     """
 
     warehouse: Warehouse
@@ -69,7 +70,7 @@ class SlotMap:
         with self.warehouse.change() as change:
             version = self.version + 1
             slot = F.col("id").cast("int")
-            dealt = docs.sparkSession.range(self.slots).select(slot.alias("virtual_slot"), (slot % shards).alias("shard"))
+            dealt = docs.sparkSession.range(self.slots).select(slot, slot % shards).toDF("virtual_slot", "shard")
             owners = self.read().drop("bytes") if version > 1 else dealt
             sizes = docs.groupBy(self.slot_of(F.col("doc_id")).alias("virtual_slot"))
             sizes = sizes.agg(F.sum(record_size(F.col("text"))).alias("bytes"))
@@ -80,25 +81,30 @@ class SlotMap:
         return version
 
     def _table(self) -> Table:
-        fields = (Field("version", "int"), Field("virtual_slot", "int"), Field("shard", "int"), Field("bytes", "bigint"))
+        fields = (*(Field(name, "int") for name in ("version", "virtual_slot", "shard")), Field("bytes", "bigint"))
         return Table(self.name, fields, ("version", "virtual_slot"), lambda: F.col("version").cast("string"))
 
 
 def assign_shards(docs: DataFrame, slot_map: SlotMap, version: int | None = None) -> DataFrame:
     """Add each row's `virtual_slot`, its `shard`, and its `position` in that shard, gapless from 0.
 
-    Positions follow the virtual slot and then `doc_id`, and are counted slot by slot, so no task sorts a
-    whole shard. Rows with the same id, or with none, share a slot and take consecutive positions.
+    Positions follow the virtual slot and then the hash of `doc_id`. They are counted in slices of that hash,
+    enough to occupy all tasks, so none sorts a whole shard. Rows with the same id, or with none, share a slot
+    and take consecutive positions.
     """
-    slot, offset = slot_map.slot_of(F.col("doc_id")), unused_name(docs, "offset")
-    counts = docs.groupBy(slot.alias("virtual_slot")).count().join(F.broadcast(slot_map.read(version)), "virtual_slot")
-    rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy("virtual_slot")) - F.col("count")
-    places = counts.select("virtual_slot", "shard", rows_before.alias(offset))
-
-    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id")) - 1
-    numbered = docs.drop("shard").withColumn("virtual_slot", slot).withColumn("position", in_slot)
-    placed = numbered.join(F.broadcast(places), "virtual_slot").select(numbered["*"], "shard", offset)
-    return placed.withColumn("position", F.col("position") + F.col(offset)).drop(offset)
+    tasks = min(SLICES_PER_TASK * shuffle_partitions(docs.sparkSession), MOST_SLOTS)
+    slices, shuffled = max(1, tasks // slot_map.slots), draw(F.col("doc_id"))
+    key, offset = unused_name(docs, "slice"), unused_name(docs, "offset")
+    own_slice = slot_map.slot_of(F.col("doc_id")) * slices + F.floor(shuffled * slices)
+    sliced = docs.drop("virtual_slot", "shard", "position").withColumn(key, own_slice)
+
+    counts = sliced.groupBy(key).count().withColumn("virtual_slot", F.floor(F.col(key) / slices).cast("int"))
+    rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy(key)) - F.col("count")
+    places = counts.join(F.broadcast(slot_map.read(version)), "virtual_slot")
+    places = places.select(key, "virtual_slot", "shard", rows_before.alias(offset))
+
+    in_slice = F.row_number().over(Window.partitionBy(key).orderBy(shuffled, "doc_id")) - 1
+    return sliced.join(F.broadcast(places), key).withColumn("position", F.col(offset) + in_slice).drop(key, offset)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

@@ -86,16 +86,17 @@ class SkipChainCrf:
     def _gradients(self, tokens: Tokens, truth: np.ndarray) -> tuple[np.ndarray, ...]:
         messages = _Messages(self, tokens)
         surprise = (np.arange(len(self.chain))[:, None] == truth) - messages.beliefs()
-        rows, templates = messages.features.ravel() + 1, len(messages.features)
+        rows, templates = np.concatenate(messages.features) + 1, len(messages.features)
         unary = np.column_stack([np.bincount(rows, np.tile(own, templates), len(self.unary))[1:] for own in surprise])
-        return unary, messages.chain_edges().gradient(self.chain, truth), messages.skip_edges().gradient(self.skip, truth)
+        chain, skip = messages.chain_edges(), messages.skip_edges()
+        return unary, chain.gradient(self.chain, truth), skip.gradient(self.skip, truth)
 
 
 class _Messages:
     """Sum-product messages after a fixed number of parallel sweeps, so no text depends on its neighbours."""
 
     def __init__(self, model: SkipChainCrf, tokens: Tokens):
-        self.features = model.known.get_indexer(tokens.features.ravel()).reshape(tokens.features.shape)
+        self.features = [model.known.get_indexer(keys).astype(np.int32) for keys in tokens.features]
         scores = np.ascontiguousarray(sum(model.unary.take(rows, axis=0) for rows in self.features).T)
         self._unary = _normalised(np.exp(np.maximum(scores - scores.max(axis=0), -30)))
         self._centres, self._others = _stars(tokens, self._unary[0])

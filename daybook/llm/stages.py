@@ -1,7 +1,8 @@
 """The stages that turn raw documents into training shards.
 
 Each takes the session, the documents that its predecessor kept, and the input folder, from which it reads
-only its side table: `labels` or `benchmark`. All but the last return the columns that they were given.
+only the labelled documents or the `benchmark`. All but the last return the columns that they were given,
+whatever their names. A null text counts as an empty one, and no documents give no documents.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +58,8 @@ def balanced_slot_map(docs: DataFrame) -> SlotMap:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that score below `TOXIC_FROM`; all of them if none is labelled."""
-    model, score = toxicity_model(docs, read_table(spark, folder, "labels")), unused_name(docs, "score")
+    model = toxicity_model(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    score = unused_name(docs, "score")
     return score_toxicity(docs, model, output=score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
@@ -67,16 +69,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
+    """Keep the documents that hold no benchmark item, as those without words never do."""
     leaks = unused_name(docs, "leaks")
     return find_leaks(docs, read_table(spark, folder, "benchmark"), output=leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample `TOKEN_SHARE` of the words, with flatter shares of sources, languages and topics."""
+    """Sample `TOKEN_SHARE` of the words, with flatter shares of sources, languages and topics.
+
+    A null source or language is a value of its own. Repeated rows stay or go together.
+    """
     return mixed(docs.select(*mixing_columns(), F.struct("*").alias("row"))).where("sampled").select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document with its `virtual_slot`, `shard` and `position`, in shards of nearly equal bytes."""
+    """Every document with its `virtual_slot`, `shard` and `position`, in shards of nearly equal bytes.
+
+    A null text takes one byte, and each of several equal rows takes a position.
+    """
     return assign_shards(docs, balanced_slot_map(docs))

@@ -23,6 +23,8 @@ from daybook.scratch import materialize, stage
 
 MATCHES = "query_id bigint, vec_id bigint, score bigint"
 BLOCKS = "block binary, longest double, shortest double"
+# A task holds the query blocks of one row of the grid in memory, and streams the vector blocks past them.
+QUERY_BLOCKS_PER_ROW = 128
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -45,7 +47,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5, block
         raise ValueError("k must be at least 1")
     queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
     seeds = materialize(_search_longest(queries, vectors, k, block_values))
-    floors = seeds.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
+    floor = F.when(F.count("*") >= k, F.min("score")).alias("floor")
+    floors = seeds.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
 
     # A query is placed by the length that a vector needs to reach its floor.
     needed = F.coalesce(F.try_divide("floor", F.col("length") * (1 + SLACK)), F.lit(0.0))
@@ -89,7 +92,7 @@ def _meetings(asking: DataFrame, offering: DataFrame) -> DataFrame:
     """
     asking, offering = stage(asking), stage(offering)
     tasks = 4 * shuffle_partitions(asking.rows.sparkSession)
-    rows = max(1, min(asking.count, round(tasks**0.5)))
+    rows = max(1, min(asking.count, round(tasks**0.5)), asking.count // QUERY_BLOCKS_PER_ROW)
     columns = max(1, min(offering.count, tasks // rows))
 
     def on_grid(blocks: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
@@ -110,8 +113,8 @@ def _pack(block_values: int, batches: Batches) -> Batches:
             block, stream = batch.slice(start, rows), pa.BufferOutputStream()
             with pa.ipc.new_stream(stream, block.schema) as writer:
                 writer.write_batch(block)
-            lengths = block["length"]
-            yield pa.record_batch({"block": [stream.getvalue().to_pybytes()], "longest": lengths[:1], "shortest": lengths[-1:]})
+            packed, lengths = stream.getvalue().to_pybytes(), block["length"]
+            yield pa.record_batch({"block": [packed], "longest": lengths[:1], "shortest": lengths[-1:]})
 
 
 def _search(k: int, batches: Batches) -> Batches:

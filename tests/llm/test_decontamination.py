@@ -42,7 +42,8 @@ def test_verification_finds_the_closest_stretch(pattern, text):
 def test_the_embedding_realigns_after_a_deletion_that_shifts_every_symbol():
     random_source = np.random.default_rng(0)
     symbols = random_source.integers(1, 2**64, 61, np.uint64)
-    original, shifted, unrelated = Walks.drawn(60, 200, random_source).embed(np.stack([symbols[:-1], symbols[1:], ~symbols[1:]]))
+    walks = Walks.drawn(60, 200, random_source)
+    original, shifted, unrelated = walks.embed(np.stack([symbols[:-1], symbols[1:], ~symbols[1:]]))
     assert (original != shifted).mean() < 0.35 and (original != unrelated).mean() > 0.9
 
 
@@ -80,7 +81,8 @@ def test_odd_rows_on_both_sides(spark, block_bytes):
 
 @pytest.mark.parametrize("benchmark", [[], [(1, "?")]])
 def test_a_benchmark_without_words_matches_nothing(spark, benchmark):
-    assert not any(by_id(find_leaks(documents(spark, ["a b c d e", None]), frame(spark, BENCHMARK, benchmark)), "leaks"))
+    found = find_leaks(documents(spark, ["a b c d e", None]), frame(spark, BENCHMARK, benchmark))
+    assert by_id(found, "leaks") == [[], []]
 
 
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, sample_folder):

@@ -17,6 +17,7 @@ BLOCKS = ["A title", prose(80, 1), "Short.", prose(60, 2), "The end."]
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{seed}">{prose(6, seed)}</a></li>' for seed in range(30)) + "</ul>"
 CHATTER = f"<p>{prose(400, 3)}</p>"
+FRAGMENTS = [*"<>/=\"' &#;9a", "<p>", "<h1>", "<div>", "</div>", "<a href", "<!--", "<script>", "<article>", "<form>"]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
@@ -30,7 +31,8 @@ LAYOUTS = {
     "interrupted without an article": "<div>" + STORY.replace("</p>", '</p><div class="ad"><div>Buy</div></div>'),
     "paragraphs as divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div><div>Imprint</div></div>",
     "one form": f'<form id="page"><div>{LINKS}</div><div>{STORY}</div></form>',
-    "misleading wrapper": f'<div class="layout sidebar-left"><article>{STORY}</article><div id="sidebar">{CHATTER}</div></div>',
+    "misleading wrapper": f'<div class="layout sidebar-left"><article>{STORY}</article>'
+    f'<div id="sidebar">{CHATTER}</div></div>',
     "teasers": f"<article>{STORY}</article><div><article><h3>More</h3><p>{prose(9, 5)}</p></article></div>",
     "hidden": f'<script>x = "</p><p>{prose(300, 6)}"</script><!-- {CHATTER} --><article title="a > b">{STORY}'
     f'<div hidden>{CHATTER}</div><p style="display: none">x</p><svg><text>y</text></svg>',
@@ -47,7 +49,7 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "a &amp; b <p> bold é\U0001f600 1 < 2 link\nnext\nline"
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &#;9a", "<p>", "</div>", "<a href", "<!--", "<script>", "<article>", "<form>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 @settings(max_examples=500, deadline=None)
 def test_broken_markup_never_fails(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
@@ -62,7 +64,8 @@ def test_odd_rows(spark):
     long_page = "<article>" + "".join(f"<p>{prose(50, seed)}" for seed in range(5000))
     sources = [None, "", LINKS, "bare text", "<article><p>Hi</p></article>", long_page, long_page]
     pages = frame(spark, "page_id bigint, html string, text int", [(*row, 7) for row in enumerate(sources)])
-    result, long_text = extract_main_text(with_clashing_columns(pages)), "\n".join(prose(50, seed) for seed in range(5000))
+    result = extract_main_text(with_clashing_columns(pages))
+    long_text = "\n".join(prose(50, seed) for seed in range(5000))
     assert by_id(result, "text", "page_id") == ["", "", "", "bare text", "Hi", long_text, long_text]
     assert keeps_clashing_columns(result)
 

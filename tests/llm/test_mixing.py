@@ -7,7 +7,7 @@ import pytest
 from daybook.llm import queries
 from daybook.llm.mixing import fit_mix, sample_mix
 from tests.llm.support import with_clashing_columns
-from tests.support import final_plan, frame, rows_of
+from tests.support import CLUSTER_LIKE, final_plan, frame, rows_of
 
 SCHEMA = "doc_id bigint, source string, lang string, subject string, words bigint"
 TARGETS = {
@@ -48,7 +48,7 @@ def test_expected_and_sampled_tokens_meet_every_margin(spark, token_share):
 
 def test_probabilities_equal_textbook_raking(spark):
     counts = np.array([[700.0, 100], [50, 150]])
-    docs = frame(spark, SCHEMA, [(0, str(row), str(column), None, int(n)) for (row, column), n in np.ndenumerate(counts)])
+    docs = frame(spark, SCHEMA, [(0, *map(str, cell), None, int(count)) for cell, count in np.ndenumerate(counts)])
     fitted = counts.copy()
     for _ in range(200):
         fitted *= 50 / fitted.sum(axis=1, keepdims=True)
@@ -65,10 +65,20 @@ def test_odd_rows_scarce_values_and_values_without_a_target(spark):
     mix = fit_mix(docs, {"lang": 1.0, "source": {"web": 1, "rare": 1}}, 0.4, "words")
     result = sample_mix(docs, mix)
     assert result.columns == [*docs.columns, "probability", "sampled"] and result.count() == len(rows)
-    assert dict(result.select("source", "probability").collect()) == pytest.approx({"web": 0.202, "rare": 1, "unlisted": 0})
+    chances = dict(result.select("source", "probability").collect())
+    assert chances == pytest.approx({"web": 0.202, "rare": 1, "unlisted": 0})
     assert rows_of(result) == rows_of(sample_mix(docs.repartition(7), mix)) != rows_of(sample_mix(docs, mix, seed=1))
 
 
+def test_cells_that_are_too_many_to_broadcast_give_the_same_sample(spark, configure, monkeypatch):
+    docs = with_clashing_columns(frame(spark, SCHEMA, corpus(500)))
+    mix = fit_mix(docs, {"source": 0.5}, 0.3, "words")
+    broadcast = rows_of(sample_mix(docs, mix))
+    configure(CLUSTER_LIKE)
+    monkeypatch.setattr("daybook.llm.mixing.MOST_BROADCAST_ROWS", 0)
+    assert rows_of(sample_mix(docs, mix)) == broadcast
+
+
 def test_contradictory_targets_leave_a_gap(spark):
     docs = frame(spark, SCHEMA, [(1, "web", "en", None, 100), (2, "books", "de", None, 100)])
     assert fit_mix(docs, {"source": {"web": 3, "books": 1}, "lang": {"en": 1, "de": 3}}, 0.2, "words").gap > 0.5
@@ -78,5 +88,6 @@ def test_the_query_covers_every_document_without_python(spark, sample_folder):
     result = queries.raked_mix(spark, sample_folder)
     rows = result.collect()
     assert len(rows) == spark.read.parquet(f"{sample_folder}/documents.parquet").count()
-    assert sum(row.tokens * row.probability for row in rows) == pytest.approx(0.6 * sum(row.tokens for row in rows), 0.01)
+    expected = sum(row.tokens * row.probability for row in rows)
+    assert expected == pytest.approx(0.6 * sum(row.tokens for row in rows), rel=0.01)
     assert "Python" not in final_plan(result) and "Arrow" not in final_plan(result)

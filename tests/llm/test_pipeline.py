@@ -3,6 +3,7 @@ import pytest
 
 import corpus_pipeline
 from daybook.llm import queries
+from daybook.llm.__main__ import main
 from daybook.llm.stages import read_table
 from daybook.queries.catalog import public_functions
 from daybook.scratch import materialize
@@ -34,7 +35,7 @@ def planted_folder(spark, tmp_path_factory):
     texts += [f"{prose(50, doc_id)} {prose(30, 9000 + doc_id % 3)}" for doc_id in LEAKS]
     return write_tables(
         tmp_path_factory.mktemp("planted"),
-        documents=[(n, text, ["en", "de", None][n % 3], f"s{max(n % 8, 3)}", len(text)) for n, text in enumerate(texts)],
+        documents=[(n, own, ["en", "de", None][n % 3], f"s{max(n % 8, 3)}", len(own)) for n, own in enumerate(texts)],
         labels=[(doc_id, 1, int(doc_id in TOXIC)) for doc_id in range(0, len(texts), 2)],
         benchmark=[(number, prose(30, 9000 + number)) for number in range(3)],
     )
@@ -65,3 +66,9 @@ def test_each_stage_takes_nulls_repeated_rows_and_clashing_columns(spark, plante
 @pytest.mark.parametrize("query", [*public_functions(queries).values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_result_and_leaves_no_scratch_files(spark, planted_folder, tmp_path, scratch):
+    main(["repeated_passages", "--inputs", planted_folder, "--output", str(tmp_path / "out")])
+    trimmed = spark.read.parquet(str(tmp_path / "out")).where("n_removed > 0")
+    assert sorted(row.doc_id for row in trimmed.collect()) == [*range(10), *COPIES] and scratch() == []

@@ -49,7 +49,8 @@ def test_prompts_completions_tokens_and_masks(spark, configure, ranks, settings)
         assert [row.part for row in parts] == list(range(-(-max(map(len, pair)) // 16)))
         assert sum(row.prompt_turns for row in parts) == common
 
-        for name, turns in {"prompt": pair[0][:common], "chosen": pair[0][common:], "rejected": pair[1][common:]}.items():
+        expected = {"prompt": pair[0][:common], "chosen": pair[0][common:], "rejected": pair[1][common:]}
+        for name, turns in expected.items():
             ids = [token for row in parts for token in row[f"{name}_ids"]]
             assert "".join(row[name] for row in parts) == plain(turns) == encoding.decode(ids)
             assert ids.count(encoding.encode_single_token("<|im_end|>")) == len(turns)

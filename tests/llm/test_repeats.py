@@ -73,8 +73,9 @@ def test_odd_texts_boundaries_and_repeats_inside_one_document(spark):
 @pytest.mark.parametrize("length", [1, 36])
 def test_a_passage_in_most_documents_is_cut_again_until_it_fits_a_collection(spark, configure, length):
     configure(CLUSTER_LIKE)
-    texts = [f"{prose(20, seed)} {prose(15, 0)} {prose(20, 100 + seed)}" for seed in range(1, 60)] + [prose(40, 500)] * 30
-    assert_like_brute_force(remove_repeats(documents(spark, texts), length, collection_size=3, rounds_per_pass=25), length)
+    texts = [f"{prose(20, seed)} {prose(15, 0)} {prose(20, 100 + seed)}" for seed in range(1, 60)]
+    docs = documents(spark, texts + [prose(40, 500)] * 30)
+    assert_like_brute_force(remove_repeats(docs, length, collection_size=3, rounds_per_pass=25), length)
 
 
 def test_repeated_rows_are_copies_and_ids_may_be_shared_or_null(spark):

@@ -44,10 +44,21 @@ def test_adding_and_removing_a_shard_moves_little_and_keeps_earlier_versions(spa
         version = reopened.rebalance(docs, shards)
         assert imbalance(assign_shards(docs, reopened), shards) < 0.02
         assert sum(row.bytes for row in reopened.moves(version - 1).collect()) < 1.05 * least_moved * total
-        assert sorted(row.virtual_slot for row in reopened.read().where(f"shard < {shards}").collect()) == list(range(4096))
+        placed = reopened.read().where(f"shard < {shards}")
+        assert sorted(row.virtual_slot for row in placed.collect()) == list(range(4096))
     assert rows_of(assign_shards(docs, reopened, version=1)) == first
 
 
+def test_positions_do_not_depend_on_the_number_of_tasks(warehouse, docs, configure):
+    slot_map, results = SlotMap(warehouse, slots=8), []
+    slot_map.rebalance(docs, 2)
+    for tasks in ("1", "13"):
+        configure({"spark.sql.shuffle.partitions": tasks})
+        results.append(rows_of(assign_shards(docs, slot_map).select("shard", "position", "doc_id")))
+    assert results[0] == results[1]
+    assert_gapless([row[:2] for row in results[0]])
+
+
 def test_the_number_of_slots_is_fixed(warehouse, docs):
     SlotMap(warehouse, slots=2000).rebalance(docs.limit(0), 4)
     with pytest.raises(ValueError, match="2000"):

@@ -27,11 +27,10 @@ def brute_force(vectors, query_ids, k=5):
     def score(one, other):
         return max(-(2**63), min(2**63 - 1, sum(x * y for x, y in zip(vectors[one], vectors[other]))))
 
-    return [
-        (query, rank, other, -negated)
-        for query in sorted(query_ids)
-        for rank, (negated, other) in enumerate(sorted((-score(query, own), own) for own in vectors if own != query)[:k], 1)
-    ]
+    def best(query):
+        return enumerate(sorted((-score(query, other), other) for other in vectors if other != query)[:k], 1)
+
+    return [(query, rank, other, -negated) for query in sorted(query_ids) for rank, (negated, other) in best(query)]
 
 
 @pytest.mark.parametrize("shape", SHAPES)
