@@ -13,7 +13,7 @@ from daybook.functions.symbols import parse_symbol_list
 from daybook.functions.times import day_number
 from daybook.operators.columns import evaluate_once, not_null
 from daybook.operators.kmeans import cluster_vectors
-from daybook.operators.skew import hot_keys, lookup_join, spread_evenly, spread_join
+from daybook.operators.skew import hot_keys_among, lookup_join, spread_evenly, spread_join
 from daybook.operators.vectors import as_matrix, collect_vector
 from daybook.operators.workers import map_cogroups
 from daybook.scratch import materialize, stage
@@ -42,7 +42,7 @@ def listed_correlations(watchlists: DataFrame, prices: DataFrame, fewest_days: i
     batch = F.pmod("tile", F.lit(max(1, math.ceil(pairs.count / PAIRS_PER_BATCH))))
 
     wanted = pairs.rows.select(batch.alias("batch"), F.explode(F.array("symbol_a", "symbol_b")).alias("symbol"))
-    supplied = lookup_join(wanted.distinct(), series, ["symbol"], hot=hot_keys(wanted, ["symbol"]))
+    supplied = lookup_join(wanted.distinct(), series, ["symbol"], hot=hot_keys_among(wanted, pairs.count, ["symbol"]))
     sides = (spread_evenly(side, "batch") for side in (pairs.rows.withColumn("batch", batch), supplied))
     return map_cogroups(*sides, "batch", _correlate, CORRELATIONS).where(F.col("common_days") >= fewest_days)
 

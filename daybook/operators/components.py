@@ -8,7 +8,7 @@ neighbours: each step is a minimum per node, looked up by a join that leaves hub
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import HotKeys, hot_key_rows, hot_keys, lookup_join
+from daybook.operators.skew import HotKeys, hot_keys_among, lookup_join
 from daybook.scratch import Staged, stage
 
 
@@ -45,7 +45,7 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _hubs(links: Staged, end: str) -> HotKeys:
-    return hot_keys(links.rows, [end]) if links.count > hot_key_rows(links.rows.sparkSession) else HotKeys()
+    return hot_keys_among(links.rows, links.count, [end])
 
 
 def _only_stars(links: DataFrame) -> bool:

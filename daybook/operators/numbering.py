@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from daybook.operators.skew import Plan, shuffle_partitions, unchanged
 from daybook.scratch import materialize
 
+# Working columns: a number that rises within each piece, and what turns it into a place in the group.
+SERIAL, OFFSET = "_serial", "_offset"
+
 
 def number_as_read(
     rows: DataFrame,
@@ -25,9 +28,9 @@ def number_as_read(
     """
     # Many small files would otherwise give as many small tasks, each writing a file of its own.
     tasks = max(shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
-    read = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()).coalesce(tasks))
-    pieces = read.groupBy(*group, *piece).agg(F.min("_serial").alias("_first"), F.count("*").alias("_rows"), *measures)
+    read = materialize(rows.withColumn(SERIAL, F.monotonically_increasing_id()).coalesce(tasks))
+    pieces = read.groupBy(*group, *piece).agg(F.min(SERIAL).alias("_first"), F.count("*").alias("_rows"), *measures)
     rows_before = F.sum("_rows").over(Window.partitionBy(*group).orderBy(*piece)) - F.col("_rows")
-    offsets = pieces.withColumn("_offset", rows_before - F.col("_first") + 1).drop("_first", "_rows")
+    offsets = pieces.withColumn(OFFSET, rows_before - F.col("_first") + 1).drop("_first", "_rows")
     numbered = read.join(materialize(describe(offsets)), [*group, *piece])
-    return numbered.withColumn(name, F.col("_serial") + F.col("_offset")).drop("_serial", "_offset")
+    return numbered.withColumn(name, F.col(SERIAL) + F.col(OFFSET)).drop(SERIAL, OFFSET)

@@ -71,6 +71,11 @@ def hot_keys(rows: DataFrame, key: Sequence[str], derive: Plan = unchanged) -> H
     return _heavy(sizes.withColumn("right", F.lit(1)))
 
 
+def hot_keys_among(rows: DataFrame, count: int, key: Sequence[str]) -> HotKeys:
+    """`hot_keys` of rows that have been counted, without a sample if they are too few to have any."""
+    return hot_keys(rows, key) if count > hot_key_rows(rows.sparkSession) else HotKeys()
+
+
 def hot_join_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> HotKeys:
     """The keys that give too many joined rows for one task."""
     keys = stack(_sample_keys(left, key, "left"), _sample_keys(right, key, "right")).groupBy("_hash")

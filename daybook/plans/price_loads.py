@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.keyed import delete_insert, greatest_per_key, merge
-from daybook.operators.skew import broadcast_if_few
 from daybook.plans.outcome import DONE, SKIPPED, Outcome, report
 from daybook.scratch import staged
-from daybook.sources.payloads import ACCEPTED, parsed_payloads, payload_bars
+from daybook.sources.payloads import ACCEPTED, classify_payloads, payload_bars, series_of
 from daybook.sources.symbol_bars import RECENT_BARS, recent_bars
 from daybook.sources.wide_downloads import LOOKBACK_DAYS, daily_bars
 from daybook.tables import DAILY_PRICES, REASON, RECENT_PRICES, STOCK_PRICES, SYMBOL
@@ -26,20 +25,16 @@ def rejected_payloads_table(prices: Table) -> Table:
 def refresh_daily_prices(warehouse: Warehouse, payloads: DataFrame, table: Table = DAILY_PRICES) -> Outcome:
     """Replace the table with the bars of each symbol's newest usable JSON response.
 
-    Every response is parsed once and stored with its verdict. Only the verdicts are shuffled to choose.
+    Every response is parsed once. Each task hands on only its newest usable one per symbol.
     """
     rejects = rejected_payloads_table(table)
     warehouse.create(table, rejects)
     accepted = F.col("reason") == ACCEPTED
-    parsed = parsed_payloads(payloads).drop("payload").withColumnRenamed("status", "reason")
-    with staged(parsed, symbols=F.approx_count_distinct("symbol")) as checked, warehouse.change() as change:
-        verdicts = checked.rows.select(*rejects.columns)
-        newest = greatest_per_key(verdicts.where(accepted), ["symbol"], ["fetched_at", "payload_id"])
-        chosen = broadcast_if_few(newest.select("payload_id"), checked.metrics["symbols"])
-        bars = payload_bars(checked.rows.join(chosen, "payload_id", "left_semi"))
-        loaded = change.replace(table, bars.drop("payload_id", "fetched_at"))
-        rejected = change.replace(rejects, verdicts.where(~accepted))
-    findings = [f"{rejected} of {checked.count} responses are unusable; see {rejects.name}"] if rejected else []
+    with staged(newest_and_unusable(payloads), responses=F.sum("responses")) as chosen, warehouse.change() as change:
+        loaded = change.replace(table, payload_bars(chosen.rows).drop("payload_id", "fetched_at"))
+        rejected = change.replace(rejects, chosen.rows.where(~accepted).select(*rejects.columns))
+    responses = chosen.metrics["responses"]
+    findings = [f"{rejected} of {responses} responses are unusable; see {rejects.name}"] if rejected else []
     return report(table.name, findings=findings, rows_loaded=loaded, payloads_rejected=rejected)
 
 
@@ -85,6 +80,18 @@ def merge_recent_bars(
     return _report_load(warehouse, table, loaded)
 
 
+def newest_and_unusable(payloads: DataFrame) -> DataFrame:
+    """Each symbol's newest usable response with its `series`, and every unusable one with its `reason`."""
+    accepted = F.col("status") == ACCEPTED
+    recency = ["fetched_at", "payload_id"]
+    document = F.when(accepted, F.col("document")).alias("document")
+    response = F.struct(*recency, F.col("status").alias("reason"), document)
+    rivals = classify_payloads(payloads).groupBy("symbol", F.when(~accepted, F.col("payload_id")))
+    newest = rivals.agg(F.max_by(response, F.struct(*recency)).alias("newest"), F.count("*").alias("responses"))
+    chosen = newest.select("symbol", "responses", "newest.*")
+    return chosen.withColumn("series", series_of(F.col("document"))).drop("document")
+
+
 def _report_load(warehouse: Warehouse, table: Table, loaded: int) -> Outcome:
     status = DONE if loaded else SKIPPED
     return report(table.name, status, rows_loaded=loaded, rows_in_table=warehouse.read(table).count())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daybook.operators.columns import stack
 from daybook.operators.keyed import delete_insert, least_per_key, without_keys_of
 from daybook.plans.outcome import EXAMPLES, Outcome, report
-from daybook.scratch import staged, temporary_scratch
+from daybook.scratch import materialize, stage, staged, temporary_scratch
 from daybook.sources.landing import batches_of_paths, list_files, read_lines
 from daybook.sources.session_files import (
     CHANNEL_FILE,
@@ -116,10 +116,11 @@ def load_files(change: Change, tables: ImportTables, parsed: DataFrame, whole_dr
     """
     stamps = [F.max(column).alias(column) for column in FILE_STAMP]
     files = parsed.groupBy(*FILE_KEY).agg(F.count("reason").alias("bad_records"), *stamps)
-    with staged(files, ranges=F.collect_set(_by_drop_range())) as seen:
+    with temporary_scratch():
+        seen = stage(files, ranges=F.collect_set(_by_drop_range()))
         ranges = seen.metrics["ranges"]
         loaded = _with_status(change.read(tables.ledger, ranges.__contains__), LOADED)
-        verdicts = _verdicts(without_keys_of(seen.rows, loaded, FILE_KEY), loaded, whole_drops)
+        verdicts = materialize(_verdicts(without_keys_of(seen.rows, loaded, FILE_KEY), loaded, whole_drops))
         bad = bad_records(parsed).join(verdicts, FILE_KEY, "left_semi")
         change.rewrite(tables.ledger, ranges, lambda stored: delete_insert(stored, verdicts, FILE_KEY))
         change.rewrite(tables.bad_records, ranges, lambda old: stack(without_keys_of(old, seen.rows, FILE_KEY), bad))

@@ -15,7 +15,7 @@ from daybook.functions.numbers import parse_integer
 from daybook.functions.text import ascii_lower
 from daybook.functions.times import parse_time
 from daybook.operators.columns import any_of, evaluate_once, not_null
-from daybook.operators.numbering import number_as_read
+from daybook.operators.numbering import OFFSET, SERIAL, number_as_read
 from daybook.scratch import materialize
 from daybook.sources.landing import without_return
 from daybook.sources.session_files import (
@@ -72,15 +72,7 @@ def parse_landed(text: DataFrame) -> DataFrame:
     Lines are parsed in the scan and stored once. Only then is it known which line of a file is the first,
     and whether a CR at the end of the last one is data, because no line feed follows it.
     """
-    line, own_file = F.col("line"), Window.partitionBy("path")
-
-    def describe_files(splits: DataFrame) -> DataFrame:
-        lacks_line_feed = (F.sum("bytes").over(own_file) - F.col("size")).isin(1, 1 - BYTE_ORDER_MARK_BYTES)
-        open_line = F.when(lacks_line_feed, F.sum("lines").over(own_file))
-        is_original = F.col("path") == F.min("path").over(Window.partitionBy("file"))
-        described = splits.withColumns({"open_line": open_line, "is_original": is_original})
-        return described.where("is_original").drop("file", "size", "bytes", "lines")
-
+    line = F.col("line")
     # Until they are numbered, all lines are taken for records. An empty one is kept as if it were a header.
     as_records = session_files_among(text).withColumns(
         {
@@ -91,19 +83,19 @@ def parse_landed(text: DataFrame) -> DataFrame:
         }
     )
     measures = [
-        F.first(F.concat_ws("/", *FILE_KEY)).alias("file"),
         F.first("file_bytes").alias("size"),
         F.sum("line_bytes").alias("bytes"),
         F.count("*").alias("lines"),
+        F.max_by("with_return", SERIAL).alias("line"),
     ]
     parsed = parse_by_position(as_records).withColumn("is_empty", is_header())
-    numbered = number_as_read(parsed, ["path"], ["split"], "line_no", describe_files, measures)
+    numbered = number_as_read(parsed, ["path"], ["split"], "line_no", _describe_splits, measures)
 
-    keeps_return = F.col("line_no").eqNullSafe(F.col("open_line")) & F.col("with_return").isNotNull()
-    last = numbered.where(keeps_return).select(*FILE_KEY, *FILE_STAMP, "line_no", F.col("with_return").alias("line"))
-    others = numbered.where(~keeps_return & (is_header() | ~F.col("is_empty")))
-    others = others.withColumn("reason", F.when(~is_header(), F.col("reason")))
-    return others.select(*PARSED_COLUMNS, *FILE_STAMP).unionByName(parse_by_position(last))
+    last = F.col("last_record")
+    is_last = F.col("line_no") == last["line_no"]
+    settled = {name: F.when(is_last, last[name]).otherwise(F.col(name)) for name in (*FIELDS, "reason", "record_text")}
+    lines = numbered.where(is_header() | is_last | ~F.col("is_empty")).withColumns(settled)
+    return lines.withColumn("reason", F.when(~is_header(), F.col("reason"))).select(*PARSED_COLUMNS, *FILE_STAMP)
 
 
 def header_layouts(lines: DataFrame, file_name: str) -> DataFrame:
@@ -137,6 +129,21 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     return not_null(parsed, "reason").select(*FILE_KEY, "line_no", "reason", "record_text")
 
 
+def _describe_splits(splits: DataFrame) -> DataFrame:
+    """The splits of each file's first copy. One that ends its file in a bare CR has that line parsed again."""
+    own_file = Window.partitionBy("path")
+    lacks_line_feed = (F.sum("bytes").over(own_file) - F.col("size")).isin(1, 1 - BYTE_ORDER_MARK_BYTES)
+    keeps_return = lacks_line_feed & (F.col("split") == F.max("split").over(own_file)) & F.col("line").isNotNull()
+    described = session_files_among(splits).withColumns(
+        {
+            "line_no": F.when(keeps_return, F.sum("lines").over(own_file)).otherwise(1),
+            "is_original": F.col("path") == F.min("path").over(Window.partitionBy(*FILE_KEY)),
+        }
+    )
+    last_record = F.when(~is_header(), F.struct(*PARSED_COLUMNS)).alias("last_record")
+    return parse_by_position(described.where("is_original")).select("path", "split", OFFSET, last_record)
+
+
 def _parse(lines: DataFrame, positions: Mapping[str, Column], field_count: Column) -> DataFrame:
     fields = F.col("fields")
     text = {name: field_at(fields, positions[name]) for name in FIELDS}

@@ -19,7 +19,7 @@ from daybook.functions.text import field_name, flat_name, non_empty
 from daybook.functions.times import parse_day, parse_time, time_literal
 from daybook.operators.columns import evaluate_once, not_null
 from daybook.operators.keyed import greatest_per_key
-from daybook.operators.skew import hot_keys, lookup_join
+from daybook.operators.skew import HotKeys, by_key_size, hot_keys, lookup_join, spread_evenly
 from daybook.warehouse.table import quoted
 
 # How many calendar days before its fetch a download may load.
@@ -80,14 +80,16 @@ def layouts_by_level(downloads: DataFrame) -> DataFrame:
     return evaluate_once(levelled, layouts=F.transform(present, layout)).select("download_id", "fetched_at", "layouts")
 
 
-def dated_rows(layouts: DataFrame, rows: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def dated_rows(
+    layouts: DataFrame, rows: DataFrame, lookback_days: int = LOOKBACK_DAYS, hot: HotKeys | None = None
+) -> DataFrame:
     """Rows with their download's columns, their `trade_date`, and whether it is `in_range`.
 
     The range ends the day before the fetch, whose own bar is not final. Both are null for a bad date.
     """
     dated = evaluate_once(rows, trade_date=parse_day(F.col("date_text")))
     age_days = F.datediff(F.col("fetched_at").cast("date"), "trade_date")
-    return _with_layouts(dated, layouts, rows).withColumn("in_range", age_days.between(1, lookback_days))
+    return _with_layouts(dated, layouts, rows, hot).withColumn("in_range", age_days.between(1, lookback_days))
 
 
 def long_cells(wide: DataFrame) -> DataFrame:
@@ -96,9 +98,11 @@ def long_cells(wide: DataFrame) -> DataFrame:
     return wide.select("*", F.inline("layouts")).withColumns(cells).drop("layouts", "cells")
 
 
-def cells_in_range(downloads: DataFrame, rows: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def cells_in_range(
+    downloads: DataFrame, rows: DataFrame, lookback_days: int = LOOKBACK_DAYS, hot: HotKeys | None = None
+) -> DataFrame:
     """The `long_cells` of every requested symbol on the dates that the download asked for."""
-    cells = long_cells(dated_rows(layouts_by_name(downloads), rows, lookback_days).where("in_range"))
+    cells = long_cells(dated_rows(layouts_by_name(downloads), rows, lookback_days, hot).where("in_range"))
     return cells.select("download_id", "fetched_at", "row_no", "trade_date", "symbol", *MEASURES)
 
 
@@ -123,17 +127,17 @@ def fill_adjusted_close(bars: DataFrame, unadjusted: DataFrame) -> DataFrame:
 def download_bars(downloads: DataFrame, rows: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Each download's clean bars: per symbol and date, its first row with a close.
 
-    The cells are read once. Reduced to one row per date, a series is short enough for the window that
-    decides whether the close stands in for its adjusted close.
+    An ordinary download is shuffled once, while its rows are still wide.
     """
-    series = ["download_id", "fetched_at", "symbol"]
-    cells = cells_in_range(downloads, rows, lookback_days).withColumn("is_adjusted", F.col("adj_close") != BLANK_CELL)
-    first = F.min(F.when(F.col("close").isNotNull(), F.struct("row_no", *MEASURES))).alias("first")
-    days = typed_measures(cells).groupBy(*series, "trade_date").agg(first, F.count_if("is_adjusted").alias("filled"))
-    flagged = days.withColumn("filled", F.max("filled").over(Window.partitionBy(*series)))
-    bars = not_null(flagged, "first").select(*series, "trade_date", "filled", "first.*")
-    adjusted = F.when(F.col("filled") > 0, F.col("adj_close")).otherwise(F.col("close"))
-    return bars.withColumn("adj_close", adjusted).drop("filled", "row_no")
+    hot = hot_keys(rows, ["download_id"])
+
+    def clean(some: DataFrame, among: HotKeys) -> DataFrame:
+        return _clean_series(cells_in_range(downloads, some, lookback_days, among))
+
+    def ordinary(some: DataFrame) -> DataFrame:
+        return clean(spread_evenly(some, "download_id"), HotKeys())
+
+    return by_key_size(rows, ["download_id"], ordinary, lambda some: clean(some, hot), hot)
 
 
 def daily_bars(downloads: DataFrame, rows: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -178,8 +182,21 @@ def as_download(
     return download, rows
 
 
-def _with_layouts(parsed: DataFrame, layouts: DataFrame, rows: DataFrame) -> DataFrame:
-    return lookup_join(parsed, layouts, ["download_id"], hot=hot_keys(rows, ["download_id"]))
+def _clean_series(cells: DataFrame) -> DataFrame:
+    """With one row per date, a series is short enough for the window that decides on its adjusted close."""
+    series = ["download_id", "fetched_at", "symbol"]
+    typed = typed_measures(cells.withColumn("is_adjusted", F.col("adj_close") != BLANK_CELL))
+    candidate = F.when(F.col("close").isNotNull(), F.struct("row_no", *MEASURES))
+    days = typed.withColumn("first", candidate).groupBy(*series, "trade_date")
+    days = days.agg(F.min("first").alias("first"), F.count_if("is_adjusted").alias("filled"))
+    flagged = days.withColumn("filled", F.max("filled").over(Window.partitionBy(*series)))
+    bars = not_null(flagged, "first").select(*series, "trade_date", "filled", "first.*")
+    adjusted = F.when(F.col("filled") > 0, F.col("adj_close")).otherwise(F.col("close"))
+    return bars.withColumn("adj_close", adjusted).drop("filled", "row_no")
+
+
+def _with_layouts(parsed: DataFrame, layouts: DataFrame, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    return lookup_join(parsed, layouts, ["download_id"], hot=hot_keys(rows, ["download_id"]) if hot is None else hot)
 
 
 def _layout(symbol: Column, position: Callable[[str], Column]) -> Column:

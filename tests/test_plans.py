@@ -5,6 +5,7 @@ import re
 import pytest
 
 from daybook.operators.keyed import merge
+from daybook.plans.price_loads import newest_and_unusable
 from daybook.queries.catalog import all_queries, sql_for
 from daybook.scratch import materialize
 from daybook.sources.inputs import Inputs
@@ -78,8 +79,9 @@ def test_one_large_file_of_responses_is_parsed_on_every_core(spark, awkward_fold
 def test_the_price_loads_parse_reshape_and_join_only_once(spark, sample_folder, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     inputs = Inputs(spark, sample_folder)
-    parsed, prices = parsed_payloads(inputs.read("series_payloads")), inputs.read("stock_prices")
-    assert [final_plan(rows).count("parseJson") for rows in (parsed, payload_bars(materialize(parsed)))] == [1, 0]
+    payloads, prices = inputs.read("series_payloads"), inputs.read("stock_prices")
+    for parsed in (parsed_payloads(payloads), newest_and_unusable(payloads)):
+        assert [final_plan(rows).count("parseJson") for rows in (parsed, payload_bars(materialize(parsed)))] == [1, 0]
     assert final_plan(daily_bars(*inputs.wide_downloads())).count("wide_rows.parquet") == 1
     merging = final_plan(merge(prices, materialize(prices.limit(50)), ["symbol", "trade_date"]))
     assert (merging.count("stock_prices.parquet"), merging.count("Join ")) == (1, 1)
