@@ -20,6 +20,7 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from daybook.llm.frames import chunks, unused_name, valid_text
 from daybook.operators.columns import stack
 from daybook.operators.skew import lookup_join, spread_evenly
 from daybook.operators.workers import map_batches
-from daybook.scratch import materialize, stage, staged
+from daybook.scratch import materialize, stage, stage_result, staged
 
 # Two 64-bit hashes name a text, and two name a piece, which becomes a text when it is cut again.
 TEXT = ["text_high", "text_low"]
@@ -47,6 +48,14 @@ LABEL_BYTES = 4
 Batches = Iterator[pa.RecordBatch]
 
 
+class Level(NamedTuple):
+    """For one anchor size: where pieces with a shared anchor occur, those with copies, and those to compare."""
+
+    occurrences: DataFrame
+    copied: DataFrame
+    to_index: DataFrame
+
+
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 200, collection_size: int = 256, rounds_per_pass: int = 96
 ) -> DataFrame:
@@ -61,26 +70,26 @@ def remove_repeats(
     content = valid_text(F.col("text")).cast("binary")
     name = F.struct(F.xxhash64("doc_id").alias(TEXT[0]), F.xxhash64(content).alias(TEXT[1]))
     texts = docs.select(*(name[part].alias(part) for part in TEXT), content.alias("content"))
-
-    anchor_sizes = sorted({max(1, min_bytes // 3), min_bytes - min_bytes // 12, min_bytes})
-    levels = list(_levels(texts.withColumn("copies", F.lit(1).cast("bigint")), min_bytes, anchor_sizes, collection_size))
-    indexed = stack(*(distinct.where(~F.col("crowded")) for _, distinct in levels))
-    found = _search_collections(indexed, min_bytes, anchor_sizes[0], collection_size, rounds_per_pass)
-    covered = _locate(found, [occurrences for occurrences, _ in levels])
+    found = stage_result(partial(_repeats_by_text, texts, min_bytes, collection_size, rounds_per_pass))
 
     key, own_runs = unused_name(docs, "key"), unused_name(docs, "runs")
-    run = F.struct(F.col("low").alias("start"), F.col("high").alias("end"))
-    by_text = covered.groupBy(F.struct(*TEXT).alias(key)).agg(F.sort_array(F.collect_set(run)).alias(own_runs))
-    merged = materialize(by_text.withColumn(own_runs, _merged(F.col(own_runs))))
-    marked = docs.withColumn(key, name).join(merged, key, "left")
+    marked = docs.withColumn(key, name).join(found.rows.toDF(key, own_runs), key, "left")
     marked = marked.withColumn("repeats", F.coalesce(own_runs, F.array())).drop(key, own_runs)
     return marked.withColumn("kept", _without(content, F.col("repeats")))
 
 
-def _levels(
-    texts: DataFrame, window: int, anchor_sizes: Sequence[int], collection_size: int
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """For each anchor size needed: where pieces with a shared anchor occur, and the bytes of those to compare."""
+def _repeats_by_text(texts: DataFrame, window: int, collection_size: int, rounds_per_pass: int) -> DataFrame:
+    """The name and the maximal repeated runs of each text that has any."""
+    anchor_sizes = sorted({max(1, window // 3), window - window // 12, window})
+    levels = list(_levels(texts.withColumn("copies", F.lit(1).cast("bigint")), window, anchor_sizes, collection_size))
+    indexed = stack(*(level.to_index for level in levels))
+    covered = _locate(_search_collections(indexed, window, anchor_sizes[0], collection_size, rounds_per_pass), levels)
+    run = F.struct(F.col("low").alias("start"), F.col("high").alias("end"))
+    by_text = covered.groupBy(*TEXT).agg(F.sort_array(F.collect_set(run)).alias("runs"))
+    return by_text.select(F.struct(*TEXT).alias("name"), _merged(F.col("runs")).alias("runs"))
+
+
+def _levels(texts: DataFrame, window: int, anchor_sizes: Sequence[int], collection_size: int) -> Iterator[Level]:
     for anchor_size in anchor_sizes:
         with staged(map_batches(texts, partial(_cut, window, anchor_size), PIECES)) as pieces:
             totals = pieces.rows.groupBy("anchor").agg(F.sum("copies").alias("total"))
@@ -95,8 +104,8 @@ def _levels(
         wanted = lookup_join(kinds, groups.where(F.col("fewest") == 1), ["anchor"])
         distinct = stage(_with_content(wanted, texts), crowded=F.count_if("crowded"))
 
-        copied = kinds.select(*PIECE, (F.col("copies") > 1).alias("is_copied"))
-        yield lookup_join(shared, copied, PIECE), distinct.rows
+        copied = kinds.where(F.col("copies") > 1).select(*PIECE, F.lit(0).alias("low"), F.col("length").alias("high"))
+        yield Level(shared, copied, distinct.rows.where(~F.col("crowded")))
         if not distinct.metrics["crowded"]:
             return
         texts = distinct.rows.where("crowded").select(*PIECE, "content", "copies").toDF(*TEXT, "content", "copies")
@@ -118,8 +127,9 @@ def _search_collections(pieces: DataFrame, window: int, anchor_size: int, size:
     """The runs of each piece that another piece of its anchor has too, as `PIECE_RUNS`."""
     # A collection takes as many rounds as its longest piece, so anchors with pieces of like length go together.
     longest = F.max(F.length("content")).over(Window.partitionBy("anchor")).alias("longest")
-    by_anchor = spread_evenly(pieces, "anchor").select(*PIECE, "content", longest).sortWithinPartitions("longest", "anchor")
-    collections, earlier = map_batches(by_anchor.drop("longest"), partial(_begin, anchor_size, size), COLLECTIONS), None
+    by_anchor = spread_evenly(pieces, "anchor").select(*PIECE, "content", longest)
+    in_order = by_anchor.sortWithinPartitions("longest", "anchor").drop("longest")
+    collections, earlier = map_batches(in_order, partial(_begin, anchor_size, size), COLLECTIONS), None
     margin = window - anchor_size
     for _ in range((2 * margin + LABEL_BYTES - 1) // rounds_per_pass):
         written = stage(map_batches(collections, partial(_advance, rounds_per_pass), COLLECTIONS))
@@ -132,14 +142,13 @@ def _search_collections(pieces: DataFrame, window: int, anchor_size: int, size:
     return found
 
 
-def _locate(found: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+def _locate(found: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """The repeated runs of the first level's texts: their copied pieces, and the runs inside the others."""
-    occurrences, *deeper = levels
+    level, *deeper = levels
     inside = found.union(_locate(found, deeper)) if deeper else found
-    start = F.col("start")
-    whole = occurrences.where("is_copied").select(*TEXT, start, start + F.col("length"))
-    partly = occurrences.where(~F.col("is_copied")).join(inside, PIECE)
-    return whole.union(partly.select(*TEXT, start + F.col("low"), start + F.col("high"))).toDF(*TEXT, "low", "high")
+    by_piece = materialize(inside.join(level.copied, PIECE, "left_anti").unionByName(level.copied))
+    placed = lookup_join(level.occurrences, by_piece, PIECE)
+    return placed.select(*TEXT, *((F.col("start") + F.col(edge)).alias(edge) for edge in ("low", "high")))
 
 
 def _merged(sorted_runs: Column) -> Column:
