@@ -44,6 +44,7 @@ PIECES = "text_high bigint, text_low bigint, copies bigint, start int, length in
 COLLECTIONS = "anchors array<bigint>, digests array<bigint>, transform binary"
 PIECE_RUNS = "anchor bigint, digest bigint, low int, high int"
 LABEL_BYTES = 4
+WINDOWS_AT_ONCE = 2**18
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -175,8 +176,10 @@ def _cut(window: int, anchor_size: int, batches: Batches) -> Batches:
         for chunk in chunks(batch["content"]):
             texts = batch[chunk]
             contents = texts["content"].to_pylist()
-            if max(map(len, contents)) >= window:
-                owners, columns = _pieces(contents, window, anchor_size)
+            for offset in range(0, max(map(len, contents)) - window + 1, WINDOWS_AT_ONCE):
+                stretches = [content[offset : offset + WINDOWS_AT_ONCE + window - 1] for content in contents]
+                owners, columns = _pieces(stretches, window, anchor_size)
+                columns["start"] += offset
                 yield pa.record_batch({name: texts[name].take(owners) for name in (*TEXT, "copies")} | columns)
 
 

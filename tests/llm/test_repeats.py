@@ -78,6 +78,12 @@ def test_a_passage_in_most_documents_is_cut_again_until_it_fits_a_collection(spa
     assert_like_brute_force(remove_repeats(docs, length, collection_size=3, rounds_per_pass=25), length)
 
 
+def test_a_repeat_may_straddle_the_stretches_in_which_a_long_text_is_hashed(spark, monkeypatch):
+    monkeypatch.setattr("daybook.llm.repeats.WINDOWS_AT_ONCE", 250)
+    texts = [f"{prose(30 * seed, seed)} {prose(120, 0)} {prose(70, 10 + seed)}" for seed in range(1, 4)]
+    assert_like_brute_force(remove_repeats(documents(spark, [*texts, "short"]).coalesce(1)), 200)
+
+
 def test_repeated_rows_are_copies_and_ids_may_be_shared_or_null(spark):
     rows = [(1, prose(60, 1)), (1, prose(60, 1)), (2, prose(60, 2)), (2, prose(90, 3)), (None, prose(60, 3))]
     result = remove_repeats(frame(spark, "doc_id bigint, text string", rows))
