@@ -17,6 +17,8 @@ from daybook.llm.page_lines import UNMARKED, Line, page_lines
 
 # A region that has neither the title nor this share of the text is a teaser, whatever it claims.
 LEAST_ARTICLE_SHARE = 0.15
+# This many links in a row, with no text between them, are a menu even inside an article.
+MENU_LINKS = 3
 
 
 def extract_main_text(
@@ -49,7 +51,10 @@ def main_text(page: str, window_lines: int = 3, surge_share: float = 0.3) -> str
             first, after = np.searchsorted(places, [rise, dive - window_lines + 1])
             kept[first:after] = True
 
-    # Short text between two surges belongs to the article, and so does a title set apart just before it.
+    # Short text belongs to the article if it lies between two surges or in a marked region that has one,
+    # and so does a title set apart just before it.
+    marked = {line.region for line, keep in zip(lines, kept) if keep and line.region.claim != UNMARKED}
+    kept |= np.array([line.region in marked for line in lines]) & (lengths > 0)
     first, last = np.flatnonzero(kept)[[0, -1]]
     kept[first:last] |= lengths[first:last] > 0
     kept[first - 1] |= first > 0 and lines[first - 1].is_title and not lines[first].is_title
@@ -59,10 +64,12 @@ def main_text(page: str, window_lines: int = 3, surge_share: float = 0.3) -> str
 def _lengths(lines: list[Line]) -> np.ndarray:
     """What each line adds to the distribution: its text outside links, or nothing if outside a marked article."""
     lengths, claims, is_title = np.array([(line.unlinked, line.region.claim, line.is_title) for line in lines]).T
+    for start, end in zip(*runs((lengths == 0) & (claims > UNMARKED))):
+        lengths[start:end] = sum(line.links for line in lines[start:end]) < MENU_LINKS
     for claim in sorted(set(claims) - {UNMARKED}, reverse=True):
-        inside = claims >= claim
-        if is_title[inside].any() or lengths[inside].sum() >= LEAST_ARTICLE_SHARE * lengths.sum():
-            return np.maximum(lengths, 1) * inside
+        inside = lengths * (claims >= claim)
+        if (inside * is_title).any() or inside.sum() >= LEAST_ARTICLE_SHARE * lengths.sum():
+            return inside
     return lengths
 
 

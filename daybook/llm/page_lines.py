@@ -25,8 +25,8 @@ FURNITURE_WORDS = set(
     "search share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
-# A name such as `has-sidebar` describes the layout and not the element.
-LAYOUT_WORDS = {"has", "no", "with", "without"}
+# A name such as `has-sidebar` or `tag-cookies` does not say what the element is.
+QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
 
 # How firmly an element claims to be the article.
 UNMARKED, MAIN_AREA, NAMED_ARTICLE, ARTICLE = range(4)
@@ -54,9 +54,13 @@ class Region(NamedTuple):
 
 @dataclass(frozen=True)
 class Line:
-    """A block's text, its characters outside links, and whether a container parts it from the line before."""
+    """A block of text. `unlinked` counts its characters outside its `links`, unless they only separate those.
+
+    It `is_set_apart` if the edge of a container lies between it and the line before.
+    """
 
     text: str
+    links: int
     unlinked: int
     is_set_apart: bool
     region: Region
@@ -103,13 +107,14 @@ class _Reader:
         self._open, self._open_names = [Element()], Counter()
         self._pieces: list[str] = []
         self._home = self._earlier_home = Element()
-        self._unlinked, self._shared_depth, self._has_title = 0, 0, False
+        self._plain_pieces: list[str] = []
+        self._links, self._shared_depth, self._has_title = 0, 0, False
 
     def read_text(self, source: str) -> None:
         element = self._open[-1]
         if source and element.is_shown:
             self._pieces.append(text := _decoded(source))
-            self._unlinked += 0 if element.in_link else len(text.strip())
+            self._plain_pieces.append("" if element.in_link else text)
             self._home = element
 
     def read_tag(self, name: str, attributes: str, closing: bool, place: int) -> None:
@@ -120,6 +125,7 @@ class _Reader:
         if not closing and name not in VOID and not SELF_CLOSED.search(attributes):
             self._open.append(_opened(name, attributes, self._open[-1], place))
             self._open_names[name] += 1
+            self._links += name == "a" and self._open[-1].in_link and self._open[-1].is_shown
             if name == "h1" and not self._has_title:
                 self._meet_title()
 
@@ -127,9 +133,11 @@ class _Reader:
         if text := " ".join("".join(self._pieces).split()):
             home = self._home
             is_set_apart = max(home.block_depth, self._earlier_home.block_depth) > self._shared_depth
-            self.lines.append(Line(text, min(self._unlinked, len(text)), is_set_apart, home.region, home.in_title))
+            plain = " ".join("".join(self._plain_pieces).split())
+            unlinked = len(plain) if not self._links or any(map(str.isalnum, plain)) else 0
+            self.lines.append(Line(text, self._links, unlinked, is_set_apart, home.region, home.in_title))
             self._earlier_home, self._shared_depth = home, home.depth
-        self._pieces, self._unlinked = [], 0
+        self._pieces, self._plain_pieces, self._links = [], [], 0
 
     def _close(self, name: str) -> None:
         remaining = self._open_names[name] - 1
@@ -167,7 +175,7 @@ def _opened(name: str, attributes: str, parent: Element, place: int) -> Element:
 def _name_words(values: dict[str, str]) -> set[str]:
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     phrases = [{word.lower() for word in NAME_WORD.findall(label)} for label in labels]
-    return set().union(*(phrase for phrase in phrases if phrase.isdisjoint(LAYOUT_WORDS)))
+    return set().union(*(phrase for phrase in phrases if phrase.isdisjoint(QUALIFIERS)))
 
 
 def _claim(name: str, values: dict[str, str], words: set[str]) -> int:

@@ -16,6 +16,7 @@ from tests.support import frame
 BLOCKS = ["A title", prose(80, 1), "Short.", prose(60, 2), "The end."]
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{seed}">{prose(6, seed)}</a></li>' for seed in range(30)) + "</ul>"
+LINK_ROW = " | ".join(f'<a href="/{seed}">{prose(2, seed)}</a>' for seed in range(9))
 CHATTER = f"<p>{prose(400, 3)}</p>"
 FRAGMENTS = [*"<>/=\"' &#;9a", "<p>", "<h1>", "<div>", "</div>", "<a href", "<!--", "<script>", "<article>", "<form>"]
 
@@ -34,6 +35,8 @@ LAYOUTS = {
     "misleading wrapper": f'<div class="layout sidebar-left"><article>{STORY}</article>'
     f'<div id="sidebar">{CHATTER}</div></div>',
     "teasers": f"<article>{STORY}</article><div><article><h3>More</h3><p>{prose(9, 5)}</p></article></div>",
+    "rows of links": f"{LINK_ROW}{STORY}<hr>{LINK_ROW}",
+    "menus in the article": f'<article class="tag-cookies">{STORY.replace("<p>The", LINKS + "<p>The")}{LINK_ROW}',
     "hidden": f'<script>x = "</p><p>{prose(300, 6)}"</script><!-- {CHATTER} --><article title="a > b">{STORY}'
     f'<div hidden>{CHATTER}</div><p style="display: none">x</p><svg><text>y</text></svg>',
 }
@@ -49,6 +52,10 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "a &amp; b <p> bold é\U0001f600 1 < 2 link\nnext\nline"
 
 
+def test_a_paragraph_that_is_one_link_stays_in_a_marked_article():
+    assert main_text(f'<article>{STORY}<p><a href="/x">Source</a></p></article>').split("\n") == [*BLOCKS, "Source"]
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 @settings(max_examples=500, deadline=None)
 def test_broken_markup_never_fails(parts):
