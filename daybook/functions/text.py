@@ -38,3 +38,8 @@ def non_empty(texts: Column) -> Column:
 def flat_name(levels: Column) -> Column:
     """`ABC_Close` for the two-level heading `[ABC, Close]`. Empty levels are left out."""
     return F.concat_ws("_", non_empty(levels))
+
+
+def sql_literal(value: str) -> str:
+    """A text as Spark SQL writes it."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

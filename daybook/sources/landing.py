@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.text import sql_literal
 from daybook.scratch import staged
 from daybook.session import defaults
 
@@ -41,7 +42,8 @@ def batches_of_paths(files: DataFrame, together: Sequence[str]) -> Iterator[Colu
         batches = math.ceil(chosen.count / FILES_PER_BATCH)
         for batch in range(batches):
             own = chosen.rows.where(F.pmod("hash", batches) == batch)
-            yield F.col("path").isin([row.path for row in own.collect()])
+            # `isin` would send the paths to the JVM one by one.
+            yield F.expr(f"path IN ({', '.join(['NULL', *(sql_literal(row.path) for row in own.collect())])})")
 
 
 def without_return(line: Column) -> Column:

@@ -120,7 +120,7 @@ def drop_redeliveries(warehouse: Warehouse, channels: DataFrame) -> StreamJob:
 def join_sessions(warehouse: Warehouse, channels: DataFrame, timestamps: DataFrame) -> StreamJob:
     """Append each pair of rows to the summary as soon as its second half arrives, on either stream."""
     warehouse.create(LIVE_SUMMARY)
-    stores = bucketed(warehouse, JOINED_CHANNELS), bucketed(warehouse, JOINED_TIMESTAMPS)
+    stores = _bucketed(warehouse, JOINED_CHANNELS), _bucketed(warehouse, JOINED_TIMESTAMPS)
 
     def apply(change: Change, batch: DataFrame) -> None:
         new = channel_model(batch.where("is_channel")), timestamp_model(batch.where(~F.col("is_channel")))
@@ -143,7 +143,7 @@ def count_hourly(warehouse: Warehouse, channels: DataFrame, timestamps: DataFram
     that it falls in. `channels` is read once, into a bucketed lookup, when the stream starts.
     """
     warehouse.create(HOURLY_COUNTS, HOURLY_MEMBERS)
-    lookup = bucketed(warehouse, HOURLY_CHANNELS)
+    lookup = _bucketed(warehouse, HOURLY_CHANNELS)
     with warehouse.change() as change:
         change.replace(lookup, channel_model(channels).distinct())
 
@@ -166,7 +166,7 @@ def version_timestamps(warehouse: Warehouse, timestamps: DataFrame) -> StreamJob
 
     Only the sessions in a batch are chained again, and only the buckets with a changed version rewritten.
     """
-    history = bucketed(warehouse, TIMESTAMP_HISTORY)
+    history = _bucketed(warehouse, TIMESTAMP_HISTORY)
     columns = ["sessionid", "valid_from", "first_loaded_on"]
 
     def apply(change: Change, batch: DataFrame) -> None:
@@ -178,14 +178,17 @@ def version_timestamps(warehouse: Warehouse, timestamps: DataFrame) -> StreamJob
     return StreamJob(warehouse, TIMESTAMP_HISTORY.name, dated, apply)
 
 
-def bucketed(warehouse: Warehouse, table: Table) -> Table:
-    """The table partitioned by session id, created if absent. A warehouse keeps its first number of buckets."""
-    wanted = int(warehouse.spark.conf.get(SESSION_BUCKETS_SETTING, str(DEFAULT_SESSION_BUCKETS)))
-    buckets = warehouse.mark(SESSION_BUCKETS_SETTING, wanted)
+def _bucketed(warehouse: Warehouse, table: Table) -> Table:
+    """The table partitioned by session id: created if absent, and dealt anew if the setting has changed."""
+    mark = f"buckets/{table.name}"
+    buckets = int(warehouse.spark.conf.get(SESSION_BUCKETS_SETTING, str(warehouse.mark(mark, DEFAULT_SESSION_BUCKETS))))
+    table = replace(table, partition=by_hash("sessionid", buckets))
     with warehouse.change() as change:
-        change.mark(SESSION_BUCKETS_SETTING, buckets)
         change.create(table)
-    return replace(table, partition=by_hash("sessionid", buckets))
+        if warehouse.mark(mark) != buckets and table.name in warehouse.tables():
+            change.replace(table, change.read(table))
+        change.mark(mark, buckets)
+    return table
 
 
 def _sessions_in(batch: DataFrame, table: Table) -> Staged:

@@ -10,12 +10,12 @@ import logging
 import re
 import threading
 from collections import defaultdict
-from contextlib import suppress
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.text import sql_literal
 from daybook.warehouse.table import quoted
 from daybook.warehouse.versions import State
 
@@ -60,7 +60,7 @@ def _show(spark: SparkSession, name: str, definition: Any) -> None:
     schema = ", ".join(f"{column} {kind}" for column, kind in columns)
     sources = _file_tables(name, definition)
     for table, pattern in sources.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet LOCATION {_text(pattern)}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet LOCATION {sql_literal(pattern)}")
     no_rows = "SELECT " + ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns) + " LIMIT 0"
     rows = " UNION ALL ".join(f"TABLE {table}" for table in sources) or no_rows
     spark.sql(f"CREATE OR REPLACE VIEW {sql_name(name)} AS {rows}")
@@ -70,8 +70,7 @@ def _withdraw(spark: SparkSession, name: str, definition: Any) -> None:
     """Dropping an external table leaves its files."""
     spark.sql(f"DROP VIEW IF EXISTS {sql_name(name)}")
     for table in () if isinstance(definition, str) else _file_tables(name, definition):
-        with suppress(AnalysisException):
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def _file_tables(name: str, definition: dict[str, Any]) -> dict[str, str]:
@@ -85,7 +84,3 @@ def _file_tables(name: str, definition: dict[str, Any]) -> dict[str, str]:
         f"{FILES_SCHEMA}.files_{digest}_{number}": f"{system}/{{{','.join(own)}}}"
         for number, (system, own) in enumerate(paths.items())
     }
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -153,6 +153,15 @@ def test_a_small_batch_reads_only_the_bucket_of_its_session(spark, warehouse, pa
     assert len(warehouse.folders(sessions.TIMESTAMP_HISTORY)) == sessions.DEFAULT_SESSION_BUCKETS
 
 
+def test_stored_rows_are_still_found_after_the_number_of_buckets_changes(spark, warehouse, configure):
+    rows = spark.range(50).selectExpr("id AS userid", "string(id) AS sessionid", "'web' AS channel", "NULL AS ts")
+    for batch_id, halves in enumerate([(rows, rows.limit(0)), (rows.limit(0), rows)]):
+        configure({sessions.SESSION_BUCKETS_SETTING: str(3 + batch_id)})
+        job = sessions.join_sessions(warehouse, *halves)
+        job.process_batch(job.rows, batch_id)
+    assert warehouse.read(sessions.LIVE_SUMMARY).count() == 50
+
+
 def test_a_bar_meets_only_the_forecasts_of_its_month(spark, warehouse, partitions_read):
     forecasts = [("A", date(2025, month, 1), 10.0, "m", datetime(2025, 1, 1), 1, None) for month in range(1, 7)]
     with warehouse.change() as change:
