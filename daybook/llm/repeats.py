@@ -102,7 +102,7 @@ def _levels(texts: DataFrame, window: int, anchor_sizes: Sequence[int], collecti
         kinds = materialize(shared.groupBy(*PIECE).agg(F.sum("copies").alias("copies"), *example))
         is_crowded = (F.count("*") > collection_size) & F.lit(anchor_size < window)
         groups = kinds.groupBy("anchor").agg(is_crowded.alias("crowded"), F.min("copies").alias("fewest"))
-        wanted = lookup_join(kinds, groups.where(F.col("fewest") == 1), ["anchor"])
+        wanted = lookup_join(kinds, materialize(groups.where(F.col("fewest") == 1)), ["anchor"])
         distinct = stage(_with_content(wanted, texts), crowded=F.count_if("crowded"))
 
         copied = kinds.where(F.col("copies") > 1).select(*PIECE, F.lit(0).alias("low"), F.col("length").alias("high"))
