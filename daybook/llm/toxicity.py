@@ -141,11 +141,12 @@ def _without_near_copies(coded: list[np.ndarray]) -> list[int]:
 
 def _mentions(coded: list[np.ndarray], folds: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words, and their mentions by fold, class and word."""
-    words, counts = zip(*(np.unique(codes, return_counts=True) for codes in coded))
-    vocabulary, places = np.unique(np.concatenate(words), return_inverse=True)
-    cells = np.repeat(folds * 2 + toxic, [len(own) for own in words]) * len(vocabulary) + places
-    mentions = np.bincount(cells, np.minimum(np.concatenate(counts), MOST_MENTIONS), FOLDS * 2 * len(vocabulary))
-    return vocabulary, mentions.reshape(FOLDS, 2, len(vocabulary))
+    vocabulary = np.unique(np.concatenate(coded))
+    mentions = np.zeros((FOLDS, 2, len(vocabulary)), np.int32)
+    for codes, fold, is_toxic in zip(coded, folds, toxic):
+        words, counts = np.unique(codes, return_counts=True)
+        mentions[fold, int(is_toxic), np.searchsorted(vocabulary, words)] += np.minimum(counts, MOST_MENTIONS)
+    return vocabulary, mentions
 
 
 def _train_dictionaries(vocabulary: np.ndarray, mentions: np.ndarray, least_evidence: float) -> Dictionaries:
