@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.columns import stack
-from daybook.scratch import stage
+from daybook.scratch import stage, staged
 
 HOT_KEY_ROWS_SETTING = "spark.daybook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -77,9 +77,19 @@ def hot_keys_among(rows: DataFrame, count: int, key: Sequence[str]) -> HotKeys:
 
 
 def hot_join_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> HotKeys:
-    """The keys that give too many joined rows for one task."""
-    keys = stack(_sample_keys(left, key, "left"), _sample_keys(right, key, "right")).groupBy("_hash")
-    return _heavy(keys.agg(*(F.coalesce(F.sum(side), F.lit(1.0)).alias(side) for side in ("left", "right"))))
+    """The keys that give too many joined rows for one task.
+
+    A sample misses the few rows on one side that multiply the many on the other. So it only names the
+    suspects, which it has met more than twice, and their rows are then counted.
+    """
+    sampled = stack(_sample_keys(left, key, "rows"), _sample_keys(right, key, "rows"))
+    with staged(sampled.groupBy("_hash").count().where(F.col("count") > 2).select("_hash")) as suspects:
+        if not suspects.count:
+            return HotKeys()
+        sides = {"left": left, "right": right}
+        keys = stack(*(rows.select(F.xxhash64(*key), F.lit(1.0)).toDF("_hash", side) for side, rows in sides.items()))
+        suspected = keys.join(broadcast_if_few(suspects.rows, suspects.count), "_hash", "left_semi").groupBy("_hash")
+        return _heavy(suspected.agg(*(F.coalesce(F.sum(side), F.lit(1.0)).alias(side) for side in sides)))
 
 
 def by_key_size(
@@ -199,7 +209,7 @@ def _repeated(rows: DataFrame, times: Column, place_bundles: Plan = unchanged) -
 
 def _sample_keys(rows: DataFrame, key: Sequence[str], weight: str, derive: Plan = unchanged) -> DataFrame:
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
-    sample = derive(rows.sample(fraction, seed=0))
+    sample = derive(rows.sample(fraction=fraction, seed=0))
     return sample.select(F.xxhash64(*key).alias("_hash"), F.lit(1 / fraction).alias(weight))
 
 

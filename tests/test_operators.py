@@ -190,6 +190,11 @@ def test_any_number_of_hot_keys_is_split(spark, configure):
     assert pairs.total() == 1200 * 400 and len(tasks) == 1200 and min(tasks.values()) > 1
 
 
+def test_a_key_is_hot_even_if_a_sample_would_miss_its_smaller_side(spark):
+    many, few = (spark.range(20 * rows).select((F.col("id") % 20).alias("k")) for rows in (30_000, 5))
+    assert skew.hot_join_keys(many, few, ["k"]).pieces.count() == 20
+
+
 def test_missing_rows_count_copies_and_nulls(spark):
     wanted = spark.range(25_003).select(F.when(F.col("id") < 3, F.col("id")).alias("k"))
     present = frame(spark, "k bigint", [(None,), (None,), (1,), (2,), (2,), (9,)])
