@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.text import sql_literal
+from daybook.session import defaults
 from daybook.warehouse.table import quoted
 from daybook.warehouse.versions import State
 
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 
 FILES_SCHEMA = "daybook_files"
 LOCATION = re.compile(r"([^:]+:(?://[^/]*)?)/(.*)", re.DOTALL)
+# Spark would look for a stream's log under each pattern of folders, and warn at length that there is none.
+PLAIN_FOLDERS = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 _lock = threading.Lock()
 # By application, the definition behind each name that it shows.
@@ -32,7 +35,7 @@ _shown: dict[str, dict[str, Any]] = defaultdict(dict)
 def run_sql(spark: SparkSession, state: State, query: str) -> DataFrame:
     """Bring the catalog up to `state`, and give `query` to Spark as it is."""
     wanted = state["tables"] | state["views"]
-    with _lock:
+    with _lock, defaults(spark, PLAIN_FOLDERS):
         shown = _shown[spark.sparkContext.applicationId]
         for name in [name for name in shown if shown[name] != wanted.get(name)]:
             _withdraw(spark, name, shown.pop(name))
