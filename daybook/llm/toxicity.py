@@ -1,8 +1,8 @@
 """Scoring toxicity by compression distance.
 
-One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document is
-compressed with both, and counts as toxic if the toxic dictionary makes it shorter by a calibrated number
-of bytes. A calibrated curve turns the count of such windows into a probability.
+Of a pair of zstandard dictionaries, one is trained on toxic text and one on ordinary text. Every window of a
+document is compressed with both, and counts as toxic if the toxic dictionary makes it shorter by a calibrated
+number of bytes. A calibrated curve turns the counts of such windows into a probability.
 
 Abuse is usually a word or two in a window of ordinary language, so two things keep it from drowning in
 noise. Text is compressed as one fixed-width code per word, which rules out matches on parts of words. And
@@ -29,8 +29,8 @@ FOLDS = 5
 THRESHOLDS = range(1, 9)
 # A word is typical of a class if it is this many times as frequent there, with enough evidence.
 LEAST_RATE_RATIO = 12.0
-# The amounts of evidence, in nats, among which calibration chooses. A small sample cannot afford much.
-EVIDENCE_LEVELS = (12.0, 9.0, 7.0)
+# In nats, for a strict and a lenient pair of dictionaries. The second knows words that few labels vouch for.
+EVIDENCE_LEVELS = (10.0, 4.0)
 # One document vouches for a word at most this often, as words come in bursts.
 MOST_MENTIONS = 3
 # zstandard stores a block as it is if it would gain little, which would hide a small saving.
@@ -55,14 +55,19 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    dictionaries: Dictionaries
-    threshold: int
+    """A pair of dictionaries and a threshold for each of the `EVIDENCE_LEVELS`, and one curve over them all."""
+
+    dictionaries: list[Dictionaries]
+    thresholds: list[int]
     curve: np.ndarray
 
     def scores(self, texts: list[str]) -> np.ndarray:
         words = split_words(texts)
-        owners, savings = self.dictionaries.savings(words.codes, words.bounds)
-        return _logistic(_window_counts(owners, savings >= self.threshold, len(texts)) @ self.curve)
+        counts = [
+            _window_counts(*pair.savings(words.codes, words.bounds), threshold, len(texts))
+            for pair, threshold in zip(self.dictionaries, self.thresholds)
+        ]
+        return _logistic(np.column_stack([np.ones(len(texts)), *counts]) @ self.curve)
 
 
 def fit_toxicity(
@@ -102,7 +107,7 @@ def train(texts: list[str], toxic: np.ndarray, class_sizes: np.ndarray) -> Toxic
     originals = _without_near_copies(coded)
     coded, toxic = [coded[number] for number in originals], toxic[originals]
     if not coded:
-        return ToxicityModel(Dictionaries(b"", b""), THRESHOLDS[0], np.zeros(4))
+        return ToxicityModel([], [], np.zeros(1))
 
     folds = np.argsort(np.argsort(toxic, kind="stable")) % FOLDS
     vocabulary, mentions = _mentions(coded, folds, toxic)
@@ -115,14 +120,14 @@ def train(texts: list[str], toxic: np.ndarray, class_sizes: np.ndarray) -> Toxic
         places, saved = dictionaries.savings(np.concatenate(unseen), np.cumsum([0, *map(len, unseen)]))
         return members[places], saved
 
-    fits = {}
-    for level in EVIDENCE_LEVELS:
+    def calibrated(level: float) -> tuple[int, np.ndarray]:
         owners, savings = map(np.concatenate, zip(*(unseen_savings(fold, level) for fold in np.unique(folds))))
-        for threshold in THRESHOLDS:
-            counts = _window_counts(owners, savings >= threshold, len(coded))
-            fits[level, threshold] = _fit_curve(counts, toxic, weights / weights.mean())
-    (level, threshold), (curve, _) = min(fits.items(), key=lambda fit: fit[1][1])
-    return ToxicityModel(_train_dictionaries(vocabulary, mentions.sum(axis=0), level), threshold, curve)
+        counts = {threshold: _window_counts(owners, savings, threshold, len(coded)) for threshold in THRESHOLDS}
+        return min(counts.items(), key=lambda choice: _fit_curve(choice[1], toxic, weights)[1])
+
+    thresholds, counts = zip(*map(calibrated, EVIDENCE_LEVELS))
+    dictionaries = [_train_dictionaries(vocabulary, mentions.sum(axis=0), level) for level in EVIDENCE_LEVELS]
+    return ToxicityModel(dictionaries, list(thresholds), _fit_curve(np.hstack(counts), toxic, weights)[0])
 
 
 def _without_near_copies(coded: list[np.ndarray]) -> list[int]:
@@ -175,15 +180,16 @@ def _compressed_lengths(windows: list[bytes], content: bytes) -> np.ndarray:
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 
-def _window_counts(owners: np.ndarray, is_toxic: np.ndarray, texts: int) -> np.ndarray:
+def _window_counts(owners: np.ndarray, savings: np.ndarray, threshold: int, texts: int) -> np.ndarray:
     """Per text: whether it has toxic windows, how many, and among how many chances for a false alarm."""
-    windows, hits = np.bincount(owners, minlength=texts), np.bincount(owners[is_toxic], minlength=texts)
-    return np.column_stack([np.ones(texts), hits > 0, np.log1p(hits), (hits > 0) * np.log1p(windows)])
+    windows, hits = np.bincount(owners, minlength=texts), np.bincount(owners[savings >= threshold], minlength=texts)
+    return np.column_stack([hits > 0, np.log1p(hits), (hits > 0) * np.log1p(windows)])
 
 
 def _fit_curve(counts: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
     """Lightly ridged logistic regression by Newton's method: the coefficients and their loss."""
-    ridge, curve = 0.05, np.zeros(counts.shape[1])
+    counts = np.column_stack([np.ones(len(counts)), counts])
+    ridge, curve, weights = 0.05, np.zeros(counts.shape[1]), weights / weights.mean()
     for _ in range(30):
         chances = _logistic(counts @ curve)
         slope = counts.T @ (weights * (chances - toxic)) + ridge * curve
