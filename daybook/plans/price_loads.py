@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.keyed import delete_insert, greatest_per_key, merge
+from daybook.operators.keyed import delete_insert, merge
 from daybook.plans.outcome import DONE, SKIPPED, Outcome, report
 from daybook.scratch import staged
 from daybook.sources.payloads import ACCEPTED, classify_payloads, payload_bars, series_of
