@@ -162,11 +162,15 @@ def run_daily(
             before.result()
         _run_once(day, job)
 
+    def awaited(job: Job) -> Future | None:
+        reads_inputs_instead = job.after == "session_csv_import" and session_schema(inputs) == INPUT_SCHEMA
+        return None if reads_inputs_instead else runs.get(job.after)
+
     runs: dict[str, Future] = {}
     with ThreadPoolExecutor(len(JOBS)) as pool:
         for job in JOBS:
             if job.name in jobs:
-                runs[job.name] = pool.submit(inheritable_thread_target(inputs.spark)(run), job, runs.get(job.after))
+                runs[job.name] = pool.submit(inheritable_thread_target(inputs.spark)(run), job, awaited(job))
     for finished in runs.values():
         finished.result()
     return target_counts(day.warehouse)

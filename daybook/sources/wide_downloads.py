@@ -185,14 +185,14 @@ def as_download(
 def _clean_series(cells: DataFrame) -> DataFrame:
     """With one row per date, a series is short enough for the window that decides on its adjusted close."""
     series = ["download_id", "fetched_at", "symbol"]
-    typed = typed_measures(cells.withColumn("is_adjusted", F.col("adj_close") != BLANK_CELL))
-    candidate = F.when(F.col("close").isNotNull(), F.struct("row_no", *MEASURES))
-    days = typed.withColumn("first", candidate).groupBy(*series, "trade_date")
+    candidate = F.when(parse_number(F.col("close")).isNotNull(), F.struct("row_no", *MEASURES))
+    marked = cells.withColumns({"first": candidate, "is_adjusted": F.col("adj_close") != BLANK_CELL})
+    days = marked.groupBy(*series, "trade_date")
     days = days.agg(F.min("first").alias("first"), F.count_if("is_adjusted").alias("filled"))
     flagged = days.withColumn("filled", F.max("filled").over(Window.partitionBy(*series)))
     bars = not_null(flagged, "first").select(*series, "trade_date", "filled", "first.*")
     adjusted = F.when(F.col("filled") > 0, F.col("adj_close")).otherwise(F.col("close"))
-    return bars.withColumn("adj_close", adjusted).drop("filled", "row_no")
+    return typed_measures(bars.withColumn("adj_close", adjusted)).drop("filled", "row_no")
 
 
 def _with_layouts(parsed: DataFrame, layouts: DataFrame, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
