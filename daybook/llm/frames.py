@@ -6,12 +6,14 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from daybook.operators.skew import lookup_join
 from daybook.operators.workers import column_function
+from daybook.scratch import materialize, stage, staged
 
 # Work arrays for this much text stay in the processor's cache.
 CHUNK_BYTES = 2**17
@@ -46,6 +48,38 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return next(name for number in count() if (name := f"{stem}_{number}") not in taken)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, for a large value that Spark would otherwise compute or copy for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame, output: str) -> DataFrame:
+    """Add the value that a `lookup` of distinct keys and their values has for each row's `key`, or null.
+
+    Hot keys are split, and the rows may have columns of any name.
+    """
+    # The columns are renamed, not packed into a struct, which can make planning exponential in their number.
+    plain, value = _plain_names(rows), unused_name(rows, output)
+    joined = lookup_join(rows.select(key, "*").toDF("key", *plain), lookup.toDF("key", "value"), ["key"], "left")
+    return joined.drop("key").toDF(*rows.columns, value).drop(output).withColumnRenamed(value, output)
+
+
+def with_record_keys(docs: DataFrame, output: str, content: Column | str = "text") -> DataFrame:
+    """Add as a new column a 64-bit key that tells all rows apart, however they are partitioned.
+
+    It is the hash of `doc_id`. Where rows share an id, or all lack one, it also covers their `content`
+    and the number of the copy. Only such rows are shuffled for it.
+    """
+    own_id, copies = F.xxhash64("doc_id"), unused_name(docs, "copies")
+    shared = stage(docs.groupBy(own_id.alias("id")).count().where(F.col("count") > 1))
+    if not shared.count:
+        shared.folder.remove()
+        return docs.withColumn(output, own_id)
+    counted = with_lookup(docs, own_id, shared.rows, copies)
+    alone, sharing = (counted.where(test(copies)).drop(copies) for test in (F.isnull, F.isnotnull))
+    return alone.withColumn(output, own_id).union(_with_copy_keys(sharing, F.xxhash64("doc_id", content)))
+
+
 def draw(key: Column, seed: int = 0) -> Column:
     """A uniform number in [0, 1) that depends only on the key and seed, so a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
@@ -55,3 +89,21 @@ def bounded_sample(rows: DataFrame, key: str, total: int, most: int) -> DataFram
     """At most `most` of the `total` rows, chosen by `key`. They are thinned before they meet in one task."""
     chance = draw(F.col(key), seed=1)
     return rows.where(chance < 1.1 * most / max(total, 1)).orderBy(chance).limit(most)
+
+
+def _with_copy_keys(rows: DataFrame, record: Column) -> DataFrame:
+    """The rows' columns by position, then a hash of their `record` and which copy of it they are.
+
+    Copies are counted one input partition at a time. The result is stored, since a retried task might
+    number them in another order.
+    """
+    piece, plain = ["record", "partition"], _plain_names(rows)
+    with staged(rows.select(record, F.spark_partition_id(), "*").toDF(*piece, *plain)) as placed:
+        earlier = F.sum("count").over(Window.partitionBy("record").orderBy("partition")) - F.col("count")
+        offsets = placed.rows.groupBy(*piece).count().select(*piece, earlier.alias("earlier"))
+        copy = F.col("earlier") + F.row_number().over(Window.partitionBy(*piece).orderBy("record"))
+        return materialize(placed.rows.join(offsets, piece).select(*plain, F.xxhash64("record", copy).alias("key")))
+
+
+def _plain_names(rows: DataFrame) -> list[str]:
+    return [f"column_{place}" for place in range(len(rows.columns))]

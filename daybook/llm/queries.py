@@ -42,9 +42,9 @@ def virtual_slot_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard, of eight with nearly equal bytes, and as `slot` its position there."""
     docs, text = read_table(spark, folder, "documents"), F.col("text")
     checksum = F.crc32(F.coalesce(text, F.lit("")).cast("binary"))
-    records = docs.select("doc_id", record_size(text).alias("size"), checksum.alias("text_crc32"))
+    records = docs.select("doc_id", "text", record_size(text).alias("size"), checksum.alias("text_crc32"))
     return assign_shards(records, stages.balanced_slot_map(docs)).select(
-        *records.columns,
+        *records.drop("text").columns,
         F.lit("bytes").alias("law"),
         "shard",
         F.col("position").alias("slot"),

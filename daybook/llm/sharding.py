@@ -3,6 +3,9 @@
 A record's id decides its virtual slot for good. A small stored map says which shard holds each slot, and
 rebalancing publishes an edited version of it. So when the corpus drifts or a shard is added, only the slots
 that the edit names have to move.
+
+Rows that share an id, or all lack one, are hashed with their text and the number of their copy as well.
+However many they are, they spread over the slots like any other records.
 """
 
 from dataclasses import dataclass
@@ -10,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import draw, unused_name
+from daybook.llm.frames import draw, unused_name, with_record_keys
 from daybook.operators.columns import stack
 from daybook.operators.skew import shuffle_partitions
 from daybook.scratch import staged
@@ -48,7 +51,8 @@ class SlotMap:
         return self.warehouse.mark(self.name, {}).get("version", 0)
 
     def slot_of(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), self.slots).cast("int")
+        """The slot of a key from `with_record_keys`."""
+        return F.pmod(key, self.slots).cast("int")
 
     def read(self, version: int | None = None) -> DataFrame:
         """Every `virtual_slot` with its `shard` and the `bytes` that it had when the version was made."""
@@ -72,7 +76,8 @@ class SlotMap:
             slot = F.col("id").cast("int")
             dealt = docs.sparkSession.range(self.slots).select(slot, slot % shards).toDF("virtual_slot", "shard")
             owners = self.read().drop("bytes") if version > 1 else dealt
-            sizes = docs.groupBy(self.slot_of(F.col("doc_id")).alias("virtual_slot"))
+            records = with_record_keys(docs.select("doc_id", "text"), "key")
+            sizes = records.groupBy(self.slot_of(F.col("key")).alias("virtual_slot"))
             sizes = sizes.agg(F.sum(record_size(F.col("text"))).alias("bytes"))
             with staged(owners.join(sizes, "virtual_slot", "left").fillna(0), total=F.sum("bytes")) as loads:
                 edited = _edited(loads.rows, shards, loads.metrics["total"] / shards, tolerance)
@@ -86,25 +91,25 @@ class SlotMap:
 
 
 def assign_shards(docs: DataFrame, slot_map: SlotMap, version: int | None = None) -> DataFrame:
-    """Add each row's `virtual_slot`, its `shard`, and its `position` in that shard, gapless from 0.
+    """Add to `docs` (doc_id, text) each row's `virtual_slot`, `shard`, and `position` there, gapless from 0.
 
-    Positions follow the virtual slot and then the hash of `doc_id`. They are counted in slices of that hash,
-    enough to occupy all tasks, so none sorts a whole shard. Rows with the same id, or with none, share a slot
-    and take consecutive positions.
+    Positions follow the virtual slot and then a hash of the record's key. They are counted in slices of that
+    hash, enough to occupy all tasks, so none sorts a whole shard. Each of several equal rows has its own place.
     """
     tasks = min(SLICES_PER_TASK * shuffle_partitions(docs.sparkSession), MOST_SLOTS)
-    slices, shuffled = max(1, tasks // slot_map.slots), draw(F.col("doc_id"))
-    key, offset = unused_name(docs, "slice"), unused_name(docs, "offset")
-    own_slice = slot_map.slot_of(F.col("doc_id")) * slices + F.floor(shuffled * slices)
-    sliced = docs.drop("virtual_slot", "shard", "position").withColumn(key, own_slice)
+    record, key, offset = (unused_name(docs, stem) for stem in ("record", "slice", "offset"))
+    slices, shuffled = max(1, tasks // slot_map.slots), draw(F.col(record))
+    own_slice = slot_map.slot_of(F.col(record)) * slices + F.floor(shuffled * slices)
+    sliced = with_record_keys(docs.drop("virtual_slot", "shard", "position"), record).withColumn(key, own_slice)
 
     counts = sliced.groupBy(key).count().withColumn("virtual_slot", F.floor(F.col(key) / slices).cast("int"))
     rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy(key)) - F.col("count")
     places = counts.join(F.broadcast(slot_map.read(version)), "virtual_slot")
     places = places.select(key, "virtual_slot", "shard", rows_before.alias(offset))
 
-    in_slice = F.row_number().over(Window.partitionBy(key).orderBy(shuffled, "doc_id")) - 1
-    return sliced.join(F.broadcast(places), key).withColumn("position", F.col(offset) + in_slice).drop(key, offset)
+    in_slice = F.row_number().over(Window.partitionBy(key).orderBy(shuffled, record)) - 1
+    placed = sliced.join(F.broadcast(places), key).withColumn("position", F.col(offset) + in_slice)
+    return placed.drop(record, key, offset)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

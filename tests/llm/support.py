@@ -13,7 +13,8 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wü zé".split()
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = (
     "key key_0 KEY_1 cell cell_0 count offset offset_0 row rows runs_0 score score_0 leaks_0 is_copy_0 node root "
-    "anchor content copies start length bytes value_0 tokens topic factor side place fork a.b"
+    "anchor content copies start length bytes value_0 tokens topic factor side place fork a.b "
+    "id value record record_0 copies_0 copy partition earlier digest _hash"
 ).split()
 
 

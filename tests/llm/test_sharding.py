@@ -9,7 +9,7 @@ from daybook.llm.sharding import SlotMap, assign_shards, write_shards
 from daybook.llm.stages import read_table
 from daybook.warehouse import Warehouse
 from tests.llm.support import by_id, documents, keeps_clashing_columns, with_clashing_columns
-from tests.support import final_plan, frame, rows_of
+from tests.support import CLUSTER_LIKE, final_plan, frame, largest_share, rows_of
 
 
 @pytest.fixture
@@ -59,6 +59,20 @@ def test_positions_do_not_depend_on_the_number_of_tasks(warehouse, docs, configu
     assert_gapless([row[:2] for row in results[0]])
 
 
+@pytest.mark.parametrize("hot_id, hot_text", [(None, None), (7, None), (7, "the same row")])
+def test_a_third_of_all_rows_with_one_id_spread_over_shards_and_tasks(spark, warehouse, configure, hot_id, hot_text):
+    configure(CLUSTER_LIKE)
+    rows = [(number, f"text {number}") for number in range(100, 4100)]
+    rows += [(hot_id, hot_text or f"text {number}") for number in range(2000)]
+    docs, slot_map = frame(spark, "doc_id bigint, text string", rows), SlotMap(warehouse)
+    slot_map.rebalance(docs, 8)
+    assigned = assign_shards(docs.repartition(5), slot_map)
+    assert imbalance(assigned, 8) < 0.01 and largest_share(assigned) < 0.2
+    placed = rows_of(assigned)
+    assert Counter(row[:2] for row in placed) == Counter(rows) and placed == rows_of(assign_shards(docs, slot_map))
+    assert_gapless([row[-2:] for row in placed])
+
+
 def test_the_number_of_slots_is_fixed(warehouse, docs):
     SlotMap(warehouse, slots=2000).rebalance(docs.limit(0), 4)
     with pytest.raises(ValueError, match="2000"):
