@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import draw, unused_name
+from daybook.llm.frames import draw, unused_name, with_lookup, with_record_keys
 from daybook.operators.columns import any_of
-from daybook.operators.skew import MOST_BROADCAST_ROWS, broadcast_if_few, lookup_join
+from daybook.operators.skew import MOST_BROADCAST_ROWS, broadcast_if_few
 from daybook.scratch import Staged, stage
 
 log = logging.getLogger(__name__)
@@ -99,18 +99,19 @@ def fit_mix(
 def sample_mix(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
     """Add each row's `probability`, and whether it is `sampled`, which its `doc_id` and the seed decide.
 
-    Rows with the same id, or with none, share their draw. A cell that the mix has not seen gets zero.
+    Rows that share an id, or lack one, each have a draw of their own, so no number of them upsets the
+    shares. A cell that the mix has not seen gets zero.
     """
-    key = unused_name(docs, "cell")
-    names = [f"value_{place}" for place in range(len(mix.dimensions))]
+    record, key = unused_name(docs, "record"), unused_name(docs, "cell")
+    names, cell = [f"value_{place}" for place in range(len(mix.dimensions))], F.array(*map(_value, mix.dimensions))
     chances = mix.cells.rows.select(F.array(*names).alias(key), "probability")
-    placed = docs.withColumn(key, F.array(*map(_value, mix.dimensions))).drop("probability")
+    placed = with_record_keys(docs, record, F.to_json(F.struct("*"))).withColumn(key, cell).drop("probability")
     if mix.cells.count <= MOST_BROADCAST_ROWS:
         joined = placed.join(F.broadcast(chances), key, "left")
     else:
-        joined = lookup_join(placed, chances, [key], "left")
+        joined = with_lookup(placed, F.col(key), chances, "probability")
     chance = F.coalesce("probability", F.lit(0.0))
-    return joined.drop(key).withColumns({"probability": chance, "sampled": draw(F.col("doc_id"), seed) < chance})
+    return joined.withColumns({"probability": chance, "sampled": draw(F.col(record), seed) < chance}).drop(record, key)
 
 
 def _value(column: str | Column) -> Column:

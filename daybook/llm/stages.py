@@ -77,7 +77,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample `TOKEN_SHARE` of the words, with flatter shares of sources, languages and topics.
 
-    A null source or language is a value of its own. Repeated rows stay or go together.
+    A null source or language is a value of its own. Each of several equal rows has a draw of its own.
     """
     return mixed(docs.select(*mixing_columns(), F.struct("*").alias("row"))).where("sampled").select("row.*")
 

@@ -79,6 +79,14 @@ def test_cells_that_are_too_many_to_broadcast_give_the_same_sample(spark, config
     assert rows_of(sample_mix(docs, mix)) == broadcast
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_a_third_of_all_rows_with_one_id_are_sampled_like_the_others(spark, hot_id):
+    rows = [(number, "web", None, None, 10) for number in range(100, 6100)] + [(hot_id, "spam", None, None, 10)] * 3000
+    docs = frame(spark, SCHEMA, rows)
+    sample = sample_mix(docs, fit_mix(docs, {"source": {"web": 3, "spam": 1}}, 0.4, "words")).where("sampled")
+    assert dict(sample.groupBy("source").count().collect()) == pytest.approx({"web": 2700, "spam": 900}, rel=0.1)
+
+
 def test_contradictory_targets_leave_a_gap(spark):
     docs = frame(spark, SCHEMA, [(1, "web", "en", None, 100), (2, "books", "de", None, 100)])
     assert fit_mix(docs, {"source": {"web": 3, "books": 1}, "lang": {"en": 1, "de": 3}}, 0.2, "words").gap > 0.5
