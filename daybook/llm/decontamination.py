@@ -5,7 +5,8 @@ the items' embeddings. Each candidate is then verified by its exact edit distanc
 spared the walks only where counting proves that they match nothing: an edit destroys at most two of an
 item's word pairs.
 
-The benchmark travels to the documents, which are read in place and never shuffled.
+The benchmark travels to the documents, which are read in place. A large one goes block by block, in a pass
+each, so that no process ever holds more than one block's index.
 """
 
 import math
@@ -15,19 +16,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import combine, matches, ranges
 from daybook.llm.cgk import Walks, best_match
-from daybook.llm.frames import over_texts, valid_text
+from daybook.llm.frames import over_texts, valid_text, with_lookup
 from daybook.llm.words import Words, split_words
-from daybook.scratch import staged
+from daybook.operators.columns import stack
+from daybook.scratch import materialize, staged
 
 LEAKS = "array<struct<item_id: bigint, edits: int, start: int, end: int>>"
 # A longer item is looked for in equal parts. Whatever is close to the whole is as close to one of them.
 LONGEST_PASSAGE = 64
 WINDOWS_AT_ONCE = 256
+ID_BYTES = 8
 
 Leak = tuple[int | None, int, int, int]
 
@@ -67,14 +70,20 @@ def find_leaks(
     the closest stands for all. The benchmark is measured, and indexed in blocks of about `block_bytes`.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text(F.col("text")).alias("text")).distinct()
-    docs = docs.withColumn(output, F.array().cast(LEAKS))
-    with staged(items, size=F.sum(F.octet_length("text"))) as stored:
-        blocks = math.ceil((stored.metrics["size"] or 0) / block_bytes)
-        for block in range(blocks):
+    with staged(items, size=F.sum(F.octet_length("text") + ID_BYTES)) as stored:
+        blocks = math.ceil((stored.metrics["size"] or 1) / block_bytes)
+
+        def leaks_of(block: int) -> Column:
             own = stored.rows.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
-            found = over_texts(BenchmarkIndex(own.collect(), settings).search, F.col(text), LEAKS)
-            docs = docs.withColumn(output, F.concat(output, found))
-    return docs.withColumn(output, F.sort_array(output))
+            return over_texts(BenchmarkIndex(own.collect(), settings).search, F.col(text), LEAKS)
+
+        if blocks == 1:
+            return docs.withColumn(output, F.sort_array(leaks_of(0)))
+        digest = F.sha2(valid_text(F.col(text)), 256)
+        passes = (docs.select(digest, leaks_of(block)).toDF("digest", "leaks") for block in range(blocks))
+        found = stack(*(materialize(own.where(F.size("leaks") > 0).distinct()) for own in passes))
+    by_text = materialize(found.groupBy("digest").agg(F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks")))
+    return with_lookup(docs, digest, by_text, output).withColumn(output, F.coalesce(output, F.array()))
 
 
 class Passages:

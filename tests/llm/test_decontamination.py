@@ -11,7 +11,7 @@ from daybook.llm.cgk import Walks, best_match
 from daybook.llm.decontamination import BenchmarkIndex, LeakSettings, find_leaks
 from daybook.llm.stages import read_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, keeps_clashing_columns, prose, with_clashing_columns, words
-from tests.support import frame
+from tests.support import CLUSTER_LIKE, final_plan, frame
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -79,6 +79,16 @@ def test_odd_rows_on_both_sides(spark, block_bytes):
     assert keeps_clashing_columns(result)
 
 
+def test_a_benchmark_of_several_blocks_gives_the_same_leaks_and_leaves_no_index_in_the_plan(spark, configure):
+    benchmark = frame(spark, BENCHMARK, [(seed, prose(20, seed)) for seed in range(12)])
+    docs = documents(spark, [" ".join(prose(20, seed) for seed in range(12))] * 30 + [prose(20, 3), prose(20, 50), None])
+    expected = by_id(find_leaks(docs, benchmark), "leaks")
+    configure(CLUSTER_LIKE)
+    in_blocks = find_leaks(with_clashing_columns(docs), benchmark, block_bytes=500)
+    assert by_id(in_blocks, "leaks") == expected and list(map(len, expected)) == [12] * 30 + [1, 0, 0]
+    assert "Python" not in final_plan(in_blocks) and keeps_clashing_columns(in_blocks)
+
+
 @pytest.mark.parametrize("benchmark", [[], [(1, "?")]])
 def test_a_benchmark_without_words_matches_nothing(spark, benchmark):
     found = find_leaks(documents(spark, ["a b c d e", None]), frame(spark, BENCHMARK, benchmark))
