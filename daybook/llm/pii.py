@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from daybook.llm.pii_examples import planted_examples
 from daybook.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from daybook.llm.skip_chain import SkipChainCrf, Tokens
 from daybook.llm.words import FOLDED, Words, split_words
+from daybook.operators.workers import column_function
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 EXAMPLES_PER_STEP = 50
@@ -107,19 +109,26 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text", outp
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets. Overlapping spans share one mark."""
-    in_order = F.array_sort(spans, lambda one, other: one["start"] - other["start"])
+    """The text with each span replaced by its kind in brackets. Overlapping spans share one mark.
 
-    def replace(done: Column, span: Column) -> Column:
-        plain = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        mark = F.when(span["start"] >= done["end"], F.concat(plain, F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        end = F.greatest(done["end"], span["end"])
-        return F.struct(F.concat_ws("", done["text"], mark).alias("text"), end.alias("end"))
+    A null text stays null, and null spans replace nothing.
+    """
+
+    def redact(rows: pa.Array) -> pa.Array:
+        return pa.array([_redact(**row.as_py()) for row in rows], pa.string())
+
+    return column_function(redact, "string")(F.struct(F.make_valid_utf8(text).alias("text"), spans.alias("spans")))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
 
-    return F.aggregate(in_order, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), replace, finish)
+def _redact(text: str | None, spans: list[dict] | None) -> str | None:
+    if text is None or not spans:
+        return text
+    pieces, done = [], 0
+    for span in sorted(spans, key=lambda span: span["start"]):
+        if span["start"] >= done:
+            pieces += text[done : span["start"]], f"[{span['kind'].upper()}]"
+        done = max(done, span["end"])
+    return "".join([*pieces, text[done:]])
 
 
 def _labels(words: Words, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:

@@ -13,12 +13,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daybook.llm import queries
-from daybook.llm.pii import find_personal_data, fit_tagger, redacted
+from daybook.llm.pii import SPANS, find_personal_data, fit_tagger, redacted
 from daybook.llm.pii_examples import planted_examples
 from daybook.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from daybook.llm.skip_chain import SkipChainCrf, Tokens
 from daybook.llm.stages import read_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.support import frame
 
 
 def digits(text):
@@ -108,6 +109,15 @@ def test_odd_rows_and_redaction(spark, tagger):
     assert cleaned[2:] == ODD_TEXTS and keeps_clashing_columns(result)
 
 
+def test_redaction_of_a_text_full_of_spans_and_of_one_without_any(spark):
+    count = 100_000
+    spans = [("name", 10 * place + 2, 10 * place + 9) for place in reversed(range(count))]
+    rows = [(1, "\U0001f600 Zoë Roe " * count, spans), (2, "plain", None), (3, None, spans[:1])]
+    docs = frame(spark, f"doc_id bigint, text string, spans {SPANS}", rows)
+    cleaned = by_id(docs.select("doc_id", redacted(F.col("text"), F.col("spans")).alias("text")), "text")
+    assert cleaned == ["\U0001f600 [NAME] " * count, "plain", None]
+
+
 def test_the_query_keeps_the_pattern_matches_and_leaves_plain_prose_alone(spark, sample_folder):
     texts = by_id(read_table(spark, sample_folder, "documents"), "text")
     rows, false_alarms = sorted(queries.personal_data(spark, sample_folder).collect()), 0
