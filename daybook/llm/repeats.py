@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.arrays import runs, slice_hashes
 from daybook.llm.collection_bwt import CollectionBwt
-from daybook.llm.frames import chunks, unused_name, valid_text
+from daybook.llm.frames import chunks, once, unused_name, valid_text
 from daybook.operators.columns import stack
 from daybook.operators.skew import lookup_join, spread_evenly
 from daybook.operators.workers import map_batches
@@ -117,11 +117,14 @@ def _with_content(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     kept = [*PIECE, "copies", "crowded"]
     by_text = pieces.groupBy(*TEXT).agg(F.collect_list(F.struct(*kept, "start", "length")).alias("pieces"))
 
-    def cut_out(piece: Column) -> Column:
-        content = F.substring("content", piece["start"] + 1, piece["length"])
-        return F.struct(*(piece[column].alias(column) for column in kept), content.alias("content"))
+    def cut_out(content: Column) -> Column:
+        def with_bytes(piece: Column) -> Column:
+            own = F.substring(content, piece["start"] + 1, piece["length"])
+            return F.struct(*(piece[column].alias(column) for column in kept), own.alias("content"))
 
-    return texts.join(by_text, TEXT).select(F.inline(F.transform("pieces", cut_out))).distinct()
+        return F.transform("pieces", with_bytes)
+
+    return texts.join(by_text, TEXT).select(F.inline(once(F.col("content"), cut_out))).distinct()
 
 
 def _search_collections(pieces: DataFrame, window: int, anchor_size: int, size: int, rounds_per_pass: int) -> DataFrame:
@@ -166,9 +169,12 @@ def _merged(sorted_runs: Column) -> Column:
 def _without(content: Column, repeats: Column) -> Column:
     starts = F.array_prepend(repeats["end"], 0)
     ends = F.array_append(repeats["start"], F.length(content))
+
+    def gaps(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+
     # Casting leaves the bytes as they are, and only strings can be joined in linear time.
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
+    return F.array_join(once(content, gaps), "").cast("binary")
 
 
 def _cut(window: int, anchor_size: int, batches: Batches) -> Batches:

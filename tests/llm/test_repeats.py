@@ -1,5 +1,6 @@
 import hashlib
 import os
+import time
 from collections import Counter
 
 import pytest
@@ -8,8 +9,10 @@ from hypothesis import strategies as st
 
 from daybook.llm import queries
 from daybook.llm.collection_bwt import CollectionBwt
-from daybook.llm.repeats import remove_repeats
+from daybook.llm.frames import valid_text
+from daybook.llm.repeats import _without, remove_repeats
 from daybook.llm.stages import read_table
+from daybook.scratch import materialize
 from tests.llm.support import ODD_TEXTS, by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import CLUSTER_LIKE, frame
 
@@ -84,6 +87,15 @@ def test_a_repeat_may_straddle_the_stretches_in_which_a_long_text_is_hashed(spar
     assert_like_brute_force(remove_repeats(documents(spark, [*texts, "short"]).coalesce(1)), 200)
 
 
+def test_thousands_of_separate_repeats_in_one_text_are_cut_out_quickly(spark):
+    count, runs = 4000, "array<struct<start: int, end: int>>"
+    row = ("é" + "a" * 498) * count, [(500 * place + 10, 500 * place + 210) for place in range(count)]
+    stored = materialize(frame(spark, f"text string, runs {runs}", [row]))
+    began = time.monotonic()
+    kept = stored.select(_without(valid_text(stored.text).cast("binary"), stored.runs)).first()[0]
+    assert time.monotonic() - began < 10 and bytes(kept) == ("é" + "a" * 298).encode() * count
+
+
 def test_repeated_rows_are_copies_and_ids_may_be_shared_or_null(spark):
     rows = [(1, prose(60, 1)), (1, prose(60, 1)), (2, prose(60, 2)), (2, prose(90, 3)), (None, prose(60, 3))]
     result = remove_repeats(frame(spark, "doc_id bigint, text string", rows))
