@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, for listing and for small text files."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -69,5 +70,15 @@ class NewFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{uuid.uuid4().hex}")
 
-    def remove(self) -> None:
-        self._system.delete(self._hadoop_path(self.location), True)
+    def remove(self, threads: int = 1) -> None:
+        """Several `threads` share its subfolders, or theirs if it has few. That pays if those hold many files."""
+        if threads > 1:
+            names = self.names()
+            if len(names) < threads:
+                names = [f"{name}/{inner}" for name in names for inner in self.names(name)]
+            with ThreadPoolExecutor(threads) as pool:
+                list(pool.map(self._delete, names))
+        self._delete()
+
+    def _delete(self, name: str = "") -> None:
+        self._system.delete(self._hadoop_path(self.path(name)), True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import Plan, shuffle_partitions, unchanged
+from daybook.operators.skew import Plan, as_lookup, shuffle_partitions, unchanged
 from daybook.scratch import materialize
 
 # Working columns: a number that rises within each piece, and what turns it into a place in the group.
@@ -32,5 +32,5 @@ def number_as_read(
     pieces = read.groupBy(*group, *piece).agg(F.min(SERIAL).alias("_first"), F.count("*").alias("_rows"), *measures)
     rows_before = F.sum("_rows").over(Window.partitionBy(*group).orderBy(*piece)) - F.col("_rows")
     offsets = pieces.withColumn(OFFSET, rows_before - F.col("_first") + 1).drop("_first", "_rows")
-    numbered = read.join(materialize(describe(offsets)), [*group, *piece])
+    numbered = read.join(as_lookup(describe(offsets)), [*group, *piece])
     return numbered.withColumn(name, F.col(SERIAL) + F.col(OFFSET)).drop(SERIAL, OFFSET)

@@ -128,10 +128,10 @@ def lookup_join(
 
 def hot_lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
     """`lookup_join` for sides that hold only hot keys."""
-    measured = stage(lookup, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    if (measured.metrics["size"] or 0) <= MOST_BROADCAST_BYTES:
-        return rows.join(F.broadcast(measured.rows), list(key), how)
-    return _salted_join(rows, measured.rows, key, hot, how)
+    stored, is_small = _measured(lookup)
+    if is_small:
+        return rows.join(F.broadcast(stored), list(key), how)
+    return _salted_join(rows, stored, key, hot, how)
 
 
 def reduced_join(rows: DataFrame, other: DataFrame, key: Sequence[str], reduce: Plan) -> DataFrame:
@@ -170,6 +170,12 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MOST_BROADCAST_ROWS else rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store the smaller side of a join, marked so that the other is never sorted, nor shuffled if this one is small."""
+    stored, is_small = _measured(rows)
+    return stored.hint("broadcast" if is_small else "shuffle_hash")
+
+
 def spread_evenly(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are small but will multiply, which Spark would merge into few tasks."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
@@ -180,6 +186,12 @@ def repeated_evenly(rows: DataFrame, times: Column) -> DataFrame:
     return _repeated(rows, times, lambda bundles: spread_evenly(bundles, *bundles.columns))
 
 
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows stored, and whether they are small enough to broadcast."""
+    stored = stage(rows, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return stored.rows, (stored.metrics["size"] or 0) <= MOST_BROADCAST_BYTES
+
+
 def _salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], hot: HotKeys, how: str) -> DataFrame:
     salted_left, salted_right = _salted(left, key, hot, "_left", "_right"), _salted(right, key, hot, "_right", "_left")
     joined = salted_left.join(salted_right, [*key, "_salt"], how).drop("_salt")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from daybook.operators.columns import stack
 from daybook.operators.keyed import newest_wins, without_keys_of
+from daybook.operators.skew import as_lookup
 from daybook.plans.outcome import Outcome, report
 from daybook.scratch import materialize, stage, temporary_scratch
-from daybook.sources.landing import batches_of_paths, read_documents, read_lines
+from daybook.session import defaults
+from daybook.sources.landing import batches_of_paths, list_files, read_documents, read_lines, small_file_settings
 from daybook.sources.payloads import ACCEPTED, parsed_payloads, payload_bars
 from daybook.sources.price_files import JSON_FEED, WIDE_FEED, announced_files, as_downloads, as_payloads, has_files
 from daybook.sources.wide_downloads import LOOKBACK_DAYS, MEASURES, download_bars, layouts_by_name
@@ -40,19 +42,21 @@ def import_price_files(
     spark, ledger = warehouse.spark, PRICE_FILES.in_schema(schema)
     warehouse.create(ledger, *(feed_table(feed, schema) for feed in FEEDS))
     files_read = files_without_bars = 0
-    with temporary_scratch(), warehouse.change() as change:
+    with defaults(spark, small_file_settings(spark)), warehouse.change() as change:
         for feed in (feed for feed in FEEDS if has_files(spark, landing, feed)):
             table, loaded = feed_table(feed, schema), change.read(ledger).where(F.col("feed") == feed)
-            waiting = materialize(without_keys_of(announced_files(spark, landing, feed), loaded, ["file_id"]))
-            text = (read_documents if feed == JSON_FEED else read_lines)(spark, f"{landing}/{feed}")
             parse = _json_bars if feed == JSON_FEED else partial(_wide_bars, lookback_days=lookback_days)
-            for batch in batches_of_paths(waiting, ["file_id"]):
-                # A batch has a bounded number of files.
-                files = F.broadcast(waiting.where(batch))
-                bars, unusable = parse(files, text.where(batch))
-                entries = stage(_load(change, table, files, bars, unusable), barren=F.count("reason"))
-                files_read += change.append(ledger, entries.rows.withColumn("feed", F.lit(feed)))
-                files_without_bars += entries.metrics["barren"]
+            with temporary_scratch():
+                listing = stage(list_files(spark, f"{landing}/{feed}"))
+                waiting = materialize(without_keys_of(announced_files(listing.rows, landing), loaded, ["file_id"]))
+                text = (read_documents if feed == JSON_FEED else read_lines)(spark, f"{landing}/{feed}")
+                batches = batches_of_paths(waiting, ["file_id"], listing.count)
+                if parsed := [parse(as_lookup(waiting.where(batch)), text.where(batch)) for batch in batches]:
+                    # An upsert for each batch would rewrite the table as many times.
+                    bars, unusable = (stack(*parts) for parts in zip(*parsed))
+                    entries = stage(_load(change, table, waiting, bars, unusable), barren=F.count("reason"))
+                    files_read += change.append(ledger, entries.rows.withColumn("feed", F.lit(feed)))
+                    files_without_bars += entries.metrics["barren"]
     findings = [f"{files_without_bars} files gave no bars; see {ledger.name}"] if files_without_bars else []
     return report(ledger.name, findings=findings, files_read=files_read, files_without_bars=files_without_bars)
 
@@ -64,10 +68,11 @@ def imported_prices(warehouse: Warehouse, schema: str = "raw") -> DataFrame:
 
 
 def _json_bars(files: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The bars, and the `reason` of each file that is unusable as a whole."""
+    """The bars, stored, and the `reason` of each file that is unusable as a whole."""
     parsed = materialize(parsed_payloads(as_payloads(files, documents)).drop("payload"))
     unusable = parsed.where(F.col("status") != ACCEPTED).select("payload_id", "status").toDF("file_id", "reason")
-    return payload_bars(parsed).withColumnsRenamed({"payload_id": "file_id", "date": "trade_date"}), unusable
+    bars = payload_bars(parsed).withColumnsRenamed({"payload_id": "file_id", "date": "trade_date"})
+    return materialize(bars), unusable
 
 
 def _wide_bars(files: DataFrame, lines: DataFrame, lookback_days: int) -> tuple[DataFrame, DataFrame]:
@@ -75,12 +80,13 @@ def _wide_bars(files: DataFrame, lines: DataFrame, lookback_days: int) -> tuple[
     downloads = materialize(downloads)
     without_close = layouts_by_name(downloads).where(F.forall("layouts", lambda layout: layout["close"].isNull()))
     unusable = without_close.select("download_id", F.lit("no_close_column")).toDF("file_id", "reason")
-    return download_bars(downloads, rows, lookback_days).withColumnRenamed("download_id", "file_id"), unusable
+    bars = download_bars(downloads, rows, lookback_days).withColumnRenamed("download_id", "file_id")
+    return materialize(bars), unusable
 
 
 def _load(change: Change, table: Table, files: DataFrame, bars: DataFrame, unusable: DataFrame) -> DataFrame:
     """Upsert the bars, and return the files' ledger entries."""
-    bars = materialize(bars.withColumnRenamed("fetched_at", "load_ts"))
+    bars = bars.withColumnRenamed("fetched_at", "load_ts")
     change.upsert(table, bars, newest_wins("load_ts", "file_id"))
     findings = stack(files.select("file_id", "path"), bars.select("file_id", "symbol"), unusable).groupBy("file_id")
     reason = F.when(F.count("symbol") == 0, F.coalesce(F.max("reason"), F.lit("no_usable_rows")))

@@ -17,7 +17,7 @@ from daybook.functions.times import parse_time
 from daybook.operators.columns import not_null
 from daybook.operators.keyed import least_per_key
 from daybook.operators.numbering import number_as_read
-from daybook.sources.landing import list_files, without_return
+from daybook.sources.landing import without_return
 
 JSON_FEED, WIDE_FEED, MANIFEST = "json", "wide", "manifest"
 MANIFEST_SCHEMA = "file string, file_id bigint, fetched_at string, symbols string, header_lines int"
@@ -29,12 +29,12 @@ def has_files(spark: SparkSession, landing: str, feed: str) -> bool:
     return folder.exists(feed) and folder.exists(MANIFEST)
 
 
-def announced_files(spark: SparkSession, landing: str, feed: str) -> DataFrame:
-    """The `path` and the manifest's columns of one feed's files. A file landed twice counts once."""
-    manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{landing}/{MANIFEST}", recursiveFileLookup=True)
+def announced_files(listing: DataFrame, landing: str) -> DataFrame:
+    """The `path` and the manifest's columns of one feed's listed files. A file landed twice counts once."""
+    manifest = listing.sparkSession.read.schema(MANIFEST_SCHEMA).json(f"{landing}/{MANIFEST}", recursiveFileLookup=True)
     manifest = not_null(manifest.withColumn("fetched_at", parse_time(F.col("fetched_at"))), "file_id", "fetched_at")
     name = F.url_decode(F.replace(F.regexp_extract("path", FILE_NAME, 1), F.lit("+"), F.lit("%2B")))
-    files = list_files(spark, f"{landing}/{feed}").select("path", name.alias("file")).join(manifest, "file")
+    files = listing.select("path", name.alias("file")).join(manifest, "file")
     return least_per_key(files.fillna({"header_lines": 1, "symbols": ""}), ["file_id"], ["path"])
 
 

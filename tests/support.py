@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -101,6 +102,11 @@ def largest_share(result: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def tasks_so_far(spark: SparkSession) -> int:
+    """How many tasks the session has started."""
+    return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

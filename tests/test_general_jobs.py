@@ -5,12 +5,12 @@ from datetime import date, datetime, timedelta
 
 from daybook.plans.named_models import predict_stored
 from daybook.plans.outcome import SKIPPED
-from daybook.plans.price_import import PRICE_FILES, imported_prices
+from daybook.plans.price_import import FEEDS, PRICE_FILES, import_price_files, imported_prices
 from daybook.plans.price_readjust import readjust_history
 from daybook.queries.forecasts import forecast_any_series
 from daybook.tables import RECENT_PRICES
 from daybook.warehouse import Table
-from tests.support import frame, rows_of, run_sql
+from tests.support import frame, local_path, rows_of, run_sql, tasks_so_far
 
 WIDE_FILE = """Ticker,AAA,AAA,B.B\r
 Price,Close,Adj Close,Close\r
@@ -66,6 +66,30 @@ def test_real_price_files_load_once_and_the_latest_fetch_wins(warehouse, run, tm
     assert rows_of(reasons) == [(2, "no_close_column"), (4, "no_series")]
 
 
+def test_price_files_of_several_batches_write_each_table_once(warehouse, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    for number, fetched in enumerate([5, 9, 7]):
+        land(landing, f"json/{number}.json", series("2025-01-02", str(fetched)), number, fetched, symbols="AAA")
+        land(landing, f"wide/{number}.csv", f"Date,Close\n2025-01-02,{fetched}", 10 + number, fetched, symbols="AAA")
+    land(landing, "json/unannounced.json", series("2025-01-02", "99"))
+    land(landing, "wide/unannounced.csv", "Date,Close\n2025-01-02,99")
+    monkeypatch.setattr("daybook.sources.landing.FILES_PER_BATCH", 2)
+    assert import_price_files(warehouse, str(landing)).counts == {"files_read": 6, "files_without_bars": 0}
+    assert rows_of(imported_prices(warehouse).select("feed", "close", "file_id")) == [("json", 9, 1), ("wide", 9, 11)]
+    assert [len(list(local_path(warehouse.folder).glob(f"raw/{feed}_file_prices/*"))) for feed in FEEDS] == [1, 1]
+
+
+def test_small_price_files_share_tasks(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    landing, files = tmp_path / "landing", 50 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        land(landing, f"json/{number}.json", series("2025-01-02", "1"), number, symbols=f"S{number}")
+    before = tasks_so_far(spark)
+    import_price_files(warehouse, str(landing))
+    assert tasks_so_far(spark) - before < files
+    assert imported_prices(warehouse).count() == files
+
+
 def test_a_stored_model_predicts_a_new_horizon_without_its_training_table(warehouse, run):
     sales = [("flat", january(day), 5) for day in (1, 2, 9)] + [("rising", january(day), day) for day in range(1, 21)]
     sales += [("flat", january(9), 4), ("flat", january(9), 6), ("once", january(1), 1), (None, january(1), 1)]
