@@ -18,8 +18,9 @@ from daybook.plans.price_loads import merge_recent_bars, refresh_daily_prices, u
 from daybook.plans.session_history import build_check_snapshot, session_rows
 from daybook.plans.session_import import import_drops
 from daybook.plans.session_summary import publish_summary
-from daybook.scratch import scratch_folder, temporary_scratch
+from daybook.scratch import temporary_scratch
 from daybook.sources.inputs import Inputs
+from daybook.sources.landing import scratch_landing
 from daybook.sources.session_files import land_files
 from daybook.sources.watchlists import watched_symbols
 from daybook.warehouse import Table, Warehouse
@@ -73,12 +74,9 @@ class Day:
     def import_sessions(self) -> Outcome:
         if self.landing:
             return import_drops(self.warehouse, self.landing, run_ts=self.run_ts)
-        landing = scratch_folder(self.inputs.spark)
-        try:
-            land_files(self.inputs.read("session_files"), landing.location)
-            return import_drops(self.warehouse, landing.location, run_ts=self.run_ts)
-        finally:
-            landing.remove()
+        with scratch_landing(self.inputs.spark) as landing:
+            land_files(self.inputs.read("session_files"), landing)
+            return import_drops(self.warehouse, landing, run_ts=self.run_ts)
 
     def publish_sessions(self) -> Outcome:
         sessions = session_rows(self.warehouse, session_schema(self.inputs))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.columns import evaluate_once
-from daybook.operators.skew import spread_evenly
+from daybook.sources.landing import in_lots, write_files
 
 CHANNEL_FILE = "user_session_channel.csv"
 TIMESTAMP_FILE = "session_timestamp.csv"
@@ -41,9 +41,9 @@ def content_lines(files: DataFrame) -> DataFrame:
 def land_files(files: DataFrame, landing: str) -> None:
     """Write the files in a table of contents to a landing folder."""
     named = files.where(_is_session_file()).select(F.concat_ws(".", *FILE_KEY).alias("drop_id"), "content")
-    distinct = spread_evenly(named, "drop_id").dropDuplicates(["drop_id"])
+    distinct = in_lots(named, "drop_id").dropDuplicates(["drop_id"]).withColumnRenamed("content", "line")
     # Spark ends the content with a line break. A line feed alone would turn a last CR into part of it.
-    distinct.write.mode("append").partitionBy("drop_id").text(landing, lineSep="\r\n")
+    write_files(distinct, "drop_id", landing, line_end="\r\n")
 
 
 def session_files_among(landed: DataFrame) -> DataFrame:

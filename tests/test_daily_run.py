@@ -1,10 +1,11 @@
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from daybook.folders import Folder
 from daybook.plans import daily_run
 from daybook.plans.outcome import DONE, REFUSED
 from daybook.queries.feeds_sql import RECENT_BARS_MERGE, WIDE_BARS_UPSERT
@@ -13,9 +14,10 @@ from daybook.queries.operations_sql import WAREHOUSE_DAILY_RUN
 from daybook.queries.session_history_sql import SESSION_MODELS_SNAPSHOT
 from daybook.queries.trial import RUN_DATE, SUMMARY_CUTOFFS
 from daybook.sources.inputs import Inputs
+from daybook.sources.session_files import FILE_NAMES
 from daybook.tables import DAILY_PRICES, FINAL_PRICES, RECENT_PRICES, SESSION_SNAPSHOT, STOCK_PRICES
 from tests.awkward_data import awkward_datasets
-from tests.support import assert_same_rows, run_sql, write_inputs
+from tests.support import assert_same_rows, local_path, run_sql, write_inputs
 
 
 def statuses(warehouse):
@@ -37,6 +39,23 @@ def test_a_restart_does_only_the_unfinished_jobs_and_ends_the_same(spark, wareho
     assert statuses(warehouse) == [DONE, DONE, DONE, DONE, DONE, REFUSED, DONE]
 
 
+def test_session_files_land_in_few_folders_without_side_files(spark, warehouse, tmp_path, scratch, monkeypatch):
+    # The files are made up.
+    listed = [(drop, name, datetime(2025, 1, 1), f"{drop} {name}") for drop in range(100) for name in FILE_NAMES]
+    inputs = Inputs(spark, write_inputs(tmp_path, session_files=listed * 2))
+
+    def look_at(_warehouse, landing, run_ts):
+        folder = local_path(Folder(spark, landing))
+        files = [path for path in folder.glob("*/**/*") if path.is_file()]
+        return len(list(folder.iterdir())), sorted(path.read_bytes().strip() for path in files)
+
+    monkeypatch.setattr(daily_run, "import_drops", look_at)
+    entries, contents = daily_run.Day(warehouse, inputs, RUN_DATE).import_sessions()
+    assert entries < len(listed) / 4
+    assert contents == sorted(content.encode() for *_, content in listed)
+    assert scratch() == []
+
+
 def test_resuming_an_earlier_date_redoes_nothing(spark, warehouse, awkward_folder, monkeypatch):
     refresh = Mock(wraps=daily_run.refresh_daily_prices)
     monkeypatch.setattr(daily_run, "refresh_daily_prices", refresh)
