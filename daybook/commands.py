@@ -17,6 +17,7 @@ from daybook.plans.publish import publish_checked, restore_previous
 from daybook.plans.session_import import import_drops
 from daybook.plans.snapshots import snapshot_table
 from daybook.queries.catalog import all_queries
+from daybook.session import defaults
 from daybook.sources.inputs import Inputs
 from daybook.sources.landing import read_lines
 from daybook.sources.market_feed import Service
@@ -205,12 +206,13 @@ def follow(
 ) -> None:
     """Run streaming jobs over what has arrived, or keep them running until one fails."""
     jobs = [STREAMS[name](daily_run.Day(warehouse, inputs, run_date, landing=landing)) for name in streams]
-    for job in jobs:
-        if every:
-            job.start(processingTime=every)
-        else:
+    if not every:
+        for job in jobs:
             job.catch_up()
-    if every:
+        return
+    with defaults(warehouse.spark, {name: value for job in jobs for name, value in job.source_settings.items()}):
+        for job in jobs:
+            job.start(processingTime=every)
         warehouse.spark.streams.awaitAnyTermination()
 
 

@@ -21,7 +21,7 @@ from daybook.operators.quality import null_rows
 from daybook.operators.skew import broadcast_if_few
 from daybook.plans.session_import import ImportTables, load_files
 from daybook.scratch import Staged, materialize, stage
-from daybook.sources.landing import stream_lines
+from daybook.sources.landing import small_file_settings, stream_lines
 from daybook.sources.session_records import parse_contents, parse_landed
 from daybook.streaming.sink import StreamJob
 from daybook.tables import CHANNEL, LOADED_ON, SESSION_SUMMARY, SESSIONID, TS, USERID, VALID_TO
@@ -93,9 +93,10 @@ def load_landed_files(warehouse: Warehouse, landing: str, schema: str = "raw") -
     tables = ImportTables.create(warehouse, schema)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        load_files(change, tables, parse_landed(batch), whole_drops=False)
+        load_files(change, tables, materialize(parse_landed(batch)), whole_drops=False)
 
-    return StreamJob(warehouse, f"{schema}.landed_session_files", stream_lines(warehouse.spark, landing), apply)
+    lines, settings = stream_lines(warehouse.spark, landing), small_file_settings(warehouse.spark)
+    return StreamJob(warehouse, f"{schema}.landed_session_files", lines, apply, source_settings=settings)
 
 
 def drop_redeliveries(warehouse: Warehouse, channels: DataFrame) -> StreamJob:

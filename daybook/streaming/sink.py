@@ -1,7 +1,7 @@
 """Applying each batch of a stream to the warehouse exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +29,8 @@ class StreamJob:
     as those numbers only mean something together with it. The small folders that batches leave are merged
     as they add up.
 
-    A `stateful` stream aggregates, and its batches hold the groups that were updated.
+    A `stateful` stream aggregates, and its batches hold the groups that were updated. A file source reads the
+    session's settings anew at each batch, so whoever calls `start` should hold `source_settings` while it runs.
     """
 
     warehouse: Warehouse
@@ -37,10 +38,12 @@ class StreamJob:
     rows: DataFrame
     apply: Callable[[Change, DataFrame], None]
     stateful: bool = False
+    source_settings: Mapping[str, str] = field(default_factory=dict)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        with defaults(self.rows.sparkSession, self.source_settings):
+            self.start(availableNow=True).awaitTermination()
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for example with `processingTime="5 minutes"`."""

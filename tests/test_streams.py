@@ -15,13 +15,14 @@ from daybook.queries.steps.checks_sql import CHECK_NOT_NULL, CHECK_PAYLOAD
 from daybook.queries.steps.reading_sql import CSV_STRICT_LOAD
 from daybook.queries.trial import trial_day
 from daybook.sources.inputs import Inputs
-from daybook.sources.session_files import land_files
+from daybook.sources.landing import small_file_settings
+from daybook.sources.session_files import CHANNEL_FILE, land_files
 from daybook.streaming import prices, sessions
 from daybook.streaming.sink import STATE_SETTINGS, StreamJob
 from daybook.streaming.standard import STREAMS
 from daybook.tables import FORECASTS
 from daybook.warehouse import Change, Field, Table, Warehouse
-from tests.support import assert_same_rows, frame, local_path, rows_of, run_sql
+from tests.support import assert_same_rows, frame, local_path, rows_of, run_sql, tasks_so_far
 
 RESULTS = {
     "bars": [(prices.LIVE_BARS, streams_sql.STREAM_BARS_UPSERT)],
@@ -104,6 +105,20 @@ def test_files_in_a_landing_folder_load_once_as_they_arrive(spark, warehouse, aw
     assert_same_rows(loaded_records(warehouse), run_sql(awkward_folder, CSV_STRICT_LOAD))
 
 
+def test_the_folders_of_a_landing_stream_share_tasks_without_changing_the_session(spark, warehouse, tmp_path):
+    landing, drops = tmp_path / "landing", 50 * spark.sparkContext.defaultParallelism
+    for drop_id in range(drops):
+        (landing / f"drop_id={drop_id}").mkdir(parents=True)
+        # A made-up session.
+        (landing / f"drop_id={drop_id}" / CHANNEL_FILE).write_text("header\n1,a,web")
+    before = tasks_so_far(spark)
+    for _ in range(2):
+        sessions.load_landed_files(warehouse, str(landing)).catch_up()
+    assert tasks_so_far(spark) - before < drops
+    assert loaded_records(warehouse).count() == drops
+    assert all(spark.conf.get(name, None) is None for name in small_file_settings(spark))
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_folder):
     day = trial_day(spark, awkward_folder)
     STREAMS["dedup"](day).catch_up()
