@@ -1,8 +1,8 @@
 """Loading session CSV files into the raw tables."""
 
-from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from daybook.operators.columns import stack
 from daybook.operators.keyed import delete_insert, least_per_key, without_keys_of
 from daybook.plans.outcome import EXAMPLES, Outcome, report
-from daybook.scratch import materialize, stage, staged, temporary_scratch
-from daybook.sources.landing import batches_of_paths, list_files, read_lines
+from daybook.scratch import materialize, stage, stage_result, staged, temporary_scratch
+from daybook.session import defaults
+from daybook.sources.landing import batches_of_paths, list_files, read_lines, small_file_settings
 from daybook.sources.session_files import (
     CHANNEL_FILE,
     FILE_KEY,
@@ -95,12 +96,14 @@ def import_drops(warehouse: Warehouse, landing: str, schema: str = "raw", run_ts
     refused file is all it takes.
     """
     tables, spark = ImportTables.create(warehouse, schema), warehouse.spark
-    counts = Counter({table.short_name: 0 for table in tables.by_file.values()})
-    with temporary_scratch(), warehouse.change(run_ts) as change:
-        waiting, text = _waiting(list_files(spark, landing), change.read(tables.ledger)), read_lines(spark, landing)
-        for batch in batches_of_paths(waiting, ["drop_id"]):
-            with temporary_scratch():
-                counts.update(load_files(change, tables, parse_landed(text.where(batch)), whole_drops=True))
+    counts = {table.short_name: 0 for table in tables.by_file.values()}
+    with defaults(spark, small_file_settings(spark)), temporary_scratch(), warehouse.change(run_ts) as change:
+        listing = stage(list_files(spark, landing))
+        waiting, text = _waiting(listing.rows, change.read(tables.ledger)), read_lines(spark, landing)
+        batches = batches_of_paths(waiting, ["drop_id"], listing.count)
+        if parsed := [stage_result(partial(parse_landed, text.where(batch))).rows for batch in batches]:
+            # A load for each batch would rewrite the ledger and the quarantine as many times.
+            counts = load_files(change, tables, stack(*parsed), whole_drops=True)
 
     refused = _with_status(warehouse.read(tables.ledger), REFUSED).select("drop_id").distinct()
     examples = [row.drop_id for row in refused.orderBy(F.desc("drop_id")).take(EXAMPLES)]

@@ -12,7 +12,7 @@ from daybook.sources.landing import read_lines
 from daybook.sources.session_files import CHANNEL_FILE, TIMESTAMP_FILE, content_lines, land_files
 from daybook.sources.session_records import parse_contents, parse_landed
 from daybook.tables import SESSION_CHANNELS, SESSION_SNAPSHOT, SESSION_TIMESTAMPS
-from tests.support import assert_same_rows, frame, largest_share, rows_of
+from tests.support import assert_same_rows, frame, largest_share, local_path, rows_of, tasks_so_far
 
 NOON = datetime(2025, 1, 1, 12)
 FIRST, SECOND, THIRD = (date(2025, 1, day) for day in (1, 2, 3))
@@ -105,6 +105,27 @@ def test_only_new_and_changed_drops_are_opened_however_many_wait(warehouse, land
     assert len(opened) == 3 and sorted(drop_id for batch in opened for drop_id in batch) == [2, 3, 4, 5, 6]
 
 
+def test_drops_of_several_batches_write_the_ledger_and_the_quarantine_once(warehouse, landing, monkeypatch):
+    for drop_id in range(8):
+        deliver(landing, drop_id, ["refused" if drop_id % 2 else "1,a,web"], [])
+    (landing / "notes.txt").write_text("no session file")
+    monkeypatch.setattr("daybook.sources.landing.FILES_PER_BATCH", 8)
+    assert session_import.import_drops(warehouse, str(landing)).counts["user_session_channel"] == 4
+    for table, rows in ((session_import.FILE_LEDGER, 16), (session_import.BAD_RECORDS, 4)):
+        assert warehouse.read(table).count() == rows
+        assert len(list(local_path(warehouse.folder).glob(f"raw/{table.short_name}/*"))) == 1
+
+
+def test_small_session_files_share_tasks(spark, warehouse, landing, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    drops = 50 * spark.sparkContext.defaultParallelism
+    for drop_id in range(drops):
+        deliver(landing, drop_id, ["1,a,web"], [])
+    before = tasks_so_far(spark)
+    assert session_import.import_drops(warehouse, str(landing)).counts["user_session_channel"] == drops
+    assert tasks_so_far(spark) - before < drops
+
+
 def test_a_load_rewrites_only_its_own_part_of_the_ledger_and_the_quarantine(warehouse, landing):
     tables = (session_import.FILE_LEDGER, session_import.BAD_RECORDS)
     deliver(landing, 1, ["refused"], [])
