@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.columns import stack
+from daybook.operators.columns import not_null, stack
 from daybook.operators.keyed import newest_wins, without_keys_of
 from daybook.operators.skew import as_lookup
 from daybook.plans.outcome import Outcome, report
 from daybook.scratch import materialize, stage, temporary_scratch
 from daybook.session import defaults
 from daybook.sources.landing import batches_of_paths, list_files, read_documents, read_lines, small_file_settings
-from daybook.sources.payloads import ACCEPTED, parsed_payloads, payload_bars
+from daybook.sources.payloads import ACCEPTED, classified_bars
 from daybook.sources.price_files import JSON_FEED, WIDE_FEED, announced_files, as_downloads, as_payloads, has_files
 from daybook.sources.wide_downloads import LOOKBACK_DAYS, MEASURES, download_bars, layouts_by_name
 from daybook.tables import STOCK_PRICES
@@ -69,10 +69,10 @@ def imported_prices(warehouse: Warehouse, schema: str = "raw") -> DataFrame:
 
 def _json_bars(files: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The bars, stored, and the `reason` of each file that is unusable as a whole."""
-    parsed = materialize(parsed_payloads(as_payloads(files, documents)).drop("payload"))
+    parsed = materialize(classified_bars(as_payloads(files, documents)))
     unusable = parsed.where(F.col("status") != ACCEPTED).select("payload_id", "status").toDF("file_id", "reason")
-    bars = payload_bars(parsed).withColumnsRenamed({"payload_id": "file_id", "date": "trade_date"})
-    return materialize(bars), unusable
+    bars = not_null(parsed, "date").drop("status")
+    return bars.withColumnsRenamed({"payload_id": "file_id", "date": "trade_date"}), unusable
 
 
 def _wide_bars(files: DataFrame, lines: DataFrame, lookback_days: int) -> tuple[DataFrame, DataFrame]:

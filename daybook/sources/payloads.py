@@ -11,7 +11,7 @@ from daybook.functions.json import object_keys, parse_document
 from daybook.functions.numbers import parse_number, parse_whole_number
 from daybook.functions.text import second_token
 from daybook.functions.times import parse_iso_date
-from daybook.operators.columns import evaluate_once
+from daybook.operators.columns import evaluate_once, not_null
 
 # Where the service puts the series, and its names for the prices.
 SERIES_PATH = "$['Time Series (Daily)']"
@@ -53,19 +53,25 @@ def payload_entries(payloads: DataFrame) -> DataFrame:
 
 def payload_bars(payloads: DataFrame) -> DataFrame:
     """One typed bar per entry with a real date. A missing or unreadable field is null; the bar stays."""
-    entries = evaluate_once(
-        payload_entries(payloads),
-        date=parse_iso_date(F.col("date_key")),
-        names=F.transform(F.map_keys("fields"), second_token),
+    return not_null(_typed(payload_entries(payloads)), "date")
+
+
+def classified_bars(payloads: DataFrame) -> DataFrame:
+    """`payload_bars` and the `status` of every response, in one pass. Rows without a `date` are no bars."""
+    entries = F.explode_outer(series_of(F.col("document"))).alias("date_key", "fields")
+    return _typed(classify_payloads(payloads).select("payload_id", "symbol", "fetched_at", "status", entries))
+
+
+def _typed(entries: DataFrame) -> DataFrame:
+    named = evaluate_once(
+        entries, date=parse_iso_date(F.col("date_key")), names=F.transform(F.map_keys("fields"), second_token)
     )
 
     def field(name: str) -> Column:
         return F.get(F.map_values("fields"), (F.array_position("names", name) - 1).cast("int"))
 
-    return entries.where(F.col("date").isNotNull()).select(
-        "payload_id",
-        "symbol",
-        "fetched_at",
+    return named.select(
+        *entries.drop("date_key", "fields").columns,
         "date",
         *(parse_number(field(name)).alias(name) for name in PRICE_FIELDS),
         parse_whole_number(field("volume")).alias("volume"),

@@ -2,12 +2,14 @@
 
 import json
 from datetime import date, datetime, timedelta
+from unittest.mock import Mock
 
 from daybook.plans.named_models import predict_stored
 from daybook.plans.outcome import SKIPPED
 from daybook.plans.price_import import FEEDS, PRICE_FILES, import_price_files, imported_prices
 from daybook.plans.price_readjust import readjust_history
 from daybook.queries.forecasts import forecast_any_series
+from daybook.scratch import stage
 from daybook.tables import RECENT_PRICES
 from daybook.warehouse import Table
 from tests.support import frame, local_path, rows_of, run_sql, tasks_so_far
@@ -79,6 +81,20 @@ def test_price_files_of_several_batches_write_each_table_once(warehouse, tmp_pat
     assert [len(list(local_path(warehouse.folder).glob(f"raw/{feed}_file_prices/*"))) for feed in FEEDS] == [1, 1]
 
 
+def test_json_price_files_are_stored_only_as_typed_bars(warehouse, tmp_path, monkeypatch):
+    landing, staging = tmp_path / "landing", Mock(wraps=stage)
+    # The responses are made up, and the last two are damaged on purpose.
+    for number, text in enumerate([series("2025-01-02", "7"), series("no date", "8"), "{"]):
+        land(landing, f"json/{number}.json", text, number, symbols="AAA")
+    monkeypatch.setattr("daybook.scratch.stage", staging)
+    import_price_files(warehouse, str(landing))
+    stored = [kind for call in staging.call_args_list for _, kind in call.args[0].dtypes]
+    assert "double" in stored and not any(kind.startswith("map") for kind in stored)
+    assert rows_of(imported_prices(warehouse).select("close", "file_id")) == [(7, 0)]
+    ledger = warehouse.read(PRICE_FILES).select("file_id", "bars", "reason")
+    assert rows_of(ledger) == [(0, 1, None), (1, 0, "no_usable_rows"), (2, 0, "malformed")]
+
+
 def test_small_price_files_share_tasks(spark, warehouse, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4m"})
     landing, files = tmp_path / "landing", 50 * spark.sparkContext.defaultParallelism
