@@ -11,7 +11,7 @@ from daybook.operators.skew import as_lookup
 from daybook.plans.outcome import Outcome, report
 from daybook.scratch import materialize, stage, temporary_scratch
 from daybook.session import defaults
-from daybook.sources.landing import batches_of_paths, list_files, read_documents, read_lines, small_file_settings
+from daybook.sources.landing import list_files, read_documents, read_lines, small_file_settings
 from daybook.sources.payloads import ACCEPTED, classified_bars
 from daybook.sources.price_files import JSON_FEED, WIDE_FEED, announced_files, as_downloads, as_payloads, has_files
 from daybook.sources.wide_downloads import LOOKBACK_DAYS, MEASURES, download_bars, layouts_by_name
@@ -47,11 +47,11 @@ def import_price_files(
             table, loaded = feed_table(feed, schema), change.read(ledger).where(F.col("feed") == feed)
             parse = _json_bars if feed == JSON_FEED else partial(_wide_bars, lookback_days=lookback_days)
             with temporary_scratch():
-                listing = stage(list_files(spark, f"{landing}/{feed}"))
-                waiting = materialize(without_keys_of(announced_files(listing.rows, landing), loaded, ["file_id"]))
-                text = (read_documents if feed == JSON_FEED else read_lines)(spark, f"{landing}/{feed}")
-                batches = batches_of_paths(waiting, ["file_id"], listing.count)
-                if parsed := [parse(as_lookup(waiting.where(batch)), text.where(batch)) for batch in batches]:
+                listing = list_files(spark, f"{landing}/{feed}")
+                announced = announced_files(listing.files.rows, landing)
+                waiting = materialize(without_keys_of(announced, loaded, ["file_id"]))
+                batches = listing.read(waiting, ["file_id"], read_documents if feed == JSON_FEED else read_lines)
+                if parsed := [parse(as_lookup(files), text) for files, text in batches]:
                     # An upsert for each batch would rewrite the table as many times.
                     bars, unusable = (stack(*parts) for parts in zip(*parsed))
                     entries = stage(_load(change, table, waiting, bars, unusable), barren=F.count("reason"))

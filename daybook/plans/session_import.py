@@ -9,18 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.columns import stack
-from daybook.operators.keyed import delete_insert, least_per_key, without_keys_of
+from daybook.operators.keyed import delete_insert, without_keys_of
 from daybook.plans.outcome import EXAMPLES, Outcome, report
 from daybook.scratch import materialize, stage, stage_result, staged, temporary_scratch
 from daybook.session import defaults
-from daybook.sources.landing import batches_of_paths, list_files, read_lines, small_file_settings
+from daybook.sources.landing import Listing, list_files, read_lines, small_file_settings
 from daybook.sources.session_files import (
     CHANNEL_FILE,
     FILE_KEY,
     FILE_NAMES,
     FILE_STAMP,
     TIMESTAMP_FILE,
-    session_files_among,
+    first_copies,
 )
 from daybook.sources.session_records import (
     FIELDS,
@@ -98,10 +98,8 @@ def import_drops(warehouse: Warehouse, landing: str, schema: str = "raw", run_ts
     tables, spark = ImportTables.create(warehouse, schema), warehouse.spark
     counts = {table.short_name: 0 for table in tables.by_file.values()}
     with defaults(spark, small_file_settings(spark)), temporary_scratch(), warehouse.change(run_ts) as change:
-        listing = stage(list_files(spark, landing))
-        waiting, text = _waiting(listing.rows, change.read(tables.ledger)), read_lines(spark, landing)
-        batches = batches_of_paths(waiting, ["drop_id"], listing.count)
-        if parsed := [stage_result(partial(parse_landed, text.where(batch))).rows for batch in batches]:
+        listing = list_files(spark, landing)
+        if parsed := parse_listed(listing, _waiting(listing.files.rows, change.read(tables.ledger))):
             # A load for each batch would rewrite the ledger and the quarantine as many times.
             counts = load_files(change, tables, stack(*parsed), whole_drops=True)
 
@@ -111,6 +109,11 @@ def import_drops(warehouse: Warehouse, landing: str, schema: str = "raw", run_ts
     return report(tables.ledger.name, findings=findings, **counts)
 
 
+def parse_listed(listing: Listing, files: DataFrame) -> list[DataFrame]:
+    """The parsed lines of `files`, which are among the listing's `first_copies`, stored batch by batch."""
+    return [stage_result(partial(parse_landed, text)).rows for _, text in listing.read(files, ["drop_id"], read_lines)]
+
+
 def load_files(change: Change, tables: ImportTables, parsed: DataFrame, whole_drops: bool) -> dict[str, int]:
     """Append the sound files among the stored, `parsed` lines that are not loaded yet, and set the others aside.
 
@@ -178,7 +181,7 @@ def file_report(warehouse: Warehouse, schema: str = "raw") -> DataFrame:
 
 def _waiting(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The files not yet loaded of each drop that has a new or changed one."""
-    files = least_per_key(session_files_among(listing), FILE_KEY, ["path"])
+    files = first_copies(listing)
     known = ledger.select(*FILE_KEY, "status", F.struct(*FILE_STAMP).alias("stamp"))
     unloaded = files.join(known, FILE_KEY, "left").where(~F.col("status").eqNullSafe(LOADED))
     has_news = F.bool_or(~F.struct(*FILE_STAMP).eqNullSafe(F.col("stamp"))).over(Window.partitionBy("drop_id"))

@@ -1,9 +1,11 @@
 """Text files in a landing folder: writing them, and reading them at any depth without opening unwanted ones."""
 
 import math
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 
 from daybook.folders import Folder
 from daybook.functions.text import sql_literal
-from daybook.operators.skew import shuffle_partitions
+from daybook.operators.columns import any_of, evaluate_once, stack
+from daybook.operators.skew import as_lookup, shuffle_partitions
 from daybook.operators.workers import map_batches
-from daybook.scratch import scratch_folder, staged
+from daybook.scratch import Staged, scratch_folder, stage, staged
 from daybook.session import defaults
 
 FILES_PER_BATCH = 20_000
@@ -26,6 +29,50 @@ OPEN_COST_BYTES = 2**15
 LEAST_LOTS = 48
 REMOVING_THREADS = 8
 MOUNTED_DISK = "file:"
+# A task holds a file of up to this size whole, unless it may be compressed.
+SMALL_FILE_BYTES = 2**22
+PLAIN_SUFFIXES = (".csv", ".json", ".txt")
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+BYTE_ORDER_MARK = "\ufeff"
+BYTE_FOR_BYTE = "ISO-8859-1"
+
+Reader = Callable[[SparkSession, str], DataFrame]
+
+
+@dataclass(frozen=True)
+class Listing:
+    """Some `files` of a landing folder, as `path`, `file_bytes`, `modified_at` and `is_small`.
+
+    Small files are read whole, because Hadoop's text readers take longer to open one than Spark takes to parse it.
+    """
+
+    landing: str
+    files: Staged
+    small_contents: DataFrame
+
+    def read(self, wanted: DataFrame, together: Sequence[str], reader: Reader) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The `wanted` files, given with `path` and `is_small`, in `batches_of_paths`, each with its text.
+
+        That is the whole `content` in a batch of small files, and what `reader` gives in a batch of others.
+        """
+        yield from self._read_small(wanted.where("is_small"), together)
+        others = wanted.where("NOT is_small")
+        if self.files.metrics["small"] < self.files.count and (batches := list(batches_of_paths(others, together))):
+            text = reader(wanted.sparkSession, self.landing)
+            for batch in batches:
+                yield others.where(batch), text.where(batch)
+
+    def _read_small(self, wanted: DataFrame, together: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+        for batch in batches_of_paths(wanted, together, self.files.metrics["small"]):
+            yield wanted.where(batch), self.small_contents.where(batch)
+
+
+class _Arrivals(Listing):
+    """The small files of a stream's batch are stored already, so one join picks the wanted ones."""
+
+    def _read_small(self, wanted: DataFrame, together: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+        unwanted = self.small_contents.select("path").join(wanted.select("path"), "path", "left_anti")
+        yield wanted, self.small_contents.join(as_lookup(unwanted), "path", "left_anti")
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
@@ -65,20 +112,51 @@ def write_files(lots: DataFrame, name: str, landing: str, order: Sequence[str] =
         lines.select("lot", name, "line").write.mode("append").partitionBy("lot", name).text(landing, lineSep=line_end)
 
 
-def list_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Each file's `path`, `file_bytes` and `modified_at`. Spark does not see a file of no bytes at all."""
-    return _load(spark, landing, "binaryFile").select(*_origin())
+def list_files(spark: SparkSession, landing: str) -> Listing:
+    """All files that are in the folder now. Spark does not see a file of no bytes at all."""
+    scan = _load(spark, landing, "binaryFile")
+    return Listing(landing, stage(_sized(scan), small=F.count_if("is_small")), _small_contents(scan))
+
+
+def stream_files(spark: SparkSession, landing: str) -> DataFrame:
+    """A stream that picks up each new file once, with the `content` of the small ones, for `list_arrivals`."""
+    with defaults(spark, small_file_settings(spark)):
+        scan = spark.readStream.load(landing, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    return stack(_small_contents(scan), _sized(scan).where("NOT is_small"))
+
+
+def list_arrivals(batch: DataFrame, landing: str) -> Listing:
+    """The files in one batch of `stream_files`."""
+    files = stage(batch, small=F.count_if("is_small"))
+    return _Arrivals(landing, replace(files, rows=files.rows.drop("content")), files.rows.where("is_small"))
 
 
 def read_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """Every `line` up to its line feed, with the columns of `list_files` and the `split` of the file that has it."""
-    return _lines(_load(spark, landing, "text", lineSep="\n"))
+    """Every `line` up to its line feed, with its file's `path`, `file_bytes` and `modified_at`, and its `split`."""
+    text = _load(spark, landing, "text", lineSep="\n")
+    return text.select(*_origin(), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
 
 
-def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """Like `read_lines`, as a stream that picks up each new file once."""
-    with defaults(spark, small_file_settings(spark)):
-        return _lines(spark.readStream.text(landing, lineSep="\n", recursiveFileLookup=True))
+def is_whole(text: DataFrame) -> bool:
+    return "content" in text.columns
+
+
+def whole_file_lines(files: DataFrame, line_end: str = "\n") -> DataFrame:
+    """The rows of `read_lines`, and their `line_no`, from the `content` of files. `line_end` is a pattern."""
+    content, is_utf8, line = F.col("content"), F.col("is_utf8"), F.col("line")
+    unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    checked = evaluate_once(files, is_utf8=F.is_valid_utf8(content))
+    # Splitting would replace the bytes that are no UTF-8, which a quarantined record should keep.
+    text = F.when(is_utf8, unmarked).otherwise(F.decode(unmarked.cast("binary"), BYTE_FOR_BYTE))
+    restored = F.when(is_utf8, line).otherwise(F.encode(line, BYTE_FOR_BYTE).cast("string"))
+    return (
+        evaluate_once(checked, lines=F.split(text, line_end))
+        .withColumn("last", F.size("lines") - 1)
+        .select("*", F.posexplode("lines").alias("index", "line"))
+        .where((F.col("index") < F.col("last")) | (line != ""))
+        .withColumns({"line": restored, "line_no": F.col("index").cast("bigint") + 1, "split": F.lit(0)})
+        .drop("content", "is_utf8", "lines", "last", "index")
+    )
 
 
 def read_documents(spark: SparkSession, landing: str) -> DataFrame:
@@ -142,5 +220,17 @@ def _origin() -> list[Column]:
     return [F.col(f"_metadata.{field}").alias(name) for name, field in names.items()]
 
 
-def _lines(text: DataFrame) -> DataFrame:
-    return text.select(*_origin(), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+def _sized(scan: DataFrame, *columns: Column) -> DataFrame:
+    fits = F.col("file_bytes") <= min(SMALL_FILE_BYTES, _bytes_per_task(scan.sparkSession))
+    is_plain = any_of(*(F.col("path").endswith(suffix) for suffix in PLAIN_SUFFIXES))
+    return scan.select(*_origin(), *columns).withColumn("is_small", fits & is_plain)
+
+
+def _small_contents(scan: DataFrame) -> DataFrame:
+    return _sized(scan, F.col("content").cast("string")).where("is_small")
+
+
+def _bytes_per_task(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    number, unit = re.search("([0-9]+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

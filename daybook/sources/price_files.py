@@ -17,7 +17,7 @@ from daybook.functions.times import parse_time
 from daybook.operators.columns import not_null
 from daybook.operators.keyed import least_per_key
 from daybook.operators.numbering import number_as_read
-from daybook.sources.landing import without_return
+from daybook.sources.landing import is_whole, whole_file_lines, without_return
 
 JSON_FEED, WIDE_FEED, MANIFEST = "json", "wide", "manifest"
 MANIFEST_SCHEMA = "file string, file_id bigint, fetched_at string, symbols string, header_lines int"
@@ -30,11 +30,11 @@ def has_files(spark: SparkSession, landing: str, feed: str) -> bool:
 
 
 def announced_files(listing: DataFrame, landing: str) -> DataFrame:
-    """The `path` and the manifest's columns of one feed's listed files. A file landed twice counts once."""
+    """The `path`, `is_small` and manifest columns of one feed's listed files. A file landed twice counts once."""
     manifest = listing.sparkSession.read.schema(MANIFEST_SCHEMA).json(f"{landing}/{MANIFEST}", recursiveFileLookup=True)
     manifest = not_null(manifest.withColumn("fetched_at", parse_time(F.col("fetched_at"))), "file_id", "fetched_at")
     name = F.url_decode(F.replace(F.regexp_extract("path", FILE_NAME, 1), F.lit("+"), F.lit("%2B")))
-    files = listing.select("path", name.alias("file")).join(manifest, "file")
+    files = listing.select("path", "is_small", name.alias("file")).join(manifest, "file")
     return least_per_key(files.fillna({"header_lines": 1, "symbols": ""}), ["file_id"], ["path"])
 
 
@@ -44,8 +44,9 @@ def as_payloads(files: DataFrame, documents: DataFrame) -> DataFrame:
     return landed.toDF("payload_id", "symbol", "fetched_at", "payload")
 
 
-def as_downloads(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines of wide files as the downloads and rows that `sources.wide_downloads` reads."""
+def as_downloads(files: DataFrame, text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Wide files, whole or in lines, as the downloads and rows that `sources.wide_downloads` reads."""
+    lines = whole_file_lines(text) if is_whole(text) else text
     split = lines.select("path", "split", split_record(without_return(F.col("line"))).alias("fields"))
     numbered = number_as_read(split, ["path"], ["split"], "line_no").join(files, "path")
     numbered = numbered.withColumnRenamed("file_id", "download_id")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.columns import evaluate_once
+from daybook.operators.keyed import least_per_key
 from daybook.sources.landing import in_lots, write_files
 
 CHANNEL_FILE = "user_session_channel.csv"
@@ -18,6 +19,7 @@ FILE_KEY = ["drop_id", "file_name"]
 FILE_STAMP = ["file_bytes", "modified_at"]
 
 LANDED_PATH = r"/drop_id=(-?[0-9]+)(?:/file_name=|[/.])([^/]+)(?:/[^/]+)?$"
+LINE_END = "\r?\n"
 LINES_PER_CHUNK = 10_000
 
 
@@ -30,7 +32,7 @@ def content_lines(files: DataFrame) -> DataFrame:
     chunks = F.posexplode(F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK)))
     line_no = F.col("chunk_no") * LINES_PER_CHUNK + F.col("index") + 1
     return (
-        evaluate_once(files.where(_is_session_file()), lines=F.split("content", "\r?\n"))
+        evaluate_once(files.where(_is_session_file()), lines=F.split("content", LINE_END))
         .select(*FILE_KEY, chunks.alias("chunk_no", "chunk"))
         .dropDuplicates([*FILE_KEY, "chunk_no"])
         .select("*", F.posexplode("chunk").alias("index", "line"))
@@ -53,5 +55,10 @@ def session_files_among(landed: DataFrame) -> DataFrame:
     return named.where(_is_session_file() & F.col("drop_id").isNotNull())
 
 
+def first_copies(listed: DataFrame) -> DataFrame:
+    """The `session_files_among` listed files. Of one that landed twice, the first path counts."""
+    return least_per_key(session_files_among(listed), FILE_KEY, ["path"])
+
+
 def _is_session_file() -> Column:
     return F.col("file_name").isin(FILE_NAMES)

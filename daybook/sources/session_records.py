@@ -17,11 +17,12 @@ from daybook.functions.times import parse_time
 from daybook.operators.columns import any_of, evaluate_once, not_null
 from daybook.operators.numbering import OFFSET, SERIAL, number_as_read
 from daybook.scratch import materialize
-from daybook.sources.landing import without_return
+from daybook.sources.landing import is_whole, whole_file_lines, without_return
 from daybook.sources.session_files import (
     CHANNEL_FILE,
     FILE_KEY,
     FILE_STAMP,
+    LINE_END,
     TIMESTAMP_FILE,
     content_lines,
     session_files_among,
@@ -67,11 +68,16 @@ def parse_contents(files: DataFrame) -> DataFrame:
 
 
 def parse_landed(text: DataFrame) -> DataFrame:
-    """The same for the lines of a landing folder, with each file's `FILE_STAMP`. A file landed twice counts once.
+    """The same for the whole files or the lines of a landing folder, with each file's `FILE_STAMP`.
 
-    Lines are parsed in the scan and stored once. Only then is it known which line of a file is the first,
+    Whole files, which must be `first_copies`, take one pass and no shuffle. Among lines, a file landed twice counts
+    once. They are parsed in the scan and stored. Only then is it known which line of a file is the first,
     and whether a CR at the end of the last one is data, because no line feed follows it.
     """
+    if is_whole(text):
+        lines = whole_file_lines(session_files_among(text), LINE_END)
+        return parse_by_position(lines).select(*PARSED_COLUMNS, *FILE_STAMP)
+
     line = F.col("line")
     # Until they are numbered, all lines are taken for records. An empty one is kept as if it were a header.
     as_records = session_files_among(text).withColumns(

@@ -19,10 +19,11 @@ from daybook.operators.keyed import delete_insert, unseen
 from daybook.operators.periods import block_of, united_periods
 from daybook.operators.quality import null_rows
 from daybook.operators.skew import broadcast_if_few
-from daybook.plans.session_import import ImportTables, load_files
+from daybook.plans.session_import import ImportTables, load_files, parse_listed
 from daybook.scratch import Staged, materialize, stage
-from daybook.sources.landing import small_file_settings, stream_lines
-from daybook.sources.session_records import parse_contents, parse_landed
+from daybook.sources.landing import list_arrivals, small_file_settings, stream_files
+from daybook.sources.session_files import first_copies
+from daybook.sources.session_records import parse_contents
 from daybook.streaming.sink import StreamJob
 from daybook.tables import CHANNEL, LOADED_ON, SESSION_SUMMARY, SESSIONID, TS, USERID, VALID_TO
 from daybook.warehouse import Change, Field, Table, Warehouse
@@ -93,10 +94,12 @@ def load_landed_files(warehouse: Warehouse, landing: str, schema: str = "raw") -
     tables = ImportTables.create(warehouse, schema)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        load_files(change, tables, materialize(parse_landed(batch)), whole_drops=False)
+        listing = list_arrivals(batch, landing)
+        parsed = parse_listed(listing, first_copies(listing.files.rows))
+        load_files(change, tables, stack(*parsed), whole_drops=False)
 
-    lines, settings = stream_lines(warehouse.spark, landing), small_file_settings(warehouse.spark)
-    return StreamJob(warehouse, f"{schema}.landed_session_files", lines, apply, source_settings=settings)
+    files, settings = stream_files(warehouse.spark, landing), small_file_settings(warehouse.spark)
+    return StreamJob(warehouse, f"{schema}.arrived_session_files", files, apply, source_settings=settings)
 
 
 def drop_redeliveries(warehouse: Warehouse, channels: DataFrame) -> StreamJob:

@@ -81,6 +81,19 @@ def test_price_files_of_several_batches_write_each_table_once(warehouse, tmp_pat
     assert [len(list(local_path(warehouse.folder).glob(f"raw/{feed}_file_prices/*"))) for feed in FEEDS] == [1, 1]
 
 
+def test_the_latest_fetch_wins_among_small_and_large_price_files(warehouse, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.sources.binaryFile.maxLength": "500"})
+    landing = tmp_path / "landing"
+    for number, (day, fetched, blank_lines) in enumerate([(2, 5, 0), (2, 9, 600), (3, 8, 0), (3, 6, 600)]):
+        for feed, path, text in (
+            (0, f"json/{number}.json", series(f"2025-01-0{day}", str(fetched))),
+            (10, f"wide/{number}.csv", f'\ufeff"Date",Close\n2025-01-0{day},{fetched}'),
+        ):
+            land(landing, path, text + "\n" * blank_lines, feed + number, fetched, symbols="AAA")
+    assert import_price_files(warehouse, str(landing)).counts == {"files_read": 8, "files_without_bars": 0}
+    assert rows_of(imported_prices(warehouse).select("file_id", "close")) == [(1, 9), (2, 8), (11, 9), (12, 8)]
+
+
 def test_json_price_files_are_stored_only_as_typed_bars(warehouse, tmp_path, monkeypatch):
     landing, staging = tmp_path / "landing", Mock(wraps=stage)
     # The responses are made up, and the last two are damaged on purpose.

@@ -1,7 +1,9 @@
-"""Writing files to a landing folder."""
+"""Writing files to a landing folder, and reading them."""
 
-from daybook.sources.landing import in_lots, write_files
-from tests.support import frame
+import gzip
+
+from daybook.sources.landing import in_lots, is_whole, list_files, read_lines, whole_file_lines, write_files
+from tests.support import frame, rows_of
 
 
 def write(spark, landing, *rows):
@@ -20,3 +22,34 @@ def test_files_land_whole_and_in_order_without_a_folder_each(spark, tmp_path, co
 def test_landing_a_name_again_keeps_the_earlier_file(spark, tmp_path):
     write(spark, tmp_path, ("a.csv", 1, "earlier"))
     assert write(spark, tmp_path, ("a.csv", 1, "later")) == [("file=a.csv", "earlier\n"), ("file=a.csv", "later\n")]
+
+
+def test_whole_files_give_the_lines_of_the_line_reader_byte_for_byte(spark, tmp_path):
+    # Made-up files with byte order marks, odd line ends and bytes that are no UTF-8.
+    mark, mixed = "\ufeff".encode(), b"h\ncaf\xe9\n\xc3\xa9\n\xff\xe9"
+    contents = [b"a\r\n\nb\r", b"a\n\n", b"\n", mark, mark * 2 + "é\n".encode(), mark + mixed]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    whole = whole_file_lines(list_files(spark, str(tmp_path)).small_contents)
+    columns = ("path", "file_bytes", "modified_at", "split", "binary(line)")
+    assert rows_of(whole.selectExpr(*columns)) == rows_of(read_lines(spark, str(tmp_path)).selectExpr(*columns))
+
+
+def test_large_and_compressed_files_are_read_in_lines_and_no_file_twice(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1KB"})
+    for name, content in {"small.csv": b"s" * 1024, "large.csv": b"l" * 1025, "a.csv.gz": gzip.compress(b"z")}.items():
+        (tmp_path / name).write_bytes(content)
+    listing = list_files(spark, str(tmp_path))
+    (tmp_path / "small.csv").write_text("grown" * 1024)
+    (_, small), (_, others) = listing.read(listing.files.rows, ["path"], read_lines)
+    assert rows_of(small.select("content")) == [("grown" * 1024,)]
+    assert not is_whole(others) and rows_of(others.select("line")) == [("l" * 1025,), ("z",)]
+
+
+def test_an_unwanted_file_is_not_opened(spark, tmp_path):
+    for name in ("wanted.csv", "other.csv"):
+        (tmp_path / name).write_text(name)
+    listing = list_files(spark, str(tmp_path))
+    (tmp_path / "other.csv").unlink()
+    [(_, text)] = listing.read(listing.files.rows.where("endswith(path, 'wanted.csv')"), ["path"], read_lines)
+    assert rows_of(text.select("content")) == [("wanted.csv",)]

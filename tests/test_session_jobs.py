@@ -1,6 +1,7 @@
 """Importing session files and publishing the summary. The files, bad records included, are made up."""
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,9 +9,12 @@ from daybook.plans import session_history, session_import, session_summary
 from daybook.plans.daily_run import INPUT_SCHEMA
 from daybook.plans.outcome import SKIPPED
 from daybook.queries.trial import trial_day
+from daybook.scratch import stage
 from daybook.sources.landing import read_lines
 from daybook.sources.session_files import CHANNEL_FILE, TIMESTAMP_FILE, content_lines, land_files
 from daybook.sources.session_records import parse_contents, parse_landed
+from daybook.streaming.sessions import load_landed_files
+from daybook.streaming.sink import StreamJob
 from daybook.tables import SESSION_CHANNELS, SESSION_SNAPSHOT, SESSION_TIMESTAMPS
 from tests.support import assert_same_rows, frame, largest_share, local_path, rows_of, tasks_so_far
 
@@ -126,6 +130,62 @@ def test_small_session_files_share_tasks(spark, warehouse, landing, configure):
     assert tasks_so_far(spark) - before < drops
 
 
+@pytest.fixture(params=["import", "stream"])
+def load(request, warehouse, landing):
+    """Each way to load the landing folder in turn."""
+    if request.param == "import":
+        return lambda: session_import.import_drops(warehouse, str(landing))
+    return lambda: load_landed_files(warehouse, str(landing)).catch_up()
+
+
+def test_the_records_of_small_files_are_stored_once_without_the_line_reader(warehouse, landing, load, monkeypatch):
+    deliver(landing, 1, ["1,a,web"], [f"a,{NOON}"])
+    staging, reading = Mock(wraps=stage), Mock(wraps=read_lines)
+    monkeypatch.setattr("daybook.scratch.stage", staging)
+    monkeypatch.setattr(session_import, "read_lines", reading)
+    load()
+    assert channels_in(warehouse) == [(1, 1, "a", "web")]
+    assert sum("sessionid" in call.args[0].columns for call in staging.call_args_list) == 1
+    reading.assert_not_called()
+
+
+def test_small_and_large_files_load_side_by_side_and_once(warehouse, landing, load, configure):
+    # With the second setting, Spark fails rather than read a large file whole.
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.sources.binaryFile.maxLength": "1000"})
+    many = [f"{n},s{n},web" for n in range(300)]
+    deliver(landing / "first", 1, many, [f"a,{NOON}"])
+    deliver(landing / "second", 1, ["1,copy,web"], [f"copy,{NOON}"] * 300)
+    load()
+    deliver(landing, 2, [*many, "", "bad"], ["", "bad"])
+    load()
+    assert channels_in(warehouse) == [(1, n, f"s{n}", "web") for n in range(300)]
+    assert rows_of(warehouse.read(SESSION_TIMESTAMPS).select("sessionid", "ts")) == [("a", NOON)]
+    assert rows_of(warehouse.read(session_import.BAD_RECORDS)) == [
+        (2, TIMESTAMP_FILE, 3, "field_count", "bad"),
+        (2, CHANNEL_FILE, 303, "field_count", "bad"),
+    ]
+
+
+def test_a_delivery_without_small_session_files_is_no_obstacle(warehouse, landing, load, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    landing.mkdir()
+    (landing / "notes.txt").write_text("no session file")
+    load()
+    deliver(landing, 1, ["1,a,web"] * 200, [f"a,{NOON}"] * 200)
+    load()
+    assert session_import.loaded_records(warehouse).count() == 400
+
+
+def test_the_stream_takes_over_from_a_stream_of_lines_and_loads_nothing_twice(spark, warehouse, landing):
+    deliver(landing, 1, ["1,a,web"], [])
+    session_import.import_drops(warehouse, str(landing))
+    lines = spark.readStream.text(str(landing), recursiveFileLookup=True)
+    StreamJob(warehouse, "raw.landed_session_files", lines, lambda change, batch: None).catch_up()
+    deliver(landing, 2, ["2,b,web"], [])
+    load_landed_files(warehouse, str(landing)).catch_up()
+    assert channels_in(warehouse) == [(1, 1, "a", "web"), (2, 2, "b", "web")]
+
+
 def test_a_load_rewrites_only_its_own_part_of_the_ledger_and_the_quarantine(warehouse, landing):
     tables = (session_import.FILE_LEDGER, session_import.BAD_RECORDS)
     deliver(landing, 1, ["refused"], [])
